@@ -88,12 +88,10 @@ def publish_dashboard(
     spark: SparkSession, data_dir: str, folder: str | None = None, season: str | None = None
 ) -> DataFrame:
     """Build the warehouse and publish all reports; each club's headline figures."""
-    folder = folder or new_folder(spark, "layers")
-    warehouse = _layers(spark, folder).warehouse
-    published = VersionedFolder(spark, f"{folder}/dashboard")
-    dashboard.build_warehouse(read_feeds(spark, data_dir), warehouse)
-    dashboard.publish(warehouse.current(), published, season)
-    return dashboard.read_report(published.current(), "headline")
+    layers = _layers(spark, folder)
+    dashboard.build_warehouse(read_feeds(spark, data_dir), layers.warehouse)
+    dashboard.publish(layers.warehouse.current(), layers.dashboard, season)
+    return dashboard.read_report(layers.dashboard.current(), "headline")
 
 
 def validate_raw_feeds(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

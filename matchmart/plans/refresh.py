@@ -7,7 +7,7 @@ job again, or after a stop at any point, therefore does only the work that is st
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +30,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Layers:
-    """The three folders that data passes through."""
+    """The folders that data passes through."""
 
     raw: VersionedFolder
     staged: VersionedFolder
     warehouse: VersionedFolder
+    dashboard: VersionedFolder
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "Layers":
-        names = ("raw", "staged", "warehouse")
-        return cls(*(VersionedFolder(spark, f"{root}/{name}") for name in names))
+        """The layers as subfolders of ``root``, each under its own name."""
+        return cls(*(VersionedFolder(spark, f"{root}/{layer.name}") for layer in fields(cls)))
 
 
 def refresh(
