@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.feeds.fixtures import identified_rows
 from matchmart.feeds.rosters import ENTRY_ORDER, own_rosters, roster_entries
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import first_per, latest_per
 from matchmart.operators.sequences import numbered, with_previous
 from matchmart.runtime import spool
@@ -64,9 +65,9 @@ def squad_periods(squads: DataFrame) -> DataFrame:
     snapshots = spool(numbered(rosters.select(*RUN).distinct(), CLUB, ["run_id"], "snapshot"))
     state = ["club_id", "player_id", "full_name", "position"]
     entries = first_per(roster_entries(rosters), [*RUN, "player_id"], ENTRY_ORDER)
+    counted = numbered(entries.select(*state, "run_id"), state, ["run_id"], "listed")
     periods = (
-        numbered(entries.select(*state, "run_id"), state, ["run_id"], "listed")
-        .join(snapshots, list(RUN))
+        spread_join(counted, snapshots, RUN)
         .groupBy(*state, F.expr("snapshot - listed AS stretch"))
         .agg(
             F.min("run_id").alias("from_run_id"),
@@ -75,6 +76,6 @@ def squad_periods(squads: DataFrame) -> DataFrame:
         )
     )
     following = snapshots.withColumnRenamed("run_id", "to_run_id")
-    return periods.join(following, ["club_id", "snapshot"], "left").select(
+    return spread_join(periods, following, ["club_id", "snapshot"], "left").select(
         "club_id", "player_id", "from_run_id", "to_run_id", "full_name", "position", "snapshots"
     )

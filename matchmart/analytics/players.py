@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchmart.feeds.fixtures import team_sides
 from matchmart.functions.figures import total
 from matchmart.functions.results import points
+from matchmart.operators.joining import spread_join
 from matchmart.operators.sequences import with_previous, with_rows_ahead
 from matchmart.runtime import checkpoint
 
@@ -32,11 +33,11 @@ def rates_per_90(appearances: DataFrame, min_minutes: int = REGULAR_MINUTES) ->
             *(f"90 * {figure} / minutes AS {figure}_per90" for figure in PER90_FIGURES),
         )
     )
-    peers = regulars.groupBy(F.col("main_position").alias("of_position")).count()
-    return (
-        with_rows_ahead(regulars, ["main_position"], ["goals_per90"])
-        .join(peers, F.expr("main_position <=> of_position"))
-        .selectExpr(*regulars.columns, "(count - ahead) / count AS scoring_percentile")
+    # Inside a struct, the null position joins like any other.
+    peers = regulars.withColumn("peers", F.struct("main_position"))
+    placed = with_rows_ahead(peers, ["main_position"], ["goals_per90"])
+    return spread_join(placed, peers.groupBy("peers").count(), ["peers"]).selectExpr(
+        *regulars.columns, "(count - ahead) / count AS scoring_percentile"
     )
 
 
@@ -50,9 +51,12 @@ def partnerships(appearances: DataFrame, min_matches: int = PARTNERSHIP_MATCHES)
     played = checkpoint(appearances.select("match_id", *player, "goals", "assists").fillna(0))
     frequent = played.groupBy(*player).count().where(F.col("count") >= min_matches)
     lineup = F.sort_array(F.collect_list(F.struct("player_id", "goals", "assists")))
+    # A few thousand matches of a team at most share a task, which sums their pairs on the spot.
     return (
-        played.join(frequent, player, "left_semi")
-        .groupBy("match_id", "team_id")
+        spread_join(played, frequent, player, "left_semi")
+        .withColumn("stretch", F.expr("match_id div 4096"))
+        .repartition("team_id", "stretch")
+        .groupBy("team_id", "stretch", "match_id")
         .agg(lineup.alias("lineup"))
         .selectExpr("team_id", "lineup", "posexplode(lineup) AS (place, a)")
         .selectExpr("team_id", "a", "explode(slice(lineup, place + 2, size(lineup))) AS b")
@@ -81,14 +85,10 @@ def points_with_and_without(games: DataFrame, appearances: DataFrame) -> DataFra
     overall = sums.where("player_id IS NULL").selectExpr(
         *team, "games_with AS games", "points_with AS points"
     )
-    return (
-        sums.where("player_id IS NOT NULL")
-        .join(overall, team)
-        .selectExpr(
-            *sums.columns,
-            "games - games_with AS games_without",
-            "points - points_with AS points_without",
-        )
+    return spread_join(sums.where("player_id IS NOT NULL"), overall, team).selectExpr(
+        *sums.columns,
+        "games - games_with AS games_without",
+        "points - points_with AS points_without",
     )
 
 

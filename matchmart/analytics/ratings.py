@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmart.feeds.fixtures import team_sides
 from matchmart.operators.components import connected_components
+from matchmart.operators.joining import spread_join
 from matchmart.operators.linear import fixed_point
 from matchmart.operators.picking import stack
 from matchmart.runtime import spool
@@ -40,7 +41,7 @@ def colley_ratings(games: DataFrame) -> DataFrame:
     nodes = teams.selectExpr(
         "season", "team_id AS node", "balance / (2 + played) AS constant", "0.5D AS value"
     )
-    links = pairings.join(teams, ["season", "team_id"]).selectExpr(
+    links = spread_join(pairings, teams, ["season", "team_id"]).selectExpr(
         "season", "opponent_id AS node", "team_id AS target", "games / (2 + played) AS weight"
     )
     ratings = fixed_point(nodes, spool(links), ["season"]).withColumnRenamed("node", "team_id")
@@ -58,12 +59,8 @@ def pagerank(games: DataFrame, damping: float = DAMPING) -> DataFrame:
     pairings = spool(_pairings(games).selectExpr("*", "games - score AS given"))
     teams = pairings.groupBy("team_id").agg(F.sum("given").alias("all_given"))
     nodes = teams.selectExpr("team_id AS node", f"1 - {damping}D AS constant", "1D AS value")
-    links = (
-        pairings.where("given > 0")
-        .join(teams, "team_id")
-        .selectExpr(
-            "team_id AS node", "opponent_id AS target", f"{damping}D * given / all_given AS weight"
-        )
+    links = spread_join(pairings.where("given > 0"), teams, ["team_id"]).selectExpr(
+        "team_id AS node", "opponent_id AS target", f"{damping}D * given / all_given AS weight"
     )
     scores = fixed_point(nodes, spool(links))
     mean = scores.agg(F.avg("value")).first()[0]
@@ -83,23 +80,19 @@ def elo_by_month(games: DataFrame, start: float = ELO_START, step: float = ELO_S
     months = sorted(row.month_start for row in pairings.select("month_start").distinct().collect())
 
     gap = f"coalesce(opposing, {start}D) - coalesce(own, {start}D)"
+    surprise = f"score - games / (1 + pow(10, ({gap}) / 400)) AS surprise"
+    rating = f"coalesce(max(rating), {start}D) + coalesce({step}D * sum(surprise) / sum(games), 0)"
+    updates = [F.expr("sum(games) AS games"), F.expr(f"{rating} AS rating")]
+
     states = [empty_table(spark, _ELO_SCHEMA)]
     for month in months:
         ratings = states[-1].select("team_id", "rating")
-        surprises = (
-            pairings.where(f"month_start = DATE '{month}'")
-            .join(ratings.toDF("opponent_id", "opposing"), "opponent_id", "left")
-            .join(ratings.toDF("team_id", "own"), "team_id", "left")
-            .selectExpr("team_id", "games", f"score - games / (1 + pow(10, ({gap}) / 400)) AS gain")
-        )
-        rating = f"coalesce(max(rating), {start}D) + coalesce({step}D * sum(gain) / sum(games), 0)"
-        after = stack([surprises, ratings]).groupBy("team_id")
-        after = after.agg(
-            F.expr(f"DATE '{month}' AS month_start"),
-            F.expr("sum(games) AS games"),
-            F.expr(f"{rating} AS rating"),
-        )
-        states.append(spool(after))
+        met = pairings.where(f"month_start = DATE '{month}'")
+        for team, name in (("opponent_id", "opposing"), ("team_id", "own")):
+            met = spread_join(met, ratings.toDF(team, name), [team], "left")
+        surprises = met.selectExpr("team_id", "games", surprise)
+        after = spool(stack([surprises, ratings]).groupBy("team_id").agg(*updates))
+        states.append(after.selectExpr("*", f"DATE '{month}' AS month_start"))
     return stack(states).where("games IS NOT NULL")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchmart.feeds.fixtures import team_sides
 from matchmart.functions.results import points, record, record_shares
 from matchmart.functions.text import matchweek
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
 from matchmart.operators.sequences import with_rows_ahead
 from matchmart.runtime import checkpoint
@@ -41,7 +42,7 @@ def weekly_tables(games: DataFrame) -> DataFrame:
     gained = checkpoint(_records(with_week, week).select(*week, "team_id", *sums))
 
     calendars = gained.groupBy(*_TABLE).agg(F.collect_set("matchweek").alias("weeks"))
-    teams = gained.select(*_TABLE, "team_id").distinct().join(calendars, list(_TABLE))
+    teams = spread_join(gained.select(*_TABLE, "team_id").distinct(), calendars, _TABLE)
     # The teams are spread over the tasks before each grows into a row for every week.
     spread = stack([gained, teams]).repartition(*_TABLE, "team_id")
     weekly = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.feeds.fixtures import identified_rows
 from matchmart.functions.figures import plausible_rating
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import latest_per
 
 SKETCH_SCHEMA = "league_id BIGINT, season INT, sketch BINARY"
@@ -25,7 +26,7 @@ def player_sketches(fixtures: DataFrame, statistics: DataFrame) -> DataFrame:
         "array_compact(flatten(array_compact(stats.players)).player.id) AS players",
     )
     return (
-        listed.join(seasons.dropna(), "match_id")
+        spread_join(listed, seasons.dropna(), ["match_id"])
         .selectExpr("league_id", "season", "explode(players) AS player_id")
         .groupBy("league_id", "season")
         .agg(F.hll_sketch_agg("player_id", _SKETCH_BITS).alias("sketch"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import first_per
 from matchmart.schemas.feeds import FETCH_COLUMNS, RUN
 
@@ -31,7 +32,7 @@ def newest_roster(squads: DataFrame) -> DataFrame:
     """Each club's players according to the last run that fetched a roster of its own."""
     rosters = own_rosters(squads)
     newest = rosters.groupBy("club_id").agg(F.max("run_id").alias("run_id"))
-    entries = roster_entries(rosters.join(newest, list(RUN), "left_semi"))
+    entries = roster_entries(spread_join(rosters, newest, RUN, "left_semi"))
     return first_per(entries, ["club_id", "player_id"], ENTRY_ORDER).select(
         "club_id", "player_id", "full_name", "position", "run_id"
     )

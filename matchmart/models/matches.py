@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchmart.feeds.fixtures import team_sides
 from matchmart.models.training import SavedModel, feature_vector
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
 from matchmart.runtime import checkpoint
 from matchmart.sources.versions import VersionedFolder
@@ -50,7 +51,7 @@ def with_strengths(games: DataFrame) -> DataFrame:
     strengths = days.select("full_date", "team_id", *rates)
     for side in ("home", "away"):
         named = strengths.toDF("full_date", *(f"{side}_{name}" for name in strengths.columns[1:]))
-        games = games.join(named, [f"{side}_team_id", "full_date"])
+        games = spread_join(games, named, [f"{side}_team_id", "full_date"])
     return games
 
 

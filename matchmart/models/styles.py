@@ -1,13 +1,12 @@
 """Playing profiles: who is like whom, and which styles there are."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.analytics.players import REGULAR_MINUTES
 from matchmart.functions.figures import total
-from matchmart.models.training import SavedModel
 from matchmart.operators.neighbours import nearest_neighbours
 from matchmart.runtime import measured_checkpoint
 from matchmart.sources.versions import Version, VersionedFolder
@@ -15,7 +14,6 @@ from matchmart.sources.versions import Version, VersionedFolder
 PROFILE_FIGURES = ("goals", "assists", "saves", "shots", "passes", "tackles")
 SIMILAR_PLAYERS = 5
 STYLES = 6
-STYLE_MODEL = SavedModel("player_style", KMeansModel)
 
 _CENTRES = "style_centres"
 
@@ -49,12 +47,14 @@ def most_similar(players: DataFrame, count: int = SIMILAR_PLAYERS) -> DataFrame:
 
 
 def styles(players: DataFrame, models: VersionedFolder, count: int = STYLES) -> DataFrame:
-    """Each player's ``cluster`` by k-means. The model and a table of its centres are saved."""
+    """Each player's ``cluster`` by k-means. The centres are written to ``models``."""
     examples = players.withColumn("features", array_to_vector(F.col("profile")))
-    estimator = KMeans(k=count, predictionCol="cluster", initSteps=5, tol=0.01, seed=1)
-    STYLE_MODEL.train(models, estimator, examples)
-    model = STYLE_MODEL.load(models)
-    clustered = model.transform(examples) if model else examples.withColumn("cluster", F.lit(0))
+    # Standard scores are all 0 only if there is a single profile, on which k-means fails.
+    if players.where("exists(profile, score -> score != 0)").isEmpty():
+        clustered = examples.withColumn("cluster", F.lit(0))
+    else:
+        estimator = KMeans(k=count, predictionCol="cluster", tol=0.02, seed=1)
+        clustered = estimator.fit(examples).transform(examples)
 
     means = [F.expr(f"avg(profile[{axis}]) AS {name}") for axis, name in enumerate(PROFILE_FIGURES)]
     with models.change() as change:

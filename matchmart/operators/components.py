@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.joining import spread_join
 from matchmart.runtime import spool
 
 
@@ -31,12 +32,12 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     members = joined.pop()
     while joined:
         onward = members.selectExpr(*by, "node AS leader", "leader AS final")
-        members = joined.pop().join(onward, [*by, "leader"], "left")
+        members = spread_join(joined.pop(), onward, [*by, "leader"], "left")
         members = members.selectExpr(*by, "node", "coalesce(final, leader) AS leader")
     components = members.groupBy(*by, "leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return members.join(components, [*by, "leader"]).select(*by, "node", "component", "size")
+    return spread_join(members, components, [*by, "leader"]).drop("leader")
 
 
 def _leaders(edges: DataFrame, by: Sequence[str], step: int) -> DataFrame:
@@ -47,6 +48,6 @@ def _leaders(edges: DataFrame, by: Sequence[str], step: int) -> DataFrame:
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame, by: Sequence[str]) -> DataFrame:
     for _ in range(2):
-        edges = edges.join(leaders, [*by, "node"])
+        edges = spread_join(edges, leaders, [*by, "node"])
         edges = edges.selectExpr(*by, "other AS node", "leader AS other")
     return edges.where("node != other").distinct()

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
 from matchmart.runtime import measured_checkpoint
 
@@ -69,7 +70,7 @@ def _one_pass(state: DataFrame, links: DataFrame, by: Sequence[str]) -> DataFram
     carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name not in key]
     values = state.selectExpr(*key, "guess AS value")
     for _ in range(_STEPS_PER_PASS):
-        sent = links.join(values.select(*key, "value"), key)
+        sent = spread_join(links, values.select(*key, "value"), key)
         received = sent.selectExpr(*by, "target AS node", "weight * value AS value")
         values = stack([own, received]).groupBy(*key).agg(F.sum("value").alias("value"), *carried)
     return values

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack, top_per
 from matchmart.runtime import checkpoint, measured_checkpoint, spool
 
@@ -41,7 +42,7 @@ def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 1024) ->
         "point", "inline(arrays_zip(others, distances)) AS (other, distance)"
     )
     closest = top_per(found, ["point"], ["distance", "other"], wanted, "_place")
-    candidates = points.join(closest, "point").where("id != other")
+    candidates = spread_join(points, closest, ["point"]).where("id != other")
     return top_per(candidates, ["id"], ["distance", "other"], count, "seq").select(
         "id", "seq", "other", "distance"
     )
@@ -71,7 +72,8 @@ def _into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[Data
             struct(array_max(cuts) - array_min(cuts) AS width, axis AS axis, cuts AS cuts)))"""
         cells = points.groupBy("cell").agg(F.expr(f"{widest} AS widest"))
         levels.append(spool(cells.select("cell", "widest.axis", "widest.cuts")))
-        placed = points.join(levels[-1], "cell").withColumn("cell", F.expr(_part(_placed("axis"))))
+        placed = spread_join(points, levels[-1], ["cell"])
+        placed = placed.withColumn("cell", F.expr(_part(_placed("axis"))))
         points = checkpoint(placed.drop("axis", "cuts"))
     return points, levels
 
@@ -81,8 +83,8 @@ def _reached_cells(travellers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     parts = f"sequence({_part('point[axis] - radius')}, {_part('point[axis] + radius')})"
     travellers = travellers.selectExpr("*", "0L AS cell")
     for cuts in levels:
-        travellers = travellers.join(cuts, "cell").withColumn("cell", F.expr(f"explode({parts})"))
-        travellers = travellers.drop("axis", "cuts")
+        travellers = spread_join(travellers, cuts, ["cell"])
+        travellers = travellers.withColumn("cell", F.expr(f"explode({parts})")).drop("axis", "cuts")
     return travellers
 
 

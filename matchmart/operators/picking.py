@@ -32,7 +32,8 @@ def latest_per(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def without_copies(rows: DataFrame) -> DataFrame:
     """Each fetched row once."""
-    return rows.dropDuplicates(["ord"])
+    # On tables, picking moves nested rows as they are, while dropDuplicates takes them apart.
+    return rows.dropDuplicates(["ord"]) if rows.isStreaming else first_per(rows, ["ord"], ["ord"])
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import Order, top_per
 from matchmart.runtime import checkpoint
 
@@ -113,4 +114,4 @@ def with_rows_ahead(rows: DataFrame, by: Sequence[str], scores: Sequence[str]) -
     best_first = [F.desc(score) for score in scores]
     counts = running_totals(ties, by, best_first, {"_reached": F.col("_tied")})
     ahead = counts.select(standing, F.expr("_reached - _tied AS ahead"))
-    return rows.select("*", standing).join(ahead, "_standing").drop("_standing")
+    return spread_join(rows.select("*", standing), ahead, ["_standing"]).drop("_standing")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from matchmart.feeds.fixtures import in_scope, matches, recent_finished
 from matchmart.feeds.listings import latest_statistics
 from matchmart.functions.results import club_goals
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
 from matchmart.plans.refresh import stored_matches
 from matchmart.quality import staged as checks
-from matchmart.runtime import spool
+from matchmart.runtime import concurrently, spool
 from matchmart.schemas.star import TABLES
 from matchmart.scope import DEFAULT_SCOPE, Scope
 from matchmart.sources.csv_files import as_records, typed
@@ -35,9 +36,10 @@ def refresh_club(feeds: Feeds, warehouse: VersionedFolder, scope: Scope = DEFAUL
         selected = Feeds(
             team_info=own.team_info.where("team.id = club_id"),
             squads=own.squads.where("team.id = club_id"),
-            fixtures=own.fixtures.join(kept, "ord", "left_semi"),
+            fixtures=spread_join(own.fixtures, kept, ["ord"], "left_semi"),
             statistics=latest_statistics(own.statistics, _recent(change.after, scope.club_id)),
         )
+        selected = Feeds._make(concurrently(warehouse.spark, spool, selected))
         tables = as_of_last_run(star_per_club(selected, scope.league_name, typed=False), own)
         records = stack(as_records(rows, table) for table, rows in tables.items())
         records = spool(checks.inspected(records), "file_name")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.feeds.fixtures import RECENT_MATCHES
+from matchmart.operators.joining import spread_join
 from matchmart.plans import club, dashboard, export, extract, load, refresh, transform, validate
 from matchmart.runtime import checkpoint, new_folder
 from matchmart.schemas import star
@@ -176,7 +177,7 @@ def load_fact_match(spark: SparkSession, data_dir: str, folder: str | None = Non
     version = _backfill(spark, data_dir, folder, [star.DIM_DATE, star.FACT_MATCH])
     matches, dates = (STORED[table].read(version) for table in (star.FACT_MATCH, star.DIM_DATE))
     dates = dates.selectExpr("club_id", "date_id", "full_date AS match_date")
-    return matches.join(dates, ["club_id", "date_id"], "left").select(
+    return spread_join(matches, dates, ["club_id", "date_id"], "left").select(
         "club_id",
         "match_id",
         "match_date",

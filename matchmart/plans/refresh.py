@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchmart.feeds.fixtures import RECENT_MATCHES
 from matchmart.operators.counting import rows_per
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
 from matchmart.plans.extract import extract, extracted_runs
 from matchmart.plans.load import load_staged
@@ -89,8 +90,7 @@ def stored_matches(tables: Star) -> DataFrame:
     facts = {"player_rows": tables[star.FACT_PLAYER_STAT], "keeper_rows": tables[star.FACT_GK_STAT]}
     dates = tables[star.DIM_DATE].select("club_id", "date_id", "full_date")
     return (
-        tables[star.FACT_MATCH]
-        .join(dates, ["club_id", "date_id"], "left")
+        spread_join(tables[star.FACT_MATCH], dates, ["club_id", "date_id"], "left")
         .join(rows_per(facts, key), key, "left")
         .fillna(0, list(facts))
     )

@@ -9,6 +9,7 @@ from matchmart.feeds.rosters import ENTRY_ORDER, roster_entries
 from matchmart.functions.results import is_finished
 from matchmart.functions.text import matchweek
 from matchmart.operators.counting import rows_per
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import first_offer, latest_per
 from matchmart.operators.sequences import numbered
 from matchmart.schemas.feeds import CLUB, FEEDS, RUN
@@ -107,7 +108,7 @@ def outdated_matches(fixtures: DataFrame) -> DataFrame:
         "match_id", "club_id AS newest_club_id", "day AS newest_day", "score AS newest_score"
     )
     return (
-        held.join(newest, "match_id")
+        spread_join(held, newest, ["match_id"])
         .selectExpr(
             "match_id",
             "club_id",
@@ -124,10 +125,9 @@ def mislabelled_matches(fixtures: DataFrame) -> DataFrame:
     dates = dim_date(fixtures).selectExpr(
         "club_id", "full_date", "int(season) AS date_season", "matchweek AS date_week"
     )
+    own_labels = {"match_season": F.col("season"), "match_week": matchweek(F.col("round_label"))}
     return (
-        matches(fixtures)
-        .withColumns({"match_season": F.col("season"), "match_week": matchweek(F.col("round_label"))})
-        .join(dates, ["club_id", "full_date"])
+        spread_join(matches(fixtures).withColumns(own_labels), dates, ["club_id", "full_date"])
         .where("NOT (match_season <=> date_season AND match_week <=> date_week)")
         .select(
             "club_id",

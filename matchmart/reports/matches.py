@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions import results
+from matchmart.operators.joining import spread_join
 from matchmart.operators.sequences import numbered, numbered_in_one_task
 from matchmart.reports.labels import ALL_SEASONS, RESULT_LABELS
 from matchmart.schemas.feeds import CLUB
@@ -21,14 +22,14 @@ def reportable(fact_match: DataFrame) -> DataFrame:
 def with_calendar(fact_match: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Reportable matches with ``full_date`` and ``season``. The season is that of the date."""
     dates = dim_date.select("club_id", "date_id", "full_date", "season")
-    return reportable(fact_match).drop("full_date").join(dates, ["club_id", "date_id"])
+    return spread_join(reportable(fact_match).drop("full_date"), dates, ["club_id", "date_id"])
 
 
 def with_team_names(matches: DataFrame, dim_team: DataFrame) -> DataFrame:
     """Add ``home_team`` and ``away_team``."""
     for side in ("home_team", "away_team"):
         names = dim_team.selectExpr("club_id", f"team_id AS {side}_id", f"team_name AS {side}")
-        matches = matches.join(names, ["club_id", f"{side}_id"])
+        matches = spread_join(matches, names, ["club_id", f"{side}_id"])
     return matches
 
 

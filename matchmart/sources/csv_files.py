@@ -68,7 +68,8 @@ def parse_lines(staged_csv: DataFrame, tables: Sequence[Table] = TABLES) -> Data
         return F.when(F.col("file_name") == table.file_name, F.transform(parsed_once, unpack)[0])
 
     lines = staged_csv.where(F.col("file_name").isin([table.file_name for table in tables]))
-    fields = F.coalesce(*map(fields_of, tables))
+    # Spark reads a blank line as a record of nulls, though it has only one field.
+    fields = F.when(F.col("csv_line").contains(","), F.coalesce(*map(fields_of, tables)))
     return lines.select(*FETCH_COLUMNS, "file_name", fields.alias("fields"))
 
 

@@ -16,6 +16,7 @@ from matchmart.feeds.fixtures import fixture_rows, with_date
 from matchmart.feeds.listings import LIST_ORDER, own_listings
 from matchmart.feeds.rosters import roster_entries
 from matchmart.functions.text import date_key, matchweek
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import first_offer, first_per
 from matchmart.schemas.feeds import CLUB, FETCH_COLUMNS, RUN
 from matchmart.scope import LEAGUE_NAME
@@ -102,8 +103,7 @@ def unrostered_players(squads: DataFrame, statistics: DataFrame) -> DataFrame:
     first_listing = F.struct(*LIST_ORDER, "player_name", "position")
     rostered = roster_entries(squads).select(*key).distinct()
     return (
-        own_listings(statistics)
-        .join(rostered, key, "left_anti")
+        spread_join(own_listings(statistics), rostered, key, "left_anti")
         .groupBy(*key)
         .agg(F.min(first_listing).alias("first"), F.count_distinct("match_id").alias("matches"))
         .selectExpr(*key, "first.player_name AS full_name", "first.position", "matches")

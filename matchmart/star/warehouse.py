@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.text import date_key
+from matchmart.operators.joining import spread_join
 from matchmart.operators.merging import upserted
 from matchmart.operators.picking import stack
 from matchmart.operators.sequences import running_totals
@@ -142,7 +143,7 @@ def _one_row_per_key(table: Table, rows: DataFrame) -> DataFrame:
 def _with_date_id(matches: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Look up the date's id. It is null unless the club knew the date by the match's run."""
     dates = dim_date.selectExpr("club_id", "full_date", "date_id", "first_run_id AS known_since")
-    return matches.join(dates, ["club_id", "full_date"], "left").withColumn(
+    return spread_join(matches, dates, ["club_id", "full_date"], "left").withColumn(
         "date_id", F.expr("IF(known_since <= run_id, date_id, NULL)")
     )
 
@@ -156,6 +157,6 @@ def _with_stat_id(changed: DataFrame, table: Table, stored: DataFrame) -> DataFr
     is_new = F.expr("int(stat_id IS NULL)")
     counted = running_totals(changed, CLUB, ["created_run_id", *table.key], {"serial": is_new})
     highest = stored.groupBy(*CLUB).agg(F.max("stat_id").alias("highest"))
-    return counted.join(highest, list(CLUB), "left").withColumn(
+    return spread_join(counted, highest, CLUB, "left").withColumn(
         "stat_id", F.expr("coalesce(stat_id, coalesce(highest, 0) + serial)")
     )

@@ -17,6 +17,8 @@ TEAMS = [49, 7, 8, 2**40 + 1, 2**62 + 3]
 CLUBS = TEAMS[:4]
 MATCHES = [*range(1, 31), *range(2**53 + 1, 2**53 + 11)]
 VENUES = [3, 4, 2**35]
+STAGED_IDS = {"team_id": TEAMS, "venue_id": VENUES, "player_id": [1, 2, 2**62], "match_id": MATCHES}
+COUNTERS = "goals assists saves conceded shots shots_on_target tackles yellow_cards red_cards"
 NAMES = ["A. Reed", "a. reed", "N/A", "null", ' B, "C" \\', "Zoë", "Zoë", "x\ny", "😀", "～"]
 DATES = [f"202{year}-{month:02d}-1{day}" for year in (3, 4) for month in (2, 11) for day in (1, 2)]
 BAD_DATES = [None, "", "TBD", "2023-02-30T10:00", "2024-2-1", " 2024-02-01", "18/08/2023 15:00"]
@@ -91,14 +93,13 @@ class _Run:
         }
 
     def figures(self):
-        counted = "goals assists saves conceded shots shots_on_target tackles yellow_cards red_cards"
         groups = figures(
             minutes=self.pick([90, 90, 90, 90, 45, 0, None]),
             position=self.pick(["G", "g", "G ", "D", "d", "F", "F", "", None]),
             rating=self.odd(self.pick(["7", "6.5", "7.25", " 8.1 ", "10", None]), *BAD_NUMBERS),
             accuracy=self.odd(self.pick(["80", "66.665", None]), *BAD_NUMBERS),
             passes=self.count(60),
-            **{figure: self.count(2) for figure in counted.split()},
+            **{figure: self.count(2) for figure in COUNTERS.split()},
         )
         return self.odd({name: self.odd(group) for name, group in groups.items()})
 
@@ -137,10 +138,9 @@ class _Run:
         ]
 
     def staged_text(self, field, key):
-        ids = {"team_id": TEAMS, "venue_id": VENUES, "player_id": [1, 2, 2**62], "match_id": [1, 2, 3]}
-        for suffix, values in ids.items():
+        for suffix, ids in STAGED_IDS.items():
             if field.name.endswith(suffix):
-                return str(values[self.pick(range(3)) if key is None else key]) + self.pick(["", ".0"])
+                return str(ids[self.pick(range(3)) if key is None else key]) + self.pick(["", ".0"])
         if field.type == "date":
             return DATES[self.pick(range(4)) if key is None else key]
         if field.type == "string":

@@ -173,7 +173,8 @@ def _transform_run(club, profiles, rosters, fixtures, statistics):
                 add("fact_gk_stat", match_id, player_id, *[None] * 4)
             elif is_own and entries:
                 accuracy, rating = (dig(entries[0], p) for p in ("passes.accuracy", "games.rating"))
-                add("fact_player_stat", match_id, player_id, club, *[0] * 6, accuracy, 0, 0, 0, rating)
+                figures = *[0] * 6, accuracy, *[0] * 3, rating
+                add("fact_player_stat", match_id, player_id, club, *figures)
     return files
 
 

@@ -217,8 +217,9 @@ def test_commands_fill_a_warehouse_that_answers_sql(spark, season_dir, tmp_path,
 
 def test_the_export_command_keeps_the_number_of_the_first_load(spark, season_dir):
     with embedded_database(spark) as database:
+        command = ["export", "--data", season_dir, "--url", database.url]
         for number in "12":
-            cli.main(["export", "--data", season_dir, "--url", database.url, "--load-number", number])
+            cli.main([*command, "--load-number", number])
         exported = rows_of(export.exported_matches(database), "match_id", "result", "first_load")
     assert exported == [(1, "W", 1), (2, "L", 1), (3, "D", 1), (4, "W", 1), (5, None, 1)]
 

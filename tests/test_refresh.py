@@ -111,7 +111,7 @@ def test_a_failed_stage_is_retried_once_and_a_stopped_job_resumes(spark, layers,
     assert refresh.refresh(responses, layers) == sizes
     assert [f.current().number for f in (layers.raw, layers.staged, layers.warehouse)] == [1, 1, 1]
     assert matches(layers) == [(1, "W", 1, 1)]
-    assert (sizes["raw/fixtures"], sizes["staged/dim_team"], sizes["warehouse/dim_venue"]) == (1, 2, 0)
+    assert [sizes[d] for d in ("raw/squads", "staged/dim_team", "warehouse/dim_venue")] == [1, 2, 0]
 
 
 def test_the_next_week_adds_new_runs_and_failed_runs_that_were_tried_again(spark, layers):
