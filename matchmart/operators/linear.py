@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
-from matchmart.runtime import measured_checkpoint
+from matchmart.runtime import checkpoint, measured_checkpoint
 
 # Steps along the links between two checkpoints. They share one shuffle of the links.
-_STEPS_PER_PASS = 4
+_STEPS_PER_PASS = 3
 # How many earlier passes the next guess is drawn from.
-_MEMORY = 8
+_MEMORY = 10
 
 
 def fixed_point(
@@ -36,44 +36,52 @@ def fixed_point(
     relative to the value where that is above 1.
     """
     key = [*by, "node"]
-    state, guess = nodes, "value"
-    remembered: list[int] = []
-    products = np.zeros((_MEMORY, _MEMORY))
-
-    for number in range(max_passes):
-        slot = number % _MEMORY
-        kept = [f"{name}_{s}" for s in remembered if s != slot for name in ("value", "change")]
-        remembered = sorted({*remembered, slot})
-        before = state.selectExpr(*key, "constant", f"{guess} AS guess", *kept)
-        after = _one_pass(before, links, by).selectExpr(
-            *key, "constant", *kept, f"value AS value_{slot}", f"value - guess AS change_{slot}"
-        )
-        inner_products = ", ".join(f"sum(change_{slot} * change_{s})" for s in remembered)
-        state, measured = measured_checkpoint(
-            after,
-            moved=F.expr(f"max(abs(change_{slot}) / greatest(abs(value_{slot}), 1))"),
-            products=F.expr(f"array({inner_products})"),
+    measures = {
+        "moved": F.expr("max(abs(changes[0]) / greatest(abs(results[0]), 1))"),
+        "products": F.array(
+            *(F.expr(f"sum(changes[0] * get(changes, {age}))") for age in range(_MEMORY))
+        ),
+    }
+    # ``results`` and ``changes`` hold what the last passes gave, the newest first.
+    state = checkpoint(
+        nodes.selectExpr(
+            *key, "constant", "array(value) AS results", "CAST(array() AS ARRAY<DOUBLE>) AS changes"
         )
+    )
+    shares, products = np.ones(1), np.empty((0, 0))
+
+    for _ in range(max_passes):
+        mix = ", ".join(f"{share:.17e}" for share in shares)
+        guess = f"reduce(zip_with(results, array({mix}), (a, b) -> a * b), 0D, (a, b) -> a + b)"
+        state, measured = measured_checkpoint(_one_pass(state, guess, links, by), **measures)
         if (measured["moved"] or 0) <= tolerance:
-            return state.selectExpr(*key, f"value_{slot} AS value")
-        products[slot, remembered] = products[remembered, slot] = measured["products"]
-        shares = _best_mix(products[np.ix_(remembered, remembered)])
-        guess = " + ".join(f"{share:.17e} * value_{s}" for share, s in zip(shares, remembered))
+            return state.selectExpr(*key, "results[0] AS value")
+        products = np.pad(products, (1, 0))[:_MEMORY, :_MEMORY]
+        products[0] = products[:, 0] = measured["products"][: len(products)]
+        shares = _best_mix(products)
 
     raise ArithmeticError(f"The values did not settle within {max_passes} passes.")
 
 
-def _one_pass(state: DataFrame, links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``value``: the ``guess`` after a few steps. Every step sums before it shuffles."""
+def _one_pass(state: DataFrame, guess: str, links: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The state after a few steps from ``guess``. Every step sums before it shuffles."""
     key = [*by, "node"]
-    own = state.withColumn("value", F.col("constant"))
-    carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name not in key]
-    values = state.selectExpr(*key, "guess AS value")
+    constants = state.selectExpr(*key, "constant AS value")
+    values = state.selectExpr(*key, f"{guess} AS value")
     for _ in range(_STEPS_PER_PASS):
-        sent = spread_join(links, values.select(*key, "value"), key)
-        received = sent.selectExpr(*by, "target AS node", "weight * value AS value")
-        values = stack([own, received]).groupBy(*key).agg(F.sum("value").alias("value"), *carried)
-    return values
+        sent = spread_join(links, values, key).selectExpr(*by, "target", "weight * value")
+        values = constants.union(sent).groupBy(*key).agg(F.sum("value").alias("value"))
+
+    # A join here would square the optimizer's size estimate with every pass, until it stalls.
+    both = stack([state, values])
+    merged = (F.expr(f"any_value({c}, true) AS {c}") for c in both.columns if c not in key)
+    per_node = both.groupBy(*key).agg(*merged)
+    return per_node.selectExpr(
+        *key,
+        "constant",
+        f"slice(array(value) || results, 1, least(size(changes) + 1, {_MEMORY})) AS results",
+        f"slice(array(value - {guess}) || changes, 1, {_MEMORY}) AS changes",
+    )
 
 
 def _best_mix(products: np.ndarray) -> np.ndarray:
