@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.figures import is_keeper
+from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import first_per, latest_per
 from matchmart.schemas.feeds import FETCH_COLUMNS, FIGURES
 
@@ -89,4 +90,4 @@ def latest_statistics(statistics: DataFrame, match_rows: DataFrame) -> DataFrame
     """For the given matches only, the feed row that their club fetched last."""
     key = ["club_id", "fixture_id"]
     wanted = match_rows.selectExpr("club_id", "match_id AS fixture_id")
-    return latest_per(statistics, key).join(wanted, key, "left_semi")
+    return latest_per(spread_join(statistics, wanted, key, "left_semi"), key)

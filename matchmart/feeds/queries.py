@@ -7,7 +7,7 @@ from matchmart.feeds import fixtures, listings, responses, rosters
 from matchmart.functions.results import club_is_home, club_side
 from matchmart.operators.picking import latest_per, without_copies
 from matchmart.runtime import new_folder
-from matchmart.schemas.feeds import API_RESPONSES, FIXTURES, SQUADS
+from matchmart.schemas.feeds import API_RESPONSES, CLUB, FIXTURES, SQUADS, TEAM_INFO
 from matchmart.scope import DEFAULT_SCOPE
 from matchmart.sources import json_files
 from matchmart.sources.tables import read_statistics, read_table
@@ -74,6 +74,22 @@ def flatten_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def club_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's newest profile of its own team, with its home ground if that is identified."""
+    own = read_table(spark, data_dir, TEAM_INFO).where("team.id = club_id")
+    newest = latest_per(own, CLUB).withColumn("venue", F.expr("IF(venue.id != 0, venue, NULL)"))
+    return newest.selectExpr(
+        "club_id",
+        "run_id",
+        "team.name AS team_name",
+        "team.founded AS founded_year",
+        "venue.id AS venue_id",
+        "venue.name AS venue_name",
+        "venue.city",
+        "venue.capacity",
+    )
+
+
 def current_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's players according to its newest roster."""
     return rosters.newest_roster(read_table(spark, data_dir, SQUADS))

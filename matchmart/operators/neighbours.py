@@ -31,16 +31,17 @@ def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 1024) ->
     # search of the first holds for the rest.
     wanted = count + 1
     residents, levels = _into_cells(top_per(points, ["point"], ["id"], wanted, "twin"), cell_size)
-    searchers = residents.where("twin = 1")
+    searchers = residents.where("twin = 1").withColumn("radius", F.lit(float("inf")))
 
     at_home = checkpoint(_search(searchers, residents, wanted))
-    radius = f"coalesce(get(distances, {wanted - 1}), double('inf')) + {2 * _JITTER}"
+    radius = f"coalesce(get(distances, {wanted - 1}), radius) + {2 * _JITTER}"
     travellers = at_home.selectExpr("id", "point", "cell AS home", f"{radius} AS radius")
     abroad = _search(_reached_cells(travellers, levels).where("cell != home"), residents, wanted)
 
     found = stack([at_home, abroad]).selectExpr(
-        "point", "inline(arrays_zip(others, distances)) AS (other, distance)"
+        "point", "radius", "inline(arrays_zip(others, distances)) AS (other, distance)"
     )
+    found = found.where("distance <= radius")
     closest = top_per(found, ["point"], ["distance", "other"], wanted, "_place")
     candidates = spread_join(points, closest, ["point"]).where("id != other")
     return top_per(candidates, ["id"], ["distance", "other"], count, "seq").select(
@@ -52,10 +53,6 @@ def _placed(axis: int | str) -> str:
     return f"point[{axis}] + {_JITTER} * xxhash64(id) / {2.0**63}"
 
 
-def _part(coordinate: str) -> str:
-    return f"cell * {_PARTS} + size(filter(cuts, cut -> cut < {coordinate}))"
-
-
 def _into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """The points with their ``cell``, and for each level how its cells were cut."""
     points, measured = measured_checkpoint(
@@ -72,19 +69,29 @@ def _into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[Data
             struct(array_max(cuts) - array_min(cuts) AS width, axis AS axis, cuts AS cuts)))"""
         cells = points.groupBy("cell").agg(F.expr(f"{widest} AS widest"))
         levels.append(spool(cells.select("cell", "widest.axis", "widest.cuts")))
+        part = f"size(filter(cuts, cut -> cut < {_placed('axis')}))"
         placed = spread_join(points, levels[-1], ["cell"])
-        placed = placed.withColumn("cell", F.expr(_part(_placed("axis"))))
+        placed = placed.withColumn("cell", F.expr(f"cell * {_PARTS} + {part}"))
         points = checkpoint(placed.drop("axis", "cuts"))
     return points, levels
 
 
 def _reached_cells(travellers: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """One row per point and ``cell`` that lies within its ``radius`` on every axis."""
-    parts = f"sequence({_part('point[axis] - radius')}, {_part('point[axis] + radius')})"
-    travellers = travellers.selectExpr("*", "0L AS cell")
+    """One row per point and ``cell`` within its ``radius``, with their distance on each axis."""
+    outside = "greatest(gap, get(cuts, part - 1) - point[axis], point[axis] - get(cuts, part))"
+    descend = {
+        "cell": F.expr(f"cell * {_PARTS} + part"),
+        "gaps": F.expr(f"transform(gaps, (gap, along) -> IF(along = axis, {outside}, gap))"),
+    }
+    travellers = travellers.selectExpr("*", "0L AS cell", "array_repeat(0D, size(point)) AS gaps")
     for cuts in levels:
-        travellers = spread_join(travellers, cuts, ["cell"])
-        travellers = travellers.withColumn("cell", F.expr(f"explode({parts})")).drop("axis", "cuts")
+        travellers = (
+            spread_join(travellers, cuts, ["cell"])
+            .selectExpr("*", f"explode(sequence(0, {_PARTS - 1})) AS part")
+            .withColumns(descend)
+            .where("reduce(gaps, 0D, (sum, gap) -> sum + gap * gap) <= radius * radius")
+            .drop("axis", "cuts", "part")
+        )
     return travellers
 
 
@@ -111,11 +118,10 @@ def _search(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame
                 elif cell == home:
                     yield nearest(rows, hosts)
 
-    rows = stack(
-        side.selectExpr("cell", "id", "point", f"{visiting} AS visiting")
-        for side, visiting in ((residents, False), (visitors, True))
+    rows = residents.selectExpr("cell", "id", "point", "0D AS radius", "false AS visiting").union(
+        visitors.selectExpr("cell", "id", "point", "radius", "true")
     )
-    schema = """cell BIGINT, id BIGINT, point ARRAY<DOUBLE>,
+    schema = """cell BIGINT, id BIGINT, point ARRAY<DOUBLE>, radius DOUBLE,
         others ARRAY<BIGINT>, distances ARRAY<DOUBLE>"""
     residents_first = rows.repartition("cell").sortWithinPartitions("cell", "visiting")
     return residents_first.mapInPandas(search, schema)

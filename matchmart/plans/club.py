@@ -47,7 +47,7 @@ def refresh_club(feeds: Feeds, warehouse: VersionedFolder, scope: Scope = DEFAUL
         all_checks = (checks.type_faults, checks.key_faults, checks.link_faults)
         found = stack(check(records) for check in all_checks)
         found.write.parquet(change.replace(_violations_dataset(scope.club_id)))
-        merge(change, {table: typed(records, table) for table in TABLES})
+        merge(change, {table: typed(records, table) for table in TABLES}, single_run=True)
 
 
 def club_matches(version: Version, club_id: int) -> DataFrame:

@@ -20,7 +20,7 @@ from matchmart.star.warehouse import merge, read_star
 def build_warehouse(feeds: Feeds, warehouse: VersionedFolder, league: str = LEAGUE_NAME) -> None:
     """Merge every club's current star tables into the warehouse, refusing nothing."""
     with warehouse.change() as change:
-        merge(change, as_of_last_run(star_per_club(feeds, league), feeds))
+        merge(change, as_of_last_run(star_per_club(feeds, league), feeds), single_run=True)
 
 
 def publish(

@@ -16,15 +16,14 @@ from matchmart.feeds.fixtures import RECENT_MATCHES
 from matchmart.operators.counting import rows_per
 from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
-from matchmart.plans.extract import extract, extracted_runs
+from matchmart.plans.extract import COUNTED_FEEDS, extract, extracted_runs
 from matchmart.plans.load import load_staged
 from matchmart.plans.transform import COUNTED_TABLES, transform, transformed_runs
 from matchmart.schemas import star
-from matchmart.schemas.feeds import FEEDS
 from matchmart.scope import LEAGUE_NAME
-from matchmart.sources.versions import VersionedFolder
+from matchmart.sources.deliveries import Deliveries
+from matchmart.sources.versions import Version, VersionedFolder
 from matchmart.star.build import Star
-from matchmart.star.warehouse import read_star
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +50,7 @@ def refresh(
     league: str = LEAGUE_NAME,
     retry_after: float = 0,
 ) -> dict[str, int]:
-    """Bring the warehouse up to date with the API log, and return the rows in each dataset.
+    """Bring the warehouse up to date with the API log, and return the rows written per dataset.
 
     A stage that fails is tried once more, ``retry_after`` seconds later.
     """
@@ -60,28 +59,13 @@ def refresh(
         "transform": lambda: transform(layers.raw, layers.staged, league, only_new=True),
         "load": lambda: load_staged(layers.staged, layers.warehouse),
     }
+    before = [folder.current() for folder in (layers.raw, layers.staged, layers.warehouse)]
     for name, stage in stages.items():
         _with_one_retry(name, stage, retry_after)
-    sizes = dataset_sizes(layers)
-    for dataset, rows in sizes.items():
-        log.info("%s: %d rows", dataset, rows)
-    return sizes
-
-
-def dataset_sizes(layers: Layers) -> dict[str, int]:
-    """The number of current rows in each raw feed, staged table and warehouse table."""
-    item_counts = ("team_items", "squad_items", "fixture_items", "stat_items")
-    raw = {f"raw/{feed.name}": count for feed, count in zip(FEEDS, item_counts)}
-    staged = {f"staged/{table.name}": count for count, table in COUNTED_TABLES.items()}
-    counted = [(extracted_runs(layers.raw), raw), (transformed_runs(layers.staged), staged)]
-    for table, rows in read_star(layers.warehouse.current()).items():
-        counted.append((rows, {f"warehouse/{table.name}": "1"}))
-    amounts = stack(
-        rows.selectExpr(*(f"{amount} AS `{dataset}`" for dataset, amount in columns.items()))
-        for rows, columns in counted
-    )
-    totals = (F.zeroifnull(F.sum(dataset)).alias(dataset) for dataset in amounts.columns)
-    return amounts.agg(*totals).first().asDict()
+    written = _rows_written(layers, *before)
+    for dataset, rows in written.items():
+        log.info("%s: %d rows written", dataset, rows)
+    return written
 
 
 def stored_matches(tables: Star) -> DataFrame:
@@ -96,6 +80,25 @@ def stored_matches(tables: Star) -> DataFrame:
     )
 
 
+def _rows_written(
+    layers: Layers, raw: Version, staged: Version, warehouse: Version
+) -> dict[str, int]:
+    """The rows written to each raw feed, staged table and warehouse table since these versions."""
+    extracted = extracted_runs(layers.raw, skip=Deliveries(raw).total)
+    flattened = transformed_runs(layers.staged, skip=Deliveries(staged).total)
+    amounts = [
+        extracted.select(*(F.col(n).alias(f"raw/{f.name}") for n, f in COUNTED_FEEDS.items())),
+        flattened.select(*(F.col(n).alias(f"staged/{t.name}") for n, t in COUNTED_TABLES.items())),
+    ]
+    added = layers.warehouse.current().since(warehouse)
+    for table in star.TABLES:
+        rows = added.table(table.name, "club_id BIGINT")
+        amounts.append(rows.select(F.lit(1).alias(f"warehouse/{table.name}")))
+    stacked = stack(amounts)
+    totals = (F.zeroifnull(F.sum(dataset)).alias(dataset) for dataset in stacked.columns)
+    return stacked.agg(*totals).first().asDict()
+
+
 def _with_one_retry(name: str, stage: Callable[[], None], retry_after: float) -> None:
     try:
         stage()

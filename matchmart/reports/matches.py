@@ -12,17 +12,21 @@ from matchmart.reports.labels import ALL_SEASONS, RESULT_LABELS
 from matchmart.schemas.feeds import CLUB
 
 
+def _date_column(fact_match: DataFrame) -> str:
+    """A stored fact refers to its date by id, while a freshly built one has the date itself."""
+    return "date_id" if "date_id" in fact_match.columns else "full_date"
+
+
 def reportable(fact_match: DataFrame) -> DataFrame:
     """The matches that have a date and two teams."""
-    return fact_match.where(
-        "date_id IS NOT NULL AND home_team_id IS NOT NULL AND away_team_id IS NOT NULL"
-    )
+    return fact_match.dropna(subset=[_date_column(fact_match), "home_team_id", "away_team_id"])
 
 
 def with_calendar(fact_match: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Reportable matches with ``full_date`` and ``season``. The season is that of the date."""
-    dates = dim_date.select("club_id", "date_id", "full_date", "season")
-    return spread_join(reportable(fact_match).drop("full_date"), dates, ["club_id", "date_id"])
+    key = ["club_id", _date_column(fact_match)]
+    dates = dim_date.select(*dict.fromkeys([*key, "full_date", "season"]))
+    return spread_join(reportable(fact_match), dates, key)
 
 
 def with_team_names(matches: DataFrame, dim_team: DataFrame) -> DataFrame:

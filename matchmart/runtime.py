@@ -37,6 +37,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the application's own JVM, as they do with ``local[n]``."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -75,9 +80,8 @@ def spool(rows: DataFrame, *partition_by: str) -> DataFrame:
     optimizer its true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "spool")
+    folder = f"{files.make_scratch_folder(spark, shared_folder(spark))}/rows"
     rows.write.partitionBy(*partition_by).parquet(folder)
-    files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -47,7 +47,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this application created removed when it ends."""
-    system, location = _locate(spark, own_folder)
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``. It, and only it, goes when the application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder

@@ -10,7 +10,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,14 @@ class Version:
         """All rows of a Parquet dataset."""
         return self.spark.read.schema(schema).parquet(*self.paths(dataset))
 
+    def since(self, earlier: "Version") -> "Version":
+        """Only the subfolders that have been written after ``earlier``."""
+        added = {
+            dataset: [part for part in parts if part not in earlier.datasets.get(dataset, [])]
+            for dataset, parts in self.datasets.items()
+        }
+        return replace(self, datasets=added)
+
 
 class Change:
     """The making of the version ``after``, which starts as a copy of ``before``."""

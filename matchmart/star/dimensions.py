@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchmart.feeds.fixtures import fixture_rows, with_date
 from matchmart.feeds.listings import LIST_ORDER, own_listings
 from matchmart.feeds.rosters import roster_entries
-from matchmart.functions.text import date_key, matchweek
+from matchmart.functions.text import matchweek
 from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import first_offer, first_per
 from matchmart.schemas.feeds import CLUB, FETCH_COLUMNS, RUN
@@ -31,7 +31,7 @@ def dim_team(
     team_info: DataFrame, fixtures: DataFrame, by: Sequence[str] = CLUB, league: str = LEAGUE_NAME
 ) -> DataFrame:
     """Teams: the profile's, then the home and away side of each fixture."""
-    own = profiles(team_info).selectExpr(
+    own = team_info.selectExpr(
         *FETCH_COLUMNS,
         "team.id AS team_id",
         "team.name AS team_name",
@@ -39,21 +39,21 @@ def dim_team(
         "team.logo AS logo_url",
     )
     # Choosing field by field, rather than exploding the two structs, lets unused fields go unread.
-    met = fixtures.selectExpr("*", "explode(array(false, true)) AS away").selectExpr(
-        *FETCH_COLUMNS,
-        "away",
-        "IF(away, teams.away.id, teams.home.id) AS team_id",
-        "IF(away, teams.away.name, teams.home.name) AS team_name",
-        "IF(away, teams.away.logo, teams.home.logo) AS logo_url",
+    fields = {"id": "team_id", "name": "team_name", "logo": "logo_url"}
+    flat = (f"teams.{side}.{f} AS {side}_{f}" for side in ("home", "away") for f in fields)
+    sides = fixtures.selectExpr(*FETCH_COLUMNS, *flat).selectExpr(
+        "*", "explode(array(false, true)) AS away"
     )
-    teams = first_offer([own, met], [*by, "team_id"], ["ord", "away"])
+    chosen = (f"IF(away, away_{field}, home_{field}) AS {name}" for field, name in fields.items())
+    met = sides.selectExpr(*FETCH_COLUMNS, "away", *chosen)
+    teams = first_offer([profiles(own), met], [*by, "team_id"], ["ord", "away"])
     return teams.where("team_id IS NOT NULL").withColumn("league", F.lit(league)).drop("away")
 
 
 def dim_venue(team_info: DataFrame, fixtures: DataFrame, by: Sequence[str] = CLUB) -> DataFrame:
     """Venues: the profile's, then each fixture's. The feed uses id 0 for an unknown venue."""
     common = [*FETCH_COLUMNS, "venue.id AS venue_id", "venue.name AS venue_name", "venue.city"]
-    own = profiles(team_info).selectExpr(*common, "venue.capacity")
+    own = profiles(team_info.selectExpr(*common, "venue.capacity"))
     visited = fixtures.select(*FETCH_COLUMNS, "fixture.venue").selectExpr(*common)
     return first_offer([own, visited], [*by, "venue_id"], ["ord"]).where("venue_id != 0")
 
@@ -83,12 +83,11 @@ def dim_player(squads: DataFrame, statistics: DataFrame, by: Sequence[str] = CLU
 
 
 def dim_date(fixtures: DataFrame, by: Sequence[str] = CLUB) -> DataFrame:
-    """Match dates with ``date_id``. A date keeps the season and week of its first fixture row."""
+    """Match dates. A date keeps the season and matchweek of its first fixture row."""
     dated = with_date(fixture_rows(fixtures)).where("full_date IS NOT NULL")
     return first_per(dated, [*by, "full_date"], ["ord"]).select(
         *FETCH_COLUMNS,
         "full_date",
-        date_key(F.col("full_date")).alias("date_id"),
         F.expr("string(season) AS season"),
         matchweek(F.col("round_label")).alias("matchweek"),
         F.expr("date_format(full_date, 'EEEE') AS day_of_week"),

@@ -12,7 +12,7 @@ from matchmart.feeds.fixtures import fixture_rows, matches, with_date
 from matchmart.feeds.listings import last_listed, own_listings, route
 from matchmart.functions.figures import clean_sheet
 from matchmart.functions.results import club_result
-from matchmart.functions.text import date_key, to_decimal
+from matchmart.functions.text import to_decimal
 from matchmart.schemas.feeds import FIGURES
 from matchmart.schemas.star import PERCENTAGE, RATING
 
@@ -41,13 +41,8 @@ _COUNTERS = (
 
 
 def _as_match_fact(dated_rows: DataFrame) -> DataFrame:
-    return dated_rows.withColumns(
-        {
-            "date_id": date_key(F.col("full_date")),
-            "result": club_result(),
-            "possession_pct": F.lit(None).cast(PERCENTAGE),
-        }
-    ).drop("kickoff", "league_id", "season", "round_label")
+    derived = {"result": club_result(), "possession_pct": F.lit(None).cast(PERCENTAGE)}
+    return dated_rows.withColumns(derived).drop("kickoff", "league_id", "season", "round_label")
 
 
 def _routed(statistics: DataFrame, to: str) -> DataFrame:
@@ -75,7 +70,7 @@ def keeper_rows(statistics: DataFrame) -> DataFrame:
 
 
 def fact_match(fixtures: DataFrame) -> DataFrame:
-    """One row per club and match, with ``date_id``."""
+    """One row per club and match."""
     return _as_match_fact(matches(fixtures))
 
 

@@ -62,15 +62,17 @@ def without_lineage(rows: DataFrame) -> DataFrame:
     return rows.drop("run_id", "first_run_id", "created_run_id", "created_at")
 
 
-def merge(change: Change, loads: Star) -> None:
+def merge(change: Change, loads: Star, single_run: bool = False) -> None:
     """Merge typed rows of any number of runs, as if the runs were loaded one after the other.
 
     The rows need ``club_id``, ``run_id``, ``fetched_at`` and the table's key, which may not repeat
     within a run. Tables that do not exist yet are created, and parents go before their children.
+    Saying that the rows are those of a ``single_run`` per club saves choosing between runs.
     """
 
     def merge_table(table: Table) -> None:
-        STORED[table].upsert(change, _changed_rows(change, table, loads[table]))
+        batch = (_only_run if single_run else _deciding_run)(table, loads[table])
+        STORED[table].upsert(change, _changed_rows(change, table, batch))
 
     for generation in GENERATIONS:
         concurrently(change.before.spark, merge_table, [t for t in generation if t in loads])
@@ -106,9 +108,9 @@ def run_sql(tables: Star, text: str, parameters: Mapping[str, Any] | None = None
     return spark.sql(text, args=dict(parameters or {}))
 
 
-def _changed_rows(change: Change, table: Table, rows: DataFrame) -> DataFrame:
+def _changed_rows(change: Change, table: Table, batch: DataFrame) -> DataFrame:
     stored = STORED[table]
-    batch = _one_row_per_key(table, rows)
+    batch = batch.withColumn("created_run_id", F.col("first_run_id"))
     if table is DIM_DATE:
         batch = batch.withColumn("date_id", date_key(F.col("full_date")))
     if table is FACT_MATCH and "full_date" in batch.columns:
@@ -129,15 +131,24 @@ def _changed_rows(change: Change, table: Table, rows: DataFrame) -> DataFrame:
     return changed
 
 
-def _one_row_per_key(table: Table, rows: DataFrame) -> DataFrame:
-    values = [name for name in table.field_names if name in rows.columns and name not in table.key]
+def _given_values(table: Table, rows: DataFrame) -> list[str]:
+    return [name for name in table.field_names if name in rows.columns and name not in table.key]
+
+
+def _only_run(table: Table, rows: DataFrame) -> DataFrame:
+    lineage = ["run_id", "run_id AS first_run_id", "fetched_at AS created_at"]
+    return rows.selectExpr(*CLUB, *table.key, *_given_values(table, rows), *lineage)
+
+
+def _deciding_run(table: Table, rows: DataFrame) -> DataFrame:
+    """Per key, the values of its last run, or of its first where rows are never updated."""
     winner = F.min_by if table.insert_only else F.max_by
     per_key = rows.groupBy(*CLUB, *table.key).agg(
-        winner(F.struct("run_id", *values), "run_id").alias("winner"),
+        winner(F.struct("run_id", *_given_values(table, rows)), "run_id").alias("winner"),
         F.expr("min(run_id) AS first_run_id"),
         F.expr("min_by(fetched_at, run_id) AS created_at"),
     )
-    return per_key.selectExpr("* EXCEPT (winner)", "winner.*", "first_run_id AS created_run_id")
+    return per_key.selectExpr("* EXCEPT (winner)", "winner.*")
 
 
 def _with_date_id(matches: DataFrame, dim_date: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ Some runs arrive months late and none may be dropped, so no stream has a waterma
 therefore kept on disk, in RocksDB, unless the session asks for something else.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from matchmart.runtime import runs_in_one_process
 from matchmart.sources.versions import Change, VersionedFolder
 
 _STATE_SETTINGS = {
@@ -23,6 +26,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _LAST_BATCH = "stream_batch"
+_STARTING = threading.Lock()
 
 
 def append_rows(stream: DataFrame, folder: str, *partition_by: str) -> None:
@@ -55,16 +59,27 @@ def apply_batches(
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     writer = writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True)
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        # A stream takes a copy of the session's settings when it starts.
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+    with _stream_defaults(spark):
         query = writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A stream copies them when it starts."""
+    defaults = dict(_STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Every partition has state stores of its own, and 200 of each would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

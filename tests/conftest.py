@@ -8,6 +8,7 @@ from matchmart.runtime import build_session
 from matchmart.sources.versions import VersionedFolder
 from tests.support.messy import messy_tables
 from tests.support.rows import write_tables
+from tests.support.sessions import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +22,10 @@ def spark():
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
+            # Lets all sessions share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -50,14 +54,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Keep small inputs in several partitions and their joins shuffled, as large ones would be."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture

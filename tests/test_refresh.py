@@ -108,16 +108,18 @@ def test_a_failed_stage_is_retried_once_and_a_stopped_job_resumes(spark, layers,
     assert len(tries) == 2 and matches(layers) == []
 
     sizes = refresh.refresh(responses, layers)
-    assert refresh.refresh(responses, layers) == sizes
+    assert refresh.refresh(responses, layers) == dict.fromkeys(sizes, 0)
     assert [f.current().number for f in (layers.raw, layers.staged, layers.warehouse)] == [1, 1, 1]
     assert matches(layers) == [(1, "W", 1, 1)]
-    assert [sizes[d] for d in ("raw/squads", "staged/dim_team", "warehouse/dim_venue")] == [1, 2, 0]
+    assert sizes["warehouse/dim_player"] == 2 and len(sizes) == 4 + 7 + 7
+    assert not any(rows for dataset, rows in sizes.items() if not dataset.startswith("warehouse"))
 
 
 def test_the_next_week_adds_new_runs_and_failed_runs_that_were_tried_again(spark, layers):
     loaded = fetched(answers(fixture(1)), run=1)
     tried_twice = fetched([exchange("teams", status=500), *answers(fixture(2))], run=2)
-    refresh.refresh(log(spark, loaded, tried_twice[:1]), layers)
+    sizes = refresh.refresh(log(spark, loaded, tried_twice[:1]), layers)
+    assert [sizes[d] for d in ("raw/squads", "staged/dim_team", "warehouse/dim_venue")] == [1, 2, 0]
     assert matches(layers) == [(1, "W", 1, 1)]
 
     correction = fetched(answers(fixture(1, goals=(0, 0), status="AWD")), run=3)
