@@ -1,4 +1,7 @@
-SELECT ord, field, club_id, match_id, fetched_at, lag(new_value) OVER fetches AS old_value, new_value
+SELECT
+    ord, field, club_id, match_id, fetched_at,
+    lag(new_value) OVER fetches AS old_value,
+    new_value
 FROM (
     SELECT
         *,

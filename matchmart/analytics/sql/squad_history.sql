@@ -5,7 +5,9 @@ WITH states AS (
         FROM roster_snapshots
     ) USING (club_id, run_id)
     WHERE team_id = club_id AND player_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY club_id, run_id, player_id ORDER BY ord, player_index) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY club_id, run_id, player_id ORDER BY ord, player_index
+    ) = 1
 ),
 marked AS (
     SELECT

@@ -5,6 +5,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from matchmart.catalog import all_queries
 from matchmart.plans import club, dashboard, export, extract, load, refresh, transform
 from matchmart.runtime import build_session
-from matchmart.schemas.feeds import API_RESPONSES, FIXTURES, STAGED_CSV
+from matchmart.schemas.feeds import API_RESPONSES, FIXTURES, RUN, STAGED_CSV
 from matchmart.scope import DEFAULT_SCOPE, Scope
 from matchmart.sources.csv_files import parse_lines
 from matchmart.sources.database import Database
+from matchmart.sources.run_files import RunFiles
 from matchmart.sources.tables import read_feeds, read_table
 from matchmart.star import warehouse
 
@@ -34,6 +36,21 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     extract.land(read_feeds(spark, args.data), refresh.Layers.under(spark, args.root).raw)
 
 
+def _import_run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load one run from a folder of four JSON array files or seven CSV files."""
+    layers = refresh.Layers.under(spark, args.root)
+    run = RunFiles(spark, args.files, args.club, args.run_id, datetime.now(timezone.utc))
+    if args.format == "json":
+        extract.land(run.feeds(), layers.raw)
+        transform.transform(layers.raw, layers.staged, args.league_name, only_new=True)
+        load.load_staged(layers.staged, layers.warehouse)
+    else:
+        load.load(run.records(), layers.warehouse)
+    staged = transform.transformed_runs(layers.staged).select(*RUN, "staged")
+    outcomes = staged.join(load.LOAD_RUNS.read(layers.warehouse.current()), list(RUN), "full")
+    return outcomes.where(f"club_id = {args.club} AND run_id = {args.run_id}")
+
+
 def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn the raw JSON feeds into staged CSV tables."""
     layers = refresh.Layers.under(spark, args.root)
@@ -118,6 +135,9 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--from-tables": {"metavar": "DATA", "help": "folder of the input tables"},
     "--root": {"required": True, "help": "folder of the raw, staged, warehouse and dashboard data"},
+    "format": {"choices": ["json", "csv"], "help": "whether the files are raw or staged"},
+    "--files": {"required": True, "help": "folder of the run's files"},
+    "--run-id": {"type": int, "required": True, "help": "greater than that of earlier runs"},
     "--only-new": {"action": "store_true", "help": "leave out what has been processed before"},
     "--recent-matches": {
         "type": int,
@@ -144,6 +164,7 @@ _OPTIONS = {
 _COMMANDS = {
     "extract": (_extract, "--data --root --recent-matches --only-new"),
     "land": (_land, "--data --root"),
+    "import-run": (_import_run, "format --files --root --club --run-id --league-name"),
     "transform": (_transform, "--root --league-name --only-new"),
     "load": (_load, "--root --from-tables"),
     "refresh": (_refresh, "--data --root --recent-matches --league-name --retry-after"),

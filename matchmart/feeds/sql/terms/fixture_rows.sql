@@ -11,7 +11,8 @@ SELECT DISTINCT
     league.name AS competition,
     league.season AS season,
     league.round AS round_label,
-    try_cast(regexp_extract(round_label, '(?:^|-)[\s\pZ]*\+?(\d+)[\s\pZ]*$', 1) AS INT) AS matchweek,
+    try_cast(regexp_extract(round_label, '(?:^|-)[\s\pZ]*\+?(\d+)[\s\pZ]*$', 1) AS INT)
+        AS matchweek,
     teams.home AS home,
     teams.away AS away,
     teams.home.id AS home_team_id,

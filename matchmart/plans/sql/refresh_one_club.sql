@@ -9,8 +9,9 @@ WITH kept AS (
 ),
 listed AS (
     SELECT * FROM own_listings
-    WHERE has_figures
-        AND ord IN (SELECT max(ord) FROM fixture_player_stats WHERE club_id = 49 GROUP BY fixture_id)
+    WHERE has_figures AND ord IN (
+        SELECT max(ord) FROM fixture_player_stats WHERE club_id = 49 GROUP BY fixture_id
+    )
 )
 SELECT
     kept.*,

@@ -6,4 +6,6 @@ FROM (
         OVER (PARTITION BY club_id, run_id, file_name)
 )
 WINDOW same_key AS (PARTITION BY club_id, file_name, key)
-QUALIFY run_id = if(file_name = 'dim_date.csv', min(run_id) OVER same_key, max(run_id) OVER same_key)
+QUALIFY run_id = if(
+    file_name = 'dim_date.csv', min(run_id) OVER same_key, max(run_id) OVER same_key
+)

@@ -8,12 +8,13 @@ and a text that breaks its type can still be reported as it was written.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.text import to_type
 from matchmart.schemas.feeds import FETCH_COLUMNS, FETCH_SCHEMA
 from matchmart.schemas.star import TABLES, Table
+from matchmart.sources import files
 from matchmart.sources.json_files import TIMESTAMP_FORMAT
 
 # Quotes are doubled, a backslash is an ordinary character and blanks are kept.
@@ -30,8 +31,12 @@ _READING = {**_DIALECT, "columnNameOfCorruptRecord": _MALFORMED}
 _RECORDS_PER_FILE = 1_000_000
 
 
-def _text_schema(table: Table) -> str:
-    return ", ".join(f"{name} STRING" for name in [*table.field_names, _MALFORMED])
+def _text_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` STRING" for name in [*names, _MALFORMED])
+
+
+def _file_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(header=True, multiLine=True, **_READING)
 
 
 def write_table(rows: DataFrame, table: Table, folder: str) -> None:
@@ -43,8 +48,20 @@ def write_table(rows: DataFrame, table: Table, folder: str) -> None:
 
 def read_table(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     """Read a table's files with its staged fields as text. No files give no rows."""
-    reader = spark.read.schema(f"{FETCH_SCHEMA}, {_text_schema(table)}")
-    return reader.options(header=True, multiLine=True, **_READING).csv(list(paths))
+    schema = f"{FETCH_SCHEMA}, {_text_schema(table.field_names)}"
+    return _file_reader(spark).schema(schema).csv(list(paths))
+
+
+def read_by_header(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """Read a file that has the table's fields, as text, in whatever order its header says.
+
+    A field that the file lacks gets its default. A missing file gives no rows.
+    """
+    paths = [path] if files.exists(spark, path) else []
+    header = _file_reader(spark).csv(paths).columns if paths else []
+    rows = _file_reader(spark).schema(_text_schema(header or table.field_names)).csv(paths)
+    lacking = [field for field in table.fields if field.name not in rows.columns]
+    return rows.withColumns({field.name: F.lit(field.default).cast("string") for field in lacking})
 
 
 def as_records(rows: DataFrame, table: Table) -> DataFrame:
@@ -64,7 +81,7 @@ def parse_lines(staged_csv: DataFrame, tables: Sequence[Table] = TABLES) -> Data
         def unpack(row: Column) -> Column:
             return F.when(row[_MALFORMED].isNull(), F.array(*(row[n] for n in table.field_names)))
 
-        parsed_once = F.array(F.from_csv("csv_line", _text_schema(table), _READING))
+        parsed_once = F.array(F.from_csv("csv_line", _text_schema(table.field_names), _READING))
         return F.when(F.col("file_name") == table.file_name, F.transform(parsed_once, unpack)[0])
 
     lines = staged_csv.where(F.col("file_name").isin([table.file_name for table in tables]))

@@ -30,7 +30,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFr
     return spark.read.schema(schema).options(mode="FAILFAST", **STRICT_JSON).json(list(paths))
 
 
-def write_arrays(rows: DataFrame, folder: str, order: Order, rows_per_file: int = 500) -> None:
+def write_arrays(rows: DataFrame, folder: str, order: Order, rows_per_file: int = 2000) -> None:
     """Write the rows, in ``order``, into files that each hold one indented JSON array.
 
     Such a file can only be written and read whole, so none gets more than ``rows_per_file`` rows.

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.operators.picking import first_per, stack
+from matchmart.sources import files
 from matchmart.sources.tables import empty_table
 from matchmart.sources.versions import Change, Version
 
-# Beyond this many batches of changes, an upsert rewrites them as one.
+# Beyond this many batches of changes, an upsert rewrites the most recent ones as one.
 MAX_BATCHES = 8
 
 
@@ -59,11 +60,16 @@ class KeyedTable:
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
         """Store ``rows``, one per key, in place of any stored rows with the same keys."""
-        earlier = self._batches(change.before)[1:]
-        if len(earlier) < MAX_BATCHES:
+        paths = change.before.paths(self.name)
+        if len(paths) <= MAX_BATCHES:
             self._write(rows, change.extend(self.name))
-        else:
-            self._write(self._newest(_in_turn([*earlier, rows])), change.replace(self.name, keep=1))
+            return
+        # A batch is left alone while it is larger than all later ones, so large ones move rarely.
+        sizes = [files.size(change.before.spark, path) for path in paths]
+        last = len(sizes) - 1
+        keep = next((n for n in range(last) if sizes[n] <= sum(sizes[n + 1 :])), last)
+        combined = self._newest(_in_turn([*self._batches(change.before)[keep:], rows]))
+        self._write(combined, change.replace(self.name, keep))
 
     def compact(self, change: Change) -> None:
         """Rewrite the table in key order, so that reading it is a plain scan again."""

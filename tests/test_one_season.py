@@ -1,5 +1,6 @@
 """One club's short season, worked out by hand, through the builders, reports and commands."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from matchmart.catalog import all_queries
 from matchmart.plans import club, dashboard, export, validate
 from matchmart.plans.refresh import Layers
 from matchmart.schemas.feeds import FIXTURES
+from matchmart.schemas.star import DIM_TEAM, FACT_GK_STAT
 from matchmart.scope import Scope
 from matchmart.sources.database import embedded_database
 from matchmart.sources.tables import read_feeds
@@ -215,6 +217,25 @@ def test_commands_fill_a_warehouse_that_answers_sql(spark, season_dir, tmp_path,
     assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(5,)]
 
 
+def test_runs_are_imported_from_plain_json_and_csv_files(spark, tmp_path, capsys):
+    feeds = {"squad": [ROSTER], "fixtures": SEASON, "fixture_player_stats": STATISTICS}
+    for name, items in feeds.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps(items, indent=2))
+    (tmp_path / "dim_team.csv").write_bytes(b'team_name,team_id\r\n"Harbour, New",1.0\r\n')
+    (tmp_path / "fact_gk_stat.csv").write_text("match_id,player_id,minutes_played\n3,101,90\n")
+    (tmp_path / "fact_player_stat.csv").write_text("\n")
+
+    common = ["--files", str(tmp_path), "--root", f"{tmp_path}/lake", "--club", "1"]
+    for run_id, kind in enumerate(["json", "csv"]):
+        cli.main(["import-run", kind, "--run-id", str(run_id), *common])
+        assert "loaded" in capsys.readouterr().out
+
+    tables = read_star(Layers.under(spark, f"{tmp_path}/lake").warehouse.current())
+    assert rows_of(tables[DIM_TEAM], "team_name") == [("Harbour, New",), ("Summit",), ("Valley",)]
+    keeper = tables[FACT_GK_STAT].where("player_id = 101")
+    assert rows_of(keeper, "match_id", "saves") == [(1, 2), (2, 4), (3, 0)]
+
+
 def test_the_export_command_keeps_the_number_of_the_first_load(spark, season_dir):
     with embedded_database(spark) as database:
         command = ["export", "--data", season_dir, "--url", database.url]

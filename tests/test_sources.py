@@ -131,6 +131,18 @@ def test_upserts_survive_combining_and_compacting(spark, folder, monkeypatch):
     assert rows_of(SCORES.read(first)) == [(None, 0), ("kept", 0)]
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BATCHES", 1)
+    _upsert(folder, *((f"team {n}", n) for n in range(20_000)))
+    large = folder.current().paths("scores")
+    for points in range(3):
+        _upsert(folder, (f"team {points}", -1))
+
+    assert folder.current().paths("scores")[:-1] == large
+    assert SCORES.read(folder.current()).where("points < 3").count() == 3
+    assert SCORES.read(folder.current()).where("points = -1").count() == 3
+
+
 def test_a_database_merge_is_repeatable_and_whole(spark):
     columns = {"id": "BIGINT", "points": "SMALLINT", "name": "VARCHAR(5)", "since": "INTEGER"}
     table = DatabaseTable("scores", columns, key=("id",), insert_only=("since",))
