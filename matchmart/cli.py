@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchmart.catalog import all_queries
 from matchmart.plans import club, dashboard, export, extract, load, refresh, transform
+from matchmart.plans.layers import Layers
 from matchmart.runtime import build_session
 from matchmart.schemas.feeds import API_RESPONSES, FIXTURES, RUN, STAGED_CSV
 from matchmart.scope import DEFAULT_SCOPE, Scope
@@ -25,7 +26,7 @@ from matchmart.star import warehouse
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn the API log into raw JSON feeds."""
-    raw = refresh.Layers.under(spark, args.root).raw
+    raw = Layers.under(spark, args.root).raw
     responses = read_table(spark, args.data, API_RESPONSES)
     extract.extract(responses, raw, args.recent_matches, args.only_new)
     return extract.request_problems(raw).groupBy("endpoint", "problem").count()
@@ -33,12 +34,12 @@ def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Write the four feed tables as raw JSON feeds."""
-    extract.land(read_feeds(spark, args.data), refresh.Layers.under(spark, args.root).raw)
+    extract.land(read_feeds(spark, args.data), Layers.under(spark, args.root).raw)
 
 
 def _import_run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load one run from a folder of four JSON array files or seven CSV files."""
-    layers = refresh.Layers.under(spark, args.root)
+    layers = Layers.under(spark, args.root)
     run = RunFiles(spark, args.files, args.club, args.run_id, datetime.now(timezone.utc))
     if args.format == "json":
         extract.land(run.feeds(), layers.raw)
@@ -53,14 +54,14 @@ def _import_run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn the raw JSON feeds into staged CSV tables."""
-    layers = refresh.Layers.under(spark, args.root)
+    layers = Layers.under(spark, args.root)
     transform.transform(layers.raw, layers.staged, args.league_name, args.only_new)
     return transform.transformed_runs(layers.staged).groupBy("staged").count()
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the staged CSV tables, or with --from-tables the logged CSV records."""
-    layers = refresh.Layers.under(spark, args.root)
+    layers = Layers.under(spark, args.root)
     if args.from_tables:
         load.load(parse_lines(read_table(spark, args.from_tables, STAGED_CSV)), layers.warehouse)
     else:
@@ -71,13 +72,13 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Extract, transform and load whatever is new in the API log."""
     responses = read_table(spark, args.data, API_RESPONSES)
-    layers = refresh.Layers.under(spark, args.root)
+    layers = Layers.under(spark, args.root)
     refresh.refresh(responses, layers, args.recent_matches, args.league_name, args.retry_after)
 
 
 def _refresh_club(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh one club's warehouse straight from the feed tables."""
-    stored = refresh.Layers.under(spark, args.root).warehouse
+    stored = Layers.under(spark, args.root).warehouse
     scope = Scope(args.club, args.league, args.season, args.recent_matches, args.league_name)
     club.refresh_club(read_feeds(spark, args.data), stored, scope)
     return club.violations(stored.current(), args.club).groupBy("file_name", "problem").count()
@@ -85,7 +86,7 @@ def _refresh_club(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the dashboard's tables; with --from-tables, build the warehouse from feeds first."""
-    layers = refresh.Layers.under(spark, args.root)
+    layers = Layers.under(spark, args.root)
     if args.from_tables:
         feeds = read_feeds(spark, args.from_tables)
         dashboard.build_warehouse(feeds, layers.warehouse, args.league_name)
@@ -105,12 +106,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the warehouse's changed tables, so that reading them is a plain scan again."""
-    warehouse.compact(refresh.Layers.under(spark, args.root).warehouse)
+    warehouse.compact(Layers.under(spark, args.root).warehouse)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL over the warehouse's seven tables."""
-    tables = warehouse.read_star(refresh.Layers.under(spark, args.root).warehouse.current())
+    tables = warehouse.read_star(Layers.under(spark, args.root).warehouse.current())
     return warehouse.run_sql(tables, args.text, dict(args.bind))
 
 

@@ -15,8 +15,7 @@ from matchmart.functions.results import is_finished, is_played
 from matchmart.functions.text import match_date
 from matchmart.operators.picking import latest_per, top_per
 from matchmart.schemas.feeds import CLUB, FETCH_COLUMNS
-
-RECENT_MATCHES = 10
+from matchmart.scope import RECENT_MATCHES
 
 
 def fixture_rows(fixtures: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def scope_fixtures(
 
 
 def stats_for_recent(
-    spark: SparkSession, data_dir: str, count: int = fixtures.RECENT_MATCHES
+    spark: SparkSession, data_dir: str, count: int = DEFAULT_SCOPE.recent_matches
 ) -> DataFrame:
     """Each club's latest finished matches, with the size of the statistics landed for them."""
     key = ["club_id", "match_id"]

@@ -12,7 +12,6 @@ from matchmart.feeds.listings import latest_statistics
 from matchmart.functions.results import club_goals
 from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
-from matchmart.plans.refresh import stored_matches
 from matchmart.quality import staged as checks
 from matchmart.runtime import concurrently, spool
 from matchmart.schemas.star import TABLES
@@ -21,7 +20,7 @@ from matchmart.sources.csv_files import as_records, typed
 from matchmart.sources.tables import Feeds
 from matchmart.sources.versions import Version, VersionedFolder
 from matchmart.star.build import as_of_last_run, star_per_club
-from matchmart.star.warehouse import merge, read_star
+from matchmart.star.warehouse import merge, read_star, stored_matches
 
 
 def refresh_club(feeds: Feeds, warehouse: VersionedFolder, scope: Scope = DEFAULT_SCOPE) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matchmart.feeds.fixtures import RECENT_MATCHES
 from matchmart.operators.joining import spread_join
 from matchmart.plans import club, dashboard, export, extract, load, refresh, transform, validate
+from matchmart.plans.layers import Layers
 from matchmart.runtime import checkpoint, new_folder
 from matchmart.schemas import star
 from matchmart.schemas.feeds import API_RESPONSES, FIXTURES, STAGED_CSV
@@ -21,13 +22,13 @@ from matchmart.sources.csv_files import parse_lines
 from matchmart.sources.database import Database, embedded_database
 from matchmart.sources.tables import read_feeds, read_table
 from matchmart.sources.versions import Version, VersionedFolder
-from matchmart.star.warehouse import STORED, read_star, without_lineage
+from matchmart.star.warehouse import STORED, read_star, stored_matches, without_lineage
 
 SECOND_EXPORT_FROM = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
-def _layers(spark: SparkSession, folder: str | None) -> refresh.Layers:
-    return refresh.Layers.under(spark, folder or new_folder(spark, "layers"))
+def _layers(spark: SparkSession, folder: str | None) -> Layers:
+    return Layers.under(spark, folder or new_folder(spark, "layers"))
 
 
 def extract_feeds(
@@ -61,7 +62,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str, folder: str | None = None
     """Extract, transform and load the API log; the stored matches with their statistics counts."""
     layers = _layers(spark, folder)
     refresh.refresh(read_table(spark, data_dir, API_RESPONSES), layers)
-    return refresh.stored_matches(read_star(layers.warehouse.current())).select(
+    return stored_matches(read_star(layers.warehouse.current())).select(
         "club_id",
         "match_id",
         "full_date",

@@ -7,42 +7,23 @@ job again, or after a stop at any point, therefore does only the work that is st
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.feeds.fixtures import RECENT_MATCHES
-from matchmart.operators.counting import rows_per
-from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
 from matchmart.plans.extract import COUNTED_FEEDS, extract, extracted_runs
+from matchmart.plans.layers import Layers
 from matchmart.plans.load import load_staged
 from matchmart.plans.transform import COUNTED_TABLES, transform, transformed_runs
 from matchmart.schemas import star
-from matchmart.scope import LEAGUE_NAME
+from matchmart.scope import LEAGUE_NAME, RECENT_MATCHES
 from matchmart.sources.deliveries import Deliveries
-from matchmart.sources.versions import Version, VersionedFolder
-from matchmart.star.build import Star
+from matchmart.sources.versions import Version
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Layers:
-    """The folders that data passes through."""
-
-    raw: VersionedFolder
-    staged: VersionedFolder
-    warehouse: VersionedFolder
-    dashboard: VersionedFolder
-
-    @classmethod
-    def under(cls, spark: SparkSession, root: str) -> "Layers":
-        """The layers as subfolders of ``root``, each under its own name."""
-        return cls(*(VersionedFolder(spark, f"{root}/{layer.name}") for layer in fields(cls)))
-
-
 def refresh(
     responses: DataFrame,
     layers: Layers,
@@ -68,18 +49,6 @@ def refresh(
     return written
 
 
-def stored_matches(tables: Star) -> DataFrame:
-    """The stored matches with ``full_date`` and their number of outfield and keeper rows."""
-    key = ["club_id", "match_id"]
-    facts = {"player_rows": tables[star.FACT_PLAYER_STAT], "keeper_rows": tables[star.FACT_GK_STAT]}
-    dates = tables[star.DIM_DATE].select("club_id", "date_id", "full_date")
-    return (
-        spread_join(tables[star.FACT_MATCH], dates, ["club_id", "date_id"], "left")
-        .join(rows_per(facts, key), key, "left")
-        .fillna(0, list(facts))
-    )
-
-
 def _rows_written(
     layers: Layers, raw: Version, staged: Version, warehouse: Version
 ) -> dict[str, int]:

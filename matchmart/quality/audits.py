@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.feeds.fixtures import RECENT_MATCHES, games, matches, team_sides
+from matchmart.feeds.fixtures import games, matches, team_sides
 from matchmart.feeds.listings import LIST_ORDER, match_listings, own_listings, route
 from matchmart.feeds.rosters import ENTRY_ORDER, roster_entries
 from matchmart.functions.results import is_finished
@@ -13,6 +13,7 @@ from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import first_offer, latest_per
 from matchmart.operators.sequences import numbered
 from matchmart.schemas.feeds import CLUB, FEEDS, RUN
+from matchmart.scope import RECENT_MATCHES
 from matchmart.sources.tables import Feeds
 from matchmart.star.dimensions import dim_date
 

@@ -1,10 +1,10 @@
-"""What a refresh of a single club covers."""
+"""What a refresh covers unless told otherwise."""
 
 from dataclasses import dataclass
 
-from matchmart.feeds.fixtures import RECENT_MATCHES
-
+# The league name stored with every team, and how many finished matches get player statistics.
 LEAGUE_NAME = "Premier League"
+RECENT_MATCHES = 10
 
 
 @dataclass(frozen=True)

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.text import date_key
+from matchmart.operators.counting import rows_per
 from matchmart.operators.joining import spread_join
 from matchmart.operators.merging import upserted
 from matchmart.operators.picking import stack
 from matchmart.operators.sequences import running_totals
-from matchmart.runtime import checkpoint, concurrently
+from matchmart.runtime import concurrently, measured_checkpoint
 from matchmart.schemas.feeds import CLUB
 from matchmart.schemas.star import (
     DIM_DATE,
@@ -62,6 +63,18 @@ def without_lineage(rows: DataFrame) -> DataFrame:
     return rows.drop("run_id", "first_run_id", "created_run_id", "created_at")
 
 
+def stored_matches(tables: Star) -> DataFrame:
+    """The stored matches with ``full_date`` and their number of outfield and keeper rows."""
+    key = ["club_id", "match_id"]
+    facts = {"player_rows": tables[FACT_PLAYER_STAT], "keeper_rows": tables[FACT_GK_STAT]}
+    dates = tables[DIM_DATE].select("club_id", "date_id", "full_date")
+    return (
+        spread_join(tables[FACT_MATCH], dates, ["club_id", "date_id"], "left")
+        .join(rows_per(facts, key), key, "left")
+        .fillna(0, list(facts))
+    )
+
+
 def merge(change: Change, loads: Star, single_run: bool = False) -> None:
     """Merge typed rows of any number of runs, as if the runs were loaded one after the other.
 
@@ -109,17 +122,22 @@ def run_sql(tables: Star, text: str, parameters: Mapping[str, Any] | None = None
 
 
 def _changed_rows(change: Change, table: Table, batch: DataFrame) -> DataFrame:
+    """What to store for a batch that has one row per key, with ids given or looked up."""
     stored = STORED[table]
     batch = batch.withColumn("created_run_id", F.col("first_run_id"))
     if table is DIM_DATE:
         batch = batch.withColumn("date_id", date_key(F.col("full_date")))
-    if table is FACT_MATCH and "full_date" in batch.columns:
-        batch = _with_date_id(batch, STORED[DIM_DATE].read(change.after))
+    of_these_clubs = F.lit(True)
     if stored.exists(change.before):
-        batch = checkpoint(batch)
+        # Files are sorted by club, so a load for one club reads little more than that club's rows.
+        batch, clubs = measured_checkpoint(batch, low=F.min("club_id"), high=F.max("club_id"))
+        of_these_clubs = F.col("club_id").between(clubs["low"], clubs["high"])
+    keys = batch.select(*stored.key)
+    if table is FACT_MATCH and "full_date" in batch.columns:
+        batch = _with_date_id(batch, STORED[DIM_DATE].read(change.after).where(of_these_clubs))
     changed = upserted(
         batch,
-        stored.lookup(change.before, batch),
+        stored.lookup(change.before, keys).where(of_these_clubs),
         stored.key,
         update_if="false" if table.insert_only else "new.run_id >= old.run_id",
         insert_only=("created_run_id", "created_at"),
@@ -127,7 +145,7 @@ def _changed_rows(change: Change, table: Table, batch: DataFrame) -> DataFrame:
         combined={"first_run_id": F.expr("least(new.first_run_id, old.first_run_id)")},
     )
     if "stat_id" in changed.columns:
-        changed = _with_stat_id(changed, table, stored.history(change.before))
+        changed = _with_stat_id(changed, table, stored.history(change.before).where(of_these_clubs))
     return changed
 
 

@@ -9,7 +9,7 @@ import pytest
 from matchmart import cli
 from matchmart.catalog import all_queries
 from matchmart.plans import club, dashboard, export, validate
-from matchmart.plans.refresh import Layers
+from matchmart.plans.layers import Layers
 from matchmart.schemas.feeds import FIXTURES
 from matchmart.schemas.star import DIM_TEAM, FACT_GK_STAT
 from matchmart.scope import Scope

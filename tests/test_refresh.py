@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from matchmart.plans import extract, load, queries, refresh, transform
+from matchmart.plans.layers import Layers
 from matchmart.schemas.feeds import API_RESPONSES
 from matchmart.sources.deliveries import Deliveries
-from matchmart.star.warehouse import read_star
+from matchmart.star.warehouse import read_star, stored_matches
 from tests.support import one_by_one
 from tests.support.compare import rows_of
 from tests.support.rows import (
@@ -26,7 +27,7 @@ from tests.support.rows import (
 
 @pytest.fixture
 def layers(spark, tmp_path):
-    return refresh.Layers.under(spark, str(tmp_path))
+    return Layers.under(spark, str(tmp_path))
 
 
 def answers(*fixtures, rating="7.25"):
@@ -50,7 +51,7 @@ def text_of(folder, dataset):
 
 
 def matches(layers):
-    stored = refresh.stored_matches(read_star(layers.warehouse.current()))
+    stored = stored_matches(read_star(layers.warehouse.current()))
     return rows_of(stored, "match_id", "result", "player_rows", "keeper_rows")
 
 
