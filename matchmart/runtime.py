@@ -66,11 +66,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and evaluate aggregates over them in the same pass."""
+def measuring(
+    action: Callable[[DataFrame], R], rows: DataFrame, /, **measures: Column
+) -> tuple[R, dict[str, Any]]:
+    """Run an action on ``rows`` and evaluate aggregates over them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return action(rows.observe(observation, *named)), observation.get
+
+
+def measured_checkpoint(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A ``checkpoint`` of the rows, and the values of the aggregates ``measures``."""
+    return measuring(checkpoint, rows, **measures)
 
 
 def spool(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -26,6 +26,7 @@ def land_items(responses: DataFrame, folder: str) -> None:
 
     ``kind=item`` has a row for each item of a good answer and ``kind=empty`` one for each good
     answer without items. ``kind=quarantine`` has the other exchanges, with their bodies.
+    ``feed`` is the endpoint made fit for a folder name; the rows keep its exact text.
     """
     exchanges = with_items(judged(without_copies(responses)))
     rows = exchanges.selectExpr(
@@ -35,7 +36,7 @@ def land_items(responses: DataFrame, folder: str) -> None:
     ).selectExpr(
         "* EXCEPT (good)",
         "IF(good, IF(item_index IS NULL, 'empty', 'item'), 'quarantine') AS kind",
-        "endpoint AS feed",
+        "left(regexp_replace(endpoint, '[^A-Za-z0-9]', '_'), 100) AS feed",
     )
     append_rows(rows, folder, "kind", "feed")
 

@@ -6,7 +6,7 @@ from matchmart.catalog import all_queries
 from matchmart.definitions import sql_definitions
 from matchmart.streaming import queries
 from tests.support.compare import bag, rows_of, run_sql
-from tests.support.rows import add_file, fetched, fixture, read_rows
+from tests.support.rows import add_file, exchange, fetched, fixture, read_rows
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
@@ -36,3 +36,19 @@ def test_a_correction_takes_a_result_back_and_a_late_row_does_not_restore_it(spa
     assert after(3, fixture(1, goals=(0, 1), season=None)) == [(None, 1, 0, 1, 0)]
     assert after(4, fixture(1, goals=(None, 1))) == []
     assert after(2, fixture(1, goals=(5, 0))) == []
+
+
+def test_items_land_in_a_folder_per_endpoint_whatever_its_name(spark, tmp_path):
+    endpoints = ["players/squads", "", "é" * 300]
+    answers = [exchange(endpoint, [{"a": 1}, {"a": 2}]) for endpoint in endpoints]
+    answers.append(exchange("teams", status=429))
+    add_file(tmp_path / "input", "api_responses", fetched(answers))
+
+    counts = queries.stream_land_responses(spark, f"{tmp_path}/input", f"{tmp_path}/output")
+
+    assert rows_of(counts, "endpoint", "refused", "items") == sorted(
+        [("teams", 1, 0), *((endpoint, 0, 2) for endpoint in endpoints)]
+    )
+    squads = spark.read.parquet(f"{tmp_path}/output/rows/kind=item/feed=players_squads")
+    assert rows_of(squads, "item_index") == [(0,), (1,)]
+    assert (tmp_path / "output/rows/kind=quarantine/feed=teams").is_dir()
