@@ -12,7 +12,7 @@ from matchmart.operators.components import connected_components
 from matchmart.operators.joining import spread_join
 from matchmart.operators.linear import fixed_point
 from matchmart.operators.picking import stack
-from matchmart.runtime import spool
+from matchmart.runtime import measured_checkpoint, spool
 from matchmart.sources.tables import empty_table
 
 DAMPING = 0.85
@@ -38,13 +38,17 @@ def colley_ratings(games: DataFrame) -> DataFrame:
     teams = pairings.groupBy("season", "team_id").agg(
         F.sum("games").alias("played"), F.expr("1 + sum(score - games / 2) AS balance")
     )
+    teams, measured = measured_checkpoint(teams, games=F.zeroifnull(F.avg("played")))
+    # The more games teams have, the less a step moves them, however far off they still are.
+    tolerance = max(2e-7 / (2 + measured["games"]), 1e-14)
     nodes = teams.selectExpr(
         "season", "team_id AS node", "balance / (2 + played) AS constant", "0.5D AS value"
     )
     links = spread_join(pairings, teams, ["season", "team_id"]).selectExpr(
         "season", "opponent_id AS node", "team_id AS target", "games / (2 + played) AS weight"
     )
-    ratings = fixed_point(nodes, spool(links), ["season"]).withColumnRenamed("node", "team_id")
+    ratings = fixed_point(nodes, spool(links), ["season"], tolerance)
+    ratings = ratings.withColumnRenamed("node", "team_id")
     return teams.join(ratings, ["season", "team_id"]).selectExpr(
         "season", "team_id", "played AS games", "value AS rating"
     )

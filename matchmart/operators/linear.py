@@ -21,7 +21,7 @@ def fixed_point(
     links: DataFrame,
     by: Sequence[str] = (),
     tolerance: float = 1e-8,
-    max_passes: int = 500,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Find each node's ``value = constant + sum(weight * value of the link's node)``.
 
@@ -87,5 +87,7 @@ def _one_pass(state: DataFrame, guess: str, links: DataFrame, by: Sequence[str])
 def _best_mix(products: np.ndarray) -> np.ndarray:
     """Shares that sum to 1 and make the mixed change shortest, given the changes' products."""
     scale = 1 / np.sqrt(np.diag(products))
-    shares = scale * np.linalg.lstsq(products * np.outer(scale, scale), scale, rcond=1e-13)[0]
+    # Changes that cancel exactly are the best case, but make the bare equations singular.
+    cosines = products * np.outer(scale, scale) + 1e-11 * np.eye(len(scale))
+    shares = scale * np.linalg.solve(cosines, scale)
     return shares / shares.sum()

@@ -39,6 +39,7 @@ class Feed:
 
     @property
     def schema(self) -> str:
+        """All columns, as DDL."""
         return f"{FETCH_SCHEMA}, {self.payload}"
 
 

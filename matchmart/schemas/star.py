@@ -34,13 +34,16 @@ class Table:
 
     @property
     def file_name(self) -> str:
+        """The name under which the table's records are staged."""
         return f"{self.name}.csv"
 
     @property
     def field_names(self) -> list[str]:
+        """The staged fields, in the order of a record."""
         return [field.name for field in self.fields]
 
     def requires(self, field: Field) -> bool:
+        """Whether the field may not be empty."""
         return field.required or field.name in self.key
 
 

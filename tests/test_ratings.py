@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from matchmart.analytics import queries
+from matchmart.analytics.ratings import colley_ratings
 from tests.support.compare import rows_of, select
 from tests.support.rows import fetched, fixture, write_tables
 
@@ -39,6 +40,19 @@ def test_strength_solves_its_equations(spark, data_dir):
     _assert_close(rows_of(queries.team_strength(spark, data_dir)), expected)
 
 
+def test_strength_of_two_teams_that_met_a_million_times(spark):
+    games = spark.range(1_000_000).selectExpr(
+        "2024 AS season",
+        "1L AS home_team_id",
+        "2L AS away_team_id",
+        "IF(id < 700000, 2, 0) AS home_goals",
+        "1 AS away_goals",
+    )
+    lead = 200_000 / 2_000_002
+    expected = [(2024, 1, 1_000_000, 0.5 + lead), (2024, 2, 1_000_000, 0.5 - lead)]
+    _assert_close(rows_of(colley_ratings(games)), expected)
+
+
 def _direct_pagerank(data_dir):
     sides = select(data_dir, "SELECT team_id, opponent_id, sign(let_in - scored) FROM team_games")
     teams = _index(side[0] for side in sides)
