@@ -1,10 +1,15 @@
 """Each corpus operator applied to a whole table, with digests in place of bulky results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchmart.llm import bpe, language, packing
 from matchmart.llm.corpus import read_documents
 from matchmart.llm.exact_dedup import exact_copies
 from matchmart.llm.line_dedup import without_common_lines
+from matchmart.llm.quality import judge_quality
+from matchmart.llm.substring_dedup import without_repeated_passages
+from matchmart.llm.vocabulary import tokenizer_file
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +27,48 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         "key = keeper AS kept",
         "lower(hex(digest)) AS text_sha256",
     )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the fifth that is ``held_out``."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.expr("crc32(string(doc_id)) % 5 <=> 0").alias("held_out")
+    verdicts = language.identify(docs, language.train(docs.where(~held_out)))
+    return verdicts.select("doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    encoder = packing.Encoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    pieces = packing.cut_into_pieces(read_documents(spark, data_dir), encoder, 2048, end_id=1)
+    pieces = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return packing.pack(pieces, 2048)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    return judge_quality(read_documents(spark, data_dir))
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Digests of each document's byte-level BPE ids, and of the text that they decode to."""
+    codec = bpe.BytePairCodec(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return bpe.encode(read_documents(spark, data_dir), codec, decoded=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(',', cast(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes that occur again."""
+    return without_repeated_passages(read_documents(spark, data_dir), window=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )

@@ -43,10 +43,10 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def map_batches(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, size: int = BATCH_BYTES
 ) -> DataFrame:
-    """Apply ``work`` to about ``BATCH_BYTES`` of rows at a time."""
-    return _map_partitions(rows, lambda batches: map(work, _bounded(batches)), schema)
+    """Apply ``work`` to rows with about ``size`` bytes of text at a time."""
+    return _map_partitions(rows, lambda batches: map(work, _bounded(batches, size)), schema)
 
 
 def map_rows(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -68,7 +68,7 @@ def map_groups(
     """Call ``work`` with each non-null ``key`` and a stream of its rows, sorted by ``order``."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        runs = (run for batch in _bounded(batches) for run in _runs(batch, key))
+        runs = (run for batch in _bounded(batches, BATCH_BYTES) for run in _runs(batch, key))
         for value, group in groupby(runs, lambda run: run[key][0].as_py()):
             yield from work(value, group)
 
@@ -94,13 +94,13 @@ def _map_partitions(
     return rows.mapInArrow(run, schema)
 
 
-def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bounded(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         sizes = np.full(len(batch), 8 * batch.num_columns, np.int64)
         for column in batch.columns:
             if column.type in (pa.string(), pa.binary()):
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
-        yield from _cut(batch, np.diff((np.cumsum(sizes) - sizes) // BATCH_BYTES))
+        yield from _cut(batch, np.diff((np.cumsum(sizes) - sizes) // size))
 
 
 def _runs(batch: pa.RecordBatch, key: str) -> Iterator[pa.RecordBatch]:
