@@ -109,6 +109,13 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 2048) -> DataFrame:
     return placed.select("piece.*", "sequence_id", "offset")
 
 
+def layout(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:
+    """The documents' pieces, packed, with a checksum ``ids_crc32`` in place of their ids."""
+    pieces = cut_into_pieces(docs, encoder, capacity, end_id)
+    pieces = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return pack(pieces, capacity)
+
+
 def sequences(packed: DataFrame, capacity: int, padding_id: int = 0) -> DataFrame:
     """Each ``sequence_id`` with its pieces' ``lengths`` and their ``ids``, padded to capacity."""
     padding = np.array(padding_id, ID_TYPE).tobytes()

@@ -44,7 +44,7 @@ COORDINATES = {
 }
 
 
-def judge_quality(docs: DataFrame, tail: float = 1e-5, min_peers: int = 35) -> DataFrame:
+def judge_quality(docs: DataFrame, tail: float = 1e-7, min_peers: int = 35) -> DataFrame:
     """For each row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and ``distance``.
 
     A row is an outlier if a normal distribution has only the share ``tail`` beyond its Mahalanobis

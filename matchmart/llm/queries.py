@@ -1,12 +1,15 @@
 """Each corpus operator applied to a whole table, with digests in place of bulky results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm import bpe, language, packing
-from matchmart.llm.corpus import read_documents
+from matchmart.llm.corpus import document_text, read_documents, read_pages
 from matchmart.llm.exact_dedup import exact_copies
+from matchmart.llm.html_text import infer_wrappers, main_text
 from matchmart.llm.line_dedup import without_common_lines
+from matchmart.llm.near_dedup import near_copies
+from matchmart.llm.personal_data import DETECTORS, Sanitiser
 from matchmart.llm.quality import judge_quality
 from matchmart.llm.substring_dedup import without_repeated_passages
 from matchmart.llm.vocabulary import tokenizer_file
@@ -40,9 +43,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     encoder = packing.Encoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
-    pieces = packing.cut_into_pieces(read_documents(spark, data_dir), encoder, 2048, end_id=1)
-    pieces = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return packing.pack(pieces, 2048)
+    return packing.layout(read_documents(spark, data_dir), encoder, capacity=2048, end_id=1)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,40 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, named after the member with the least id."""
+    return near_copies(read_documents(spark, data_dir), similarity=0.8).selectExpr(
+        "key.doc_id", "keeper.doc_id AS class_id", "class_size", "key = keeper AS kept"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    pages = read_pages(spark, data_dir)
+    return main_text(pages, infer_wrappers(pages))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, or words that would disclose it."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    kinds = [detector.kind for detector in DETECTORS]
+
+    def of(*wanted: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return (
+        Sanitiser()
+        .sanitise(docs, spans_column="found")
+        .select(
+            "doc_id",
+            *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+            F.sha2(listed(of(*kinds)), 256).alias("base_sha256"),
+            listed(F.col("found")).alias("spans"),
+            F.sha2(document_text(), 256).alias("sanitised_sha256"),
+        )
+    )
