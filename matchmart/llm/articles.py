@@ -72,7 +72,7 @@ def _running_text(rule: Node) -> float:
         for node in members(term)
         if node.label[0] != FURNITURE
         and (
-            node.tag in _PROSE | FLOW - {"table", "tbody", "tr"}
+            node.tag in _PROSE | FLOW
             or (term.label == REPEAT and (node.tag == "section" or len(node.children) == 1))
         )
     )

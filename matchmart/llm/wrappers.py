@@ -15,7 +15,7 @@ from matchmart.llm.markup import PAGE, TEXT, Node
 
 REPEAT = "+"
 # Elements of running text, which are expected to repeat even before two pages disagree on them.
-FLOW = {TEXT, *"p h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure table tbody tr".split()}
+FLOW = {TEXT, *"p h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure".split()}
 
 # A repeated group is sought among this many neighbours.
 MAX_PERIOD = 6
@@ -135,12 +135,17 @@ def _repeated(terms: list[Node]) -> Node:
 
 
 def _folded(terms: list[Node], unmatched: set[Node]) -> list[Node]:
-    """Turn each stretch between like terms into a repeated group, unless both always matched."""
+    """Turn stretches that come twice running into repeated groups, unless both always matched.
+
+    Running text has no fixed order, so there it is enough that a stretch begins alike.
+    """
     folded = []
-    for term in terms:
+    for place, term in enumerate(terms):
         for back, earlier in enumerate(reversed(folded[-MAX_PERIOD:]), 1):
             irregular = any(t in unmatched or t.label == REPEAT for t in (earlier, term))
-            if irregular and any(_closest(members(earlier), node) for node in members(term)):
+            compared = 1 if any(node.tag in FLOW for node in members(term)) else back
+            pairs = zip(folded[-back:], terms[place : place + compared])
+            if irregular and sum(_likeness(*pair) > 0 for pair in pairs) == compared:
                 folded[-back:] = [_repeated([*folded[-back:], term])]
                 break
         else:
