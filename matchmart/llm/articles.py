@@ -5,7 +5,7 @@ mostly links, and where the text that varies is concentrated.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from matchmart.llm.markup import FURNITURE, TEXT, Node
 from matchmart.llm.wrappers import FLOW, REPEAT, match, members
@@ -15,7 +15,8 @@ MAX_LINK_SHARE = 0.8
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
-class _Part(NamedTuple):
+@dataclass(slots=True, eq=False)
+class _Part:
     """A node of the page, the wrapper's node that describes it, and the parts within it."""
 
     node: Node
@@ -81,15 +82,15 @@ def _running_text(rule: Node) -> float:
 
 def _with_title(body: _Part, parts: list[_Part]) -> list[_Part]:
     """The body after the last headline before it and, if they are siblings, what lies between."""
-    before = parts[: next(n for n, part in enumerate(parts) if part is body)]
+    before = parts[: parts.index(body)]
     titles = [p for p in before if p.node.tag == "h1" and not _is_template(p.rule, body.rule)]
     if not titles or _has_title(body.node):
         return [body]
     for parent in before:
-        places = [n for n, part in enumerate(parent.parts) if part is titles[-1] or part is body]
+        places = [n for n, part in enumerate(parent.parts) if part in (titles[-1], body)]
         if len(places) == 2:
             return parent.parts[places[0] : places[1] + 1]
-    return [titles[-1], body]
+    return titles[-1:] if body in titles[-1].all() else [titles[-1], body]
 
 
 def _is_template(rule: Node, body: Node) -> bool:
