@@ -33,7 +33,8 @@ def read_article(wrapper: Node, page: Node) -> str:
     parts = _bound(wrapper, page, page.chars).all()
     for tag in ("main", "article"):
         if marked := [part for part in parts if part.node.tag == tag]:
-            parts = max(marked, key=lambda p: (_has_title(p.node), _varying(p.rule) / p.rule.seen)).all()
+            best = max(marked, key=lambda p: (_has_title(p.node), _varying(p.rule) / p.rule.seen))
+            parts = best.all()
     if parts[0].node.tag == "article":
         body, chosen = parts[0], parts[:1]
     else:

@@ -1,10 +1,10 @@
 """Minimum-covariance-determinant estimates for groups of any size and number.
 
-The estimate is the mean and covariance of the share ``support`` of a group's points whose covariance
-has the least determinant. As in FAST-MCD (Rousseeuw and Van Driessen, 1999) it is found by
-concentration steps, each of which keeps the points nearest to the estimate before it. Every block
-of a group is first concentrated from several starts within one task. The blocks' subsets are pooled,
-and steps over all the group's points follow, as aggregations, until the determinant stops falling.
+The estimate is the mean and covariance of that share of a group's points whose covariance has the
+least determinant. As in FAST-MCD (Rousseeuw and Van Driessen, 1999) it is found by concentration
+steps, each of which keeps the points nearest to the estimate before it. Every block of a group is
+first concentrated from several starts within one task. The blocks' subsets are pooled, and steps
+over all the group's points follow, as aggregations, until the determinant stops falling.
 """
 
 import math
@@ -126,7 +126,7 @@ class RobustFit:
         )
 
     def _solved(self, rings: DataFrame, share: float) -> DataFrame:
-        """The estimates from the innermost ``share`` of each group. The last ring counts in part."""
+        """The estimates from the innermost ``share`` of each group, the last ring in part."""
 
         def solve(group: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             rows = pa.Table.from_batches(batches)

@@ -126,7 +126,9 @@ def _sharing_enough(
     return store(counts.where(F.col("count") >= F.floor(F.col("n") * similarity)).select("node"))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, similarity: float, hasher: OrderMinHash) -> DataFrame:
+def _links(
+    pairs: DataFrame, texts: DataFrame, similarity: float, hasher: OrderMinHash
+) -> DataFrame:
     """The pairs of ``node`` and ``other`` that alignment confirms."""
 
     def aligned(node: int, other: int, text: str, other_text: str) -> Iterator[tuple]:

@@ -49,7 +49,7 @@ def _is_address(value: Column) -> Column:
 def _is_card(value: Column) -> Column:
     digits = F.reverse(_digits(value)).cast("array<int>")
     doubled = F.transform(digits, lambda digit, place: digit * (1 + place % 2))
-    luhn = F.aggregate(doubled, F.lit(0), lambda total, n: total + F.when(n > 9, n - 9).otherwise(n))
+    luhn = F.aggregate(doubled, F.lit(0), lambda total, n: total + n - 9 * (n > 9).cast("int"))
     return F.size(digits).between(14, 19) & (luhn % 10 == 0)
 
 
@@ -152,7 +152,8 @@ class Sanitiser:
             def around(mention: Column) -> Column:
                 # The text is padded by a blank. One more character on either side shows whether
                 # the outermost words are whole.
-                before = excerpt(F.greatest(mention.start - self.reach, F.lit(0)), mention.start + 1)
+                first = F.greatest(mention.start - self.reach, F.lit(0))
+                before = excerpt(first, mention.start + 1)
                 after = excerpt(mention.end + 1, mention.end + self.reach + 2)
                 whole = f"(?<=[^{_LETTERS}]){_TERM}(?=[^{_LETTERS}])"
                 terms = self._features(F.concat_ws(" ", before, after), whole)
@@ -188,7 +189,8 @@ class Sanitiser:
 
     def _term_spans(self, texts: DataFrame, risky: DataFrame) -> DataFrame:
         """By ``digest``, the spans of all ``terms`` that are risky for an entity of that text."""
-        exposed = store(spread_join(_holdings(texts), risky.select("entity").distinct(), ["entity"]))
+        disclosed = risky.select("entity").distinct()
+        exposed = store(spread_join(_holdings(texts), disclosed, ["entity"]))
         words = texts.join(exposed, "digest", "left_semi")
         words = words.select("digest", F.inline(located(F.col("text"), _TERM)))
         hits = (

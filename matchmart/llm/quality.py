@@ -98,7 +98,8 @@ def _words_in_repeated_triples(words: list[bytes]) -> int:
         return 0
     ids = np.fromiter(map({}.setdefault, words, count()), np.int64, len(words))
     _, pairs = np.unique(ids[:-2] * len(ids) + ids[1:-1], return_inverse=True)
-    _, triples, seen = np.unique(pairs * len(ids) + ids[2:], return_inverse=True, return_counts=True)
+    triples = pairs * len(ids) + ids[2:]
+    _, triples, seen = np.unique(triples, return_inverse=True, return_counts=True)
     return int(np.count_nonzero(np.convolve(seen[triples] > 1, [True] * 3)))
 
 

@@ -40,7 +40,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", held_out, "lang_pred", "score", "rejected")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     encoder = packing.Encoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     return packing.layout(read_documents(spark, data_dir), encoder, capacity=2048, end_id=1)
@@ -97,7 +99,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("found", lambda span: span.kind.isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     return (
         Sanitiser()

@@ -42,7 +42,8 @@ def located(text: Column, pattern: str) -> Column:
     """The ``start``, exclusive ``end`` and ``value`` of each match. None may be empty."""
 
     def span(value: Column, end: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        start = end - F.length(value)
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
     def placed(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
@@ -70,10 +71,12 @@ def excerpting(text: Column, body: Callable[[Excerpt], Column]) -> Column:
 
 
 def with_covered(spans: Column) -> Column:
-    """Add to spans in order of ``start`` how far the spans before each have ``covered`` the text."""
+    """Add to each of the sorted spans how far those before it have ``covered`` the text."""
 
     def marked(ends: Column) -> Column:
-        return F.transform(spans, lambda s, i: s.withField("covered", F.zeroifnull(F.get(ends, i - 1))))
+        return F.transform(
+            spans, lambda span, n: span.withField("covered", F.zeroifnull(F.get(ends, n - 1)))
+        )
 
     return let(running(spans["end"], F.greatest), marked)
 

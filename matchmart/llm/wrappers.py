@@ -81,10 +81,12 @@ def expression(node: Node) -> str:
         return "#slot" if node.digest is None else "#fixed"
     usual = max(child.seen for child in node.children) if node.label == REPEAT else node.seen
     inner = "".join(
-        expression(child) if child.label == REPEAT or child.seen >= usual else f"({expression(child)})?"
-        for child in node.children
+        ("{}" if term.label == REPEAT or term.seen >= usual else "({})?").format(expression(term))
+        for term in node.children
     )
-    return {REPEAT: f"({inner})+", PAGE: inner}.get(node.label, f"<{node.label}>{inner}</{node.tag}>")
+    if node.label == REPEAT:
+        return f"({inner})+"
+    return inner if node.label == PAGE else f"<{node.label}>{inner}</{node.tag}>"
 
 
 def to_bytes(wrapper: Node) -> bytes:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import arrow_table, frame, read_rows
 
+COLUMNS = ("doc_id", "text", "lang", "source")
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 # Names that the operators use for columns of their own.
 CLASHING = "key row digest count spans node label group term verdict kept start _place".split()
@@ -26,7 +27,8 @@ def odd_rows(first_id=9000, long_words=30_000):
     rows = [(first_id + n, text, "en", "web") for n, text in enumerate(texts)]
     repeated = (first_id + 10, prose("repeated", 70), None, None)
     nameless = [(None, prose("nameless", 70), "en", None), (None, None, None, None)]
-    return [*rows, repeated, repeated, (first_id + 10, prose("same id", 70), "en", "web"), *nameless]
+    same_id = (first_id + 10, prose("same id", 70), "en", "web")
+    return [*rows, repeated, repeated, same_id, *nameless]
 
 
 def numbered(texts):
@@ -40,17 +42,14 @@ def documents(spark, rows):
 
 
 def sample_rows(sample_dir):
-    names = ("doc_id", "text", "lang", "source")
-    return [tuple(row[name] for name in names) for row in read_rows(sample_dir, "documents")]
+    return [tuple(row[name] for name in COLUMNS) for row in read_rows(sample_dir, "documents")]
 
 
 def assert_equals_sql(result, rows, sql):
     """The result's columns that the SQL states have the same rows."""
     with duckdb.connect() as database:
-        database.register("documents", arrow_table([dict(zip(_NAMES, row)) for row in rows], SCHEMA))
+        named = [dict(zip(COLUMNS, row)) for row in rows]
+        database.register("documents", arrow_table(named, SCHEMA))
         expected = database.sql(sql)
         found = result.select(*expected.columns).collect()
         assert Counter(map(tuple, found)) == Counter(expected.fetchall())
-
-
-_NAMES = [column.split()[0] for column in SCHEMA.split(", ")]

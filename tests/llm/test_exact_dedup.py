@@ -1,7 +1,5 @@
 """Equal texts are found within a batch and across snapshots."""
 
-from pyspark.sql import functions as F
-
 from matchmart.llm import definitions, exact_dedup, queries
 from matchmart.llm.exact_dedup import Snapshot, copies_across, exact_copies
 from tests.llm.support import assert_equals_sql, documents, numbered, odd_rows, sample_rows
@@ -34,7 +32,7 @@ def test_odd_rows(spark, as_if_large):
 
 
 def test_bytes_decide_when_digests_collide_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "digest_of", lambda text: F.left(text, F.lit(1)).cast("binary"))
+    monkeypatch.setattr(exact_dedup, "digest_of", lambda text: text.substr(1, 1).cast("binary"))
     rows = numbered(["apple", "berry", "avocado", "ap ple", "cherry"])
     old, new = documents(spark, rows[:2]), documents(spark, rows[2:])
     Snapshot.seal(old, f"{tmp_path}/old")

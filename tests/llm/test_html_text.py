@@ -24,14 +24,18 @@ LAYOUTS = {
         <footer>Legal</footer>""",
     "named": """<form><div class="page has-sidebar"><div id="mainMenu">{menu}</div>{notice}
         <div class="post post-{number}"><h1>{title}</h1><div class="text">{body}</div></div>
-        <div class="comment-list">{comments}</div><div class="sidebar">{teaser}</div></div></form>""",
-    "opaque": """<div class="xa">{menu}</div>{notice}<div class="xb"><div class="xc"><h1>{title}</h1>
-        {body}<div class="xd">Enjoyed this? Tell a friend.</div></div><div class="xe">{comments}</div>
-        </div><div class="xf">{advert}</div><div class="xg">{legal}</div>""",
+        <div class="comment-list">{comments}</div><div class="sidebar">{teaser}</div></div>
+        </form>""",
+    "opaque": """<div class="xa">{menu}</div>{notice}<div class="xb"><div class="xc">
+        <h1>{title}</h1>{body}<div class="xd">Enjoyed this? Tell a friend.</div></div>
+        <div class="xe">{comments}</div></div><div class="xf">{advert}</div>
+        <div class="xg">{legal}</div>""",
     "bare": """{notice}<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div>{legal}</div>""",
-    "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<tr><td>{legal}</table>""",
+    "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}
+        <tr><td>{legal}</table>""",
 }
+TAGS = "div p li a nav h1 td article /div /p /a".split()
 BLOCKS = ["<p>{}</p>", "<p>{}</p>", "<p><em>{}</em>", "<h2>{}</h2>", "<ul><li>{}</ul>"]
 
 
@@ -106,7 +110,7 @@ def test_broken_markup_on_a_site_of_identical_pages(html, text):
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.lists(st.sampled_from("div p li a nav h1 td article /div /p /a".split())), max_size=6))
+@given(st.lists(st.lists(st.sampled_from(TAGS)), max_size=6))
 def test_any_markup_gives_some_of_its_words_in_order(sites):
     pages = ["".join(f"<{tag}> {n} " for n, tag in enumerate(tags)) for tags in sites]
     wrapper = wrapper_of(pages, parts=2)

@@ -38,5 +38,6 @@ def test_deleting_documents_undoes_inserting_them(spark, tmp_path):
     assert rows_of(grown.strip(docs), "text") == [("",)] * 4
     assert rows_of(shrunk.strip(first), "text") == [("",), ("b\nline 7",)]
     assert rows_of(shrunk.counts) == rows_of(start.counts)
-    slots = memoryview(b"".join(stored for (stored,) in rows_of(shrunk.filters, "filter"))).cast("H")
+    stored = b"".join(row.filter for row in shrunk.filters.collect())
+    slots = memoryview(stored).cast("H")
     assert sum(map(bool, slots)) == 1

@@ -14,6 +14,7 @@ from tests.llm.support import documents, numbered, odd_rows, prose, sample_rows
 from tests.support.compare import rows_of
 
 HASHER = OrderMinHash()
+VERDICT = ("key.doc_id", "keeper.doc_id", "class_size")
 
 
 def edit_distance(first, second):
@@ -89,7 +90,7 @@ def test_chains_crowds_and_shared_passages_lose_no_link(spark, as_if_large):
     swapped = [edited(" ".join(halves[:: (-1) ** n]), 1, n) for n in range(50)]
     rows = numbered(chain + crowd + quoting + swapped)
 
-    found = rows_of(near_copies(documents(spark, rows)), "key.doc_id", "keeper.doc_id", "class_size")
+    found = rows_of(near_copies(documents(spark, rows)), *VERDICT)
 
     assert found == classes_of_all_pairs(rows)
     assert found[15] == (15, 0, 16) and found[-1][2] == 25
@@ -99,7 +100,7 @@ def test_odd_rows(spark):
     rows = odd_rows()
     rows += numbered(["Two words", "two, words!", "?!", "...", edited(rows[4][1], 300, 0)])
 
-    found = rows_of(near_copies(documents(spark, rows)), "key.doc_id", "keeper.doc_id", "class_size")
+    found = rows_of(near_copies(documents(spark, rows)), *VERDICT)
 
     assert found == [
         (None, None, 1),

@@ -12,14 +12,15 @@ from matchmart.llm.tasks import store
 from tests.llm.support import SCHEMA, documents, numbered, odd_rows, prose
 from tests.support.rows import frame
 
-QUERIES = [f for _, f in inspect.getmembers(queries, inspect.isfunction) if f.__module__ == queries.__name__]
+QUERIES = [query for query in vars(queries).values() if inspect.getmodule(query) is queries]
 
 
 @pytest.fixture(scope="module")
 def no_documents(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("no_documents")
     frame(spark, [], f"{SCHEMA}, n_chars BIGINT").write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [], "page_id BIGINT, url STRING, html STRING").write.parquet(f"{folder}/pages.parquet")
+    pages = frame(spark, [], "page_id BIGINT, url STRING, html STRING")
+    pages.write.parquet(f"{folder}/pages.parquet")
     return str(folder)
 
 
@@ -31,7 +32,8 @@ def test_empty_tables_give_empty_results(spark, no_documents, query):
 def test_each_stage_drops_or_changes_only_what_it_should(spark):
     texts = [prose(n, 120) for n in range(30)]
     # The address is made up for the test.
-    texts += [f"{texts[0]} ", f"{texts[1]} more", f"{prose(50, 60)} a@b.example", prose(0, 80, "αβγ")]
+    texts += [f"{texts[0]} ", f"{texts[1]} more", f"{prose(50, 60)} a@b.example"]
+    texts.append(prose(0, 80, "αβγ"))
     docs = documents(spark, numbered(texts) + odd_rows()[:3] + odd_rows()[4:])
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     dropped = {

@@ -62,5 +62,6 @@ def test_odd_rows(spark):
     plain = numbered(["a a a a", "a b c\na b c\n \n \na b c ", "é\xa0é\x0b<#>", "x y z x y"])
     found = judge_quality(documents(spark, plain + odd_rows()))
 
-    assert_equals_sql(found.where("doc_id < 9010"), plain + odd_rows()[:5], definitions.BASE_QUALITY)
+    with_own_ids = plain + odd_rows()[:5]
+    assert_equals_sql(found.where("doc_id < 9010"), with_own_ids, definitions.BASE_QUALITY)
     assert rows_of(found.where("kept"), "doc_id") == [(None,), (9004,), *[(9010,)] * 3]
