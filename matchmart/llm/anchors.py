@@ -15,17 +15,23 @@ _WINDOWS_AT_ONCE = 2**13
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def segments(text: bytes, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchor, start and end of each segment. ``gram`` lies between 8 and ``window``."""
-    parts = [np.zeros((3, 0), np.int64)]
+def segments(text: bytes, window: int, gram: int) -> np.ndarray:
+    """A row for each segment: its anchor, start and end, and 1 if the anchor recurs within it.
+
+    Only then can two of its own windows be equal. ``gram`` lies between 8 and ``window``.
+    """
+    parts = [np.zeros((4, 0), np.int64)]
     for offset in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
         part = text[offset : offset + _WINDOWS_AT_ONCE + window - 1]
         eights = mix(np.ndarray(len(part) - 7, "<u8", part, strides=(1,)).copy())
         hashes = _widened(eights, 8, gram, lambda left, right: (left ^ (left >> 29)) * _ODD + right)
         least = _widened(hashes.view(np.int64), gram, window, np.minimum, reach=gram - 1)
         starts, lengths = runs(least)
-        parts.append([least[starts], offset + starts, offset + starts + lengths + window - 1])
-    return tuple(np.concatenate(parts, axis=1))
+        enters = hashes[window - gram :].view(np.int64) == least
+        enters[starts] = False
+        ends, recurs = starts + lengths + window - 1, np.logical_or.reduceat(enters, starts)
+        parts.append([least[starts], offset + starts, offset + ends, recurs])
+    return np.concatenate(parts, axis=1).T
 
 
 def _widened(

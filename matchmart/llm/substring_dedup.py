@@ -68,7 +68,7 @@ def _repeated_spans(texts: DataFrame, window: int, grams: Sequence[int], limit:
 
     undecided = (
         distinct.groupBy("anchor")
-        .agg(F.expr("count(*) > 1 AND NOT every(copied) AS open"), F.sum("size").alias("total"))
+        .agg(F.expr("NOT every(copied) AS open"), F.sum("size").alias("total"))
         .where("open")
         .select("anchor", ((F.col("total") > limit) & F.lit(bool(longer))).alias("crowded"))
     )
@@ -99,11 +99,12 @@ def _suspect_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The segments whose anchor occurs more than once. The others never leave their task."""
 
     def list_anchors(owner: int, text: bytes) -> Iterator[tuple]:
-        yield owner, segments(text, window, gram)[0]
+        anchors, _, _, recurs = segments(text, window, gram).T
+        yield owner, np.repeat(anchors, 1 + recurs)
 
     def cut_out(key: object, text: bytes, suspects: list[int]) -> Iterator[tuple]:
         suspects = set(suspects)
-        for anchor, start, end in zip(*(part.tolist() for part in segments(text, window, gram))):
+        for anchor, start, end, _ in segments(text, window, gram).tolist():
             if anchor in suspects:
                 yield key, start, anchor, text[start:end]
 

@@ -33,8 +33,8 @@ def test_each_stage_drops_or_changes_only_what_it_should(spark):
     texts = [prose(n, 120) for n in range(30)]
     # The address is made up for the test.
     texts += [f"{texts[0]} ", f"{texts[1]} more", f"{prose(50, 60)} a@b.example"]
-    texts.append(prose(0, 80, "αβγ"))
-    docs = documents(spark, numbered(texts) + odd_rows()[:3] + odd_rows()[4:])
+    foreign = [(33, prose(0, 80, "αβγ"), None, None)]
+    docs = documents(spark, numbered(texts) + foreign + odd_rows()[:3] + odd_rows()[4:])
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     dropped = {
         "language_id": [33, 9000, 9001, 9002, None],

@@ -45,7 +45,7 @@ def test_every_window_lies_in_one_segment_whose_anchor_depends_on_it_alone():
     text = prose(1, 5000, "ab").encode()
     for gram in (8, 13, 20):
         anchors, starts = {}, []
-        for anchor, start, end in zip(*segments(text, 20, gram)):
+        for anchor, start, end, _ in segments(text, 20, gram):
             for n in range(start, end - 19):
                 starts.append(n)
                 assert anchors.setdefault(text[n : n + 20], anchor) == anchor
