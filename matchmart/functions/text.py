@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # Spark's casts accept more than these forms, so text is matched before it is cast.
 _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _WHOLE_NUMBER = r"\A\s*[+-]?\d+(\.0*)?\s*\z"
-_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\s*\z"
+_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+_DIGITS, _EXPONENT = r"[+-]?[\d.]+", r"[eE]([+-]?\d+)"
 _PADDED_INTEGER = r"(?U)\A\s*([+]?[0-9]+)\s*\z"
 
 
@@ -32,7 +33,13 @@ def to_integer(text: Column, integer_type: str) -> Column:
 
 def to_decimal(text: Column, decimal_type: str) -> Column:
     """A number rounded half up to the type's scale, if it fits the type."""
-    return F.when(is_number(text), text.try_cast(decimal_type))
+    # Beyond this an exponent gives zero or an overflow whatever the digits, and stalls the cast.
+    reach = F.length(text) + 40
+    exponent = F.zeroifnull(F.regexp_extract(text, _EXPONENT, 1).try_cast("double"))
+    bounded = F.greatest(-reach, F.least(reach, exponent)).cast("int")
+    digits = F.regexp_extract(text, _DIGITS, 0)
+    number = F.concat_ws("e", digits, F.when(digits.rlike("[1-9]"), bounded))
+    return F.when(is_number(text), number.try_cast(decimal_type))
 
 
 def to_boolean(text: Column) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.functions.bodies import STRICT_JSON, is_whole, parse_whole
+from matchmart.functions.bodies import STRICT_JSON, parse_whole
 from matchmart.operators.picking import Order
 from matchmart.operators.sequences import POSITION, sliced
 from matchmart.sources import files
@@ -58,9 +58,8 @@ def read_arrays(spark: SparkSession, paths: Sequence[str], schema: str) -> DataF
         F.col("_metadata.file_path").alias("source_file"),
         parse_whole(F.col("value"), f"ARRAY<STRUCT<{schema}>>").alias("parsed"),
     )
-    parsed = F.col("parsed")
     failure = F.raise_error(F.concat(F.lit("Malformed JSON array file: "), F.col("source_file")))
-    elements = F.when(is_whole(parsed) & parsed["value"].isNotNull(), parsed["value"])
-    return documents.select(
-        "source_file", F.posexplode(elements.otherwise(failure)).alias("element_index", "element")
-    ).select("source_file", "element_index", "element.*")
+    elements = F.posexplode(F.coalesce("parsed", failure)).alias("element_index", "element")
+    return documents.select("source_file", elements).select(
+        "source_file", "element_index", "element.*"
+    )

@@ -41,6 +41,11 @@ def test_match_date_ignores_time_and_offset(evaluate):
         ("int", {"2.0": 2, "-7": -7, " 3 ": 3, "2147483647": 2**31 - 1}, ["2.5", "2147483648"]),
         ("bigint", {"9007199254740993.0": 2**53 + 1}, ["9223372036854775808", "1_0", "٣"]),
         ("decimal(3,1)", {"7.25": Decimal("7.3"), " 7 ": Decimal(7)}, ["99.95", "7,1", "NaN", "-"]),
+        (
+            "decimal(3,1)",
+            {"7e0000": 7, f"0.{'0' * 1000}7E+1001": 7, f"7e-{'9' * 30}": 0, "0e99999": 0},
+            ["1e1000", f"1e{'9' * 400}", "1e", "e1"],
+        ),
         ("boolean", {"True": True, "fALSE": False}, ["yes", "1", "t", " true"]),
         ("date", {"2021-02-28": date(2021, 2, 28)}, ["2021-02-30", "2021-02-28T10", "2021-2-3"]),
     ],
@@ -55,13 +60,14 @@ def test_only_a_whole_json_object_has_an_envelope(evaluate):
     # Bodies that are corrupted on purpose, made up for this test.
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', "{}{}", "{'a': 1}", '{"a": NaN}', '{"a": 01}']
     broken += ['{"a": "x\ny"}', '{"a": "\\q"}', '{"a": [1,]}', "[{}]", "null", "", "<html>", None]
+    broken += ['{},"x":1', '{},"value":{}', '{},"ended":true}<html>', '{},"1":null}}']
     found = evaluate(lambda body: bodies.envelope(body).isNotNull(), whole + broken)
     assert found == dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
 
 
 def test_errors_are_reported_unless_empty(evaluate):
     silent = ["null", "false", "0", "0.0", '""', "[ ]", "{\n}"]
-    reported = ["true", "1", '"0"', '"[]"', '" "', "[0]", '{"a": null}']
+    reported = ["true", "1", '"0"', '"[]"', '" "', "[0]", '{"a": null}', '{"a": "x", "a": "y"}']
     expected = {f'{{"errors": {errors}}}': errors in reported for errors in silent + reported}
     assert evaluate(lambda body: bodies.envelope(body)["errors"].isNotNull(), expected) == expected
 
@@ -73,6 +79,17 @@ def test_items_keep_their_values_and_kinds(evaluate):
         assert [json.loads(item) for item in items] == json.loads(body)["response"]
 
 
+def test_items_keep_repeated_keys_and_number_forms_whatever_else_the_body_holds(evaluate):
+    items = ['{"k":1,"k":2}', '{"rating":7.0}', "7.0", '"[\\" {]"', '""', '" "']
+    response = f'"response":[{",".join(items)}]'
+    expected = dict.fromkeys([f"{{{response}}}", f'{{"note":"{{x}}",{response}}}'], items)
+    assert evaluate(bodies.items, expected) == expected
+
+
+def test_a_huge_exponent_still_makes_a_number(evaluate):
+    assert evaluate(text.is_number, ["1e1000", "1e"]) == {"1e1000": True, "1e": False}
+
+
 def test_a_response_that_is_no_array_has_no_items(evaluate):
     itemless = ["{}", *(json.dumps({"response": value}) for value in (None, {"a": 1}, "[1]", []))]
     assert evaluate(bodies.items, itemless) == dict.fromkeys(itemless, [])
