@@ -60,7 +60,7 @@ def train_results(games: DataFrame, models: VersionedFolder) -> None:
     classes = {"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}}
     label = _outcome_index().cast("double").alias("label", metadata=classes)
     examples = checkpoint(with_strengths(games).select(label, _edge()))
-    estimator = LogisticRegression(family="multinomial", regParam=0.001, maxIter=25, tol=1e-4)
+    estimator = LogisticRegression(family="multinomial", regParam=0.001)
     RESULT_MODEL.train(models, estimator, examples)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchmart.analytics.players import REGULAR_MINUTES
 from matchmart.functions.figures import total
+from matchmart.models.training import fit
 from matchmart.operators.neighbours import nearest_neighbours
 from matchmart.runtime import measured_checkpoint
 from matchmart.sources.versions import Version, VersionedFolder
@@ -53,8 +54,8 @@ def styles(players: DataFrame, models: VersionedFolder, count: int = STYLES) ->
     if players.where("exists(profile, score -> score != 0)").isEmpty():
         clustered = examples.withColumn("cluster", F.lit(0))
     else:
-        estimator = KMeans(k=count, predictionCol="cluster", tol=0.02, seed=1)
-        clustered = estimator.fit(examples).transform(examples)
+        estimator = KMeans(k=count, predictionCol="cluster", maxIter=300, seed=1)
+        clustered = fit(estimator, examples).transform(examples)
 
     means = [F.expr(f"avg(profile[{axis}]) AS {name}") for axis, name in enumerate(PROFILE_FIGURES)]
     with models.change() as change:

@@ -1,5 +1,6 @@
 """Training a model, saving it, and predicting with what was saved."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,19 @@ from pyspark.sql import functions as F
 
 from matchmart.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
+
+def fit(estimator: Estimator, examples: DataFrame) -> Model:
+    """Fit a model, with a warning if it used up its iterations instead of converging."""
+    model = estimator.fit(examples)
+    if estimator.hasParam("tol"):
+        summary = model.summary
+        used = summary.numIter if hasattr(summary, "numIter") else summary.totalIterations
+        if used >= estimator.getMaxIter():
+            log.warning("%s did not converge in %d iterations", type(estimator).__name__, used)
+    return model
+
 
 def feature_vector(features: Sequence[Column | str]) -> Column:
     """Non-null numbers as the column ``features`` that Spark ML expects."""
@@ -27,7 +41,7 @@ class SavedModel:
         """Fit and save the model in place of an earlier one. Without examples nothing changes."""
         if not examples.isEmpty():
             with folder.change() as change:
-                estimator.fit(examples).save(change.replace(self.name))
+                fit(estimator, examples).save(change.replace(self.name))
 
     def load(self, folder: VersionedFolder) -> Model | None:
         """The saved model, if there is one."""
