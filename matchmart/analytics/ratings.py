@@ -4,16 +4,15 @@ Games are first summed per pair of teams. What iterates is then the size of that
 that meets everybody is only ever summed over or joined to, never gathered.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.feeds.fixtures import team_sides
 from matchmart.operators.components import connected_components
 from matchmart.operators.joining import spread_join
 from matchmart.operators.linear import fixed_point
-from matchmart.operators.picking import stack
-from matchmart.runtime import measured_checkpoint, spool
-from matchmart.sources.tables import empty_table
+from matchmart.runtime import measured_checkpoint, shared_folder, spool
+from matchmart.sources import files
 
 DAMPING = 0.85
 ELO_START = 1500.0
@@ -76,28 +75,35 @@ def elo_by_month(games: DataFrame, start: float = ELO_START, step: float = ELO_S
 
     A month's games are all judged by the ratings from before it, and the rating moves by ``step``
     times the mean of actual minus expected score. Months must follow each other, but there are
-    only as many as the calendar has, and each reads just its own games.
+    only as many as the calendar has. A rating is filed under its team's next month with games, so
+    each month reads and writes only the teams that play in it.
     """
     spark = games.sparkSession
     monthly = games.withColumn("month_start", F.trunc("full_date", "month"))
-    pairings = spool(_pairings(monthly, "month_start"), "month_start")
-    months = sorted(row.month_start for row in pairings.select("month_start").distinct().collect())
+    pairings = spool(_pairings(monthly, "month_start"))
+    in_turn = Window.partitionBy("team_id").orderBy("month_start")
+    next_month = F.lead(F.unix_date("month_start")).over(in_turn)
+    calendar = pairings.select("team_id", "month_start").distinct().withColumn("due", next_month)
+    pairings = spread_join(pairings, calendar, ["team_id", "month_start"])
+    pairings = spool(pairings.withColumn("month", F.unix_date("month_start")), "month")
+    months = pairings.agg(F.sort_array(F.collect_set("month"))).first()[0]
 
     gap = f"coalesce(opposing, {start}D) - coalesce(own, {start}D)"
-    surprise = f"score - games / (1 + pow(10, ({gap}) / 400)) AS surprise"
-    rating = f"coalesce(max(rating), {start}D) + coalesce({step}D * sum(surprise) / sum(games), 0)"
+    surprise = f"score - games / (1 + pow(10, ({gap}) / 400))"
+    rating = f"coalesce(max(own), {start}D) + {step}D * sum({surprise}) / sum(games)"
     updates = [F.expr("sum(games) AS games"), F.expr(f"{rating} AS rating")]
 
-    states = [empty_table(spark, _ELO_SCHEMA)]
+    folder = files.make_scratch_folder(spark, shared_folder(spark))
+    reader = spark.read.schema(_ELO_SCHEMA)
     for month in months:
-        ratings = states[-1].select("team_id", "rating")
-        met = pairings.where(f"month_start = DATE '{month}'")
+        due = [path for path in [f"{folder}/due={month}"] if files.exists(spark, path)]
+        ratings = reader.parquet(*due).select("team_id", "rating")
+        met = pairings.where(F.col("month") == month)
         for team, name in (("opponent_id", "opposing"), ("team_id", "own")):
             met = spread_join(met, ratings.toDF(team, name), [team], "left")
-        surprises = met.selectExpr("team_id", "games", surprise)
-        after = spool(stack([surprises, ratings]).groupBy("team_id").agg(*updates))
-        states.append(after.selectExpr("*", f"DATE '{month}' AS month_start"))
-    return stack(states).where("games IS NOT NULL")
+        after = met.groupBy("team_id", "month_start", "due").agg(*updates)
+        after.write.mode("append").partitionBy("due").parquet(folder)
+    return reader.parquet(folder).drop("due")
 
 
 def linked_groups(games: DataFrame) -> DataFrame:
