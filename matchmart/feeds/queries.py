@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.feeds import fixtures, listings, responses, rosters
+from matchmart.feeds import drift, fixtures, listings, responses, rosters
 from matchmart.functions.results import club_is_home, club_side
 from matchmart.operators.picking import latest_per, without_copies
 from matchmart.runtime import new_folder
@@ -105,6 +105,11 @@ def response_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.failed_exchanges(read_table(spark, data_dir, API_RESPONSES))
 
 
+def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON fields and value types that each endpoint really sends, and since when."""
+    return drift.observed_schema(read_table(spark, data_dir, API_RESPONSES))
+
+
 def read_raw_json_arrays(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
