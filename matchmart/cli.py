@@ -17,11 +17,15 @@ from matchmart.plans.layers import Layers
 from matchmart.runtime import build_session
 from matchmart.schemas.feeds import API_RESPONSES, FIXTURES, RUN, STAGED_CSV
 from matchmart.scope import DEFAULT_SCOPE, Scope
+from matchmart.sources import keyed
 from matchmart.sources.csv_files import parse_lines
 from matchmart.sources.database import Database
 from matchmart.sources.run_files import RunFiles
 from matchmart.sources.tables import read_feeds, read_table
+from matchmart.sources.versions import VersionedFolder
 from matchmart.star import warehouse
+from matchmart.streaming.matches import KEPT_TABLES
+from matchmart.streaming.responses import API_HOURS
 
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -48,7 +52,7 @@ def _import_run(spark: SparkSession, args: Namespace) -> DataFrame:
     else:
         load.load(run.records(), layers.warehouse)
     staged = transform.transformed_runs(layers.staged).select(*RUN, "staged")
-    outcomes = staged.join(load.LOAD_RUNS.read(layers.warehouse.current()), list(RUN), "full")
+    outcomes = staged.join(load.run_outcomes(layers.warehouse.current()), list(RUN), "full")
     return outcomes.where(f"club_id = {args.club} AND run_id = {args.run_id}")
 
 
@@ -66,7 +70,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
         load.load(parse_lines(read_table(spark, args.from_tables, STAGED_CSV)), layers.warehouse)
     else:
         load.load_staged(layers.staged, layers.warehouse)
-    return load.LOAD_RUNS.read(layers.warehouse.current()).groupBy("outcome").count()
+    return load.run_outcomes(layers.warehouse.current()).groupBy("outcome").count()
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -106,7 +110,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the warehouse's changed tables, so that reading them is a plain scan again."""
-    warehouse.compact(Layers.under(spark, args.root).warehouse)
+    load.compact(Layers.under(spark, args.root).warehouse)
+
+
+def _compact_stream(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables that a stream keeps current. Run it between two runs of the stream."""
+    keyed.compact(VersionedFolder(spark, args.stream_folder), [*KEPT_TABLES, API_HOURS])
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -160,6 +169,7 @@ _OPTIONS = {
     "--bind": {**_PAIRS, "help": "value of a parameter"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "--folder": {"help": "where a job, stream or model keeps its files between calls"},
+    "stream_folder": {"help": "the folder that the stream was given"},
     "--save": {"help": "write the whole result to this new Parquet folder"},
 }
 _COMMANDS = {
@@ -176,6 +186,7 @@ _COMMANDS = {
     "publish": (_publish, "--root --from-tables --only-season --label --league-name"),
     "export": (_export, "--data --url --properties --load-number --since"),
     "compact": (_compact, "--root"),
+    "compact-stream": (_compact_stream, "stream_folder"),
     "sql": (_sql, "text --root --bind --save"),
     "query": (_query, "name --data --folder --save"),
 }

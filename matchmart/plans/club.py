@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from matchmart.feeds.fixtures import in_scope, matches, recent_finished
 from matchmart.feeds.listings import latest_statistics
 from matchmart.functions.results import club_goals
-from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
 from matchmart.quality import staged as checks
 from matchmart.runtime import concurrently, spool
@@ -19,8 +18,8 @@ from matchmart.scope import DEFAULT_SCOPE, Scope
 from matchmart.sources.csv_files import as_records, typed
 from matchmart.sources.tables import Feeds
 from matchmart.sources.versions import Version, VersionedFolder
-from matchmart.star.build import as_of_last_run, star_per_club
-from matchmart.star.warehouse import merge, read_star, stored_matches
+from matchmart.star.build import star_per_club
+from matchmart.star.warehouse import merge_summary, read_star, stored_matches
 
 
 def refresh_club(feeds: Feeds, warehouse: VersionedFolder, scope: Scope = DEFAULT_SCOPE) -> None:
@@ -35,18 +34,18 @@ def refresh_club(feeds: Feeds, warehouse: VersionedFolder, scope: Scope = DEFAUL
         selected = Feeds(
             team_info=own.team_info.where("team.id = club_id"),
             squads=own.squads.where("team.id = club_id"),
-            fixtures=spread_join(own.fixtures, kept, ["ord"], "left_semi"),
+            fixtures=own.fixtures.join(kept, "ord", "left_semi"),
             statistics=latest_statistics(own.statistics, _recent(change.after, scope.club_id)),
         )
         selected = Feeds._make(concurrently(warehouse.spark, spool, selected))
-        tables = as_of_last_run(star_per_club(selected, scope.league_name, typed=False), own)
+        tables = star_per_club(selected, scope.league_name, typed=False)
         records = stack(as_records(rows, table) for table, rows in tables.items())
         records = spool(checks.inspected(records), "file_name")
 
         all_checks = (checks.type_faults, checks.key_faults, checks.link_faults)
         found = stack(check(records) for check in all_checks)
         found.write.parquet(change.replace(_violations_dataset(scope.club_id)))
-        merge(change, {table: typed(records, table) for table in TABLES}, single_run=True)
+        merge_summary(change, {table: typed(records, table) for table in TABLES})
 
 
 def club_matches(version: Version, club_id: int) -> DataFrame:

@@ -13,14 +13,14 @@ from matchmart.schemas import star
 from matchmart.scope import LEAGUE_NAME
 from matchmart.sources.tables import Feeds
 from matchmart.sources.versions import Version, VersionedFolder
-from matchmart.star.build import as_of_last_run, star_per_club
-from matchmart.star.warehouse import merge, read_star
+from matchmart.star.build import star_per_club
+from matchmart.star.warehouse import STORED, merge_summary, read_star
 
 
 def build_warehouse(feeds: Feeds, warehouse: VersionedFolder, league: str = LEAGUE_NAME) -> None:
     """Merge every club's current star tables into the warehouse, refusing nothing."""
     with warehouse.change() as change:
-        merge(change, as_of_last_run(star_per_club(feeds, league), feeds), single_run=True)
+        merge_summary(change, star_per_club(feeds, league))
 
 
 def publish(
@@ -49,25 +49,30 @@ def read_report(dashboard: Version, name: str) -> DataFrame:
     return dashboard.spark.read.parquet(*dashboard.paths(name))
 
 
-def _reports(
-    warehouse: Version, season: str | None, result_labels: Mapping[str, str]
-) -> dict[str, DataFrame]:
+def report_bases(warehouse: Version) -> list[DataFrame]:
+    """Named matches, outfield totals and keeper totals: the joins that all reports are cut from."""
     tables = read_star(warehouse)
     dated = matches.with_calendar(tables[star.FACT_MATCH], tables[star.DIM_DATE])
-    # Every report is cut from one of these three, so each join is made once.
     bases = [
         matches.with_team_names(dated, tables[star.DIM_TEAM]),
         players.outfield_totals(tables[star.FACT_PLAYER_STAT], tables[star.DIM_PLAYER]),
         players.keeper_totals(tables[star.FACT_GK_STAT], tables[star.DIM_PLAYER]),
     ]
-    named, outfield, keepers = concurrently(warehouse.spark, spool, bases)
+    return concurrently(warehouse.spark, spool, bases)
+
+
+def _reports(
+    warehouse: Version, season: str | None, result_labels: Mapping[str, str]
+) -> dict[str, DataFrame]:
+    named, outfield, keepers = report_bases(warehouse)
+    keeping = players.club_keeping(STORED[star.FACT_GK_STAT].read(warehouse))
     chosen = matches.in_season(named, season)
     return {
-        "headline": _headline(chosen, players.club_keeping(tables[star.FACT_GK_STAT])),
+        "headline": _headline(chosen, keeping),
         "seasons": matches.seasons(named),
         "record": matches.in_season(matches.records(chosen), season),
         "result_distribution": matches.outcome_counts(chosen, result_labels),
-        "match_history": matches.history(chosen),
+        "match_history": matches.numbered_history(chosen),
         "goal_trend": matches.goal_series(chosen),
         "player_totals": players.ranked_outfield(outfield),
         "top_scorers": players.leaders(outfield, "goals", "assists"),

@@ -15,6 +15,7 @@ class Layers:
     staged: VersionedFolder
     warehouse: VersionedFolder
     dashboard: VersionedFolder
+    sheets: VersionedFolder
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "Layers":

@@ -4,7 +4,7 @@ A job writes under ``folder``; by default that is a new one in the session's sha
 the same folder again to rerun or continue the job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +12,35 @@ from pyspark.sql import functions as F
 
 from matchmart.feeds.fixtures import RECENT_MATCHES
 from matchmart.operators.joining import spread_join
-from matchmart.plans import club, dashboard, export, extract, load, refresh, transform, validate
+from matchmart.plans import (
+    club,
+    dashboard,
+    export,
+    extract,
+    load,
+    rebuild,
+    refresh,
+    sheets,
+    transform,
+    validate,
+)
 from matchmart.plans.layers import Layers
+from matchmart.reports.labels import HEADINGS, RESULT_LABELS
 from matchmart.runtime import checkpoint, new_folder
 from matchmart.schemas import star
-from matchmart.schemas.feeds import API_RESPONSES, FIXTURES, STAGED_CSV
+from matchmart.schemas.feeds import API_RESPONSES, FEEDS, FIXTURES, STAGED_CSV, STAGED_DELIVERIES
 from matchmart.scope import DEFAULT_SCOPE, Scope
-from matchmart.sources.csv_files import parse_lines
+from matchmart.sources.csv_files import parse_headed_lines, parse_lines
 from matchmart.sources.database import Database, embedded_database
-from matchmart.sources.tables import read_feeds, read_table
+from matchmart.sources.tables import Feeds, read_feeds, read_if_present, read_table
 from matchmart.sources.versions import Version, VersionedFolder
-from matchmart.star.warehouse import STORED, read_star, stored_matches, without_lineage
+from matchmart.star.warehouse import (
+    STORED,
+    read_star,
+    stored_matches,
+    stored_records,
+    without_lineage,
+)
 
 SECOND_EXPORT_FROM = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -55,7 +73,25 @@ def load_warehouse(spark: SparkSession, data_dir: str, folder: str | None = None
     """Load the logged staged runs; per run, its outcome and the rows it inserted and updated."""
     warehouse = _layers(spark, folder).warehouse
     load.load(parse_lines(read_table(spark, data_dir, STAGED_CSV)), warehouse)
-    return load.LOAD_RUNS.read(warehouse.current())
+    return load.run_outcomes(warehouse.current())
+
+
+def load_late_runs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load staged runs in the order of their delivery, late or corrected; every stored row."""
+    warehouse = _layers(spark, folder).warehouse
+    records = parse_headed_lines(read_table(spark, data_dir, STAGED_DELIVERIES))
+    for half in _halves(records, "delivery_id"):
+        load.load(half, warehouse)
+    return stored_records(read_star(warehouse.current()))
+
+
+def rebuild_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rebuild the warehouse from archived CSV, feeds and the API log; its holdings per season."""
+    layers = _layers(spark, folder)
+    sources = (STAGED_CSV, API_RESPONSES, *FEEDS)
+    archive, responses, *feeds = (read_if_present(spark, data_dir, source) for source in sources)
+    rebuild.rebuild(archive, Feeds(*feeds), responses, layers)
+    return rebuild.holdings_by_season(read_star(layers.warehouse.current()))
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -87,15 +123,35 @@ def refresh_one_club(
 
 
 def publish_dashboard(
-    spark: SparkSession, data_dir: str, folder: str | None = None, season: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    season: str | None = None,
+    column_labels: Mapping[str, str] | None = None,
+    result_labels: Mapping[str, str] = RESULT_LABELS,
 ) -> DataFrame:
     """Build the warehouse and publish all reports; each club's headline figures."""
     layers = _layers(spark, folder)
     dashboard.build_warehouse(read_feeds(spark, data_dir), layers.warehouse)
-    dashboard.publish(layers.warehouse.current(), layers.dashboard, season)
+    state = layers.warehouse.current()
+    dashboard.publish(state, layers.dashboard, season, column_labels, result_labels)
     return dashboard.read_report(layers.dashboard.current(), "headline")
 
 
+def export_display_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    choice: str | None = None,
+    headings: sheets.Headings = HEADINGS,
+) -> DataFrame:
+    """Build the warehouse and export its tables as readers see them; every displayed row."""
+    layers = _layers(spark, folder)
+    dashboard.build_warehouse(read_feeds(spark, data_dir), layers.warehouse)
+    sheets.export_sheets(layers.warehouse.current(), layers.sheets, choice, headings)
+    return sheets.displayed_rows(layers.sheets.current())
+
+
 def validate_raw_feeds(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split the feeds into sound and quarantined rows; one row per faulty row and broken rule."""
     screened = VersionedFolder(spark, folder or new_folder(spark, "screened"))
@@ -123,15 +179,20 @@ def export_matches_to_database(
     return export.exported_matches(database)
 
 
+def _halves(records: DataFrame, order: str) -> list[DataFrame]:
+    """The earlier and the later half, so that a load does not hold a whole archive at once."""
+    middle = records.agg(F.zeroifnull(F.percentile_approx(order, 0.5, 100))).first()[0]
+    return [records.where(F.col(order) <= middle), records.where(F.col(order) > middle)]
+
+
 def _backfill(
     spark: SparkSession, data_dir: str, folder: str | None, tables: Sequence[star.Table]
 ) -> Version:
     """Load the tables' logged records: the older half of the runs, and then the newer into it."""
     warehouse = _layers(spark, folder).warehouse
     records = parse_lines(read_table(spark, data_dir, STAGED_CSV), tables)
-    middle = records.agg(F.zeroifnull(F.percentile_approx("run_id", 0.5, 100))).first()[0]
-    for half in (F.col("run_id") <= middle, F.col("run_id") > middle):
-        load.load_tables(records.where(half), warehouse, tables)
+    for half in _halves(records, "run_id"):
+        load.load_tables(half, warehouse, tables)
     return warehouse.current()
 
 

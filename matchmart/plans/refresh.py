@@ -20,6 +20,7 @@ from matchmart.schemas import star
 from matchmart.scope import LEAGUE_NAME, RECENT_MATCHES
 from matchmart.sources.deliveries import Deliveries
 from matchmart.sources.versions import Version
+from matchmart.star.warehouse import STORED
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ def _rows_written(
     ]
     added = layers.warehouse.current().since(warehouse)
     for table in star.TABLES:
-        rows = added.table(table.name, "club_id BIGINT")
+        rows = STORED[table].last_batch(added)
         amounts.append(rows.select(F.lit(1).alias(f"warehouse/{table.name}")))
     stacked = stack(amounts)
     totals = (F.zeroifnull(F.sum(dataset)).alias(dataset) for dataset in stacked.columns)

@@ -15,20 +15,20 @@ def _inspected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged CSV fields that cannot be stored in their warehouse column."""
-    return staged.type_faults(_inspected(spark, data_dir))
+    return staged.type_faults(_inspected(spark, data_dir)).drop("delivery_id")
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged records that leave a required field empty or repeat a key within their file."""
     keys = spool(_inspected(spark, data_dir).select("ord", *staged.FILE, "fits", "key", "unfilled"))
-    return staged.key_faults(keys).drop("value")
+    return staged.key_faults(keys).drop("delivery_id", "value")
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged ids of teams, venues, players or matches that the club has not staged so far."""
     keys = spool(_inspected(spark, data_dir).select("ord", *staged.FILE, "fits", "key", "links"))
     return staged.link_faults(keys).selectExpr(
-        "* EXCEPT (problem, value)", "bigint(value) AS missing_id"
+        "* EXCEPT (delivery_id, problem, value)", "bigint(value) AS missing_id"
     )
 
 

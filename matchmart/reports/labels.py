@@ -5,3 +5,34 @@ ALL_SEASONS = "Semua"
 
 # Win, draw and loss.
 RESULT_LABELS = {"W": "Menang", "D": "Seri", "L": "Kalah"}
+
+# For each exported sheet, the columns that it shows and their headings.
+HEADINGS = {
+    "history": {
+        "full_date": "Tanggal",
+        "competition": "Kompetisi",
+        "home_team": "Kandang",
+        "score": "Skor",
+        "away_team": "Tandang",
+        "result": "Hasil",
+    },
+    "players": {
+        "full_name": "Nama",
+        "position": "Posisi",
+        "matches_played": "Main",
+        "minutes": "Menit",
+        "goals": "Gol",
+        "assists": "Assist",
+        "shots": "Tembakan",
+        "yellow_cards": "Kartu Kuning",
+        "red_cards": "Kartu Merah",
+        "avg_rating": "Rating Rata-rata",
+    },
+    "keepers": {
+        "full_name": "Nama",
+        "matches_played": "Main",
+        "total_saves": "Saves",
+        "goals_conceded": "Gol Kebobolan",
+        "clean_sheets": "Clean Sheet",
+    },
+}

@@ -1,6 +1,6 @@
 """Reports on each club's matches. They work on built and on stored star tables alike."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +38,8 @@ def with_team_names(matches: DataFrame, dim_team: DataFrame) -> DataFrame:
 
 
 def in_season(matches: DataFrame, season: str | None) -> DataFrame:
-    """The matches of one season, or all for ``None``."""
-    return matches if season is None else matches.where(F.col("season") == season)
+    """The matches of one season, or all for ``None`` and for ``ALL_SEASONS``."""
+    return matches if season in (None, ALL_SEASONS) else matches.where(F.col("season") == season)
 
 
 def newest_first(named_matches: DataFrame) -> DataFrame:
@@ -52,14 +52,19 @@ def newest_first(named_matches: DataFrame) -> DataFrame:
     )
 
 
-def history(named_matches: DataFrame) -> DataFrame:
+def history(named_matches: DataFrame, by: Sequence[str] = CLUB) -> DataFrame:
     """The matches with a score label, unplayed ones included."""
     score = results.score_label(F.col("home_goals"), F.col("away_goals")).alias("score")
     return named_matches.select(
-        "club_id", "match_id", "full_date", "competition", "home_team", score, "away_team", "result"
+        *by, "match_id", "full_date", "competition", "home_team", score, "away_team", "result"
     )
 
 
+def numbered_history(named_matches: DataFrame, by: Sequence[str] = CLUB) -> DataFrame:
+    """The ``history``, numbered from each group's newest match."""
+    return numbered(history(named_matches, by), by, [F.desc("full_date"), "match_id"])
+
+
 def seasons(matches: DataFrame) -> DataFrame:
     """The seasons in which each club has a match, numbered from the newest."""
     distinct = matches.where("season IS NOT NULL").select("club_id", "season").distinct()

@@ -42,6 +42,17 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many partitions to give state that keeps their number: those of the session's shuffles.
+
+    Each has files of its own, so a local session that sets none gets one per core instead of 200.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if runs_in_one_process(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

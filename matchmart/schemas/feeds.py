@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 CLUB = ("club_id",)
 RUN = ("club_id", "run_id")
+# One handing-in of a run's staged files. A run may be handed in late, and more than once.
+DELIVERY = (*RUN, "delivery_id")
 
 # ``ord`` is a row's place in fetch order; rows with the same ``ord`` are copies. A run is one
 # fetch of one club's season.
@@ -93,6 +95,9 @@ API_EXCHANGES = Feed(
 )
 API_RESPONSES = Feed(API_EXCHANGES.name, f"{API_EXCHANGES.payload}, body STRING")
 STAGED_CSV = Feed("staged_csv", "file_name STRING, csv_line STRING")
+STAGED_DELIVERIES = Feed(
+    "staged_deliveries", "delivery_id BIGINT, file_name STRING, header STRING, csv_line STRING"
+)
 
 # A run asks each of these endpoints once, and the items of the answer are the rows of a feed.
 RUN_ENDPOINTS = {"teams": TEAM_INFO, "players/squads": SQUADS, "fixtures": FIXTURES}

@@ -11,7 +11,7 @@ class Field:
     """A staged field.
 
     ``length`` limits text, in code points. ``parent`` is the table whose key the field refers to.
-    ``default`` is what an inserted row gets when a load lacks the column altogether.
+    ``default`` is what a row gets, inserted or overwritten, when its file lacks the column.
     """
 
     name: str

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.text import to_type
 from matchmart.schemas.feeds import FETCH_COLUMNS, FETCH_SCHEMA
-from matchmart.schemas.star import TABLES, Table
+from matchmart.schemas.star import FACT_MATCH, TABLES, Table
 from matchmart.sources import files
 from matchmart.sources.json_files import TIMESTAMP_FORMAT
 
@@ -90,10 +90,46 @@ def parse_lines(staged_csv: DataFrame, tables: Sequence[Table] = TABLES) -> Data
     return lines.select(*FETCH_COLUMNS, "file_name", fields.alias("fields"))
 
 
+def parse_headed_lines(deliveries: DataFrame) -> DataFrame:
+    """Logged lines as records, each read by its own ``header``. Absent fields get their defaults.
+
+    ``fields`` is also null if the header names a field twice or one that its file does not have, or
+    leaves out a match's date.
+    """
+    width = max(len(table.fields) for table in TABLES) + 1
+    slots = [f"slot{n}" for n in range(width)]
+    names, row = F.col("names"), F.col("row")
+
+    def fields_of(table: Table) -> Column:
+        def value(name: str, default: object) -> Column:
+            place = F.array_position(names, name).cast("int")
+            given = F.get(F.col("values"), place - 1)
+            return F.when(place > 0, given).otherwise(F.lit(default).cast("string"))
+
+        fits = F.size(F.array_intersect(names, F.lit(table.field_names))) == F.size(names)
+        if table is FACT_MATCH:
+            fits &= F.array_contains(names, "full_date")
+        fields = F.array(*(value(field.name, field.default) for field in table.fields))
+        return F.when((F.col("file_name") == table.file_name) & fits, fields)
+
+    # Padded by what its header lacks, a line has the full width if it has the header's fields.
+    padded = F.concat("csv_line", F.repeat(F.lit(","), width - F.size(names)))
+    parsed_once = F.explode(F.array(F.from_csv(padded, _text_schema(slots), _READING)))
+    fields = F.when(row[_MALFORMED].isNull(), F.coalesce(*map(fields_of, TABLES)))
+    return (
+        deliveries.where(F.col("file_name").isin([table.file_name for table in TABLES]))
+        .withColumn("names", F.split("header", ","))
+        .withColumn("row", parsed_once)
+        .withColumn("values", F.array(*(row[slot] for slot in slots)))
+        .select(*FETCH_COLUMNS, "delivery_id", "file_name", fields.alias("fields"))
+    )
+
+
 def typed(records: DataFrame, table: Table) -> DataFrame:
     """The table's records with one typed column per field; unreadable values are null."""
     return records.where(F.col("file_name") == table.file_name).select(
         *FETCH_COLUMNS,
+        "delivery_id",
         *(
             to_type(F.expr(f"fields[{index}]"), field.type).alias(field.name)
             for index, field in enumerate(table.fields)

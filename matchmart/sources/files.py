@@ -24,12 +24,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes in all files under ``folder``."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

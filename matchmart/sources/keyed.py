@@ -1,22 +1,27 @@
 """Parquet tables with one row per key, kept in a versioned folder.
 
 An upsert writes only the rows that it changes, and readers prefer those to older rows of the same
-key. The cost of a write thus follows the size of the batch, not that of the table.
+key. Rows are partitioned by a bucket of their key, and a lookup reads only the buckets of the keys
+that it is given. The cost of a merge thus follows the size of the batch, not that of the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.operators.picking import first_per, stack
-from matchmart.sources import files
+from matchmart.runtime import concurrently, lasting_partitions
 from matchmart.sources.tables import empty_table
-from matchmart.sources.versions import Change, Version
+from matchmart.sources.versions import Change, Version, VersionedFolder
 
-# Beyond this many batches of changes, an upsert rewrites the most recent ones as one.
-MAX_BATCHES = 8
+_BUCKET = "bucket"
+
+
+def near_by_club(id_column: str) -> tuple[str, ...]:
+    """Keeps a club's rows with close ids together, and spreads a large club over many buckets."""
+    return "club_id", f"{id_column} div 4096"
 
 
 def _in_turn(batches: Sequence[DataFrame]) -> DataFrame:
@@ -25,11 +30,16 @@ def _in_turn(batches: Sequence[DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table's name, schema and key. Null is a key value like any other."""
+    """A table's name, schema and key. Null is a key value like any other.
+
+    Rows share a bucket if they agree in the SQL expressions ``near``, by default the whole key. The
+    number of buckets follows the session that created the table or last compacted it.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
+    near: tuple[str, ...] = ()
 
     def exists(self, version: Version) -> bool:
         """Whether the table has been written."""
@@ -44,50 +54,52 @@ class KeyedTable:
         return self._filter(base, changed, "left_anti").unionByName(changed)
 
     def lookup(self, version: Version, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key is in ``keys``. Few keys spare the table any shuffle."""
-        batches = self._batches(version)
+        """The stored rows whose key is in ``keys``, which should be cheap to read twice."""
+        if not self.exists(version):
+            return self._empty(version.spark)
+        keys = keys.to(self._empty(version.spark).select(*self.key).schema)
+        touched = keys.agg(F.collect_set(self._bucket(version))).first()[0]
+        batches = self._batches(version, F.col(_BUCKET).isin(touched))
         if len(batches) == 1:
             return self._filter(batches[0], keys, "left_semi")
         return self._newest(self._filter(_in_turn(batches), keys, "left_semi"))
 
-    def history(self, version: Version) -> DataFrame:
-        """Current and superseded rows alike: a plain scan, for columns that never change."""
-        return stack(self._batches(version))
-
     def last_batch(self, version: Version) -> DataFrame:
-        """Current rows, among them all that the most recent upsert stored."""
+        """The rows that were written most recently."""
         return self._batches(version)[-1]
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
         """Store ``rows``, one per key, in place of any stored rows with the same keys."""
-        paths = change.before.paths(self.name)
-        if len(paths) <= MAX_BATCHES:
-            self._write(rows, change.extend(self.name))
-            return
-        # A batch is left alone while it is larger than all later ones, so large ones move rarely.
-        sizes = [files.size(change.before.spark, path) for path in paths]
-        last = len(sizes) - 1
-        keep = next((n for n in range(last) if sizes[n] <= sum(sizes[n + 1 :])), last)
-        combined = self._newest(_in_turn([*self._batches(change.before)[keep:], rows]))
-        self._write(combined, change.replace(self.name, keep))
+        if self.exists(change.before):
+            self._write(rows, change.after, change.extend(self.name))
+        else:
+            self._create(change, rows)
 
     def compact(self, change: Change) -> None:
-        """Rewrite the table in key order, so that reading it is a plain scan again."""
+        """Rewrite the table without its superseded rows, so that reading it is a plain scan."""
         if len(change.before.paths(self.name)) > 1:
-            rows = self.read(change.before).repartitionByRange(*self.key)
-            self._write(rows, change.replace(self.name))
+            self._create(change, self.read(change.before))
 
     def _empty(self, spark: SparkSession) -> DataFrame:
         return empty_table(spark, self.schema)
 
-    def _batches(self, version: Version) -> list[DataFrame]:
-        reader = version.spark.read.schema(self.schema)
-        scans = [reader.parquet(path) for path in version.paths(self.name)]
-        return scans or [self._empty(version.spark)]
+    def _bucket(self, version: Version) -> Column:
+        buckets = version.progress[f"{self.name}_buckets"]
+        return F.expr(f"int(pmod(xxhash64({', '.join(self.near or self.key)}), {buckets}))")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _batches(self, version: Version, wanted: Column | str = "true") -> list[DataFrame]:
+        reader = version.spark.read.schema(f"{self.schema}, {_BUCKET} INT")
+        scans = [reader.parquet(path).where(wanted) for path in version.paths(self.name)]
+        return [scan.drop(_BUCKET) for scan in scans] or [self._empty(version.spark)]
+
+    def _create(self, change: Change, rows: DataFrame) -> None:
+        change.after.progress[f"{self.name}_buckets"] = lasting_partitions(rows.sparkSession)
+        self._write(rows, change.after, change.replace(self.name))
+
+    def _write(self, rows: DataFrame, version: Version, path: str) -> None:
         declared = rows.to(self._empty(rows.sparkSession).schema)
-        declared.sortWithinPartitions(*self.key).write.parquet(path)
+        placed = declared.withColumn(_BUCKET, self._bucket(version)).hint("rebalance", _BUCKET)
+        placed.sortWithinPartitions(_BUCKET, *self.key).write.partitionBy(_BUCKET).parquet(path)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per(rows, self.key, [F.desc("_batch")]).drop("_batch")
@@ -96,3 +108,9 @@ class KeyedTable:
         wanted = keys.selectExpr(*(f"{column} AS _{column}" for column in self.key))
         same = " AND ".join(f"{column} <=> _{column}" for column in self.key)
         return rows.join(wanted, F.expr(same), how)
+
+
+def compact(folder: VersionedFolder, tables: Iterable[KeyedTable]) -> None:
+    """Rewrite those of the tables that have been changed since they were last written whole."""
+    with folder.change() as change:
+        concurrently(folder.spark, lambda table: table.compact(change), tables)

@@ -39,15 +39,17 @@ def read_statistics(
     return read_table(spark, data_dir, statistics_feed(figures, names))
 
 
+def read_if_present(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """An input table that is empty if it is missing."""
+    present = files.exists(spark, _path(data_dir, feed))
+    return read_table(spark, data_dir, feed) if present else empty_table(spark, feed.schema)
+
+
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """All four feeds. A missing one is empty; a folder with none of them is an error."""
-    present = [feed for feed in FEEDS if files.exists(spark, _path(data_dir, feed))]
-    if not present:
+    if not any(files.exists(spark, _path(data_dir, feed)) for feed in FEEDS):
         raise FileNotFoundError(f"No feed tables in {data_dir}")
-    return Feeds._make(
-        read_table(spark, data_dir, feed) if feed in present else empty_table(spark, feed.schema)
-        for feed in FEEDS
-    )
+    return Feeds._make(read_if_present(spark, data_dir, feed) for feed in FEEDS)
 
 
 def stream_table(

@@ -55,15 +55,17 @@ class Change:
         )
         self._subfolder = f"{self.after.number:08d}-{uuid.uuid4().hex[:8]}"
 
-    def replace(self, dataset: str, keep: int = 0) -> str:
-        """A path to write to, in place of all but the dataset's first ``keep`` subfolders."""
-        kept = self.before.datasets.get(dataset, [])[:keep]
-        self.after.datasets[dataset] = [*kept, f"{dataset}/{self._subfolder}"]
-        return self.after.paths(dataset)[-1]
+    def replace(self, dataset: str) -> str:
+        """A path to write to, in place of the dataset's subfolders."""
+        return self._next_to(dataset, [])
 
     def extend(self, dataset: str) -> str:
         """A path to write to, in addition to the dataset's subfolders."""
-        return self.replace(dataset, keep=len(self.before.paths(dataset)))
+        return self._next_to(dataset, self.before.datasets.get(dataset, []))
+
+    def _next_to(self, dataset: str, kept: list[str]) -> str:
+        self.after.datasets[dataset] = [*kept, f"{dataset}/{self._subfolder}"]
+        return self.after.paths(dataset)[-1]
 
 
 def written_in() -> Column:
@@ -89,9 +91,13 @@ class VersionedFolder:
         return Version(self.spark, self.root, max(numbers), **manifest)
 
     @contextmanager
-    def change(self) -> Iterator[Change]:
-        """Publish what the block writes, unless it raises or another job published first."""
-        change = Change(self.current())
+    def change(self, from_scratch: bool = False) -> Iterator[Change]:
+        """Publish what the block writes, unless it raises or another job published first.
+
+        With ``from_scratch`` the block sees an empty folder, and its version replaces everything.
+        """
+        current = self.current()
+        change = Change(replace(current, datasets={}, progress={}) if from_scratch else current)
         yield change
         after = change.after
         if (after.datasets, after.progress) != (change.before.datasets, change.before.progress):

@@ -3,9 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matchmart.operators.picking import stack
 from matchmart.schemas import star
 from matchmart.schemas.feeds import CLUB, RUN
 from matchmart.scope import LEAGUE_NAME
@@ -42,13 +40,3 @@ def star_per_club(feeds: Feeds, league: str = LEAGUE_NAME, typed: bool = True) -
         star.FACT_PLAYER_STAT: facts.fact_player_stat(feeds.statistics, typed),
         star.FACT_GK_STAT: facts.fact_gk_stat(feeds.statistics),
     }
-
-
-def as_of_last_run(tables: Star, feeds: Feeds) -> Star:
-    """Mark tables that sum up many runs as the work of the last run in ``feeds``.
-
-    They then load like a single run, and supersede any state that was built from fewer runs.
-    """
-    last_run = stack(feed.select("run_id") for feed in feeds).agg(F.max("run_id")).first()[0]
-    run_id = F.lit(last_run).cast("bigint")
-    return {table: rows.withColumn("run_id", run_id) for table, rows in tables.items()}

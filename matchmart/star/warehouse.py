@@ -2,8 +2,10 @@
 
 Every stored row records where it came from:
 
-* ``run_id``: the run whose values it holds. An older run that arrives late does not overwrite it.
-* ``first_run_id``: the oldest loaded run that has its key, from which on it can be referred to.
+* ``run_id`` and ``delivery_id``: whose values it holds. An older run that arrives late does not
+  overwrite it.
+* ``first_delivery_id`` and ``first_run_id``: the earliest that has its key, from which on it can be
+  referred to.
 * ``created_run_id`` and ``created_at``: the run that inserted it. These never change.
 """
 
@@ -19,8 +21,8 @@ from matchmart.operators.joining import spread_join
 from matchmart.operators.merging import upserted
 from matchmart.operators.picking import stack
 from matchmart.operators.sequences import running_totals
-from matchmart.runtime import concurrently, measured_checkpoint
-from matchmart.schemas.feeds import CLUB
+from matchmart.runtime import checkpoint, concurrently
+from matchmart.schemas.feeds import CLUB, DELIVERY
 from matchmart.schemas.star import (
     DIM_DATE,
     FACT_GK_STAT,
@@ -30,11 +32,13 @@ from matchmart.schemas.star import (
     TABLES,
     Table,
 )
-from matchmart.sources.keyed import KeyedTable
-from matchmart.sources.versions import Change, Version, VersionedFolder
+from matchmart.sources.keyed import KeyedTable, near_by_club
+from matchmart.sources.versions import Change, Version
 from matchmart.star.build import Star
 
-_LINEAGE = "run_id BIGINT, first_run_id BIGINT, created_run_id BIGINT, created_at TIMESTAMP"
+_LINEAGE = ("run_id", "delivery_id", "first_delivery_id", "first_run_id", "created_run_id")
+_IS_NEWER = "(new.run_id, new.delivery_id) >= (old.run_id, old.delivery_id)"
+_BEFORE_ALL_RUNS = -(2**63)
 _ASSIGNED_IDS = {
     DIM_DATE: "date_id",
     FACT_MATCH: "date_id",
@@ -47,10 +51,16 @@ def _declare(table: Table) -> KeyedTable:
     columns = ["club_id BIGINT", *(f"{f.name} {f.type}" for f in table.fields if f.stored)]
     if table in _ASSIGNED_IDS:
         columns.insert(1 + len(table.key), f"{_ASSIGNED_IDS[table]} BIGINT")
-    return KeyedTable(table.name, ", ".join([*columns, _LINEAGE]), (*CLUB, *table.key))
+    columns += [*(f"{name} BIGINT" for name in _LINEAGE), "created_at TIMESTAMP"]
+    near = ("club_id", "year(full_date)") if table is DIM_DATE else near_by_club(table.key[0])
+    return KeyedTable(table.name, ", ".join(columns), (*CLUB, *table.key), near)
 
 
 STORED = {table: _declare(table) for table in TABLES}
+LAST_STAT_IDS = {
+    table: KeyedTable(f"{table.name}_last_id", "club_id BIGINT, last_id BIGINT", CLUB)
+    for table in (FACT_PLAYER_STAT, FACT_GK_STAT)
+}
 
 
 def read_star(version: Version) -> Star:
@@ -60,7 +70,7 @@ def read_star(version: Version) -> Star:
 
 def without_lineage(rows: DataFrame) -> DataFrame:
     """A stored table without the columns that record where its rows came from."""
-    return rows.drop("run_id", "first_run_id", "created_run_id", "created_at")
+    return rows.drop(*_LINEAGE, "created_at")
 
 
 def stored_matches(tables: Star) -> DataFrame:
@@ -75,40 +85,63 @@ def stored_matches(tables: Star) -> DataFrame:
     )
 
 
-def merge(change: Change, loads: Star, single_run: bool = False) -> None:
-    """Merge typed rows of any number of runs, as if the runs were loaded one after the other.
+def stored_records(tables: Star) -> DataFrame:
+    """Every stored row as text, as it would be staged, with the run and deliveries behind it."""
+    dates = tables[DIM_DATE].select("club_id", "date_id", "full_date")
+    matches = spread_join(tables[FACT_MATCH], dates, ["club_id", "date_id"], "left")
+
+    def as_text(table: Table, rows: DataFrame) -> DataFrame:
+        others = [name for name in _values(table) if name in rows.columns]
+        return rows.select(
+            "club_id",
+            F.lit(table.name).alias("table_name"),
+            F.concat_ws("/", *table.key).alias("row_key"),
+            F.array(*(F.col(name).cast("string") for name in others)).alias("fields"),
+            "run_id",
+            "delivery_id",
+            "first_delivery_id",
+        )
 
-    The rows need ``club_id``, ``run_id``, ``fetched_at`` and the table's key, which may not repeat
-    within a run. Tables that do not exist yet are created, and parents go before their children.
-    Saying that the rows are those of a ``single_run`` per club saves choosing between runs.
-    """
+    return stack(as_text(table, rows) for table, rows in {**tables, FACT_MATCH: matches}.items())
 
-    def merge_table(table: Table) -> None:
-        batch = (_only_run if single_run else _deciding_run)(table, loads[table])
-        STORED[table].upsert(change, _changed_rows(change, table, batch))
 
-    for generation in GENERATIONS:
-        concurrently(change.before.spark, merge_table, [t for t in generation if t in loads])
+def merge(change: Change, loads: Star) -> None:
+    """Merge typed rows of any number of deliveries, as if they were loaded one after the other.
+
+    The rows need the fetch columns, ``delivery_id`` and the table's fields. A key may not repeat
+    within a delivery. Tables that do not exist yet are created, and parents go before children.
+    """
+    _merge(change, {table: _deciding_rows(table, rows) for table, rows in loads.items()})
 
 
-def compact(warehouse: VersionedFolder) -> None:
-    """Rewrite the tables that have been changed since they were last written whole."""
-    with warehouse.change() as change:
-        concurrently(warehouse.spark, lambda stored: stored.compact(change), STORED.values())
+def merge_summary(change: Change, tables: Star) -> None:
+    """Merge tables that sum up many runs in one row per key, each from the run that it names.
+
+    Earlier runs may have had the same keys, so any run that is loaded later can refer to them.
+    """
+    lineage = [
+        "run_id",
+        "0L AS delivery_id",
+        "0L AS first_delivery_id",
+        f"{_BEFORE_ALL_RUNS}L AS first_run_id",
+        "run_id AS created_run_id",
+        "fetched_at AS created_at",
+    ]
+    stamped = {t: rows.selectExpr(*CLUB, *t.field_names, *lineage) for t, rows in tables.items()}
+    _merge(change, stamped)
 
 
 def inserted_per_run(change: Change) -> DataFrame:
-    """How many rows each run that was merged in ``change`` has inserted, counted from the files.
+    """How many rows each delivery that was merged in ``change`` has inserted, counted from files.
 
     ``inserted`` covers all tables, ``inserted_updatable`` those that are not insert-only.
     """
+    inserter = ["club_id", "created_run_id AS run_id", "first_delivery_id AS delivery_id"]
     rows = stack(
-        stored.last_batch(change.after).selectExpr(
-            "club_id", "created_run_id AS run_id", f"{not table.insert_only} AS updatable"
-        )
+        stored.last_batch(change.after).selectExpr(*inserter, f"{not table.insert_only} updatable")
         for table, stored in STORED.items()
     )
-    return rows.groupBy("club_id", "run_id").agg(
+    return rows.groupBy(*DELIVERY).agg(
         F.count("*").alias("inserted"), F.count_if("updatable").alias("inserted_updatable")
     )
 
@@ -121,71 +154,87 @@ def run_sql(tables: Star, text: str, parameters: Mapping[str, Any] | None = None
     return spark.sql(text, args=dict(parameters or {}))
 
 
+def _merge(change: Change, batches: Star) -> None:
+    def merge_table(table: Table) -> None:
+        changed = _changed_rows(change, table, batches[table])
+        if table in LAST_STAT_IDS:
+            _store_numbered(change, table, changed)
+        else:
+            STORED[table].upsert(change, changed)
+
+    for generation in GENERATIONS:
+        concurrently(change.before.spark, merge_table, [t for t in generation if t in batches])
+
+
 def _changed_rows(change: Change, table: Table, batch: DataFrame) -> DataFrame:
-    """What to store for a batch that has one row per key, with ids given or looked up."""
+    """What to store for a batch that has one row per key, with date ids given or looked up."""
     stored = STORED[table]
-    batch = batch.withColumn("created_run_id", F.col("first_run_id"))
+    if stored.exists(change.before) or table is FACT_MATCH:
+        batch = checkpoint(batch)
+    old = stored.lookup(change.before, batch)
     if table is DIM_DATE:
         batch = batch.withColumn("date_id", date_key(F.col("full_date")))
-    of_these_clubs = F.lit(True)
-    if stored.exists(change.before):
-        # Files are sorted by club, so a load for one club reads little more than that club's rows.
-        batch, clubs = measured_checkpoint(batch, low=F.min("club_id"), high=F.max("club_id"))
-        of_these_clubs = F.col("club_id").between(clubs["low"], clubs["high"])
-    keys = batch.select(*stored.key)
-    if table is FACT_MATCH and "full_date" in batch.columns:
-        batch = _with_date_id(batch, STORED[DIM_DATE].read(change.after).where(of_these_clubs))
-    changed = upserted(
+    if table is FACT_MATCH:
+        batch = _with_date_id(batch, change.after)
+    firsts = ("first_delivery_id", "first_run_id")
+    new_first, old_first = (F.struct(*(f"{side}.{n}" for n in firsts)) for side in ("new", "old"))
+    first = F.least(new_first, F.when(F.col("old").isNotNull(), old_first))
+    return upserted(
         batch,
-        stored.lookup(change.before, keys).where(of_these_clubs),
+        old,
         stored.key,
-        update_if="false" if table.insert_only else "new.run_id >= old.run_id",
+        update_if="false" if table.insert_only else _IS_NEWER,
         insert_only=("created_run_id", "created_at"),
-        defaults={field.name: field.default for field in table.fields},
-        combined={"first_run_id": F.expr("least(new.first_run_id, old.first_run_id)")},
+        combined={name: first[name] for name in firsts},
     )
-    if "stat_id" in changed.columns:
-        changed = _with_stat_id(changed, table, stored.history(change.before).where(of_these_clubs))
-    return changed
-
-
-def _given_values(table: Table, rows: DataFrame) -> list[str]:
-    return [name for name in table.field_names if name in rows.columns and name not in table.key]
 
 
-def _only_run(table: Table, rows: DataFrame) -> DataFrame:
-    lineage = ["run_id", "run_id AS first_run_id", "fetched_at AS created_at"]
-    return rows.selectExpr(*CLUB, *table.key, *_given_values(table, rows), *lineage)
+def _values(table: Table) -> list[str]:
+    return [name for name in table.field_names if name not in table.key]
 
 
-def _deciding_run(table: Table, rows: DataFrame) -> DataFrame:
-    """Per key, the values of its last run, or of its first where rows are never updated."""
-    winner = F.min_by if table.insert_only else F.max_by
+def _deciding_rows(table: Table, rows: DataFrame) -> DataFrame:
+    """Per key, its latest run's last delivery, or the first loaded where rows are never updated."""
+    row = F.struct("run_id", "delivery_id", *_values(table))
+    first = F.min_by(row, F.struct("delivery_id", "run_id"))
+    last = F.max_by(row, F.struct("run_id", "delivery_id"))
     per_key = rows.groupBy(*CLUB, *table.key).agg(
-        winner(F.struct("run_id", *_given_values(table, rows)), "run_id").alias("winner"),
-        F.expr("min(run_id) AS first_run_id"),
-        F.expr("min_by(fetched_at, run_id) AS created_at"),
+        (first if table.insert_only else last).alias("winner"),
+        F.min(F.struct("delivery_id", "run_id", "fetched_at")).alias("inserter"),
+    )
+    return per_key.selectExpr(
+        "* EXCEPT (winner, inserter)",
+        "winner.*",
+        "inserter.delivery_id AS first_delivery_id",
+        "inserter.run_id AS first_run_id",
+        "inserter.run_id AS created_run_id",
+        "inserter.fetched_at AS created_at",
     )
-    return per_key.selectExpr("* EXCEPT (winner)", "winner.*")
 
 
-def _with_date_id(matches: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Look up the date's id. It is null unless the club knew the date by the match's run."""
-    dates = dim_date.selectExpr("club_id", "full_date", "date_id", "first_run_id AS known_since")
-    return spread_join(matches, dates, ["club_id", "full_date"], "left").withColumn(
-        "date_id", F.expr("IF(known_since <= run_id, date_id, NULL)")
+def _with_date_id(matches: DataFrame, version: Version) -> DataFrame:
+    """Look up the date's id. It is null unless the club knew the date by the match's delivery."""
+    key = STORED[DIM_DATE].key
+    dates = STORED[DIM_DATE].lookup(version, matches.select(*key).distinct())
+    dates = dates.selectExpr(*key, "date_id", "(first_delivery_id, first_run_id) AS known_since")
+    return spread_join(matches, dates, key, "left").withColumn(
+        "date_id", F.expr("IF(known_since <= (delivery_id, run_id), date_id, NULL)")
     )
 
 
-def _with_stat_id(changed: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
-    """Continue each club's serial numbers through its new rows.
+def _store_numbered(change: Change, table: Table, changed: DataFrame) -> None:
+    """Store the rows, continuing each club's serial ``stat_id`` through the new ones.
 
     Two 64-bit ids cannot be packed into one, and hashes of billions of them collide. Counting in
-    run order gives the same ids however the runs are divided between loads.
+    load order gives the same ids however the runs are divided between loads.
     """
-    is_new = F.expr("int(stat_id IS NULL)")
-    counted = running_totals(changed, CLUB, ["created_run_id", *table.key], {"serial": is_new})
-    highest = stored.groupBy(*CLUB).agg(F.max("stat_id").alias("highest"))
-    return spread_join(counted, highest, CLUB, "left").withColumn(
-        "stat_id", F.expr("coalesce(stat_id, coalesce(highest, 0) + serial)")
-    )
+    stored, last_ids = STORED[table], LAST_STAT_IDS[table]
+    order = ["first_delivery_id", "created_run_id", *table.key]
+    counted = running_totals(changed, CLUB, order, {"serial": F.expr("int(stat_id IS NULL)")})
+    before = last_ids.lookup(change.before, counted.select(*CLUB).distinct())
+    stat_id = F.expr("coalesce(stat_id, coalesce(last_id, 0) + serial)")
+    stored.upsert(change, spread_join(counted, before, CLUB, "left").withColumn("stat_id", stat_id))
+
+    given = stored.last_batch(change.after).select(*CLUB, "stat_id")
+    after = before.union(given).groupBy(*CLUB).agg(F.max("last_id").alias("last_id"))
+    last_ids.upsert(change, after)

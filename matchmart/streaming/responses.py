@@ -18,6 +18,7 @@ API_HOURS = KeyedTable(
     """window_start TIMESTAMP, endpoint STRING, requests BIGINT, rate_limited BIGINT,
     failed BIGINT, retries BIGINT, min_remaining INT""",
     key=("window_start", "endpoint"),
+    near=("unix_seconds(window_start) div 86400",),
 )
 
 
@@ -26,9 +27,10 @@ def land_items(responses: DataFrame, folder: str) -> None:
 
     ``kind=item`` has a row for each item of a good answer and ``kind=empty`` one for each good
     answer without items. ``kind=quarantine`` has the other exchanges, with their bodies.
-    ``feed`` is the endpoint made fit for a folder name; the rows keep its exact text.
+    ``feed`` is a readable form of the endpoint and a hash of its exact text, which the rows keep.
     """
     exchanges = with_items(judged(without_copies(responses)))
+    readable = "left(regexp_replace(endpoint, '[^A-Za-z0-9]', '_'), 100)"
     rows = exchanges.selectExpr(
         "* EXCEPT (body, items)",
         "IF(good, NULL, body) AS body",
@@ -36,7 +38,7 @@ def land_items(responses: DataFrame, folder: str) -> None:
     ).selectExpr(
         "* EXCEPT (good)",
         "IF(good, IF(item_index IS NULL, 'empty', 'item'), 'quarantine') AS kind",
-        "left(regexp_replace(endpoint, '[^A-Za-z0-9]', '_'), 100) AS feed",
+        f"{readable} || '-' || sha2(endpoint, 256) AS feed",
     )
     append_rows(rows, folder, "kind", "feed")
 

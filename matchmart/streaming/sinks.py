@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchmart.runtime import runs_in_one_process
+from matchmart.runtime import lasting_partitions
 from matchmart.sources.versions import Change, VersionedFolder
 
 _STATE_SETTINGS = {
@@ -70,10 +70,7 @@ def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream copies them when it starts."""
-    defaults = dict(_STATE_SETTINGS)
-    if runs_in_one_process(spark):
-        # Every partition has state stores of its own, and 200 of each would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(lasting_partitions(spark))}
     with _STARTING:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         try:

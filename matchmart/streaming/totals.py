@@ -41,7 +41,7 @@ class CorrectedTotals:
         added = pairs.select(*key, "new.*")
         taken_back = pairs.where("old IS NOT NULL").select(*key, "old.*")
         taken_back = taken_back.withColumns({name: -F.col(name) for name in self.amounts})
-        differences = self._sum([added, taken_back])
+        differences = checkpoint(self._sum([added, taken_back]))
         stored = self.totals.lookup(change.before, differences)
 
         self.current.upsert(change, added)

@@ -99,6 +99,43 @@ def load_lines(staged_csv):
     return outcomes, warehouses
 
 
+def _by_header(table, header, line):
+    """A record's texts in declared order; none if it does not fit its header."""
+    names, texts = header.split(","), next(csv.reader(io.StringIO(line, newline="")), [""])
+    known = len(set(names) & set(table.field_names)) == len(names) == len(texts)
+    if not known or (table.name == "fact_match" and "full_date" not in names):
+        return []
+    defaults = {f.name: "" if f.default is None else str(f.default) for f in table.fields}
+    return list((defaults | dict(zip(names, texts))).values())
+
+
+def load_deliveries(rows):
+    """Every stored row as text, after loading the deliveries in the order of their arrival."""
+    tables, deliveries = {t.file_name: t for t in TABLES}, defaultdict(lambda: defaultdict(list))
+    for row in rows:
+        if table := tables.get(row["file_name"]):
+            files = deliveries[row["delivery_id"], row["run_id"], row["club_id"]]
+            files[table.name].append(_by_header(table, row["header"], row["csv_line"]))
+
+    def as_text(value):
+        return str(value).lower() if isinstance(value, (int, Decimal, date)) else value
+
+    parents, stored = defaultdict(lambda: defaultdict(dict)), {}
+    for (delivery, run, club), files in sorted(deliveries.items()):
+        if load_run(parents[club], files)[0] != "loaded":
+            continue
+        for table, texts in ((table, texts) for table in TABLES for texts in files[table.name]):
+            row = {field.name: _typed(text, field) for field, text in zip(table.fields, texts)}
+            key = club, table.name, "/".join(str(row.pop(name)) for name in table.key)
+            row.pop("status", None)
+            if "full_date" in row and (row["full_date"],) not in parents[club]["dim_date"]:
+                row["full_date"] = None
+            _, writer, _, inserter = stored.get(key, (None, run, None, delivery))
+            if writer <= run and not (table.insert_only and key in stored):
+                stored[key] = tuple(map(as_text, row.values())), run, delivery, inserter
+    return [(*key, *values) for key, values in stored.items()]
+
+
 def _extract_run(exchanges):
     last = {
         (row["endpoint"], row["fixture_id"] if row["endpoint"] == "fixtures/players" else None): row

@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchmart.schemas.feeds import API_RESPONSES, FEEDS, FIGURES, STAGED_CSV
+from matchmart.schemas.feeds import API_RESPONSES, FEEDS, FIGURES, STAGED_CSV, STAGED_DELIVERIES
 
-INPUTS = {feed.name: feed for feed in (*FEEDS, API_RESPONSES, STAGED_CSV)}
+INPUTS = {feed.name: feed for feed in (*FEEDS, API_RESPONSES, STAGED_CSV, STAGED_DELIVERIES)}
 
 
 def fetch_time(run):

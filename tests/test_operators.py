@@ -75,8 +75,8 @@ def test_first_offer_takes_the_latest_run_whole(spark):
 def test_upsert_overwrites_with_nulls_and_spares_what_it_must(spark):
     stored = frame(spark, [(1, "a", 10, 3), (9, "z", 10, 3)], "id INT, name STRING, at INT, n INT")
     batch = frame(spark, [(1, None, 20), (2, "b", 20)], "id INT, name STRING, at INT")
-    changed = upserted(batch, stored, ["id"], insert_only=["at"], defaults={"n": 0})
-    assert rows_of(changed) == [(1, None, 10, 3), (2, "b", 20, 0)]
+    changed = upserted(batch, stored, ["id"], insert_only=["at"])
+    assert rows_of(changed) == [(1, None, 10, 3), (2, "b", 20, None)]
 
 
 def test_components_of_a_long_chain_a_star_and_a_separate_graph(spark):

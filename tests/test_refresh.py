@@ -130,3 +130,13 @@ def test_the_next_week_adds_new_runs_and_failed_runs_that_were_tried_again(spark
     assert matches(layers) == [(1, "D", 1, 1), (2, "W", 1, 1)]
     second_delivery = Deliveries(layers.raw.current(), skip=1)
     assert rows_of(second_delivery.runs(), "run_id") == [(2,), (3,), (4,)]
+
+
+def test_a_run_that_logs_a_better_answer_later_is_loaded_again(spark, layers):
+    no_items = [*answers()[:2], exchange("fixtures", errors={"plan": "try again"})]
+    exchanges = fetched([*no_items, *answers(fixture(1))[2:]])
+
+    refresh.refresh(log(spark, exchanges[:3]), layers)
+    assert matches(layers) == []
+    refresh.refresh(log(spark, exchanges), layers)
+    assert matches(layers) == [(1, "W", 1, 1)]

@@ -111,36 +111,35 @@ def test_the_slower_of_two_writers_fails(spark, folder):
     assert rows_of(SCORES.read(folder.current())) == [("fast", 1)]
 
 
-def test_upserts_survive_combining_and_compacting(spark, folder, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_BATCHES", 2)
+def test_upserts_survive_compacting(spark, folder):
     _upsert(folder, ("kept", 0), (None, 0))
     first = folder.current()
     for points in range(1, 6):
         _upsert(folder, (None, points), (f"team {points % 2}", points))
     expected = [(None, 5), ("kept", 0), ("team 0", 4), ("team 1", 5)]
 
-    assert len(folder.current().paths("scores")) <= 3
+    assert len(folder.current().paths("scores")) == 6
     assert rows_of(SCORES.read(folder.current())) == expected
     wanted = frame(spark, [(None,), ("kept",), ("unknown",)], "team STRING")
     assert rows_of(SCORES.lookup(folder.current(), wanted)) == expected[:2]
 
-    with folder.change() as change:
-        SCORES.compact(change)
+    keyed.compact(folder, [SCORES])
     assert len(folder.current().paths("scores")) == 1
     assert rows_of(SCORES.read(folder.current())) == expected
+    assert rows_of(SCORES.lookup(folder.current(), wanted)) == expected[:2]
     assert rows_of(SCORES.read(first)) == [(None, 0), ("kept", 0)]
 
 
-def test_small_upserts_never_rewrite_a_large_table(spark, folder, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_BATCHES", 1)
+def test_an_upsert_writes_only_its_own_rows_however_many_came_before(spark, folder):
     _upsert(folder, *((f"team {n}", n) for n in range(20_000)))
-    large = folder.current().paths("scores")
-    for points in range(3):
+    for points in range(12):
+        before = folder.current()
         _upsert(folder, (f"team {points}", -1))
+        assert folder.current().paths("scores")[:-1] == before.paths("scores")
+        assert SCORES.read(folder.current().since(before)).count() == 1
 
-    assert folder.current().paths("scores")[:-1] == large
-    assert SCORES.read(folder.current()).where("points < 3").count() == 3
-    assert SCORES.read(folder.current()).where("points = -1").count() == 3
+    assert SCORES.read(folder.current()).where("points < 12").count() == 12
+    assert SCORES.read(folder.current()).where("points = -1").count() == 12
 
 
 def test_a_database_merge_is_repeatable_and_whole(spark):

@@ -6,7 +6,17 @@ from matchmart.catalog import all_queries
 from matchmart.definitions import sql_definitions
 from matchmart.streaming import queries
 from tests.support.compare import bag, rows_of, run_sql
-from tests.support.rows import add_file, exchange, fetched, fixture, read_rows
+from tests.support.rows import (
+    add_file,
+    block,
+    exchange,
+    fetched,
+    fixture,
+    listing,
+    read_rows,
+    statistics,
+)
+from tests.support.scans import lookups_measured
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
@@ -39,7 +49,7 @@ def test_a_correction_takes_a_result_back_and_a_late_row_does_not_restore_it(spa
 
 
 def test_items_land_in_a_folder_per_endpoint_whatever_its_name(spark, tmp_path):
-    endpoints = ["players/squads", "", "é" * 300]
+    endpoints = ["players/squads", "players.squads", "", "é" * 300, "é" * 301]
     answers = [exchange(endpoint, [{"a": 1}, {"a": 2}]) for endpoint in endpoints]
     answers.append(exchange("teams", status=429))
     add_file(tmp_path / "input", "api_responses", fetched(answers))
@@ -49,6 +59,24 @@ def test_items_land_in_a_folder_per_endpoint_whatever_its_name(spark, tmp_path):
     assert rows_of(counts, "endpoint", "refused", "items") == sorted(
         [("teams", 1, 0), *((endpoint, 0, 2) for endpoint in endpoints)]
     )
-    squads = spark.read.parquet(f"{tmp_path}/output/rows/kind=item/feed=players_squads")
-    assert rows_of(squads, "item_index") == [(0,), (1,)]
-    assert (tmp_path / "output/rows/kind=quarantine/feed=teams").is_dir()
+    folders = (tmp_path / "output/rows/kind=item").iterdir()
+    landed = [rows_of(spark.read.parquet(str(path)), "endpoint", "item_index") for path in folders]
+    assert sorted(landed) == [[(endpoint, 0), (endpoint, 1)] for endpoint in sorted(endpoints)]
+    assert any((tmp_path / "output/rows/kind=quarantine").glob("feed=teams-*"))
+
+
+@pytest.mark.parametrize("name", ["stream_team_record", "stream_player_totals"])
+def test_a_small_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path, monkeypatch, name):
+    def arrive(run, clubs):
+        for table, row_of in {
+            "fixtures": lambda club: fixture(1, home=club),
+            "fixture_player_stats": lambda club: statistics(1, block(club, listing(9, goals=run))),
+        }.items():
+            add_file(tmp_path / "input", table, [fetched([row_of(c)], run, c)[0] for c in clubs])
+        return STREAMS[name](spark, f"{tmp_path}/input", f"{tmp_path}/output")
+
+    arrive(1, range(200))
+    scans = lookups_measured(monkeypatch)
+
+    assert arrive(2, [0, 199]).count() == 200
+    assert len(scans) == 2 and all(2 <= rows < 70 for _, rows in scans)
