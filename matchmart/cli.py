@@ -12,13 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.catalog import all_queries
-from matchmart.plans import club, dashboard, export, extract, load, refresh, transform
+from matchmart.plans import (
+    club,
+    dashboard,
+    export,
+    extract,
+    load,
+    queries,
+    refresh,
+    sheets,
+    transform,
+)
 from matchmart.plans.layers import Layers
 from matchmart.runtime import build_session
-from matchmart.schemas.feeds import API_RESPONSES, FIXTURES, RUN, STAGED_CSV
+from matchmart.schemas.feeds import API_RESPONSES, FIXTURES, RUN, STAGED_CSV, STAGED_DELIVERIES
 from matchmart.scope import DEFAULT_SCOPE, Scope
 from matchmart.sources import keyed
-from matchmart.sources.csv_files import parse_lines
+from matchmart.sources.csv_files import parse_headed_lines, parse_lines
 from matchmart.sources.database import Database
 from matchmart.sources.run_files import RunFiles
 from matchmart.sources.tables import read_feeds, read_table
@@ -73,6 +83,18 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return load.run_outcomes(layers.warehouse.current()).groupBy("outcome").count()
 
 
+def _load_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the logged deliveries of staged runs, in the order in which they arrived."""
+    stored = Layers.under(spark, args.root).warehouse
+    load.load(parse_headed_lines(read_table(spark, args.data, STAGED_DELIVERIES)), stored)
+    return load.LOAD_RUNS.read(stored.current()).groupBy("outcome").count()
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the warehouse by one loaded from archived CSV, feed tables and the API log."""
+    return queries.rebuild_history(spark, args.data, args.root)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Extract, transform and load whatever is new in the API log."""
     responses = read_table(spark, args.data, API_RESPONSES)
@@ -99,6 +121,12 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return dashboard.read_report(layers.dashboard.current(), "headline")
 
 
+def _sheets(spark: SparkSession, args: Namespace) -> None:
+    """Write the warehouse's match, player and keeper tables as readers see them."""
+    layers = Layers.under(spark, args.root)
+    sheets.export_sheets(layers.warehouse.current(), layers.sheets, args.only_season)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Merge the matches into a relational database."""
     properties = json.loads(args.properties.read_text("utf-8")) if args.properties else {}
@@ -178,12 +206,15 @@ _COMMANDS = {
     "import-run": (_import_run, "format --files --root --club --run-id --league-name"),
     "transform": (_transform, "--root --league-name --only-new"),
     "load": (_load, "--root --from-tables"),
+    "load-deliveries": (_load_deliveries, "--data --root"),
+    "rebuild": (_rebuild, "--data --root"),
     "refresh": (_refresh, "--data --root --recent-matches --league-name --retry-after"),
     "refresh-club": (
         _refresh_club,
         "--data --root --club --league --season --recent-matches --league-name",
     ),
     "publish": (_publish, "--root --from-tables --only-season --label --league-name"),
+    "sheets": (_sheets, "--root --only-season"),
     "export": (_export, "--data --url --properties --load-number --since"),
     "compact": (_compact, "--root"),
     "compact-stream": (_compact_stream, "stream_folder"),

@@ -203,6 +203,7 @@ def test_screening_keeps_every_row_on_one_side(spark, tmp_path, folder):
         ["extract --data {data}", "transform", "load", "compact"],
         ["land --data {data}", "transform --only-new", "load"],
         ["refresh --data {data} --retry-after 0"],
+        ["rebuild --data {data}", "load-deliveries --data {data}", "sheets"],
         ["refresh-club --data {data} --club 1 --season all"],
     ],
     ids=lambda commands: commands[0].split()[0],
