@@ -12,6 +12,8 @@ from matchmart.llm.wrappers import FLOW, REPEAT, match, members
 
 MIN_TEMPLATE_PAGES = 3
 MAX_LINK_SHARE = 0.8
+# How much more the text of an element counts if the headline is in it too.
+TITLE_WEIGHT = 3
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -38,8 +40,9 @@ def read_article(wrapper: Node, page: Node) -> str:
     if parts[0].node.tag == "article":
         body, chosen = parts[0], parts[:1]
     else:
-        body = max(parts, key=lambda part: _running_text(part.rule))
-        chosen = _with_title(body, parts)
+        body = max(parts, key=lambda p: _running_text(p.rule) * TITLE_WEIGHT ** _has_title(p.node))
+        bodies = _continued(body, parts)
+        chosen = _with_title(bodies[0], parts) + bodies[1:]
     return " ".join(text for part in chosen for text in _texts(part, body.rule))
 
 
@@ -81,17 +84,25 @@ def _running_text(rule: Node) -> float:
     return sum(map(_varying, paragraphs)) / rule.seen
 
 
+def _continued(body: _Part, parts: list[_Part]) -> list[_Part]:
+    """The body with its siblings of the same name, as where adverts interrupt an article."""
+    parent = next((part for part in parts if body in part.parts), None)
+    if parent is None or "." not in body.node.label:
+        return [body]
+    return [part for part in parent.parts if part.node.label == body.node.label]
+
+
 def _with_title(body: _Part, parts: list[_Part]) -> list[_Part]:
     """The body after the last headline before it and, if they are siblings, what lies between."""
     before = parts[: parts.index(body)]
     titles = [p for p in before if p.node.tag == "h1" and not _is_template(p.rule, body.rule)]
-    if not titles or _has_title(body.node):
+    if not titles or _has_title(body.node) or body in titles[-1].all():
         return [body]
     for parent in before:
         places = [n for n, part in enumerate(parent.parts) if part in (titles[-1], body)]
         if len(places) == 2:
             return parent.parts[places[0] : places[1] + 1]
-    return titles[-1:] if body in titles[-1].all() else [titles[-1], body]
+    return [titles[-1], body]
 
 
 def _is_template(rule: Node, body: Node) -> bool:

@@ -53,6 +53,7 @@ _TAG = re.compile(
         |(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""",
     re.S | re.X,
 )
+_SERIAL_NUMBER = re.compile(r"([-_]\d+|\d{4,})\b")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -158,7 +159,7 @@ class _PageBuilder:
 
 
 def _label(tag: str, attributes: str, in_article: bool) -> str:
-    """The tag and its first class or id without digits, marked if it is furniture."""
+    """The tag and its first class or id without a serial number, marked if it is furniture."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
     names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}"
@@ -171,4 +172,4 @@ def _named(tag: str, names: str, hidden: bool, in_article: bool) -> str:
     words = {word for name in worded if _QUALIFIERS.isdisjoint(name) for word in name}
     site_header = "header" in {tag, *words} and not (in_article or words & _ARTICLE_WORDS)
     furniture = hidden or site_header or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
-    return FURNITURE * furniture + ".".join([tag, *map("-".join, worded[:1])])
+    return FURNITURE * furniture + ".".join([tag, *_SERIAL_NUMBER.sub("", names).split()[:1]])

@@ -30,6 +30,10 @@ LAYOUTS = {
         <h1>{title}</h1>{body}<div class="xd">Enjoyed this? Tell a friend.</div></div>
         <div class="xe">{comments}</div></div><div class="xf">{advert}</div>
         <div class="xg">{legal}</div>""",
+    "numbered": """{notice}<div class="c1">{menu}</div><div class="c2"><h1>{title}</h1>{body}</div>
+        <div class="c3"><p>{teaser}<p>{advert}</div><div class="c4"><p>{legal}</div>""",
+    "interrupted": """<div>{menu}</div><h1>{title}</h1><div class="xa">{start}</div>
+        <div class="xb">{advert}</div><div class="xa">{rest}</div><div>{legal}</div>""",
     "bare": """{notice}<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div>{legal}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}
@@ -48,10 +52,13 @@ def page_of(layout, number):
 
     title, blocks = words(5), [words(40) for _ in range(chance.randint(1, 9))]
     comments = (f"<div><div>{words(2)}</div><p>{words(30)}</p></div>" for _ in range(number % 7))
+    marked_up = [chance.choice(BLOCKS).format(block) for block in blocks]
     html = layout.format(
         number=number,
         title=title,
-        body="".join(chance.choice(BLOCKS).format(block) for block in blocks),
+        body="".join(marked_up),
+        start="".join(marked_up[:2]),
+        rest="".join(marked_up[2:]),
         menu=" ".join(f"<a href='/{n}'>{words(2)}</a>" for n in range(6)),
         notice="<div>We use cookies.</div>" * (number % 2),
         comments="".join(comments),
