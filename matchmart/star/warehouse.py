@@ -228,13 +228,12 @@ def _store_numbered(change: Change, table: Table, changed: DataFrame) -> None:
     Two 64-bit ids cannot be packed into one, and hashes of billions of them collide. Counting in
     load order gives the same ids however the runs are divided between loads.
     """
-    stored, last_ids = STORED[table], LAST_STAT_IDS[table]
+    last_ids = LAST_STAT_IDS[table]
     order = ["first_delivery_id", "created_run_id", *table.key]
     counted = running_totals(changed, CLUB, order, {"serial": F.expr("int(stat_id IS NULL)")})
     before = last_ids.lookup(change.before, counted.select(*CLUB).distinct())
     stat_id = F.expr("coalesce(stat_id, coalesce(last_id, 0) + serial)")
-    stored.upsert(change, spread_join(counted, before, CLUB, "left").withColumn("stat_id", stat_id))
-
-    given = stored.last_batch(change.after).select(*CLUB, "stat_id")
-    after = before.union(given).groupBy(*CLUB).agg(F.max("last_id").alias("last_id"))
-    last_ids.upsert(change, after)
+    numbered = spread_join(counted, before, CLUB, "left").withColumn("stat_id", stat_id)
+    after = numbered.groupBy(*CLUB).agg(F.expr("max(greatest(stat_id, last_id)) AS last_id"))
+    writes = {STORED[table]: numbered, last_ids: after}
+    concurrently(change.before.spark, lambda stored: stored.upsert(change, writes[stored]), writes)
