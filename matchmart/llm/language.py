@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm.corpus import document_id, document_text
-from matchmart.llm.tasks import map_rows, share_library
+from matchmart.llm.tasks import map_rows, prepare_workers
 from matchmart.operators.picking import top_per
 
 UNDETERMINED = "und"
@@ -77,7 +77,7 @@ class LanguageModel:
 
     def verdict(self, spark: SparkSession, text: Column) -> Column:
         """``classify`` as a struct of ``lang_pred``, ``score`` and ``rejected``."""
-        share_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred STRING, score DOUBLE, rejected BOOLEAN")

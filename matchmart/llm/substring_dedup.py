@@ -26,7 +26,7 @@ from matchmart.llm.tasks import Columns, map_batches, map_rows, store
 from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
 
-_SORTED_AT_ONCE = 2**20
+_SORTED_AT_ONCE = 2**19
 _COMPARED_AT_ONCE = 2**14
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from matchmart.runtime import runs_in_one_process, spool
 
 BATCH_BYTES = 2**21
+_BYTES_SENT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What a task hands back: one list or array per column of the schema.
@@ -25,8 +26,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let a local session's Python workers import the library. Clusters use ``--py-files``."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches sent to Python small, unless the session has chosen their size.
+
+    The workers of a local session are also told where the library is. Clusters use ``--py-files``.
+    """
+    if spark.conf.get(_BYTES_SENT, None) is None:
+        spark.conf.set(_BYTES_SENT, BATCH_BYTES)
     if runs_in_one_process(spark):
         spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
 
@@ -83,7 +89,7 @@ def values(batch: pa.RecordBatch) -> Iterator[tuple]:
 def _map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    share_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
