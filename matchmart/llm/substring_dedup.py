@@ -5,8 +5,9 @@ Equal windows share an anchor; hence an anchor that occurs once needs no further
 others can be searched independently. Identical segments are counted rather than sorted again. The
 distinct segments of an anchor form one text, in whose suffix array equal windows are neighbours.
 
-An anchor with too much text for that, as within a line that many documents share, has its segments
-divided again by longer anchors. The longest is the window itself, which leaves nothing crowded.
+An anchor with too much text for that, as within a line that many documents share, is sorted in
+several blocks. One of each block's equal windows goes on, to be divided again by a longer anchor.
+The longest is the window itself, which leaves nothing crowded.
 Hashes only route windows: what is removed has been compared byte for byte.
 """
 
@@ -37,9 +38,9 @@ def without_repeated_passages(
 
     A byte is removed if it lies in ``window`` bytes (at least 8) that also start anywhere else, in
     the same row or another, so no occurrence stays. Spans are maximal runs of removed UTF-8 bytes,
-    with ``start`` and exclusive ``end``, and may split a character. A null text is empty. A repeated
-    row is another occurrence, and a null id is an id like any other. ``text_bytes`` bounds the
-    length of a suffix array and has no effect on the result.
+    with ``start`` and exclusive ``end``, and may split a character. A null text is empty. A
+    repeated row is another occurrence, and a null id is an id like any other. ``text_bytes`` is
+    about the greatest length of a suffix array, and has no effect on the result.
     """
     if window < 8:
         raise ValueError("The window must have at least 8 bytes.")
@@ -52,7 +53,7 @@ def without_repeated_passages(
 
     texts = docs.select(document_key(), document_text().cast("binary"))
     grams = sorted({max(window // 5, 8), max(2 * window // 3, 8), window})
-    spans = _repeated_spans(texts, window, grams, text_bytes)
+    spans = _repeated_spans(texts.withColumn("offset", F.lit(0)), window, grams, text_bytes)
     spans = store(spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     marked = spread_join(texts, spans, ["key"], "left").select("key.doc_id", "text", "spans")
     schema = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: INT, end: INT>>, kept BINARY"
@@ -60,7 +61,10 @@ def without_repeated_passages(
 
 
 def _repeated_spans(texts: DataFrame, window: int, grams: Sequence[int], limit: int) -> DataFrame:
-    """The ``key``, ``start`` and ``end`` of spans that together cover the repeated windows."""
+    """The ``key``, ``start`` and ``end`` of spans that together cover the repeated windows.
+
+    Each ``text`` is the part of its ``key``'s bytes that begins at ``offset``.
+    """
     gram, *longer = grams
     occurrences = store(_suspect_segments(texts, window, gram))
     distinct = occurrences.groupBy("anchor", "text").agg((F.count("*") > 1).alias("copied"))
@@ -70,19 +74,16 @@ def _repeated_spans(texts: DataFrame, window: int, grams: Sequence[int], limit:
         distinct.groupBy("anchor")
         .agg(F.expr("NOT every(copied) AS open"), F.sum("size").alias("total"))
         .where("open")
-        .select("anchor", ((F.col("total") > limit) & F.lit(bool(longer))).alias("crowded"))
-    )
-    undecided = store(undecided)
-    crowded, sortable = (
-        spread_join(distinct, undecided.where(which), ["anchor"], "left_semi")
-        for which in ("crowded", "NOT crowded")
+        .select("anchor", (F.ceil(F.col("total") / limit) if longer else F.lit(1)).alias("blocks"))
     )
+    searched = store(_by_suffix_arrays(spread_join(distinct, undecided, ["anchor"]), window))
     found = [
         distinct.where("copied").selectExpr("key", "0 AS start", "size AS end"),
-        _by_suffix_arrays(sortable, window),
+        searched.where("text IS NULL").drop("text"),
     ]
-    if not undecided.where("crowded").isEmpty():
-        found.append(_repeated_spans(store(crowded.select("key", "text")), window, longer, limit))
+    going_on = searched.where("text IS NOT NULL").selectExpr("key", "text", "start AS offset")
+    if not going_on.isEmpty():
+        found.append(_repeated_spans(going_on, window, longer, limit))
 
     places = occurrences.select("key", "offset", _segment_key().alias("segment"))
     within = stack(found).withColumnRenamed("key", "segment")
@@ -102,11 +103,11 @@ def _suspect_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
         anchors, _, _, recurs = segments(text, window, gram).T
         yield owner, np.repeat(anchors, 1 + recurs)
 
-    def cut_out(key: object, text: bytes, suspects: list[int]) -> Iterator[tuple]:
+    def cut_out(key: object, offset: int, text: bytes, suspects: list[int]) -> Iterator[tuple]:
         suspects = set(suspects)
         for anchor, start, end, _ in segments(text, window, gram).tolist():
             if anchor in suspects:
-                yield key, start, anchor, text[start:end]
+                yield key, offset + start, anchor, text[start:end]
 
     texts = texts.withColumn("owner", F.xxhash64("key"))
     uses = map_rows(texts.select("owner", "text"), list_anchors, "owner LONG, anchors ARRAY<LONG>")
@@ -115,56 +116,67 @@ def _suspect_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
     wanted = spread_join(uses, shared, ["anchor"], "left_semi")
     wanted = store(wanted.groupBy("owner").agg(F.collect_set("anchor").alias("anchors")))
 
-    suspects = spread_join(texts, wanted, ["owner"]).select("key", "text", "anchors")
+    suspects = spread_join(texts, wanted, ["owner"]).select("key", "offset", "text", "anchors")
     schema = f"key {dict(texts.dtypes)['key']}, offset INT, anchor BIGINT, text BINARY"
     return map_rows(suspects, cut_out, schema)
 
 
 def _by_suffix_arrays(distinct: DataFrame, window: int) -> DataFrame:
-    """The repeated spans among each anchor's segments, whose total size is known to be small."""
+    """Spans of the segments: repeated ones, and with their ``text`` those that have to go on."""
 
     def search(batch: pa.RecordBatch) -> Columns:
+        texts = batch["text"].to_pylist()
+        data, lengths = b"".join(texts), [len(text) for text in texts]
         sizes = batch["sizes"].flatten().to_numpy().astype(np.intp)
-        segment, start, end = _equal_windows(batch["text"].to_pylist(), sizes, window)
-        return batch["keys"].flatten().take(segment), start, end
-
-    groups = distinct.groupBy("anchor").agg(F.expr("collect_list(struct(key, size, text)) AS parts"))
-    texts = groups.selectExpr(
+        origins = np.cumsum(sizes) - sizes
+        within_segments = ranges(origins, sizes - window + 1)
+        repeated, first = _equal_windows(data, lengths, within_segments, window)
+        first &= np.repeat(np.asarray(batch["crowded"]), lengths)
+
+        found, going_on = _covered(repeated, window), _covered(first, window)
+        starts, ends = np.concatenate([found, going_on]).T
+        segment = np.searchsorted(origins, starts, "right") - 1
+        carried = [None] * len(found) + [data[start:end] for start, end in going_on]
+        keys = batch["keys"].flatten().take(segment)
+        return keys, starts - origins[segment], ends - origins[segment], carried
+
+    blocks = distinct.groupBy("anchor", "blocks", F.pmod(F.xxhash64("key"), "blocks"))
+    texts = blocks.agg(F.expr("sort_array(collect_list((key, size, text))) AS parts")).selectExpr(
         "parts.key AS keys",
         "parts.size AS sizes",
         "aggregate(parts.text, X'', (head, part) -> head || part) AS text",
+        "blocks > 1 AS crowded",
     )
     # Texts that are sorted in step should be of similar length.
     texts = texts.sortWithinPartitions(F.length("text"))
-    return map_batches(texts, search, "key BINARY, start INT, end INT", _SORTED_AT_ONCE)
+    schema = "key BINARY, start INT, end INT, text BINARY"
+    return map_batches(texts, search, schema, _SORTED_AT_ONCE)
 
 
 def _equal_windows(
-    texts: Sequence[bytes], sizes: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Segment, start and end of the runs of windows that occur twice within one of the texts."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    text_ends = np.cumsum([len(text) for text in texts])
-    segment_starts = np.cumsum(sizes) - sizes
-    whole_windows = ranges(segment_starts, sizes - window + 1)
+    data: bytes, lengths: Sequence[int], starts: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows at ``starts`` have an equal in their text, and which are the first such."""
+    content, ends = np.frombuffer(data, np.uint8), np.cumsum(lengths)
     place = np.full(len(data), -1)
-    place[whole_windows] = whole_windows
-
-    order = suffix_arrays(np.insert(data.astype(np.uint16) + 1, text_ends, 0))
-    order = np.insert(place, text_ends, -1)[order]
+    place[starts] = starts
+    order = suffix_arrays(np.insert(content.astype(np.uint16) + 1, ends, 0))
+    order = np.insert(place, ends, -1)[order]
     order = order[order >= 0]
-    windows, repeated = sliding_window_view(data, window), np.zeros(len(data), bool)
-    for first in range(0, len(order), _COMPARED_AT_ONCE):
-        neighbours = order[first : first + _COMPARED_AT_ONCE + 1]
-        content = windows[neighbours]
-        equal = (content[1:] == content[:-1]).all(axis=1)
-        repeated[neighbours[1:][equal]] = repeated[neighbours[:-1][equal]] = True
-
-    starts, lengths = runs(repeated)
-    starts, lengths = starts[repeated[starts]], lengths[repeated[starts]]
-    segment = np.searchsorted(segment_starts, starts, "right") - 1
-    starts -= segment_starts[segment]
-    return segment, starts, starts + lengths + window - 1
+
+    like_previous, windows = np.zeros(len(order) + 1, bool), sliding_window_view(content, window)
+    for low in range(0, len(order), _COMPARED_AT_ONCE):
+        rows = windows[order[low : low + _COMPARED_AT_ONCE + 1]]
+        like_previous[low + 1 : low + len(rows)] = (rows[1:] == rows[:-1]).all(axis=1)
+    repeated, first = np.zeros((2, len(data)), bool)
+    repeated[order], first[order] = like_previous[:-1] | like_previous[1:], ~like_previous[:-1]
+    return repeated, first
+
+
+def _covered(marked: np.ndarray, window: int) -> np.ndarray:
+    """A row with the start and end of each run of marked windows."""
+    starts, lengths = runs(marked)
+    return np.column_stack([starts, starts + lengths + window - 1])[marked[starts]]
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
