@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.corpus import document_id, document_text
 from matchmart.llm.tasks import map_rows, prepare_workers
-from matchmart.operators.picking import top_per
+from matchmart.operators.picking import first_per, top_per
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -92,9 +92,10 @@ def train(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text`` on at most ``sample_rows`` rows, shared equally by languages.
 
-    Rows without a language or a letter teach nothing. A row gives two examples of bounded size:
-    subwords drawn from all of its text, and those of a short stretch. Every fifth row is held back
-    for calibration. The model depends on the rows alone, not on their ids or how they are stored.
+    Rows without a language or a letter teach nothing, and copies count once. A row gives two
+    examples of bounded size: subwords drawn from all of its text, and those of a short stretch.
+    Every fifth row is held back for calibration. The model depends on the rows alone, not on their
+    ids or how they are stored.
     """
     sample = _examples(_sample(docs, sample_rows)).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in ("lang", "place", "buckets")])
@@ -156,7 +157,8 @@ def _sample(docs: DataFrame, sample_rows: int) -> DataFrame:
     rates = chain.from_iterable((lang, 2 * quota / size) for lang, size in sizes.items())
     rate = F.create_map(*map(F.lit, rates)).cast("map<string, double>")[F.col("lang")]
     drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    return top_per(drawn.where(F.col("draw") < rate * 2.0**63), ["lang"], ["draw"], quota, "place")
+    distinct = first_per(drawn.where(F.col("draw") < rate * 2.0**63), ["lang", "draw"], ["draw"])
+    return top_per(distinct, ["lang"], ["draw"], quota, "place")
 
 
 def _examples(sample: DataFrame) -> DataFrame:
@@ -184,7 +186,7 @@ def _descend(
         hidden = shares @ rows[:, :-1]
         error = _softmax(hidden @ weights)
         error[language] -= 1
-        # Averaging divides an embedding's gradient by the number of subwords, so its rate is higher.
+        # Averaging spreads the gradient over all subwords, so embeddings get a higher rate.
         rows[:, :-1] -= 100 * rate * np.outer(shares, weights @ error)
         rows[:, -1] = 1
         table[buckets] = rows

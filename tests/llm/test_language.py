@@ -45,6 +45,11 @@ def test_the_model_depends_on_neither_ids_nor_row_order(spark):
     assert (first.table == second.table).all() and (first.weights == second.weights).all()
 
 
+def test_copies_do_not_crowd_out_the_sample(spark):
+    rows = [(n, prose(max(n, 90), 5), "en", None) for n in range(100)]
+    assert language._sample(documents(spark, rows), sample_rows=50).count() == 10
+
+
 def test_odd_rows_with_and_without_labels(spark):
     docs = documents(spark, odd_rows())
     for training, name in ((docs, "en"), (docs.where("lang IS NULL"), "und")):
