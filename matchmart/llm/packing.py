@@ -1,13 +1,13 @@
 """Packing tokenized documents into training sequences.
 
 Documents are cut into pieces, the pieces are dealt at random into pools of bounded size, and each
-pool is spread over windows by Karmarkar-Karp differencing. The result depends on the rows alone, not
-on how they are stored.
+pool is spread over windows by Karmarkar-Karp differencing. The result depends on the rows alone,
+not on how they are stored.
 """
 
 import math
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import accumulate
 from pathlib import Path
@@ -24,7 +24,9 @@ from matchmart.llm.tasks import Columns, map_groups, map_rows, store
 from matchmart.llm.vocabulary import Memo
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 600_000
+
+_LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 class Encoder:
@@ -55,7 +57,31 @@ class Encoder:
 
     @cached_property
     def _words(self) -> Memo:
-        return Memo(self._ids, REMEMBERED_WORDS)
+        """Takes the short way for plain words if that is seen to give the same ids."""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = [word.encode() for word in (_LATIN, _LATIN[::-1] + ".,", "a.", "A,", *added)]
+        agrees = all(self._plain_word_ids(word) == self._ids(word) for word in probes)
+        return Memo(self._plain_word_ids if agrees else self._ids, REMEMBERED_WORDS)
+
+    @cached_property
+    def _plain_word_ids(self) -> Callable[[bytes], bytes]:
+        """``_ids``, but Latin letters skip normalising and splitting, the slowest steps."""
+        tokenizer, tokenize = self._tokenizer, self._tokenizer.model.tokenize
+        if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+            return self._ids
+        normalise = tokenizer.normalizer.normalize_str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        spelling = {ord(char): split(normalise(char))[0][0] for char in _LATIN}
+        endings = Memo(self._ids, 100)
+
+        def ids(word: bytes) -> bytes:
+            stem = word.rstrip(b".,")
+            if not stem or (letters := stem.decode(errors="replace")).strip(_LATIN):
+                return self._ids(word)
+            tokens = array("I", [token.id for token in tokenize(letters.translate(spelling))])
+            return tokens.tobytes() + endings[word[len(stem) :]]
+
+        return ids
 
     def _ids(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
@@ -66,7 +92,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: in
     """Pieces with ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (as ``ID_TYPE``).
 
     A document is its ids followed by ``end_id``, so a null or empty text is that id alone. It is
-    cut only if it is longer than ``capacity``. Repeated rows and null ids are documents like others.
+    cut only if it is longer than ``capacity``. Repeated rows and null ids count like others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
     ending = np.array(end_id, ID_TYPE).tobytes()
