@@ -1,9 +1,9 @@
 """Exact deduplication of a corpus that arrives in batches.
 
-Each batch is sealed into an immutable snapshot: its digests in sorted buckets, and in sharded binary
-fuse filters. The digests of a new batch are screened by the filters of earlier snapshots, and
-only the positives join those snapshots' buckets. Copies within the batch are found by grouping it
-alone. Texts are then fetched and compared byte for byte, but only where a digest was met twice.
+Each batch is sealed into an immutable snapshot: its digests in sorted buckets, and in sharded
+binary fuse filters. The digests of a new batch are screened by the filters of earlier snapshots,
+and only the positives join those snapshots' buckets. Copies within the batch are found by grouping
+it alone. Texts are then fetched and compared byte for byte, but only where a digest was met twice.
 """
 
 import json
@@ -97,8 +97,9 @@ def copies_across(snapshots: Sequence[Snapshot]) -> DataFrame:
         "key", "digest", "key AS keeper", "1L AS group_size"
     )
     texts = stack(snapshot.docs.select(document_key(), document_text()) for snapshot in snapshots)
-    suspects = texts.join(store(entries.where("suspect").select("key")), "key", "left_semi")
-    return alone.unionByName(_grouped_by_bytes(suspects))
+    # Suspects grow with the corpus, so they are never broadcast. Hashing them spares sorting texts.
+    suspects = entries.where("suspect").select("key").distinct().hint("shuffle_hash")
+    return alone.unionByName(_grouped_by_bytes(spread_join(texts, suspects, ["key"], "left_semi")))
 
 
 def exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
