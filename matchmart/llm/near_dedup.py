@@ -1,22 +1,23 @@
 """Classes of near-duplicate documents, by Order MinHash and banded alignment.
 
-Two texts are linked if they share a sketch and their sequences of shingles are similar enough by
-edit distance. A class is a connected component of the links. The components come out as if every
-pair in every sketch's bucket had been aligned, but far fewer pairs are:
+Two texts are linked if their sequences of shingles are similar enough by edit distance, and a class
+is a connected component of the links. Texts that share a sketch form a bucket. No link within a
+bucket is lost, but few of its pairs are aligned:
 
 1. Texts with equal shingles are one node.
 2. A bucket's nodes are aligned with its most central node, which settles most buckets.
-3. A node leaves if too few of its shingles occur in other classes for any further link. That
-   clears the buckets which only a shared passage has filled.
+3. The nodes of the other buckets are regrouped by their rarest shingles, of which similar texts
+   must share one. That breaks up buckets which only a common passage or original has filled.
 4. In buckets that still span classes, growing random shares of the nodes are aligned with those
    outside the bucket's main class, until it has one class or every node has had its turn.
 """
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.alignment import similar
@@ -84,9 +85,8 @@ def _classes(
     labels = texts.selectExpr("node", "node AS label")
     labels = _joined(labels, _links(pairs, texts, similarity, hasher))
 
-    members = _unsettled(members, labels)
-    hopeful = _sharing_enough(texts.join(members, "node", "left_semi"), labels, similarity, hasher)
-    members, done = members.join(hopeful, "node", "left_semi"), 0
+    left = _unsettled(members, labels).select("node", "centrality", "label").distinct()
+    members, done = _by_rarest_shingles(texts.join(left, "node"), similarity, hasher), 0
     while not (members := _unsettled(members, labels)).isEmpty():
         until = max(done, 1) * _TURNS_GROW_BY
         turn = F.pmod(F.xxhash64("bucket", "node"), "size")
@@ -103,27 +103,40 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of buckets that span classes, with ``label``, ``main_label`` and ``size``."""
     members = members.select("bucket", "node", "centrality").join(labels, "node")
     buckets = members.groupBy("bucket").agg(
-        F.expr("min(label) != max(label) AS mixed"),
+        _spans_classes(),
         F.expr("max((centrality, node, label)).label AS main_label"),
         F.count("*").alias("size"),
     )
     return store(spread_join(members, buckets.where("mixed").drop("mixed"), ["bucket"]))
 
 
-def _sharing_enough(
-    texts: DataFrame, labels: DataFrame, similarity: float, hasher: OrderMinHash
-) -> DataFrame:
-    """The nodes of whose shingles at least the share ``similarity`` occurs in another class."""
+def _by_rarest_shingles(nodes: DataFrame, similarity: float, hasher: OrderMinHash) -> DataFrame:
+    """New buckets, one of which holds any two similar nodes of different classes.
+
+    A partner has the share ``similarity`` of a node's shingles. So of those that other classes have
+    at all, the node may ignore one less than that many, and it ignores the most frequent.
+    """
+
+    def shingled(node: int, centrality: int, label: int, text: str) -> Iterator[tuple]:
+        shingles = hasher.shingles(text).view(np.int64)
+        yield node, centrality, label, math.ceil(similarity * len(shingles) - 1e-6), shingles
+
+    schema = "node BIGINT, centrality BIGINT, label BIGINT, needed INT, shingles ARRAY<BIGINT>"
+    uses = store(map_rows(nodes.select("node", "centrality", "label", "text"), shingled, schema))
+    uses = uses.selectExpr("* EXCEPT (shingles)", "explode(shingles) AS bucket")
+    counts = uses.groupBy("bucket").agg(F.count("*").alias("uses"), _spans_classes())
+    rarest = "slice(shared.bucket, 1, greatest(size(shared) - needed + 1, 0))"
+    return (
+        spread_join(uses, counts.where("mixed"), ["bucket"])
+        .groupBy("node", "centrality", "needed")
+        .agg(F.expr("sort_array(collect_list((uses, bucket))) AS shared"))
+        .selectExpr("node", "centrality", f"explode(array_distinct({rarest})) AS bucket")
+        .transform(store)
+    )
 
-    def shingled(node: int, text: str, label: int) -> Iterator[tuple]:
-        yield node, label, hasher.shingles(text).view(np.int64)
 
-    schema = "node BIGINT, label BIGINT, shingles ARRAY<BIGINT>"
-    uses = store(map_rows(texts.join(labels, "node"), shingled, schema))
-    uses = uses.selectExpr("node", "label", "size(shingles) AS n", "explode(shingles) AS shingle")
-    shared = uses.groupBy("shingle").agg(F.expr("min(label) != max(label) AS mixed")).where("mixed")
-    counts = spread_join(uses, shared, ["shingle"], "left_semi").groupBy("node", "n").count()
-    return store(counts.where(F.col("count") >= F.floor(F.col("n") * similarity)).select("node"))
+def _spans_classes() -> Column:
+    return F.expr("min(label) != max(label) AS mixed")
 
 
 def _links(
