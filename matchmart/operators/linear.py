@@ -3,17 +3,22 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
-from matchmart.runtime import checkpoint, measured_checkpoint
+from matchmart.runtime import checkpoint, fixed_partitions, measured_checkpoint, spool
 
-# Steps along the links between two checkpoints. They share one shuffle of the links.
+# Steps along the links between two checkpoints.
 _STEPS_PER_PASS = 3
 # How many earlier passes the next guess is drawn from.
 _MEMORY = 10
+# A node with more links than this has them dealt into several lanes, which go to different tasks.
+LINKS_PER_LANE = 50_000
+LINKS_PER_TASK = 500_000
+
+_MOVED = "abs(changes[0]) / greatest(abs(results[0]), 1)"
 
 
 def fixed_point(
@@ -34,56 +39,108 @@ def fixed_point(
     a few inner products, which are measured while the pass is checkpointed; the values themselves
     stay on the executors. The search ends when a pass moves no value by more than ``tolerance``,
     relative to the value where that is above 1.
+
+    The links are partitioned beforehand, so a pass shuffles only values. Whenever half of the
+    graphs have settled, they are set aside together with their links.
     """
     key = [*by, "node"]
+    graph = F.xxhash64(F.lit(0), *by)
+    moving = F.expr(_MOVED) > tolerance
     measures = {
-        "moved": F.expr("max(abs(changes[0]) / greatest(abs(results[0]), 1))"),
-        "products": F.array(
-            *(F.expr(f"sum(changes[0] * get(changes, {age}))") for age in range(_MEMORY))
-        ),
+        "moving_nodes": F.count_if(moving),
+        "moving_graphs": F.approx_count_distinct(F.when(moving, graph), 0.1),
+        "graphs": F.approx_count_distinct(graph, 0.1),
+        "products": _products(0),
     }
-    # ``results`` and ``changes`` hold what the last passes gave, the newest first.
-    state = checkpoint(
-        nodes.selectExpr(
-            *key, "constant", "array(value) AS results", "CAST(array() AS ARRAY<DOUBLE>) AS changes"
-        )
-    )
-    shares, products = np.ones(1), np.empty((0, 0))
+    state, links = _in_lanes(nodes, links, key)
+    links, partitions = _placed(links, key)
+    shares, products, settled = np.ones(1), np.empty((0, 0)), []
 
     for _ in range(max_passes):
         mix = ", ".join(f"{share:.17e}" for share in shares)
         guess = f"reduce(zip_with(results, array({mix}), (a, b) -> a * b), 0D, (a, b) -> a + b)"
-        state, measured = measured_checkpoint(_one_pass(state, guess, links, by), **measures)
-        if (measured["moved"] or 0) <= tolerance:
-            return state.selectExpr(*key, "results[0] AS value")
+        with fixed_partitions(nodes.sparkSession, partitions):
+            state, measured = measured_checkpoint(_one_pass(state, guess, links, by), **measures)
+        if not measured["moving_nodes"]:
+            return stack([*settled, state]).selectExpr(*key, "results[0] AS value")
         products = np.pad(products, (1, 0))[:_MEMORY, :_MEMORY]
         products[0] = products[:, 0] = measured["products"][: len(products)]
+
+        if 2 * measured["moving_graphs"] <= measured["graphs"]:
+            left = spool(state.where(moving).select(*by).distinct())
+            settled.append(spread_join(state, left, by, "left_anti"))
+            links, partitions = _placed(spread_join(links, left, by, "left_semi"), key)
+            state, measured = measured_checkpoint(
+                spread_join(state, left, by, "left_semi"),
+                products=F.array(*map(_products, range(len(products)))),
+            )
+            products = np.array([row[: len(products)] for row in measured["products"]])
         shares = _best_mix(products)
 
     raise ArithmeticError(f"The values did not settle within {max_passes} passes.")
 
 
+def _in_lanes(
+    nodes: DataFrame, links: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The first state, with each node's number of ``lanes``, and the links with their ``lane``.
+
+    The state's ``results`` and ``changes`` hold what the last passes gave, the newest first.
+    """
+    lanes = F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes")
+    hubs = spool(links.groupBy(*key).agg(lanes).where("lanes > 1"))
+    nodes, links = (
+        spread_join(rows, hubs, key, "left").fillna({"lanes": 1}) for rows in (nodes, links)
+    )
+    state = nodes.selectExpr(
+        *key, "constant", "lanes", "array(value) AS results", "array()::ARRAY<DOUBLE> AS changes"
+    )
+    links = links.selectExpr(*key, "pmod(xxhash64(target), lanes) AS lane", "target", "weight")
+    return spool(state), links
+
+
+def _placed(links: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+    """The links, partitioned and sorted by node and lane, and their number of partitions."""
+    links = spool(links)
+    # Spark would shuffle a single partition again, as its estimate of a join's size is huge.
+    partitions = 2 + links.count() // LINKS_PER_TASK
+    with fixed_partitions(links.sparkSession, partitions):
+        placed = links.repartition(*key, "lane").sortWithinPartitions(*key, "lane")
+        return checkpoint(placed), partitions
+
+
 def _one_pass(state: DataFrame, guess: str, links: DataFrame, by: Sequence[str]) -> DataFrame:
     """The state after a few steps from ``guess``. Every step sums before it shuffles."""
     key = [*by, "node"]
-    constants = state.selectExpr(*key, "constant AS value")
-    values = state.selectExpr(*key, f"{guess} AS value")
+    constants = state.selectExpr(*key, "constant AS value", "lanes")
+    values = state.selectExpr(*key, f"{guess} AS value", "lanes")
+    totals = F.sum("value").alias("value"), F.max("lanes").alias("lanes")
     for _ in range(_STEPS_PER_PASS):
-        sent = spread_join(links, values, key).selectExpr(*by, "target", "weight * value")
-        values = constants.union(sent).groupBy(*key).agg(F.sum("value").alias("value"))
+        offered = values.selectExpr(*key, "explode(sequence(0L, lanes - 1)) AS lane", "value")
+        sent = links.join(offered.hint("merge"), [*key, "lane"])
+        sent = sent.selectExpr(*by, "target", "weight * value", "1L")
+        values = constants.union(sent).groupBy(*key).agg(*totals)
 
     # A join here would square the optimizer's size estimate with every pass, until it stalls.
-    both = stack([state, values])
+    both = stack([state, values.drop("lanes")])
     merged = (F.expr(f"any_value({c}, true) AS {c}") for c in both.columns if c not in key)
     per_node = both.groupBy(*key).agg(*merged)
     return per_node.selectExpr(
         *key,
         "constant",
+        "lanes",
         f"slice(array(value) || results, 1, least(size(changes) + 1, {_MEMORY})) AS results",
         f"slice(array(value - {guess}) || changes, 1, {_MEMORY}) AS changes",
     )
 
 
+def _products(age: int) -> Column:
+    """The inner products of the change of ``age`` passes ago with each remembered change."""
+    return F.array(
+        *(F.expr(f"sum(changes[{age}] * get(changes, {other}))") for other in range(_MEMORY))
+    )
+
+
 def _best_mix(products: np.ndarray) -> np.ndarray:
     """Shares that sum to 1 and make the mixed change shortest, given the changes' products."""
     scale = 1 / np.sqrt(np.diag(products))

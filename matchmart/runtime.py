@@ -6,8 +6,9 @@ executor costs a retry of its tasks and nothing more.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,34 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@contextmanager
+def fixed_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Shuffle into exactly so many partitions for the length of a block, without adapting plans.
+
+    Only then does a checkpoint remember its partitioning and order, so that a later join need not
+    shuffle or sort it again. Hot keys must have been split beforehand.
+    """
+    with (
+        changed_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        changed_setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+    ):
+        yield
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own JVM, as they do with ``local[n]``."""
     return spark.sparkContext.master.partition("[")[0] == "local"

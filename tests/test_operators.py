@@ -1,18 +1,19 @@
 """The general operators against plain windows and brute force, with one group far the largest."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from matchmart.operators import sequences
+from matchmart.operators import linear, sequences
 from matchmart.operators.components import connected_components
 from matchmart.operators.linear import fixed_point
 from matchmart.operators.merging import upserted
 from matchmart.operators.neighbours import nearest_neighbours
-from matchmart.operators.picking import first_offer, first_per
+from matchmart.operators.picking import first_offer, first_per, stack
 from tests.support.compare import rows_of
 from tests.support.rows import frame
 
@@ -105,6 +106,56 @@ def test_fixed_point_of_a_slowly_converging_system(spark):
     assert found == pytest.approx(np.linalg.solve(np.eye(30) - weights, constants), rel=1e-6)
 
 
+@pytest.fixture
+def passes(monkeypatch, capsys):
+    """The links and the plan of each pass that ``fixed_point`` makes."""
+    seen, one_pass = [], linear._one_pass
+
+    def noted(state, guess, links, by):
+        after = one_pass(state, guess, links, by)
+        after.explain()
+        seen.append((links, capsys.readouterr().out))
+        return after
+
+    monkeypatch.setattr(linear, "_one_pass", noted)
+    return seen
+
+
+def test_fixed_point_splits_a_hub_and_leaves_the_links_in_place(spark, monkeypatch, passes):
+    monkeypatch.setattr(linear, "LINKS_PER_LANE", 5)
+    monkeypatch.setattr(linear, "LINKS_PER_TASK", 50)
+    weights, constants = np.zeros((200, 200)), np.linspace(1, 2, 200)
+    weights[1:, 0], weights[0, 1] = 0.4, 0.5
+
+    found = [value for _, value in rows_of(fixed_point(*_system(spark, weights, constants)))]
+
+    assert found == pytest.approx(np.linalg.solve(np.eye(200) - weights, constants), rel=1e-7)
+    links, plan = passes[-1]
+    sizes = [size for _, size in links.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200 and max(sizes) < 80
+    steps = [line for line in plan.splitlines() if "Filter" not in line]
+    readers = [above for above, line in pairwise(steps) if "Scan" in line and "weight" in line]
+    assert readers and all("SortMergeJoin" in reader for reader in readers)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_fixed_point_sets_settled_graphs_aside(spark, passes):
+    chance = np.random.default_rng(4)
+    weights, constants = chance.random((12, 12)) ** 8, chance.random(12)
+    graphs = [pull * weights / weights.sum(axis=0) for pull in (1e-4, 1e-3, 0.95)]
+    systems = [_system(spark, graph, constants) for graph in graphs]
+    nodes, links = (
+        stack(rows.withColumn("graph", F.lit(n)) for n, rows in enumerate(tables))
+        for tables in zip(*systems)
+    )
+
+    found = [value for *_, value in rows_of(fixed_point(nodes, links, ["graph"]))]
+
+    exact = [np.linalg.solve(np.eye(12) - graph, constants) for graph in graphs]
+    assert found == pytest.approx(np.concatenate(exact), rel=1e-6)
+    assert (passes[0][0].count(), passes[-1][0].count()) == (3 * 144, 144)
+
+
 def test_fixed_point_says_when_it_has_not_settled(spark):
     with pytest.raises(ArithmeticError):
         fixed_point(*_system(spark, np.array([[0, 0.9], [0.9, 0]]), [1.0, 2.0]), max_passes=1)
