@@ -148,11 +148,6 @@ FACT_GK_STAT = Table(
     ),
 )
 
-# Every table's parents are in an earlier generation, so those of one can be loaded side by side.
-GENERATIONS = (
-    (DIM_TEAM, DIM_VENUE, DIM_DATE),
-    (DIM_PLAYER, FACT_MATCH),
-    (FACT_PLAYER_STAT, FACT_GK_STAT),
-)
-TABLES = tuple(table for generation in GENERATIONS for table in generation)
+# Parents come before the tables that refer to them.
+TABLES = (DIM_TEAM, DIM_VENUE, DIM_DATE, DIM_PLAYER, FACT_MATCH, FACT_PLAYER_STAT, FACT_GK_STAT)
 PARENT_TABLES = (DIM_TEAM, DIM_VENUE, DIM_PLAYER, FACT_MATCH)

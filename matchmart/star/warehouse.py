@@ -9,7 +9,7 @@ Every stored row records where it came from:
 * ``created_run_id`` and ``created_at``: the run that inserted it. These never change.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,6 @@ from matchmart.schemas.star import (
     FACT_GK_STAT,
     FACT_MATCH,
     FACT_PLAYER_STAT,
-    GENERATIONS,
     TABLES,
     Table,
 )
@@ -109,7 +108,7 @@ def merge(change: Change, loads: Star) -> None:
     """Merge typed rows of any number of deliveries, as if they were loaded one after the other.
 
     The rows need the fetch columns, ``delivery_id`` and the table's fields. A key may not repeat
-    within a delivery. Tables that do not exist yet are created, and parents go before children.
+    within a delivery. Tables that do not exist yet are created.
     """
     _merge(change, {table: _deciding_rows(table, rows) for table, rows in loads.items()})
 
@@ -155,15 +154,19 @@ def run_sql(tables: Star, text: str, parameters: Mapping[str, Any] | None = None
 
 
 def _merge(change: Change, batches: Star) -> None:
-    def merge_table(table: Table) -> None:
-        changed = _changed_rows(change, table, batches[table])
-        if table in LAST_STAT_IDS:
-            _store_numbered(change, table, changed)
-        else:
-            STORED[table].upsert(change, changed)
-
-    for generation in GENERATIONS:
-        concurrently(change.before.spark, merge_table, [t for t in generation if t in batches])
+    """Readers see all tables change at once, so only the matches wait, for their dates' ids."""
+
+    def merge_in_turn(tables: Sequence[Table]) -> None:
+        for table in (table for table in tables if table in batches):
+            changed = _changed_rows(change, table, batches[table])
+            if table in LAST_STAT_IDS:
+                _store_numbered(change, table, changed)
+            else:
+                STORED[table].upsert(change, changed)
+
+    dated = (DIM_DATE, FACT_MATCH)
+    chains = [dated, *([table] for table in batches if table not in dated)]
+    concurrently(change.before.spark, merge_in_turn, chains)
 
 
 def _changed_rows(change: Change, table: Table, batch: DataFrame) -> DataFrame:
