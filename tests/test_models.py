@@ -4,8 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 
-from matchmart.models import queries, styles
+from matchmart.models import queries, styles, training
 from matchmart.sources.versions import VersionedFolder
 from tests.support.compare import rows_of, select
 from tests.support.rows import block, fetched, fixture, listing, roster, statistics, write_tables
@@ -147,3 +149,12 @@ def test_profiles_of_no_players_or_identical_ones(spark, tmp_path, regulars):
     distances = rows_of(queries.similar_players(spark, data_dir), "distance")
     assert distances == [(0.0,)] * (regulars * (regulars - 1))
     assert rows_of(queries.player_style_clusters(spark, data_dir), "cluster") == [(0,)] * regulars
+
+
+@pytest.mark.parametrize("estimator", [LogisticRegression, KMeans])
+@pytest.mark.parametrize("iterations", [1, 100])
+def test_a_fit_that_is_cut_short_is_reported(spark, caplog, estimator, iterations):
+    rows = spark.range(60, numPartitions=2).selectExpr("id", "int(id % 7 + id > 30) AS label")
+    examples = rows.select("label", training.feature_vector(["id"]))
+    training.fit(estimator(maxIter=iterations), examples)
+    assert ("did not converge" in caplog.text) == (iterations == 1)
