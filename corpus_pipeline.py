@@ -5,6 +5,9 @@ input tables. All but the last return the documents' own columns, extra ones inc
 table passes through as an empty table.
 """
 
+import argparse
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from matchmart.llm.near_dedup import without_near_copies
 from matchmart.llm.personal_data import Sanitiser
 from matchmart.llm.tasks import store
 from matchmart.llm.vocabulary import tokenizer_file
+from matchmart.runtime import build_session, measuring
+from matchmart.sources.versions import Version, VersionedFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(results: VersionedFolder, sf_dir: str) -> Version:
+    """Like ``run``, but keep each stage's result in ``results``, and its row count as progress.
+
+    A job that was stopped goes on after its last finished stage. All stages run again if input
+    files have been added or removed since; a file that was rewritten in place is not noticed.
+    """
+    spark = results.spark
+    docs = read_documents(spark, sf_dir)
+    source = crc32("\n".join(sorted(docs.inputFiles())).encode())
+    if results.current().progress.get("source") != source:
+        with results.change(from_scratch=True) as change:
+            change.after.progress["source"] = source
+
+    for name, stage in STAGES:
+        if not results.current().paths(name):
+            _keep(results, name, stage(spark, docs, sf_dir))
+        docs = spark.read.parquet(*results.current().paths(name))
+    return results.current()
+
+
+def _keep(results: VersionedFolder, name: str, rows: DataFrame) -> None:
+    with results.change() as change:
+        path = change.replace(name)
+        _, measured = measuring(lambda made: made.write.parquet(path), rows, rows=F.count("*"))
+        change.after.progress[name] = measured["rows"]
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print each stage's name, row count and folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder for the stages' results")
+    arguments = parser.parse_args()
+    results = VersionedFolder(build_session("corpus pipeline"), arguments.out)
+    done = run_into(results, arguments.data)
+    for name, _ in STAGES:
+        print(name, done.progress[name], *done.paths(name), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
