@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchmart.runtime import runs_in_one_process, spool
+from matchmart.runtime import changed_setting, runs_in_one_process, spool
 
 BATCH_BYTES = 2**21
 _BYTES_SENT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -39,13 +39,8 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def store(rows: DataFrame) -> DataFrame:
     """``spool`` the rows into the shared folder and free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with changed_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return spool(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def map_batches(

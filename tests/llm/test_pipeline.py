@@ -63,3 +63,29 @@ def test_each_stage_drops_or_changes_only_what_it_should(spark):
 def test_later_stages_take_odd_rows_too(spark, name, rows_left):
     docs = documents(spark, odd_rows(long_words=300))
     assert dict(corpus_pipeline.STAGES)[name](spark, docs, "").count() == rows_left
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [0, 1]:
+                return docs.where("raise_error('stopped') IS NULL")
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    started, rows = [], frame(spark, numbered(["a", "b", "c"]), SCHEMA)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1)])
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(folder, str(tmp_path))
+
+    for _ in range(2):
+        done = corpus_pipeline.run_into(folder, str(tmp_path))
+        assert started == [0, 1, 1]
+        assert done.table("without_1", "doc_id BIGINT").collect() == [(2,)]
+
+    rows.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    done = corpus_pipeline.run_into(folder, str(tmp_path))
+    assert (done.progress["without_0"], done.progress["without_1"]) == (4, 2)
