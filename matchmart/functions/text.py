@@ -38,7 +38,9 @@ def to_decimal(text: Column, decimal_type: str) -> Column:
     exponent = F.zeroifnull(F.regexp_extract(text, _EXPONENT, 1).try_cast("double"))
     bounded = F.greatest(-reach, F.least(reach, exponent)).cast("int")
     digits = F.regexp_extract(text, _DIGITS, 0)
-    number = F.concat_ws("e", digits, F.when(digits.rlike("[1-9]"), bounded))
+    guarded = F.concat_ws("e", digits, F.when(digits.rlike("[1-9]"), bounded))
+    # Casting an absent exponent would raise and catch an error for nearly every number.
+    number = F.when(text.rlike("[eE]"), guarded).otherwise(text)
     return F.when(is_number(text), number.try_cast(decimal_type))
 
 
