@@ -76,15 +76,15 @@ class Sanitiser:
     """What to protect, and how strictly.
 
     A term and an entity co-occur in a document if the term lies within ``reach`` code points of a
-    mention. That counts as evidence once it happens in ``min_texts`` different texts. The term is
-    risky if it discloses the share ``threshold`` of the entity's information; 1 would mean that it
-    never occurs otherwise. Its generalisation keeps ``kept_letters`` letters.
+    mention. Every such pair is judged, unless ``min_texts`` asks for several different texts. The
+    term is risky if it discloses the share ``threshold`` of the entity's information; 1 would mean
+    that it never occurs otherwise. Its generalisation keeps ``kept_letters`` letters.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     threshold: float = 0.9
     reach: int = 100
-    min_texts: int = 2
+    min_texts: int = 1
     kept_letters: int = 3
 
     def sanitise(self, docs: DataFrame, spans_column: str | None = None) -> DataFrame:

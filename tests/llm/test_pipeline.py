@@ -1,6 +1,7 @@
 """The stages act on each other's results, and every query copes with empty tables."""
 
 import inspect
+import re
 from collections import Counter
 
 import pytest
@@ -52,7 +53,17 @@ def test_each_stage_drops_or_changes_only_what_it_should(spark):
         assert docs.dtypes == before.dtypes
         assert ids(docs) + Counter(dropped[name]) == ids(before)
 
-    masked = f"{prose(50, 60)} [EMAIL]"
+    # In so small a corpus, just the words and beginnings that no other text has are disclosing.
+    others = {word for row in before.collect() if row.doc_id != 32 for word in row.text.split()}
+    beginnings = {word[:3] for word in others}
+
+    def hidden(match):
+        word = match[0]
+        if word in others or match.start() < len(match.string) - 99:
+            return word
+        return f"{word[:3]}*" if len(word) > 3 and word[:3] in beginnings else "[REMOVED]"
+
+    masked = f"{re.sub('[a-z]+', hidden, prose(50, 60))} [EMAIL]"
     assert docs.exceptAll(before).select("text", "n_chars").collect() == [(masked, len(masked))]
     assert ids(pack(spark, docs, "").where("start = 0")) == ids(docs)
 
