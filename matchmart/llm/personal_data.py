@@ -1,7 +1,7 @@
 """Sanitising personal data, and the words that would give it away (after Sánchez and Batet, 2016).
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Masking them
-is not enough if a word nearby, such as a name, is hardly ever used without them. So the corpus is
+is not enough if another word, such as a name, is hardly ever used without them. So the corpus is
 asked how much each such term tells about the entity: their pointwise mutual information, as a share
 of the entity's information content. A term that discloses too much is generalised to its first
 letters, or removed if even those would. Everything here is built from Spark's own functions.
@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.corpus import document_text
-from matchmart.llm.spans import Excerpt, excerpting, let, located, matches, replaced, with_covered
+from matchmart.llm.spans import let, located, matches, replaced, with_covered
 from matchmart.llm.tasks import store
 from matchmart.operators.joining import spread_join
 
 GENERALISED, REMOVED = "generalised", "removed"
 
+_GAP = "[REMOVED]"
 _LETTERS = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_LETTERS}]++"
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, replacement: string>>"
@@ -75,15 +76,14 @@ DETECTORS = (
 class Sanitiser:
     """What to protect, and how strictly.
 
-    A term and an entity co-occur in a document if the term lies within ``reach`` code points of a
-    mention. Every such pair is judged, unless ``min_texts`` asks for several different texts. The
-    term is risky if it discloses the share ``threshold`` of the entity's information; 1 would mean
-    that it never occurs otherwise. Its generalisation keeps ``kept_letters`` letters.
+    A term and an entity co-occur in every document that holds both, however far apart. Every such
+    pair is judged, unless ``min_texts`` asks for several different texts. The term is risky if it
+    discloses the share ``threshold`` of the entity's information; 1 would mean that it never occurs
+    otherwise. Its generalisation keeps ``kept_letters`` letters.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     threshold: float = 0.9
-    reach: int = 100
     min_texts: int = 1
     kept_letters: int = 3
 
@@ -103,7 +103,7 @@ class Sanitiser:
 
         terms = self._term_spans(texts, self._risky_terms(docs, texts))
         found = F.concat(self._entity_spans(F.col("row.text")), F.coalesce("terms", F.array()))
-        marked = let(F.sort_array(found), with_covered)
+        marked = let(let(F.sort_array(found), with_covered), self._without_leaks)
         needed = F.filter(marked, lambda s: (s.rank < len(self.detectors)) | (s.end > s.covered))
         rows = spread_join(holders, terms, ["digest"], "left").select("row", needed.alias("spans"))
 
@@ -137,70 +137,62 @@ class Sanitiser:
 
         return F.transform(self._mentions(text), span).cast(_SPANS)
 
+    def _without_leaks(self, spans: Column) -> Column:
+        """Remove the terms whose kept letters would show part of an entity that they run into."""
+
+        def safe(span: Column, place: Column) -> Column:
+            runs_on = F.get(spans, place + 1).start < span.start + self.kept_letters
+            leaks = (span.kind == GENERALISED) & ((span.start < span.covered) | runs_on)
+            removed = span.withField("kind", F.lit(REMOVED)).withField("replacement", F.lit(_GAP))
+            return F.when(leaks, removed).otherwise(span)
+
+        return F.transform(spans, safe)
+
     def _broader(self, term: Column) -> Column:
         return F.concat(F.substring(term, 1, self.kept_letters), F.lit("*"))
 
-    def _features(self, text: Column, pattern: str = _TERM) -> Column:
+    def _features(self, text: Column) -> Column:
         """The distinct terms of a text, and their generalisations."""
-        terms = F.array_distinct(matches(F.lower(text), pattern))
+        terms = F.array_distinct(matches(F.lower(text), _TERM))
         return let(terms, lambda t: F.concat(t, F.array_distinct(F.transform(t, self._broader))))
 
     def _risky_terms(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
-        """Each ``entity`` and ``term`` that discloses it, and whether it must be ``removed``."""
-
-        def contexts(excerpt: Excerpt) -> Column:
-            def around(mention: Column) -> Column:
-                # The text is padded by a blank. One more character on either side shows whether
-                # the outermost words are whole.
-                first = F.greatest(mention.start - self.reach, F.lit(0))
-                before = excerpt(first, mention.start + 1)
-                after = excerpt(mention.end + 1, mention.end + self.reach + 2)
-                whole = f"(?<=[^{_LETTERS}]){_TERM}(?=[^{_LETTERS}])"
-                terms = self._features(F.concat_ws(" ", before, after), whole)
-                return F.struct(_entity(mention).alias("entity"), terms.alias("terms"))
-
-            return F.transform("mentions", around)
-
-        padded = F.concat(F.lit(" "), "text", F.lit(" "))
-        together = (
-            texts.select("digest", "copies", F.inline(excerpting(padded, contexts)))
-            .select("digest", "copies", "entity", F.explode("terms").alias("term"))
-            .distinct()
-            .groupBy("entity", "term")
-            .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-            .where(F.col("n_texts") >= self.min_texts)
-        )
-        entities = _holdings(texts).groupBy("entity").agg(F.sum("copies").alias("n_entity"))
+        """By ``digest``, each ``term`` that discloses an entity, and whether it is ``removed``."""
+        information = F.log(F.lit(float(docs.count())) / F.col("n_entity"))
+
+        def discloses(n_both: Column) -> Column:
+            mutual = information + F.log(n_both / F.col("n_term"))
+            return (information > 0) & (mutual >= self.threshold * information)
+
+        holdings = store(_holdings(texts))
         terms = docs.select(F.explode(self._features(document_text())).alias("term"))
         terms = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-        counts = spread_join(together, entities, ["entity"]).join(terms, "term")
-
-        information = F.log(F.lit(float(docs.count())) / F.col("n_entity"))
-        mutual = information + F.log(F.col("n_both") / F.col("n_term"))
-        risky = counts.where((information > 0) & (mutual >= self.threshold * information))
-        risky = store(risky.select("entity", "term"))
+        used = texts.select("digest", F.explode(self._features(F.col("text"))).alias("term"))
+        # A pair that would be harmless even if it always occurred together need not be counted.
+        pairs = spread_join(spread_join(used, terms, ["term"]), holdings, ["digest"])
+        pairs = store(pairs.where(discloses(F.least("n_entity", "n_term"))))
+        disclosing = (
+            pairs.groupBy("entity", "term", "n_entity", "n_term")
+            .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+            .where((F.col("n_texts") >= self.min_texts) & discloses(F.col("n_both")))
+        )
+        risky = spread_join(pairs, disclosing.select("entity", "term"), ["entity", "term"])
+        risky = store(risky.select("digest", "term").distinct())
 
         specific = risky.where(~F.col("term").endswith("*"))
         specific = specific.withColumn("broader", self._broader(F.col("term")))
-        general = risky.selectExpr("entity", "term AS broader", "true AS still_risky")
+        general = risky.selectExpr("digest", "term AS broader", "true AS still_risky")
         removed = F.col("still_risky").isNotNull() | (F.length("term") <= self.kept_letters)
-        judged = specific.join(general, ["entity", "broader"], "left")
-        return store(judged.select("entity", "term", removed.alias("removed")))
+        judged = specific.join(general, ["digest", "broader"], "left")
+        return store(judged.select("digest", "term", removed.alias("removed")))
 
     def _term_spans(self, texts: DataFrame, risky: DataFrame) -> DataFrame:
         """By ``digest``, the spans of all ``terms`` that are risky for an entity of that text."""
-        disclosed = risky.select("entity").distinct()
-        exposed = store(spread_join(_holdings(texts), disclosed, ["entity"]))
-        words = texts.join(exposed, "digest", "left_semi")
+        words = texts.join(risky.select("digest").distinct(), "digest")
         words = words.select("digest", F.inline(located(F.col("text"), _TERM)))
-        hits = (
-            spread_join(words.withColumn("term", F.lower("value")), risky, ["term"])
-            .join(exposed, ["digest", "entity"], "left_semi")
-            .groupBy("digest", "start", "end", "value")
-            .agg(F.bool_or("removed").alias("removed"))
-        )
+        hits = spread_join(words.withColumn("term", F.lower("value")), risky, ["digest", "term"])
         kind = F.when(F.col("removed"), REMOVED).otherwise(GENERALISED)
-        mask = F.when(F.col("removed"), "[REMOVED]").otherwise(self._broader(F.col("value")))
+        mask = F.when(F.col("removed"), _GAP).otherwise(self._broader(F.col("value")))
         span = F.struct("start", F.lit(len(self.detectors)), "end", kind, mask)
         return store(hits.groupBy("digest").agg(F.collect_list(span).cast(_SPANS).alias("terms")))
 
@@ -211,5 +203,14 @@ def _entity(mention: Column) -> Column:
 
 
 def _holdings(texts: DataFrame) -> DataFrame:
+    """Each text's ``digest`` and ``copies``, with each ``entity`` and its number of documents.
+
+    Entities that occur in exactly the same texts are disclosed by the same terms and count as one,
+    so a long list of addresses is paired with its words only once.
+    """
     entities = F.array_distinct(F.transform("mentions", _entity))
-    return texts.select("digest", "copies", F.explode(entities).alias("entity"))
+    held = texts.select("digest", "copies", F.explode(entities).alias("entity"))
+    holders = F.bit_xor(F.xxhash64("digest")).alias("holders")
+    totals = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"), holders)
+    held = spread_join(held, totals, ["entity"])
+    return held.selectExpr("digest", "copies", "holders AS entity", "n_entity").distinct()

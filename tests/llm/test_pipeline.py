@@ -59,7 +59,7 @@ def test_each_stage_drops_or_changes_only_what_it_should(spark):
 
     def hidden(match):
         word = match[0]
-        if word in others or match.start() < len(match.string) - 99:
+        if word in others:
             return word
         return f"{word[:3]}*" if len(word) > 3 and word[:3] in beginnings else "[REMOVED]"
 
