@@ -4,8 +4,10 @@ The wrapper knows what no single page shows: which texts are the same on every p
 mostly links, and where the text that varies is concentrated.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from hashlib import blake2b
 
 from matchmart.llm.markup import FURNITURE, TEXT, Node
 from matchmart.llm.wrappers import FLOW, REPEAT, match, members
@@ -30,9 +32,25 @@ class _Part:
         return [self, *(inner for part in self.parts for inner in part.all())]
 
 
-def read_article(wrapper: Node, page: Node) -> str:
-    """The article's blocks, joined by blanks."""
+def placed_texts(node: Node, path: str = "") -> Iterator[tuple[Node, str, str]]:
+    """Each block of text, a digest of its path of labels, and one of the text at that path."""
+    path = _digest(f"{path}/{node.label}")
+    if node.label == TEXT:
+        yield node, path, _digest(path + node.text)
+    for child in node.children:
+        yield from placed_texts(child, path)
+
+
+def read_article(wrapper: Node, page: Node, fixed: Mapping[str, int] | None = None) -> str:
+    """The article's blocks, joined by blanks.
+
+    ``fixed`` completes a wrapper that lacked room. It has the number of pages for each of the
+    site's ``placed_texts`` that never changes.
+    """
     parts = _bound(wrapper, page, page.chars).all()
+    if fixed:
+        counts = {node: fixed[text] for node, _, text in placed_texts(page) if text in fixed}
+        _complete(parts, counts, wrapper.seen)
     for tag in ("main", "article"):
         if marked := [part for part in parts if part.node.tag == tag]:
             best = max(marked, key=lambda p: (_has_title(p.node), _varying(p.rule) / p.rule.seen))
@@ -57,6 +75,33 @@ def _bound(rule: Node, node: Node, page_chars: int) -> _Part:
     return _Part(node, rule, parts)
 
 
+def _digest(text: str) -> str:
+    return blake2b(text.encode(), digest_size=12).hexdigest()
+
+
+def _complete(parts: list[_Part], counts: Mapping[Node, int], pages: int) -> None:
+    """Make rules from the counts, for fixed texts and for what the wrapper lacks in any part."""
+    remade = set()
+    for part in reversed(parts):
+        node, inner = part.node, [p.rule for p in part.parts]
+        known = part.rule.seen >= MIN_TEMPLATE_PAGES and remade.isdisjoint(part.parts)
+        if known and (node not in counts or part.rule.digest is not None):
+            continue
+        remade.add(part)
+        seen = pages if inner else counts.get(node, pages)
+        same = all(rule.digest is not None for rule in inner) if inner else node in counts
+        sizes = seen, seen * node.chars, seen * node.link_chars
+        part.rule = Node(node.label, _as_terms(part), *sizes, node.digest if same else None)
+
+
+def _as_terms(part: _Part) -> list[Node]:
+    """The distinct rules of the parts within. Those whose label recurs count as repeated."""
+    labels = Counter(inner.node.label for inner in part.parts)
+    labels.update(m.label for t in part.rule.children if t.label == REPEAT for m in t.children)
+    rules = dict.fromkeys(inner.rule for inner in part.parts)
+    return [Node(REPEAT, [rule]) if labels[rule.label] > 1 else rule for rule in rules]
+
+
 def _has_title(node: Node) -> bool:
     return node.tag in ("h1", "main") or any(map(_has_title, node.children))
 

@@ -1,29 +1,43 @@
 """The main text of web pages, by wrappers that are inferred for each host from all its pages.
 
 Every task generalises the pages that it reads, and only these partial wrappers are shuffled. They
-are merged in two steps, so that even a host with most of the pages is spread over all tasks.
+are merged in two steps, so that even a host with most of the pages is spread over all tasks. Where
+a wrapper has no room for all parts of a site, the site's unchanging texts are found by counting.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm import wrappers
-from matchmart.llm.articles import read_article
+from matchmart.llm.articles import MIN_TEMPLATE_PAGES, placed_texts, read_article
 from matchmart.llm.markup import parse
-from matchmart.llm.tasks import Columns, map_batches, map_groups, shuffle_partitions, store, values
+from matchmart.llm.tasks import (
+    Columns,
+    map_batches,
+    map_groups,
+    map_rows,
+    shuffle_partitions,
+    store,
+    values,
+)
 from matchmart.operators.joining import spread_join
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _WRAPPERS = "host STRING, wrapper BINARY"
+_MERGED = f"{_WRAPPERS}, n_pages BIGINT, complete BOOLEAN"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Each ``host`` with its ``wrapper``. Pages without a URL share the host with an empty name."""
+    """Each ``host`` with its ``wrapper`` and, if that lacked room, the counts of ``fixed`` texts.
+
+    Pages without a URL share the host with an empty name.
+    """
 
     def learn(batch: pa.RecordBatch) -> Columns:
         learned = defaultdict(wrappers.empty_wrapper)
@@ -31,19 +45,28 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             wrappers.absorb(learned[host], parse(html))
         return list(learned), [wrappers.to_bytes(wrapper) for wrapper in learned.values()]
 
-    def merge(_: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def merge(key: str, _: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         merged = wrappers.empty_wrapper()
         for batch in batches:
-            for partial in batch["wrapper"].to_pylist():
-                wrappers.absorb(merged, wrappers.from_bytes(partial))
-        yield batch["host"][:1], [wrappers.to_bytes(merged)]
-
-    partials = map_batches(_with_host(pages).select("host", "html"), learn, _WRAPPERS)
+            for stored in batch["wrapper"].to_pylist():
+                wrappers.absorb(merged, wrappers.from_bytes(stored))
+        if key == "host":
+            wrappers.prune(merged)
+        complete = wrappers.is_complete(merged)
+        yield batch["host"][:1], [wrappers.to_bytes(merged)], [merged.seen], [complete]
+
+    pages = _with_host(pages).select("host", "html")
+    partials = map_batches(pages, learn, _WRAPPERS)
     lane = F.pmod(F.xxhash64("wrapper"), F.lit(shuffle_partitions(pages.sparkSession)))
     partials = partials.withColumn("lane", F.concat_ws("/", "host", lane))
     for key in ("lane", "host"):
-        partials = map_groups(partials, key, ["wrapper"], merge, _WRAPPERS)
-    return store(partials)
+        partials = map_groups(partials, key, ["wrapper"], partial(merge, key), _MERGED)
+    hosts = store(partials)
+    learned, crowded = hosts.select("host", "wrapper"), hosts.where("NOT complete")
+    if crowded.isEmpty():
+        return learned.withColumn("fixed", F.lit(None).cast("string"))
+    fixed = _fixed_texts(spread_join(pages, crowded.select("host", "n_pages"), ["host"]))
+    return store(learned.join(fixed, "host", "left"))
 
 
 def main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
@@ -54,16 +77,35 @@ def main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:
-        load, texts = cache(wrappers.from_bytes), []
-        for html, stored in values(batch.select(["html", "wrapper"])):
+        load, counts, texts = cache(wrappers.from_bytes), cache(json.loads), []
+        for html, stored, fixed in values(batch.select(["html", "wrapper", "fixed"])):
             page = parse(html)
-            texts.append(read_article(load(stored) if stored else page, page))
+            wrapper = load(stored) if stored else page
+            texts.append(read_article(wrapper, page, counts(fixed or "{}")))
         return batch["page_id"], batch["url"], texts, [len(text) for text in texts]
 
     rows = spread_join(_with_host(pages), host_wrappers, ["host"], "left").drop("host")
     return map_batches(rows, extract, "page_id BIGINT, url STRING, text STRING, n_chars BIGINT")
 
 
+def _fixed_texts(pages: DataFrame) -> DataFrame:
+    """By ``host``, as JSON, the page counts of common texts that every page with their path has."""
+
+    def blocks(host: str, n_pages: int, html: str) -> Iterator[tuple]:
+        found = {(path, text) for _, path, text in placed_texts(parse(html))}
+        for path, text in found | {(path, None) for path, _ in found}:
+            yield host, n_pages, path, text
+
+    schema = "host STRING, n_pages BIGINT, path STRING, text STRING"
+    found = map_rows(pages.select("host", "n_pages", "html"), blocks, schema)
+    counts = found.groupBy(*found.columns).agg(F.count("*").alias("n"))
+    common = store(counts.where(f"n >= {MIN_TEMPLATE_PAGES} AND 4 * n >= n_pages"))
+    paths = common.where("text IS NULL").select("host", "path", "n")
+    fixed = common.where("text IS NOT NULL").join(paths, ["host", "path", "n"], "left_semi")
+    listed = F.map_from_entries(F.collect_list(F.struct("text", "n")))
+    return fixed.groupBy("host").agg(F.to_json(listed).alias("fixed"))
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     url, html = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("url", "html"))
     host = F.lower(F.regexp_extract(url, _HOST, 1)).alias("host")

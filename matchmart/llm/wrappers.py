@@ -6,6 +6,7 @@ neighbour looks like it, and is optional if not. A wrapper can take in another w
 takes in a page, so parts of a site can be learned separately.
 """
 
+import heapq
 import json
 import zlib
 from collections import defaultdict
@@ -19,7 +20,7 @@ FLOW = {TEXT, *"p h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure".split(
 
 # A repeated group is sought among this many neighbours.
 MAX_PERIOD = 6
-# A wrapper describes what is regular. Parts for which it has no room are later read on their own.
+# A wrapper describes what is regular. Texts for which it has no room are counted by their paths.
 MAX_SIBLINGS = 64
 MAX_NODES = 2000
 
@@ -89,14 +90,28 @@ def expression(node: Node) -> str:
     return inner if node.label == PAGE else f"<{node.label}>{inner}</{node.tag}>"
 
 
+def prune(wrapper: Node) -> None:
+    """Keep the ``MAX_NODES`` most often seen nodes, and of equally frequent ones the outermost."""
+    kept, waiting = set(), [(0, 0, 0, wrapper)]
+    while waiting and len(kept) < MAX_NODES:
+        kept.add(node := heapq.heappop(waiting)[-1])
+        for place, child in enumerate(m for term in node.children for m in members(term)):
+            heapq.heappush(waiting, (-child.seen, len(kept), place, child))
+    for node in reversed(list(_nodes(wrapper))):
+        node.children = [term for term in node.children if not kept.isdisjoint(members(term))]
+
+
+def is_complete(wrapper: Node) -> bool:
+    """Whether the wrapper has had room for every text of its pages."""
+    return sum(node.chars for node in _nodes(wrapper) if node.label == TEXT) == wrapper.chars
+
+
 def to_bytes(wrapper: Node) -> bytes:
-    """The wrapper's ``MAX_NODES`` most often seen nodes, in the form in which it is stored."""
-    counts = sorted((node.seen for node in _nodes(wrapper)), reverse=True)
-    too_rare = counts[MAX_NODES] if len(counts) > MAX_NODES else 0
+    """The wrapper in the form in which it is stored."""
 
     def plain(node: Node) -> list:
-        kept = [plain(c) for c in node.children if max(m.seen for m in members(c)) > too_rare]
-        return [node.label, kept, node.seen, node.chars, node.link_chars, node.digest]
+        inner = [plain(child) for child in node.children]
+        return [node.label, inner, node.seen, node.chars, node.link_chars, node.digest]
 
     return zlib.compress(json.dumps(plain(wrapper)).encode())
 

@@ -135,6 +135,37 @@ def test_an_irregular_site_has_a_small_wrapper_and_loses_no_text():
     assert [read_article(wrapper, parse(html)).split() for html in pages] == blocks
 
 
+def crowded_page(number, boxes, cells):
+    """A page whose unmarked boilerplate comes before and after the story, and the story."""
+    box = "".join(f"<div class=c{n}>cell {n}</div>" for n in range(cells))
+    grid = "".join(f"<div class=b{n}>{box}</div>" for n in range(boxes))
+    story = " ".join(prose(number, 40).split())
+    html = f"""{grid}<div class=xa><p>{story}</p><div class=xb>Tell a friend.</div></div>
+        <div class=xc><p>{prose("legal", 400)}</div>"""
+    return html, story
+
+
+def test_pruning_keeps_as_many_equally_frequent_nodes_as_fit():
+    wrapper = wrapper_of([crowded_page(number, 40, 30)[0] for number in range(2)], parts=2)
+    assert wrappers.is_complete(wrapper)
+
+    wrappers.prune(wrapper)
+
+    assert not wrappers.is_complete(wrapper)
+    assert len(re.findall("</|#", wrappers.expression(wrapper))) == wrappers.MAX_NODES - 1
+
+
+def test_template_text_is_known_where_the_wrapper_has_no_room(spark):
+    sites = {"wide": (100, 1), "large": (40, 30), "small": (2, 2)}
+    cases = [(n, site, *crowded_page(n, *size)) for n in range(6) for site, size in sites.items()]
+    pages = frame(spark, [case[:3] for case in cases], "page_id BIGINT, url STRING, html STRING")
+    expected = sorted((page_id, url, story) for page_id, url, _, story in cases)
+
+    for dealt in (pages.coalesce(1), pages.repartition(6)):
+        found = main_text(dealt, infer_wrappers(dealt))
+        assert rows_of(found, "page_id", "url", "text") == expected
+
+
 def test_the_query_gives_the_marked_articles(spark, sample_dir):
     def expected(page_id, url, html):
         article = re.search("<article>(.*)</article>", html, re.S)[1]
