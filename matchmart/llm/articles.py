@@ -16,6 +16,8 @@ MIN_TEMPLATE_PAGES = 3
 MAX_LINK_SHARE = 0.8
 # How much more the text of an element counts if the headline is in it too.
 TITLE_WEIGHT = 3
+# And how much more if it is an article element, or lies in the main element.
+TAG_WEIGHT = 3
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -51,14 +53,13 @@ def read_article(wrapper: Node, page: Node, fixed: Mapping[str, int] | None = No
     if fixed:
         counts = {node: fixed[text] for node, _, text in placed_texts(page) if text in fixed}
         _complete(parts, counts, wrapper.seen)
-    for tag in ("main", "article"):
-        if marked := [part for part in parts if part.node.tag == tag]:
-            best = max(marked, key=lambda p: (_has_title(p.node), _varying(p.rule) / p.rule.seen))
-            parts = best.all()
-    if parts[0].node.tag == "article":
-        body, chosen = parts[0], parts[:1]
+    main = [inner for part in parts if part.node.tag == "main" for inner in part.all()]
+    in_main = set(main)
+    body = max(_candidates(parts[0]), key=lambda part: _score(part, part in in_main))
+    if body.node.tag == "article":
+        chosen = _instalments(body, parts[0])
     else:
-        body = max(parts, key=lambda p: _running_text(p.rule) * TITLE_WEIGHT ** _has_title(p.node))
+        parts = main if body in in_main else parts
         bodies = _continued(body, parts)
         chosen = _with_title(bodies[0], parts) + bodies[1:]
     return " ".join(text for part in chosen for text in _texts(part, body.rule))
@@ -129,6 +130,45 @@ def _running_text(rule: Node) -> float:
     return sum(map(_varying, paragraphs)) / rule.seen
 
 
+def _candidates(part: _Part) -> Iterator[_Part]:
+    """The parts that may be the body. An article element competes as a whole."""
+    yield part
+    if part.node.tag != "article":
+        for inner in part.parts:
+            yield from _candidates(inner)
+
+
+def _score(part: _Part, in_main: bool) -> tuple[float, int]:
+    """The weighted text in the part's slots, and the weight alone to break ties."""
+    is_article = part.node.tag == "article"
+    text = _varying(part.rule) / part.rule.seen if is_article else _running_text(part.rule)
+    titled = _has_title(part.node)
+    # An article element that holds the headline is marked as the story twice over.
+    weight = TITLE_WEIGHT**titled * TAG_WEIGHT ** (in_main + is_article * (1 + titled))
+    return text * weight, weight
+
+
+def _instalments(body: _Part, root: _Part) -> list[_Part]:
+    """The article elements at the body's path, from the start of its story to that of the next."""
+    level, ancestor = [root], root
+    while ancestor is not body:
+        ancestor = next(part for part in ancestor.parts if body in part.all())
+        level = [p for part in level for p in part.parts if p.node.label == ancestor.node.label]
+    stories = [[]]
+    for part in level:
+        if _has_title(part.node):
+            stories.append([])
+        if part is body or not _is_teaser(part):
+            stories[-1].append(part)
+    return next(story for story in stories if body in story)
+
+
+def _is_teaser(part: _Part) -> bool:
+    """Whether the part opens with a link that is not the page's headline."""
+    first = next((inner.node for inner in part.all() if inner.node.label == TEXT), part.node)
+    return first.link_chars > MAX_LINK_SHARE * first.chars and not _has_title(part.node)
+
+
 def _continued(body: _Part, parts: list[_Part]) -> list[_Part]:
     """The body with its siblings of the same name, as where adverts interrupt an article."""
     parent = next((part for part in parts if body in part.parts), None)

@@ -36,6 +36,11 @@ LAYOUTS = {
         <div class="xb">{advert}</div><div class="xa">{rest}</div><div>{legal}</div>""",
     "bare": """{notice}<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div>{legal}</div>""",
+    "split": """<div>{menu}</div><main><article><h1>{title}</h1>{start}</article>
+        <div class="xb">{advert}</div><article>{rest}</article>
+        <article><h2><a href="/next">{advert}</a></h2><p>{teaser}</article></main>""",
+    "teased": """<div>{menu}</div><div class="xa"><h1>{title}</h1>{body}</div>
+        <article><p>{teaser}</article><div>{legal}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}
         <tr><td>{legal}</table>""",
 }
