@@ -24,6 +24,8 @@ from matchmart.operators.picking import stack
 
 RANDOM_STARTS = 10
 TOLERANCE = 1e-3
+# This share of the resolution keeps the covariance invertible where coordinates are collinear.
+RIDGE = 0.01
 # Near the edge of the subset, squared distances are told apart to within about half a percent.
 _RINGS_PER_DOUBLING = 128
 
@@ -32,8 +34,8 @@ _RINGS_PER_DOUBLING = 128
 class RobustFit:
     """How to fit tables of a ``bigint`` ``group`` and a ``point``, an array of doubles.
 
-    ``resolution`` is the least spread that each coordinate is taken to have. It keeps the estimate
-    regular where most points agree on a coordinate.
+    Where at least half of a group's points are tied in a coordinate, its fitted spread collapses,
+    and that coordinate's ``resolution`` is added to it. In the others the points set the spread.
     """
 
     resolution: Sequence[float]
@@ -52,7 +54,7 @@ class RobustFit:
             estimates = self._solved(self._rings(points, estimates), self.support)
             settled.append(estimates.where("settled"))
             estimates = estimates.where("NOT settled")
-        return stack(settled).drop("settled")
+        return stack(settled).drop("settled", "tied")
 
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance of ``point`` from the estimate beside it."""
@@ -77,24 +79,36 @@ class RobustFit:
         """How much wider a normal distribution is than its central share ``support``."""
         return self.support / chi_square_share(self._edge, len(self.resolution) + 2)
 
-    def _from_moments(self, moments: np.ndarray) -> tuple[float, np.ndarray]:
+    def _from_moments(self, moments: np.ndarray, tied: int) -> tuple[float, np.ndarray]:
         mean = moments[0, 1:] / moments[0, 0]
         scatter = moments[1:, 1:] / moments[0, 0] - np.outer(mean, mean)
-        root = np.linalg.cholesky(self._consistency * scatter + np.diag(self.resolution) ** 2)
+        floors = [r if tied >> n & 1 else r * RIDGE for n, r in enumerate(self.resolution)]
+        root = np.linalg.cholesky(self._consistency * scatter + np.diag(floors) ** 2)
         inverse = np.linalg.inv(root)
         return 2 * np.log(root.diagonal()).sum(), np.column_stack([-inverse @ mean, inverse])
 
-    def _concentrated(self, rows: np.ndarray, subset: np.ndarray) -> tuple[float, np.ndarray]:
+    def _concentrated(
+        self, rows: np.ndarray, subset: np.ndarray, tied: int
+    ) -> tuple[float, np.ndarray]:
         size, before = math.ceil(self.support * len(rows)), math.inf
-        _, whitening = self._from_moments(subset.T @ subset)
+        _, whitening = self._from_moments(subset.T @ subset, tied)
         while True:
             distances = ((rows @ whitening.T) ** 2).sum(axis=1)
             subset = rows[np.argpartition(distances, size - 1)[:size]]
-            log_det, whitening = self._from_moments(moments := subset.T @ subset)
+            log_det, whitening = self._from_moments(moments := subset.T @ subset, tied)
             if before - log_det < TOLERANCE / 10:
                 return log_det, moments
             before = log_det
 
+    def _groups(self, points: DataFrame) -> DataFrame:
+        """Each ``group``, its number of ``blocks``, and one bit for each ``tied`` coordinate."""
+        values = points.select("group", F.posexplode("point")).groupBy("group", "pos", "col")
+        sizes = F.sum("count").alias("n"), F.max("count").alias("commonest")
+        coordinates = values.count().groupBy("group", "pos").agg(*sizes)
+        tied = F.expr("sum(if(2 * commonest >= n, shiftleft(1L, pos), 0)) AS tied")
+        blocks = F.ceil(F.max("n") / self.block_rows).alias("blocks")
+        return store(coordinates.groupBy("group").agg(blocks, tied))
+
     def _block_subsets(self, points: DataFrame) -> DataFrame:
         def search(_: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             block = pa.Table.from_batches(batches)
@@ -102,16 +116,17 @@ class RobustFit:
             chance = np.random.default_rng(0)
             starts = [rows, np.median(rows, axis=0, keepdims=True)]
             starts += [chance.choice(rows, rows.shape[1]) for _ in range(RANDOM_STARTS)]
-            _, best = min((self._concentrated(rows, s) for s in starts), key=lambda fit: fit[0])
-            yield [block["group"][0].as_py()], [best[np.triu_indices(len(best))]]
-
-        sizes = points.groupBy("group").agg(F.ceil(F.count("*") / self.block_rows).alias("blocks"))
-        blocks = spread_join(points, store(sizes), ["group"]).selectExpr(
-            "group", "point", "concat_ws('/', group, pmod(xxhash64(point), blocks)) AS block"
-        )
-        subsets = map_groups(blocks, "block", ["point"], search, "group BIGINT, sums ARRAY<DOUBLE>")
+            group, tied = (block[name][0].as_py() for name in ("group", "tied"))
+            _, best = min((self._concentrated(rows, s, tied) for s in starts), key=lambda f: f[0])
+            yield [group], [tied], [best[np.triu_indices(len(best))]]
+
+        block = F.expr("concat_ws('/', group, pmod(xxhash64(point), blocks)) AS block")
+        blocks = spread_join(points, self._groups(points), ["group"])
+        blocks = blocks.select("group", "tied", "point", block)
+        schema = "group BIGINT, tied BIGINT, sums ARRAY<DOUBLE>"
+        subsets = map_groups(blocks, "block", ["point"], search, schema)
         sums = (F.sum(F.col("sums")[n]) for n in range(math.comb(len(self._terms) + 1, 2)))
-        pooled = subsets.groupBy("group").agg(F.array(*sums).alias("sums"))
+        pooled = subsets.groupBy("group", "tied").agg(F.array(*sums).alias("sums"))
         return pooled.withColumns({"log_det": F.lit(math.inf), "ring": F.lit(0)})
 
     def _rings(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -121,7 +136,7 @@ class RobustFit:
         sums = (f"sum({a} * {b})" for a, b in combinations_with_replacement(self._terms, 2))
         return (
             spread_join(points, estimates, ["group"])
-            .groupBy("group", "log_det", ring)
+            .groupBy("group", "tied", "log_det", ring)
             .agg(F.expr(f"array({', '.join(sums)}) AS sums"))
         )
 
@@ -135,11 +150,14 @@ class RobustFit:
             taken = np.clip((share * counts.sum() - np.cumsum(counts)) / counts + 1, 0, 1)
             upper = np.zeros((len(self._terms),) * 2)
             upper[np.triu_indices(len(upper))] = taken @ sums
-            log_det, whitening = self._from_moments(upper + np.triu(upper, 1).T)
+            tied = rows["tied"][0].as_py()
+            log_det, whitening = self._from_moments(upper + np.triu(upper, 1).T, tied)
             settled = rows["log_det"][0].as_py() - log_det < TOLERANCE
-            yield [group], [log_det], [whitening.ravel()], [bool(settled)]
+            yield [group], [tied], [log_det], [whitening.ravel()], [bool(settled)]
 
-        schema = "group BIGINT, log_det DOUBLE, whitening ARRAY<DOUBLE>, settled BOOLEAN"
+        schema = (
+            "group BIGINT, tied BIGINT, log_det DOUBLE, whitening ARRAY<DOUBLE>, settled BOOLEAN"
+        )
         return store(map_groups(rings, "group", ["ring"], solve, schema))
 
 

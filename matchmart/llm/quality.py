@@ -31,7 +31,7 @@ COUNTS = (
     "n_capitals",
 )
 
-# Each coordinate of a document's point, with the difference in it that is too small to matter.
+# Each coordinate of a document's point, with the spread it is given where most peers are tied.
 # Logarithms and arcsine roots make sizes and shares roughly normal.
 COORDINATES = {
     "ln(n_words)": 1.0,

@@ -58,6 +58,18 @@ def test_what_is_usual_depends_on_language_and_source(spark):
     assert rows_of(found.where("distance IS NULL"), "doc_id", "kept") == [(203, True)]
 
 
+def test_the_spread_of_the_peers_decides_on_moderate_outliers(spark):
+    def with_numbers(seed, count):
+        return f"{prose(seed, 200 + seed - count)} {prose(seed, count, '0123456789')}"
+
+    rows = [(n, with_numbers(n, 6 + n % 5), "en", "news") for n in range(60)]
+    rows += [(100 + n, with_numbers(n, 5 + n * 37 % 70), "en", "tables") for n in range(60)]
+    # About 30% digits.
+    rows += [(200, with_numbers(30, 69), "en", "news"), (201, with_numbers(30, 69), "en", "tables")]
+
+    assert rows_of(judge_quality(documents(spark, rows)).where("NOT kept"), "doc_id") == [(200,)]
+
+
 def test_odd_rows(spark):
     plain = numbered(["a a a a", "a b c\na b c\n \n \na b c ", "é\xa0é\x0b<#>", "x y z x y"])
     found = judge_quality(documents(spark, plain + odd_rows()))
