@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,7 +41,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 @contextmanager
 def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a block."""
+    """Give a session setting another value for the length of a block.
+
+    Queries that other threads start in the same session meanwhile see that value too.
+    """
     before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
@@ -71,6 +75,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def share_library(spark: SparkSession) -> None:
+    """Tell a local session's Python workers where the library is. Clusters use ``--py-files``."""
+    if runs_in_one_process(spark):
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
+
+
 def lasting_partitions(spark: SparkSession) -> int:
     """How many partitions to give state that keeps their number: those of the session's shuffles.
 
@@ -87,7 +97,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not runs_in_one_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="matchmart-")
     if context.getCheckpointDir() is None:
