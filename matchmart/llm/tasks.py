@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchmart.runtime import changed_setting, runs_in_one_process, spool
+from matchmart.runtime import changed_setting, share_library, spool
 
 BATCH_BYTES = 2**21
 _BYTES_SENT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -29,12 +28,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def prepare_workers(spark: SparkSession) -> None:
     """Keep the batches sent to Python small, unless the session has chosen their size.
 
-    The workers of a local session are also told where the library is. Clusters use ``--py-files``.
+    The setting stays, because the results are lazy and run with the session's settings of that time.
     """
     if spark.conf.get(_BYTES_SENT, None) is None:
         spark.conf.set(_BYTES_SENT, BATCH_BYTES)
-    if runs_in_one_process(spark):
-        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
+    share_library(spark)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -65,15 +63,21 @@ def map_groups(
     order: Sequence[Column | str],
     work: Callable[[object, Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
+    spread: bool = False,
 ) -> DataFrame:
-    """Call ``work`` with each non-null ``key`` and a stream of its rows, sorted by ``order``."""
+    """Call ``work`` with each non-null ``key`` and a stream of its rows, sorted by ``order``.
+
+    ``spread`` keeps Spark from merging small partitions, for work that is heavy for its bytes.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         runs = (run for batch in _bounded(batches, BATCH_BYTES) for run in _runs(batch, key))
         for value, group in groupby(runs, lambda run: run[key][0].as_py()):
             yield from work(value, group)
 
-    return _map_partitions(rows.repartition(key).sortWithinPartitions(key, *order), each, schema)
+    tasks = [shuffle_partitions(rows.sparkSession)] if spread else []
+    dealt = rows.repartition(*tasks, key)
+    return _map_partitions(dealt.sortWithinPartitions(key, *order), each, schema)
 
 
 def values(batch: pa.RecordBatch) -> Iterator[tuple]:
