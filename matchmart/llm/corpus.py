@@ -22,6 +22,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table with ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def document_id() -> Column:
     """The id, as ``bigint``."""
     return F.col("doc_id").cast("long").alias("doc_id")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm import bpe, language, packing
-from matchmart.llm.corpus import document_text, read_documents, read_pages
+from matchmart.llm.corpus import document_text, read_documents, read_embeddings, read_pages
+from matchmart.llm.embedding_dedup import near_vectors
 from matchmart.llm.exact_dedup import exact_copies
 from matchmart.llm.html_text import infer_wrappers, main_text
 from matchmart.llm.line_dedup import without_common_lines
@@ -12,6 +13,10 @@ from matchmart.llm.near_dedup import near_copies
 from matchmart.llm.personal_data import DETECTORS, Sanitiser
 from matchmart.llm.quality import judge_quality
 from matchmart.llm.substring_dedup import without_repeated_passages
+from matchmart.llm.tasks import store
+from matchmart.llm.token_alignment import TokenizerPair, align, count_pairs, score_links
+from matchmart.llm.token_bytes import ByteLevelTokenizer, PieceTokenizer
+from matchmart.llm.vector_shards import Target
 from matchmart.llm.vocabulary import tokenizer_file
 
 
@@ -113,3 +118,30 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sha2(document_text(), 256).alias("sanitised_sha256"),
         )
     )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its linked ids are."""
+    pair = TokenizerPair(
+        ByteLevelTokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir)),
+        PieceTokenizer(tokenizer_file("piece_bpe_32k.model", tokenizer_dir)),
+    )
+    aligned = align(read_documents(spark, data_dir), pair, written=True).selectExpr(
+        "doc_id",
+        "a_ids",
+        "b_ids",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "bigint(size(a_sizes)) AS n_groups",
+        "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+    )
+    aligned = store(aligned)
+    scored = score_links(aligned, count_pairs(aligned, pair), pair)
+    return scored.selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the component that they put it in."""
+    return near_vectors(read_embeddings(spark, data_dir), Target(threshold=0.9))

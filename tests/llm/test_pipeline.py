@@ -22,6 +22,8 @@ def no_documents(spark, tmp_path_factory):
     frame(spark, [], f"{SCHEMA}, n_chars BIGINT").write.parquet(f"{folder}/documents.parquet")
     pages = frame(spark, [], "page_id BIGINT, url STRING, html STRING")
     pages.write.parquet(f"{folder}/pages.parquet")
+    vectors = frame(spark, [], "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    vectors.write.parquet(f"{folder}/embeddings.parquet")
     return str(folder)
 
 
