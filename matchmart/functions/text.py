@@ -75,3 +75,8 @@ def matchweek(label: Column) -> Column:
 def date_key(date: Column) -> Column:
     """A date's lasting id, such as 20240825."""
     return (F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)).cast("bigint")
+
+
+def keyed_date(key: Column) -> Column:
+    """The inverse of ``date_key``."""
+    return F.make_date(*(part.cast("int") for part in (key / 10_000, key / 100 % 100, key % 100)))

@@ -42,6 +42,11 @@ class Table:
         """The staged fields, in the order of a record."""
         return [field.name for field in self.fields]
 
+    @property
+    def lasting_fields(self) -> list[Field]:
+        """The fields that a warehouse can give back. It stores a match's date as the date's id."""
+        return [field for field in self.fields if field.stored or field.name == "full_date"]
+
     def requires(self, field: Field) -> bool:
         """Whether the field may not be empty."""
         return field.required or field.name in self.key

@@ -1,8 +1,9 @@
 """Parquet tables with one row per key, kept in a versioned folder.
 
 An upsert writes only the rows that it changes, and readers prefer those to older rows of the same
-key. Rows are partitioned by a bucket of their key, and a lookup reads only the buckets of the keys
-that it is given. The cost of a merge thus follows the size of the batch, not that of the table.
+key. Files and their pages hold ranges of an id, and a lookup hands the ranges of its keys to the
+scan. Ids rise with time, so a week's batch meets the latest pages however many clubs it is for: the
+cost of a merge follows the size of the batch, not that of the table.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,35 +12,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.operators.picking import first_per, stack
-from matchmart.runtime import concurrently, lasting_partitions
+from matchmart.operators.comparing import differences
+from matchmart.operators.picking import first_per
+from matchmart.operators.pruning import covering_filter
+from matchmart.runtime import concurrently, measured_checkpoint
+from matchmart.sources.layout import in_key_ranges, searchable_by
 from matchmart.sources.tables import empty_table
-from matchmart.sources.versions import Change, Version, VersionedFolder
-
-_BUCKET = "bucket"
-
-
-def near_by_club(id_column: str) -> tuple[str, ...]:
-    """Keeps a club's rows with close ids together, and spreads a large club over many buckets."""
-    return "club_id", f"{id_column} div 4096"
-
-
-def _in_turn(batches: Sequence[DataFrame]) -> DataFrame:
-    return stack(rows.withColumn("_batch", F.lit(turn)) for turn, rows in enumerate(batches))
+from matchmart.sources.versions import Change, Version, VersionedFolder, written_in
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table's name, schema and key. Null is a key value like any other.
 
-    Rows share a bucket if they agree in the SQL expressions ``near``, by default the whole key. The
-    number of buckets follows the session that created the table or last compacted it.
+    Rows are stored in the order of the key column ``ranged_by``, and then of the others.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
-    near: tuple[str, ...] = ()
+    ranged_by: str | None = None
 
     def exists(self, version: Version) -> bool:
         """Whether the table has been written."""
@@ -47,62 +39,86 @@ class KeyedTable:
 
     def read(self, version: Version) -> DataFrame:
         """The table as of ``version``; typed and empty if it was never written."""
-        base, *later = self._batches(version)
-        if not later:
+        paths = version.paths(self.name)
+        base, later = (self._scan(version.spark, part) for part in (paths[:1], paths[1:]))
+        if len(paths) <= 1:
             return base
-        changed = later[0] if len(later) == 1 else self._newest(_in_turn(later))
-        return self._filter(base, changed, "left_anti").unionByName(changed)
+        changed = later if len(paths) == 2 else self._newest(_with_version(later))
+        return self._filter(base, later, "left_anti").unionByName(changed)
 
     def lookup(self, version: Version, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key is in ``keys``, which should be cheap to read twice."""
-        if not self.exists(version):
-            return self._empty(version.spark)
-        keys = keys.to(self._empty(version.spark).select(*self.key).schema)
-        touched = keys.agg(F.collect_set(self._bucket(version))).first()[0]
-        batches = self._batches(version, F.col(_BUCKET).isin(touched))
-        if len(batches) == 1:
-            return self._filter(batches[0], keys, "left_semi")
-        return self._newest(self._filter(_in_turn(batches), keys, "left_semi"))
+        """The stored rows whose key is in ``keys``, which should be cheap to read again."""
+        return self._lookups([version], keys)[0] if self.exists(version) else self.read(version)
+
+    def between(self, earlier: Version, later: Version) -> list[DataFrame]:
+        """The rows of both versions, leaving out keys that cannot differ.
+
+        Unless the table was rewritten in between, those are all but the keys written since.
+        """
+        before, after = earlier.paths(self.name), later.paths(self.name)
+        if before == after:
+            return [self._empty(later.spark)] * 2
+        if before[:1] != after[:1]:
+            return [self.read(earlier), self.read(later)]
+        written = self._scan(later.spark, sorted(set(before) ^ set(after)))
+        return self._lookups([earlier, later], written)
 
     def last_batch(self, version: Version) -> DataFrame:
         """The rows that were written most recently."""
-        return self._batches(version)[-1]
+        return self._scan(version.spark, version.paths(self.name)[-1:])
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
         """Store ``rows``, one per key, in place of any stored rows with the same keys."""
-        if self.exists(change.before):
-            self._write(rows, change.after, change.extend(self.name))
-        else:
-            self._create(change, rows)
+        self._write(rows, change.extend(self.name))
+
+    def mirror(self, change: Change, rows: DataFrame) -> None:
+        """Make the table equal ``rows``. It is rewritten only if keys have gone."""
+        if not self.exists(change.before):
+            return self.upsert(change, rows)
+        stored = self.read(change.before)
+        found, counts = measured_checkpoint(
+            differences(stored, rows.to(stored.schema), self.key),
+            all=F.count("*"),
+            present=F.count("new"),
+        )
+        present = found.where("new IS NOT NULL").select(*self.key, "new.*")
+        if counts["present"] < counts["all"]:
+            unchanged = self._filter(stored, found, "left_anti")
+            self._write(unchanged.unionByName(present), change.replace(self.name))
+        elif counts["present"]:
+            self.upsert(change, present)
 
     def compact(self, change: Change) -> None:
         """Rewrite the table without its superseded rows, so that reading it is a plain scan."""
         if len(change.before.paths(self.name)) > 1:
-            self._create(change, self.read(change.before))
+            self._write(self.read(change.before), change.replace(self.name))
 
     def _empty(self, spark: SparkSession) -> DataFrame:
         return empty_table(spark, self.schema)
 
-    def _bucket(self, version: Version) -> Column:
-        buckets = version.progress[f"{self.name}_buckets"]
-        return F.expr(f"int(pmod(xxhash64({', '.join(self.near or self.key)}), {buckets}))")
+    def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*paths) if paths else self._empty(spark)
 
-    def _batches(self, version: Version, wanted: Column | str = "true") -> list[DataFrame]:
-        reader = version.spark.read.schema(f"{self.schema}, {_BUCKET} INT")
-        scans = [reader.parquet(path).where(wanted) for path in version.paths(self.name)]
-        return [scan.drop(_BUCKET) for scan in scans] or [self._empty(version.spark)]
+    def _lookups(self, versions: Sequence[Version], keys: DataFrame) -> list[DataFrame]:
+        keys = keys.to(self._empty(keys.sparkSession).select(*self.key).schema)
+        near_keys = covering_filter(keys, self.key)
 
-    def _create(self, change: Change, rows: DataFrame) -> None:
-        change.after.progress[f"{self.name}_buckets"] = lasting_partitions(rows.sparkSession)
-        self._write(rows, change.after, change.replace(self.name))
+        def found(version: Version) -> DataFrame:
+            rows = self._filter(self._candidates(version, near_keys), keys, "left_semi")
+            return self._newest(rows) if version.paths(self.name)[1:] else rows.drop("_version")
 
-    def _write(self, rows: DataFrame, version: Version, path: str) -> None:
+        return [found(version) for version in versions]
+
+    def _candidates(self, version: Version, near_keys: Column) -> DataFrame:
+        return _with_version(self._scan(version.spark, version.paths(self.name))).where(near_keys)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        order = sorted(self.key, key=lambda column: column != self.ranged_by)
         declared = rows.to(self._empty(rows.sparkSession).schema)
-        placed = declared.withColumn(_BUCKET, self._bucket(version)).hint("rebalance", _BUCKET)
-        placed.sortWithinPartitions(_BUCKET, *self.key).write.partitionBy(_BUCKET).parquet(path)
+        in_key_ranges(declared, order).write.options(**searchable_by(self.key)).parquet(path)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per(rows, self.key, [F.desc("_batch")]).drop("_batch")
+        return first_per(rows, self.key, [F.desc("_version")]).drop("_version")
 
     def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.selectExpr(*(f"{column} AS _{column}" for column in self.key))
@@ -114,3 +130,7 @@ def compact(folder: VersionedFolder, tables: Iterable[KeyedTable]) -> None:
     """Rewrite those of the tables that have been changed since they were last written whole."""
     with folder.change() as change:
         concurrently(folder.spark, lambda table: table.compact(change), tables)
+
+
+def _with_version(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("_version", written_in())

@@ -1,9 +1,11 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from collections.abc import Iterable
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchmart.schemas.feeds import FEEDS, Feed, statistics_feed
 from matchmart.sources import files
@@ -17,6 +19,10 @@ class Feeds(NamedTuple):
     fixtures: DataFrame
     statistics: DataFrame
 
+    def fetched_before(self, cut_off: datetime) -> "Feeds":
+        """The feeds as they were at an earlier time."""
+        return Feeds._make(rows.where(F.col("fetched_at") < F.lit(cut_off)) for rows in self)
+
 
 def _path(data_dir: str, feed: Feed) -> str:
     return f"{data_dir}/{feed.name}.parquet"

@@ -68,9 +68,9 @@ class Change:
         return self.after.paths(dataset)[-1]
 
 
-def written_in() -> Column:
+def written_in(file_path: str = "_metadata.file_path") -> Column:
     """For a row scanned from a dataset's files, the number of the version that wrote it."""
-    subfolder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+    subfolder = F.split_part(F.col(file_path), F.lit("/"), F.lit(-2))
     return F.substring_index(subfolder, "-", 1).cast("bigint")
 
 
@@ -85,10 +85,16 @@ class VersionedFolder:
         """The newest published state; an empty one if nothing has been published."""
         names = files.names_in(self.spark, f"{self.root}/_versions")
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
+        return self.at(max(numbers, default=0))
+
+    def at(self, number: int) -> Version:
+        """The state that was published under this number. Number 0 is the empty one."""
+        if number == 0:
             return Version(self.spark, self.root)
-        manifest = json.loads(files.read_text(self.spark, self._manifest(max(numbers))))
-        return Version(self.spark, self.root, max(numbers), **manifest)
+        if not files.exists(self.spark, self._manifest(number)):
+            raise FileNotFoundError(f"There is no version {number} in {self.root}")
+        manifest = json.loads(files.read_text(self.spark, self._manifest(number)))
+        return Version(self.spark, self.root, number, **manifest)
 
     @contextmanager
     def change(self, from_scratch: bool = False) -> Iterator[Change]:

@@ -12,10 +12,10 @@ Every stored row records where it came from:
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.functions.text import date_key
+from matchmart.functions.text import date_key, keyed_date
 from matchmart.operators.counting import rows_per
 from matchmart.operators.joining import spread_join
 from matchmart.operators.merging import upserted
@@ -31,8 +31,9 @@ from matchmart.schemas.star import (
     TABLES,
     Table,
 )
-from matchmart.sources.keyed import KeyedTable, near_by_club
-from matchmart.sources.versions import Change, Version
+from matchmart.sources.keyed import KeyedTable
+from matchmart.sources.tables import empty_table
+from matchmart.sources.versions import Change, Version, VersionedFolder
 from matchmart.star.build import Star
 
 _LINEAGE = ("run_id", "delivery_id", "first_delivery_id", "first_run_id", "created_run_id")
@@ -51,8 +52,7 @@ def _declare(table: Table) -> KeyedTable:
     if table in _ASSIGNED_IDS:
         columns.insert(1 + len(table.key), f"{_ASSIGNED_IDS[table]} BIGINT")
     columns += [*(f"{name} BIGINT" for name in _LINEAGE), "created_at TIMESTAMP"]
-    near = ("club_id", "year(full_date)") if table is DIM_DATE else near_by_club(table.key[0])
-    return KeyedTable(table.name, ", ".join(columns), (*CLUB, *table.key), near)
+    return KeyedTable(table.name, ", ".join(columns), (*CLUB, *table.key), ranged_by=table.key[0])
 
 
 STORED = {table: _declare(table) for table in TABLES}
@@ -72,6 +72,23 @@ def without_lineage(rows: DataFrame) -> DataFrame:
     return rows.drop(*_LINEAGE, "created_at")
 
 
+def as_built(table: Table, rows: DataFrame) -> DataFrame:
+    """A stored table as the builders give it: ``club_id`` and the lasting fields."""
+    if table is FACT_MATCH and "full_date" not in rows.columns:
+        rows = rows.withColumn("full_date", keyed_date(F.col("date_id")))
+    return rows.select(*CLUB, *(field.name for field in table.lasting_fields))
+
+
+def as_text(table: Table) -> list[Column]:
+    """A row's ``table_name``, its ``row_key`` and its other lasting ``fields``."""
+    others = (field.name for field in table.lasting_fields if field.name not in table.key)
+    return [
+        F.lit(table.name).alias("table_name"),
+        F.concat_ws("/", *table.key).alias("row_key"),
+        F.array(*(F.col(name).cast("string") for name in others)).alias("fields"),
+    ]
+
+
 def stored_matches(tables: Star) -> DataFrame:
     """The stored matches with ``full_date`` and their number of outfield and keeper rows."""
     key = ["club_id", "match_id"]
@@ -86,22 +103,11 @@ def stored_matches(tables: Star) -> DataFrame:
 
 def stored_records(tables: Star) -> DataFrame:
     """Every stored row as text, as it would be staged, with the run and deliveries behind it."""
-    dates = tables[DIM_DATE].select("club_id", "date_id", "full_date")
-    matches = spread_join(tables[FACT_MATCH], dates, ["club_id", "date_id"], "left")
-
-    def as_text(table: Table, rows: DataFrame) -> DataFrame:
-        others = [name for name in _values(table) if name in rows.columns]
-        return rows.select(
-            "club_id",
-            F.lit(table.name).alias("table_name"),
-            F.concat_ws("/", *table.key).alias("row_key"),
-            F.array(*(F.col(name).cast("string") for name in others)).alias("fields"),
-            "run_id",
-            "delivery_id",
-            "first_delivery_id",
-        )
-
-    return stack(as_text(table, rows) for table, rows in {**tables, FACT_MATCH: matches}.items())
+    dated = tables[FACT_MATCH].withColumn("full_date", keyed_date(F.col("date_id")))
+    return stack(
+        rows.select(*CLUB, *as_text(table), "run_id", "delivery_id", "first_delivery_id")
+        for table, rows in {**tables, FACT_MATCH: dated}.items()
+    )
 
 
 def merge(change: Change, loads: Star) -> None:
@@ -130,6 +136,24 @@ def merge_summary(change: Change, tables: Star) -> None:
     _merge(change, stamped)
 
 
+def mirror(tables: Star, folder: VersionedFolder) -> Version:
+    """Make a folder hold exactly these built tables, and write only what differs.
+
+    Its rows have no ``stat_id`` and do not say where they came from, so runs cannot be loaded into it.
+    """
+    with folder.change() as change:
+
+        def store(table: Table) -> None:
+            rows = as_built(table, tables[table])
+            if table in (DIM_DATE, FACT_MATCH):
+                rows = rows.withColumn("date_id", date_key(F.col("full_date")))
+            declared = empty_table(folder.spark, STORED[table].schema)
+            STORED[table].mirror(change, stack([declared, rows]))
+
+        concurrently(folder.spark, store, TABLES)
+    return folder.current()
+
+
 def inserted_per_run(change: Change) -> DataFrame:
     """How many rows each delivery that was merged in ``change`` has inserted, counted from files.
 

@@ -12,7 +12,7 @@ from matchmart.feeds.listings import LIST_ORDER, listing_count
 from matchmart.functions import results
 from matchmart.operators.picking import without_copies
 from matchmart.schemas.feeds import RUN
-from matchmart.sources.keyed import KeyedTable, near_by_club
+from matchmart.sources.keyed import KeyedTable
 from matchmart.sources.versions import Version, VersionedFolder
 from matchmart.star.facts import outfield_rows
 from matchmart.streaming.sinks import append_rows, apply_batches
@@ -35,17 +35,20 @@ MATCHES = KeyedTable(
     """club_id BIGINT, match_id BIGINT, kickoff STRING, status STRING, home_goals INT,
     away_goals INT, result STRING, first_fetched_at TIMESTAMP""",
     key=("club_id", "match_id"),
-    near=near_by_club("match_id"),
+    ranged_by="match_id",
 )
 SEASON_RECORDS = CorrectedTotals(
     current=KeyedTable(
         "match_shares",
         f"{_bigints('club_id', 'match_id', 'ord', *_RECORD)}, season INT",
         key=("club_id", "match_id"),
-        near=near_by_club("match_id"),
+        ranged_by="match_id",
     ),
     totals=KeyedTable(
-        "records", f"club_id BIGINT, season INT, {_bigints(*_RECORD)}", key=("club_id", "season")
+        "records",
+        f"club_id BIGINT, season INT, {_bigints(*_RECORD)}",
+        key=("club_id", "season"),
+        ranged_by="season",
     ),
     amounts=_RECORD,
     order=("ord",),
@@ -55,13 +58,13 @@ PLAYER_TOTALS = CorrectedTotals(
         "listing_shares",
         _bigints("club_id", "match_id", "player_id", *LIST_ORDER, *_PLAYER_SUMS),
         key=("club_id", "match_id", "player_id"),
-        near=near_by_club("match_id"),
+        ranged_by="match_id",
     ),
     totals=KeyedTable(
         "player_totals",
         _bigints("club_id", "player_id", *_PLAYER_SUMS),
         key=("club_id", "player_id"),
-        near=near_by_club("player_id"),
+        ranged_by="player_id",
     ),
     amounts=_PLAYER_SUMS,
     order=LIST_ORDER,

@@ -18,7 +18,6 @@ API_HOURS = KeyedTable(
     """window_start TIMESTAMP, endpoint STRING, requests BIGINT, rate_limited BIGINT,
     failed BIGINT, retries BIGINT, min_remaining INT""",
     key=("window_start", "endpoint"),
-    near=("unix_seconds(window_start) div 86400",),
 )
 
 

@@ -1,19 +1,48 @@
-"""Measuring how much of the stored tables a job reads."""
+"""Measuring how much of the stored tables a job reads, by Spark's own scan metrics."""
+
+from collections import Counter
 
 from matchmart.sources.keyed import KeyedTable
 
 
+def _file_scans(plan):
+    kind = plan.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        yield plan
+    elif kind == "AdaptiveSparkPlanExec":
+        yield from _file_scans(plan.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        yield from _file_scans(plan.plan())
+    else:
+        children = plan.children()
+        for place in range(children.size()):
+            yield from _file_scans(children.apply(place))
+
+
+def rows_scanned(rows):
+    """Run a query, and count the rows that it read from each dataset of a versioned folder."""
+    rows.toArrow()
+    read = Counter()
+    for scan in _file_scans(rows._jdf.queryExecution().executedPlan()):
+        dataset = scan.relation().inputFiles()[0].split("/0000")[0].rpartition("/")[2]
+        read[dataset] += scan.metrics().apply("numOutputRows").value()
+    return read
+
+
+def final_plan(rows):
+    """Run a query, and return the plan that it ended up with."""
+    rows.toArrow()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def lookups_measured(monkeypatch):
     """A list that gets the table's name and the rows scanned, for each scan of a lookup."""
-    scans, batches = [], KeyedTable._batches
+    scans, candidates = [], KeyedTable._candidates
 
-    def measured(table, version, *wanted):
-        found = batches(table, version, *wanted)
-        for rows in found if wanted else ():
-            rows.collect()
-            scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-            scans.append((table.name, scan.metrics().apply("numOutputRows").value()))
-        return found
+    def measured(table, *arguments):
+        rows = candidates(table, *arguments)
+        scans.append((table.name, rows_scanned(rows).total()))
+        return rows
 
-    monkeypatch.setattr(KeyedTable, "_batches", measured)
+    monkeypatch.setattr(KeyedTable, "_candidates", measured)
     return scans

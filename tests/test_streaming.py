@@ -66,7 +66,7 @@ def test_items_land_in_a_folder_per_endpoint_whatever_its_name(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["stream_team_record", "stream_player_totals"])
-def test_a_small_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path, monkeypatch, name):
+def test_a_small_batch_reads_only_the_pages_that_it_touches(spark, tmp_path, monkeypatch, name):
     def arrive(run, clubs):
         for table, row_of in {
             "fixtures": lambda club: fixture(1, home=club),
@@ -75,8 +75,8 @@ def test_a_small_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path, m
             add_file(tmp_path / "input", table, [fetched([row_of(c)], run, c)[0] for c in clubs])
         return STREAMS[name](spark, f"{tmp_path}/input", f"{tmp_path}/output")
 
-    arrive(1, range(200))
+    arrive(1, range(8000))
     scans = lookups_measured(monkeypatch)
 
-    assert arrive(2, [0, 199]).count() == 200
-    assert len(scans) == 2 and all(2 <= rows < 70 for _, rows in scans)
+    assert arrive(2, [0, 7999]).count() == 8000
+    assert len(scans) == 2 and all(2 <= rows < 0.3 * 8000 for _, rows in scans)
