@@ -1,6 +1,7 @@
 """The fields and value types that the API really sends, which declared schemas would hide."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchmart.feeds.responses import judged
 from matchmart.operators.picking import without_copies
+from matchmart.runtime import share_library
 
 # JSON's name for each type that its values are read as.
 _KINDS = {
@@ -20,6 +22,7 @@ _KINDS = {
     bool: "boolean",
     type(None): "null",
 }
+_VALUE_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{}]|[\w.+-]+')
 
 
 def observed_schema(responses: DataFrame) -> DataFrame:
@@ -27,6 +30,7 @@ def observed_schema(responses: DataFrame) -> DataFrame:
 
     A path reads like ``$.response[].team.id``. It is ``mixed`` if it has several kinds but null.
     """
+    share_library(responses.sparkSession)
     good = judged(without_copies(responses.where("http_status = 200"))).where("good")
     found = good.select("endpoint", "fetched_at", F.inline(_census()("body")))
     # A path has at most six rows.
@@ -43,11 +47,28 @@ def observed_schema(responses: DataFrame) -> DataFrame:
     )
 
 
+def load_any_depth(document: str) -> object:
+    """A valid JSON document's value, with all numbers as floats."""
+    try:
+        return json.loads(document, parse_int=float)
+    except RecursionError:
+        unfinished = [[]]
+    for token in _VALUE_OR_BRACKET.findall(document):
+        if token in "[{":
+            unfinished.append([])
+        elif token in "]}":
+            parts = unfinished.pop()
+            unfinished[-1].append(parts if token == "]" else dict(zip(parts[::2], parts[1::2])))
+        else:
+            unfinished[-1].append(json.loads(token, parse_int=float))
+    return unfinished[0][0]
+
+
 def _census():
     """A function that counts a document's values by path and kind. SQL cannot walk to any depth."""
 
     def walk(body: str) -> Iterator[tuple[str, str]]:
-        waiting = [("$", json.loads(body, parse_int=float))]
+        waiting = [("$", load_any_depth(body))]
         while waiting:
             path, value = waiting.pop()
             yield path, _KINDS[type(value)]
