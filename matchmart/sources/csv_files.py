@@ -6,17 +6,21 @@ order, or is null if their number is wrong. All seven files can then be checked
 and a text that breaks its type can still be reported as it was written.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.text import to_type
+from matchmart.runtime import spool
 from matchmart.schemas.feeds import FETCH_COLUMNS, FETCH_SCHEMA
 from matchmart.schemas.star import FACT_MATCH, TABLES, Table
-from matchmart.sources import files
+from matchmart.sources import files, splitting
 from matchmart.sources.json_files import TIMESTAMP_FORMAT
 
+log = logging.getLogger(__name__)
+
 # Quotes are doubled, a backslash is an ordinary character and blanks are kept.
 _DIALECT = {
     "escape": '"',
@@ -27,7 +31,7 @@ _DIALECT = {
 _MALFORMED = "_malformed"
 _READING = {**_DIALECT, "columnNameOfCorruptRecord": _MALFORMED}
 
-# Line breaks inside fields keep a file from being split between tasks, so files stay small.
+# Line breaks inside fields make a file costly to divide between tasks, so files stay small.
 _RECORDS_PER_FILE = 1_000_000
 
 
@@ -39,6 +43,35 @@ def _file_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(header=True, multiLine=True, **_READING)
 
 
+def _read(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The files' records with their ``source_file``. Large files are divided between tasks.
+
+    That goes by counting quotes. If one of them has stray quotes, each is read by a single task.
+    """
+    scan = _file_reader(spark).schema(schema).csv(list(paths))
+    whole = scan.withColumn("source_file", F.col("_metadata.file_path"))
+    if not splitting.any_large(spark, paths):
+        return whole
+    try:
+        records = splitting.records_of_large_files(spark, paths, splitting.CSV)
+    except splitting.IrregularFile as irregular:
+        log.warning("Reading files whole, as the quoting of %s is irregular", irregular)
+        return whole
+    return whole.where(~splitting.is_large(spark)).union(_parsed(records, schema))
+
+
+def _parsed(records: DataFrame, schema: str) -> DataFrame:
+    """Record texts as the file reader gives them: without header, empty lines and CRLF line ends."""
+    text = r"IF(endswith(text, '\r'), replace(left(text, length(text) - 1), '\r\n', '\n'), text)"
+    filled = records.withColumn("text", F.expr(text)).where("text != ''")
+    headers = filled.groupBy("source_file").agg(F.min("record_index").alias("record_index"))
+    lines = filled.join(spool(headers), headers.columns, "left_anti")
+    # Spark reads a blank text as a record of nulls, though it has only one field.
+    line = F.expr("""IF(text RLIKE r'[^\x00-\x20]', text, '"' || text || '"')""")
+    parsed_once = F.explode(F.array(F.from_csv(line, schema, _READING))).alias("row")
+    return lines.select("source_file", parsed_once).select("row.*", "source_file")
+
+
 def write_table(rows: DataFrame, table: Table, folder: str) -> None:
     """Write the fetch columns and the table's staged fields, with headers. Empty text is null."""
     rows.select(*FETCH_COLUMNS, *table.field_names).write.options(
@@ -49,7 +82,7 @@ def write_table(rows: DataFrame, table: Table, folder: str) -> None:
 def read_table(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     """Read a table's files with its staged fields as text. No files give no rows."""
     schema = f"{FETCH_SCHEMA}, {_text_schema(table.field_names)}"
-    return _file_reader(spark).schema(schema).csv(list(paths))
+    return _read(spark, paths, schema)
 
 
 def read_by_header(spark: SparkSession, table: Table, path: str) -> DataFrame:
@@ -59,7 +92,7 @@ def read_by_header(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """
     paths = [path] if files.exists(spark, path) else []
     header = _file_reader(spark).csv(paths).columns if paths else []
-    rows = _file_reader(spark).schema(_text_schema(header or table.field_names)).csv(paths)
+    rows = _read(spark, paths, _text_schema(header or table.field_names))
     lacking = [field for field in table.fields if field.name not in rows.columns]
     return rows.withColumns({field.name: F.lit(field.default).cast("string") for field in lacking})
 

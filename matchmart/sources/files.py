@@ -16,6 +16,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -6,18 +6,21 @@ for exchange with tools that expect one document per file.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkValueError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.bodies import STRICT_JSON, parse_whole
+from matchmart.functions.nesting import folded, let
 from matchmart.operators.picking import Order
 from matchmart.operators.sequences import POSITION, sliced
-from matchmart.sources import files
+from matchmart.sources import files, splitting
 
 # Spark's default format for text files drops the microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _LOSSLESS = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT}
+_MALFORMED = "Malformed JSON array file: "
 
 
 def write_lines(rows: DataFrame, folder: str) -> None:
@@ -33,7 +36,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFr
 def write_arrays(rows: DataFrame, folder: str, order: Order, rows_per_file: int = 2000) -> None:
     """Write the rows, in ``order``, into files that each hold one indented JSON array.
 
-    Such a file can only be written and read whole, so none gets more than ``rows_per_file`` rows.
+    Such a file can only be written whole, so none gets more than ``rows_per_file`` rows.
     """
     document = F.to_json(F.struct(*rows.columns), {**_LOSSLESS, "pretty": "true"})
     element = F.concat(F.lit("  "), F.replace(document, F.lit("\n"), F.lit("\n  ")))
@@ -51,15 +54,37 @@ def read_arrays(spark: SparkSession, paths: Sequence[str], schema: str) -> DataF
     """Read files, or folders of files, that each hold one JSON array.
 
     ``source_file`` and ``element_index`` keep the order of the elements. Missing paths and empty
-    arrays give no rows; a malformed file fails the read.
+    arrays give no rows; a malformed file fails the read. Large files are divided between tasks.
     """
     present = [path for path in paths if files.exists(spark, path)]
-    documents = spark.read.text(present, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        parse_whole(F.col("value"), f"ARRAY<STRUCT<{schema}>>").alias("parsed"),
+    small = spark.read.text(present, wholetext=True).where(~splitting.is_large(spark))
+    arrays = small.selectExpr("_metadata.file_path source_file", "0L first", "0 at_least", "value")
+    if splitting.any_large(spark, present):
+        arrays = arrays.unionByName(_single_elements(spark, present))
+
+    def parse(text: Column) -> Column:
+        return parse_whole(text, f"ARRAY<STRUCT<{schema}>>")
+
+    def checked(elements: Column) -> Column:
+        failure = F.raise_error(F.concat(F.lit(_MALFORMED), F.col("source_file")))
+        return F.when(F.array_size(elements) >= F.col("at_least"), elements).otherwise(failure)
+
+    parsed = F.coalesce(parse(F.col("value")), let(folded(F.col("value")), parse))
+    elements = F.posexplode(let(parsed, checked)).alias("place", "element")
+    return arrays.select("source_file", "first", elements).selectExpr(
+        "source_file", "first + place AS element_index", "element.*"
     )
-    failure = F.raise_error(F.concat(F.lit("Malformed JSON array file: "), F.col("source_file")))
-    elements = F.posexplode(F.coalesce("parsed", failure)).alias("element_index", "element")
-    return documents.select("source_file", elements).select(
-        "source_file", "element_index", "element.*"
+
+
+def _single_elements(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The large files as arrays of one element each. A file is valid if all of these are."""
+    try:
+        records = splitting.records_of_large_files(spark, paths, splitting.JSON_ARRAY)
+    except splitting.IrregularFile as irregular:
+        raise PySparkValueError(f"{_MALFORMED}{irregular}") from irregular
+    return records.selectExpr(
+        "source_file",
+        "record_index AS first",
+        "int(record_index > 0 OR NOT is_last) AS at_least",
+        "IF(record_index = 0, '', '[') || text || IF(is_last, '', ']') AS value",
     )
