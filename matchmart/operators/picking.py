@@ -48,3 +48,9 @@ def first_offer(sources: Sequence[DataFrame], by: Sequence[str], order: Order) -
     """
     offers = stack(rows.withColumn("_source", F.lit(rank)) for rank, rows in enumerate(sources))
     return first_per(offers, by, [F.desc("run_id"), "_source", *order]).drop("_source")
+
+
+def last_offer(sources: Sequence[DataFrame], by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: from the first source that has the key, the last one by ``order``."""
+    offers = stack(rows.withColumn("_source", F.lit(rank)) for rank, rows in enumerate(sources))
+    return first_per(offers, by, ["_source", *map(F.desc, order)]).drop("_source")

@@ -21,23 +21,27 @@ from matchmart.operators.picking import first_offer, first_per
 from matchmart.schemas.feeds import CLUB, FETCH_COLUMNS, RUN
 from matchmart.scope import LEAGUE_NAME
 
+_VENUE = (*FETCH_COLUMNS, "venue.id AS venue_id", "venue.name AS venue_name", "venue.city")
+
 
 def profiles(team_info: DataFrame) -> DataFrame:
     """Each run's profile, which is its first ``team_info`` row."""
     return first_per(team_info, RUN, ["ord"])
 
 
-def dim_team(
-    team_info: DataFrame, fixtures: DataFrame, by: Sequence[str] = CLUB, league: str = LEAGUE_NAME
-) -> DataFrame:
-    """Teams: the profile's, then the home and away side of each fixture."""
-    own = team_info.selectExpr(
+def profiled_teams(team_info: DataFrame) -> DataFrame:
+    """The team of every ``team_info`` row."""
+    return team_info.selectExpr(
         *FETCH_COLUMNS,
         "team.id AS team_id",
         "team.name AS team_name",
         "team.founded AS founded_year",
         "team.logo AS logo_url",
     )
+
+
+def met_teams(fixtures: DataFrame) -> DataFrame:
+    """Both teams of every fixture row, told apart by ``away``."""
     # Choosing field by field, rather than exploding the two structs, lets unused fields go unread.
     fields = {"id": "team_id", "name": "team_name", "logo": "logo_url"}
     flat = (f"teams.{side}.{f} AS {side}_{f}" for side in ("home", "away") for f in fields)
@@ -45,25 +49,37 @@ def dim_team(
         "*", "explode(array(false, true)) AS away"
     )
     chosen = (f"IF(away, away_{field}, home_{field}) AS {name}" for field, name in fields.items())
-    met = sides.selectExpr(*FETCH_COLUMNS, "away", *chosen)
-    teams = first_offer([profiles(own), met], [*by, "team_id"], ["ord", "away"])
+    return sides.selectExpr(*FETCH_COLUMNS, "away", *chosen)
+
+
+def dim_team(
+    team_info: DataFrame, fixtures: DataFrame, by: Sequence[str] = CLUB, league: str = LEAGUE_NAME
+) -> DataFrame:
+    """Teams: the profile's, then the home and away side of each fixture."""
+    sources = [profiles(profiled_teams(team_info)), met_teams(fixtures)]
+    teams = first_offer(sources, [*by, "team_id"], ["ord", "away"])
     return teams.where("team_id IS NOT NULL").withColumn("league", F.lit(league)).drop("away")
 
 
+def home_grounds(team_info: DataFrame) -> DataFrame:
+    """The venue of every ``team_info`` row."""
+    return team_info.selectExpr(*_VENUE, "venue.capacity")
+
+
+def visited_venues(fixtures: DataFrame) -> DataFrame:
+    """The venue of every fixture row."""
+    return fixtures.select(*FETCH_COLUMNS, "fixture.venue").selectExpr(*_VENUE)
+
+
 def dim_venue(team_info: DataFrame, fixtures: DataFrame, by: Sequence[str] = CLUB) -> DataFrame:
     """Venues: the profile's, then each fixture's. The feed uses id 0 for an unknown venue."""
-    common = [*FETCH_COLUMNS, "venue.id AS venue_id", "venue.name AS venue_name", "venue.city"]
-    own = profiles(team_info.selectExpr(*common, "venue.capacity"))
-    visited = fixtures.select(*FETCH_COLUMNS, "fixture.venue").selectExpr(*common)
-    return first_offer([own, visited], [*by, "venue_id"], ["ord"]).where("venue_id != 0")
-
+    sources = [profiles(home_grounds(team_info)), visited_venues(fixtures)]
+    return first_offer(sources, [*by, "venue_id"], ["ord"]).where("venue_id != 0")
 
-def dim_player(squads: DataFrame, statistics: DataFrame, by: Sequence[str] = CLUB) -> DataFrame:
-    """Players: the rosters' entries, then anyone listed for the club in match statistics.
 
-    The statistics must have been read with names and the figure ``position``.
-    """
-    listed = own_listings(statistics).selectExpr(
+def listed_players(listings: DataFrame) -> DataFrame:
+    """The player of every listing, in the shape of a roster's entry."""
+    return listings.selectExpr(
         *FETCH_COLUMNS,
         "block_index",
         "player_index",
@@ -72,7 +88,10 @@ def dim_player(squads: DataFrame, statistics: DataFrame, by: Sequence[str] = CLU
         "player_name AS full_name",
         "position",
     )
-    players = first_offer([roster_entries(squads), listed], [*by, "player_id"], LIST_ORDER)
+
+
+def with_unknowns(players: DataFrame) -> DataFrame:
+    """The players with those fields of their dimension that no feed fills."""
     return players.selectExpr(
         "* EXCEPT (block_index, player_index)",
         "string(NULL) AS nationality",
@@ -82,6 +101,15 @@ def dim_player(squads: DataFrame, statistics: DataFrame, by: Sequence[str] = CLU
     )
 
 
+def dim_player(squads: DataFrame, statistics: DataFrame, by: Sequence[str] = CLUB) -> DataFrame:
+    """Players: the rosters' entries, then anyone listed for the club in match statistics.
+
+    The statistics must have been read with names and the figure ``position``.
+    """
+    sources = [roster_entries(squads), listed_players(own_listings(statistics))]
+    return with_unknowns(first_offer(sources, [*by, "player_id"], LIST_ORDER))
+
+
 def dim_date(fixtures: DataFrame, by: Sequence[str] = CLUB) -> DataFrame:
     """Match dates. A date keeps the season and matchweek of its first fixture row."""
     dated = with_date(fixture_rows(fixtures)).where("full_date IS NOT NULL")

@@ -55,18 +55,34 @@ def match_rows(fixtures: DataFrame) -> DataFrame:
     return _as_match_fact(with_date(fixture_rows(fixtures)))
 
 
+def as_outfield(listings: DataFrame) -> DataFrame:
+    """Listings under the outfield fact's names, with counters zero-filled."""
+    counters = [name for name in _COUNTERS if name in listings.columns]
+    return listings.fillna(0, counters).withColumnsRenamed(_FACT_NAMES)
+
+
+def as_keepers(listings: DataFrame) -> DataFrame:
+    """Listings under the goalkeeper fact's names, with their clean sheets."""
+    kept_clean = clean_sheet(F.col("minutes"), F.col("conceded"))
+    return listings.withColumn("clean_sheet", kept_clean).withColumnsRenamed(_FACT_NAMES)
+
+
+def with_decimals(rows: DataFrame) -> DataFrame:
+    """Outfield rows with rating and accuracy as decimals, null where unreadable."""
+    decimals = {"passes_accuracy": PERCENTAGE, "rating": RATING}
+    return rows.withColumns(
+        {name: to_decimal(F.col(name), decimals[name]) for name in decimals if name in rows.columns}
+    )
+
+
 def outfield_rows(statistics: DataFrame) -> DataFrame:
-    """Every own listing that has figures and is not a goalkeeper's, with counters zero-filled."""
-    rows = _routed(statistics, "outfield")
-    counters = [name for name in _COUNTERS if name in rows.columns]
-    return rows.fillna(0, counters).withColumnsRenamed(_FACT_NAMES)
+    """Every own listing that has figures and is not a goalkeeper's."""
+    return as_outfield(_routed(statistics, "outfield"))
 
 
 def keeper_rows(statistics: DataFrame) -> DataFrame:
     """Every own goalkeeper's listing. The position in the match counts, not that in the roster."""
-    rows = _routed(statistics, "keeper")
-    kept_clean = clean_sheet(F.col("minutes"), F.col("conceded"))
-    return rows.withColumn("clean_sheet", kept_clean).withColumnsRenamed(_FACT_NAMES)
+    return as_keepers(_routed(statistics, "keeper"))
 
 
 def fact_match(fixtures: DataFrame) -> DataFrame:
@@ -80,12 +96,7 @@ def fact_player_stat(statistics: DataFrame, typed: bool = True) -> DataFrame:
     If ``typed``, rating and accuracy are decimals, null where unreadable; else they stay text.
     """
     rows = last_listed(outfield_rows(statistics))
-    if not typed:
-        return rows
-    decimals = {"passes_accuracy": PERCENTAGE, "rating": RATING}
-    return rows.withColumns(
-        {name: to_decimal(F.col(name), decimals[name]) for name in decimals if name in rows.columns}
-    )
+    return with_decimals(rows) if typed else rows
 
 
 def fact_gk_stat(statistics: DataFrame) -> DataFrame:
