@@ -94,8 +94,11 @@ def outcome_counts(matches: DataFrame, labels: Mapping[str, str] = RESULT_LABELS
     return numbered_in_one_task(counts, CLUB, [F.desc("matches"), "label"])
 
 
-def goal_series(matches: DataFrame) -> DataFrame:
-    """Goals for and against in each played match as two series, numbered from the oldest."""
+def goal_series(matches: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
+    """Goals for and against in each played match as two series, numbered from the oldest.
+
+    ``labels`` gives display names to the series ``goals_for`` and ``goals_against``.
+    """
     goals = results.club_goals()
     played = matches.where(results.is_played()).withColumns(goals)
     rows = played.select("club_id", "match_id", "full_date", *goals)
@@ -103,6 +106,7 @@ def goal_series(matches: DataFrame) -> DataFrame:
         numbered(rows, CLUB, ["full_date", "match_id"])
         .unpivot(["club_id", "match_id", "seq", "full_date"], list(goals), "variable", "value")
         .select("club_id", "match_id", "variable", "seq", "full_date", "value")
+        .replace({name: (labels or {}).get(name, name) for name in goals}, subset="variable")
     )
 
 

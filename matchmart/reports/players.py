@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchmart.functions.figures import mean_rating
-from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import Order, top_per
 from matchmart.operators.sequences import numbered
 from matchmart.schemas.feeds import CLUB
+from matchmart.star.mart import with_player
 
 BY_NAME = ("full_name",)
 BY_NAME_AND_POSITION = ("full_name", "position")
@@ -23,7 +23,7 @@ LEADERS = 10
 def _per_player(fact: DataFrame, dim_player: DataFrame, by: Sequence[str]) -> GroupedData:
     key = ["club_id", "player_id"]
     players = dim_player.select(*key, *(column for column in by if column not in key))
-    return spread_join(fact, players, key).groupBy("club_id", *by)
+    return with_player(fact, players).groupBy("club_id", *by)
 
 
 def _most(first: str, second: str) -> Order:

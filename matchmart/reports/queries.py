@@ -87,9 +87,11 @@ def result_distribution(
     return matches.outcome_counts(_matches(spark, data_dir), labels)
 
 
-def goal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_trend(
+    spark: SparkSession, data_dir: str, labels: Mapping[str, str] | None = None
+) -> DataFrame:
     """Each club's goals for and against per played match, oldest first, as two chart series."""
-    return matches.goal_series(_matches(spark, data_dir))
+    return matches.goal_series(_matches(spark, data_dir), labels)
 
 
 def record_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
