@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matchmart.catalog import all_queries
 from matchmart.plans import (
     club,
+    consolidate,
     dashboard,
     export,
     extract,
@@ -24,6 +25,7 @@ from matchmart.plans import (
     transform,
 )
 from matchmart.plans.layers import Layers
+from matchmart.reports.player_log import match_log
 from matchmart.runtime import build_session
 from matchmart.schemas.feeds import API_RESPONSES, FIXTURES, RUN, STAGED_CSV, STAGED_DELIVERIES
 from matchmart.scope import DEFAULT_SCOPE, Scope
@@ -32,8 +34,9 @@ from matchmart.sources.csv_files import parse_headed_lines, parse_lines
 from matchmart.sources.database import Database
 from matchmart.sources.run_files import RunFiles
 from matchmart.sources.tables import read_feeds, read_table
-from matchmart.sources.versions import VersionedFolder
-from matchmart.star import warehouse
+from matchmart.sources.versions import Version, VersionedFolder
+from matchmart.star import changes, mart, warehouse
+from matchmart.star.build import star_per_club
 from matchmart.streaming.matches import KEPT_TABLES
 from matchmart.streaming.responses import API_HOURS
 
@@ -110,21 +113,82 @@ def _refresh_club(spark: SparkSession, args: Namespace) -> DataFrame:
     return club.violations(stored.current(), args.club).groupBy("file_name", "problem").count()
 
 
-def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish the dashboard's tables; with --from-tables, build the warehouse from feeds first."""
+def _stored_star(spark: SparkSession, args: Namespace) -> Version:
+    """The warehouse, or the mart if that is asked for or no warehouse has been loaded."""
+    layers = Layers.under(spark, args.root)
+    loaded = layers.warehouse.current()
+    return loaded if loaded.number and not args.from_mart else layers.mart.current()
+
+
+def _display(args: Namespace) -> dashboard.Display:
+    return dashboard.Display(args.only_season, dict(args.label), series_labels=dict(args.series))
+
+
+def _mart(spark: SparkSession, args: Namespace) -> None:
+    """Copy the warehouse into tables that are laid out for reading; with --from-tables, the feeds."""
     layers = Layers.under(spark, args.root)
     if args.from_tables:
-        feeds = read_feeds(spark, args.from_tables)
-        dashboard.build_warehouse(feeds, layers.warehouse, args.league_name)
-    state = layers.warehouse.current()
-    dashboard.publish(state, layers.dashboard, args.only_season, dict(args.label))
-    return dashboard.read_report(layers.dashboard.current(), "headline")
+        tables = star_per_club(read_feeds(spark, args.from_tables), args.league_name)
+    else:
+        stored = warehouse.read_star(layers.warehouse.current())
+        tables = {table: warehouse.as_built(table, rows) for table, rows in stored.items()}
+    mart.store(tables, layers.mart, args.database)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the dashboard's tables; with --from-tables, from a mart built from the feeds."""
+    published = Layers.under(spark, args.root).dashboard
+    if args.from_tables:
+        _mart(spark, args)
+        args.from_mart = True
+    dashboard.publish(_stored_star(spark, args), published, _display(args))
+    return dashboard.read_report(published.current(), "headline")
+
+
+def _update_dashboard(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Recompute the dashboard for the clubs whose rows have changed since it was published."""
+    layers, display = Layers.under(spark, args.root), _display(args)
+    if args.cut_off:
+        if not args.from_tables:
+            raise SystemExit("--cut-off needs --from-tables")
+        return queries.update_dashboard(spark, args.from_tables, args.root, args.cut_off, display)
+    source, before = layers.warehouse, layers.dashboard.current()
+    if args.from_tables:
+        source = layers.built
+        warehouse.mirror(star_per_club(read_feeds(spark, args.from_tables)), source)
+    dashboard.update(source, layers.dashboard, display)
+    after = layers.dashboard.current()
+    if not dashboard.shown_alike(before, after):
+        return None
+    return dashboard.changes_for_readers(before, after, display)
+
+
+def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write what differs between two versions of the warehouse, by default the last two."""
+    layers = Layers.under(spark, args.root)
+    newest = layers.warehouse.current().number
+    versions = map(layers.warehouse.at, args.versions or (max(newest - 1, 0), newest))
+    changes.write_feed(*versions, layers.changes)
+    return changes.read_feed(layers.changes.current()).groupBy("table_name", "change").count()
+
+
+def _consolidate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build one neutral star schema from all clubs' feeds, and count its missing parents."""
+    folder = Layers.under(spark, args.root).consolidated
+    consolidate.consolidate(read_feeds(spark, args.data), folder)
+    return consolidate.orphans(folder.current()).groupBy("table_name", "column_name").count()
+
+
+def _player_log(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List players' figures match by match, for all or one club, season, match or player."""
+    tables = mart.open_star(_stored_star(spark, args))
+    return match_log(tables, args.only_club, args.only_season, args.only_match, args.only_player)
 
 
 def _sheets(spark: SparkSession, args: Namespace) -> None:
     """Write the warehouse's match, player and keeper tables as readers see them."""
-    layers = Layers.under(spark, args.root)
-    sheets.export_sheets(layers.warehouse.current(), layers.sheets, args.only_season)
+    folder = Layers.under(spark, args.root).sheets
+    sheets.export_sheets(_stored_star(spark, args), folder, args.only_season)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -148,7 +212,7 @@ def _compact_stream(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL over the warehouse's seven tables."""
-    tables = warehouse.read_star(Layers.under(spark, args.root).warehouse.current())
+    tables = mart.open_star(_stored_star(spark, args))
     return warehouse.run_sql(tables, args.text, dict(args.bind))
 
 
@@ -168,6 +232,11 @@ def _number_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 _PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
@@ -189,6 +258,14 @@ _OPTIONS = {
     "--season": {"type": _number_or_all, "default": DEFAULT_SCOPE.season, "help": "year or all"},
     "--only-season": {"help": "limit the match reports to this season"},
     "--label": {**_PAIRS, "help": "display label for a column"},
+    "--series": {**_PAIRS, "help": "display label for goals_for or goals_against"},
+    "--from-mart": {"action": "store_true", "help": "read the mart instead of the warehouse"},
+    "--database": {"help": "the catalog database in which SQL finds the mart's tables"},
+    "--cut-off": {"type": _utc_time, "help": "first publish what was fetched before this UTC time"},
+    "--versions": {"type": int, "nargs": 2, "metavar": ("OLD", "NEW"), "help": "their numbers"},
+    "--only-club": {"type": int, "help": "team id of a club"},
+    "--only-match": {"type": int, "help": "id of a match"},
+    "--only-player": {"type": int, "help": "id of a player"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--properties": {"type": Path, "help": "JSON file of connection properties, such as the user"},
     "--load-number": {"type": int, "required": True, "help": "recorded with the inserted rows"},
@@ -213,12 +290,26 @@ _COMMANDS = {
         _refresh_club,
         "--data --root --club --league --season --recent-matches --league-name",
     ),
-    "publish": (_publish, "--root --from-tables --only-season --label --league-name"),
-    "sheets": (_sheets, "--root --only-season"),
+    "mart": (_mart, "--root --from-tables --database --league-name"),
+    "publish": (
+        _publish,
+        "--root --from-tables --from-mart --database --only-season --label --series --league-name",
+    ),
+    "update-dashboard": (
+        _update_dashboard,
+        "--root --from-tables --cut-off --only-season --label --series",
+    ),
+    "changes": (_changes, "--root --versions"),
+    "consolidate": (_consolidate, "--data --root"),
+    "player-log": (
+        _player_log,
+        "--root --from-mart --only-club --only-season --only-match --only-player --save",
+    ),
+    "sheets": (_sheets, "--root --from-mart --only-season"),
     "export": (_export, "--data --url --properties --load-number --since"),
     "compact": (_compact, "--root"),
     "compact-stream": (_compact_stream, "stream_folder"),
-    "sql": (_sql, "text --root --bind --save"),
+    "sql": (_sql, "text --root --from-mart --bind --save"),
     "query": (_query, "name --data --folder --save"),
 }
 

@@ -1,88 +1,196 @@
-"""Publishing the dashboard: every report as a Parquet table, for all clubs."""
+"""Publishing the dashboard, every report as a Parquet table for all clubs, and keeping it current.
+
+A club's reports depend on that club's rows alone. An update therefore computes and writes only the
+clubs that the warehouse's change feed names, and lists them in the dataset ``updated_clubs``.
+Readers take each club from the last update that lists it, even if that wrote no rows for it.
+"""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.results import club_goals, record
+from matchmart.operators.comparing import side_by_side
+from matchmart.operators.joining import spread_join
+from matchmart.operators.picking import stack
+from matchmart.operators.pruning import covering_filter
 from matchmart.reports import matches, players
-from matchmart.reports.labels import RESULT_LABELS
+from matchmart.reports.labels import ALL_SEASONS, RESULT_LABELS
 from matchmart.runtime import concurrently, spool
 from matchmart.schemas import star
-from matchmart.scope import LEAGUE_NAME
-from matchmart.sources.tables import Feeds
-from matchmart.sources.versions import Version, VersionedFolder
-from matchmart.star.build import star_per_club
-from matchmart.star.warehouse import STORED, merge_summary, read_star
+from matchmart.schemas.feeds import CLUB
+from matchmart.sources.versions import Change, Version, VersionedFolder, written_in
+from matchmart.star.build import Star
+from matchmart.star.changes import changed_clubs
+from matchmart.star.mart import is_mart, near_dates, open_star
+
+# The reports whose changes are told to readers: their published table, and their key within a club.
+COMPARED_REPORTS = {
+    "match_list": ("match_list", ["match_id"]),
+    "team_record": ("record", ["season"]),
+    "player_totals": ("player_totals", ["full_name", "position"]),
+    "keeper_totals": ("keeper_totals", ["full_name"]),
+}
+
+_UPDATED_CLUBS = "updated_clubs"
+_SHOWN_VERSION, _SETTINGS = "warehouse_version", "settings"
+
+
+@dataclass(frozen=True)
+class Display:
+    """How reports are shown. ``season`` limits the match reports only.
+
+    The labels give display names to columns, to the results ``W``, ``D`` and ``L``, and to the goal
+    series ``goals_for`` and ``goals_against``.
+    """
+
+    season: str | None = None
+    column_labels: Mapping[str, str] = field(default_factory=dict)
+    result_labels: Mapping[str, str] = field(default_factory=RESULT_LABELS.copy)
+    series_labels: Mapping[str, str] = field(default_factory=dict)
+
+    def label(self, column: str) -> str:
+        """The name under which a column is published."""
+        return self.column_labels.get(column, column)
 
 
-def build_warehouse(feeds: Feeds, warehouse: VersionedFolder, league: str = LEAGUE_NAME) -> None:
-    """Merge every club's current star tables into the warehouse, refusing nothing."""
-    with warehouse.change() as change:
-        merge_summary(change, star_per_club(feeds, league))
+def publish(stored: Version, dashboard: VersionedFolder, display: Display = Display()) -> None:
+    """Replace the dashboard's tables with reports on one version of a warehouse or a mart."""
+    with dashboard.change(from_scratch=True) as change:
+        _write_reports(change, open_star(stored), display)
+        change.after.progress.update(_source(stored, display))
 
 
-def publish(
-    warehouse: Version,
-    dashboard: VersionedFolder,
-    season: str | None = None,
-    column_labels: Mapping[str, str] | None = None,
-    result_labels: Mapping[str, str] = RESULT_LABELS,
+def update(
+    warehouse: VersionedFolder, dashboard: VersionedFolder, display: Display = Display()
 ) -> None:
-    """Replace the dashboard's tables with reports on one version of the warehouse.
+    """Make the dashboard equal a fresh publication, computing only the clubs that have changed.
 
-    ``season`` limits the match reports only. ``column_labels`` renames columns for display.
+    A dashboard that was published from another folder or with another display is published anew.
     """
-    reports = _reports(warehouse, season, result_labels)
+    current, published = warehouse.current(), dashboard.current().progress
+    source = _source(current, display)
+    if published == source:
+        return
+    if published.get(_SETTINGS) != source[_SETTINGS] or is_mart(current):
+        return publish(current, dashboard, display)
+
+    clubs = spool(changed_clubs(warehouse.at(published[_SHOWN_VERSION]), current))
     with dashboard.change() as change:
-
-        def write(name: str) -> None:
-            labelled = reports[name].withColumnsRenamed(dict(column_labels or {}))
-            labelled.write.parquet(change.replace(name))
-
-        concurrently(dashboard.spark, write, reports)
+        change.after.progress.update(source)
+        if not clubs.isEmpty():
+            clubs.write.parquet(change.extend(_UPDATED_CLUBS))
+            _write_reports(change, _of_clubs(open_star(current), clubs), display)
 
 
 def read_report(dashboard: Version, name: str) -> DataFrame:
     """A published table, with the column names that it was published under."""
-    return dashboard.spark.read.parquet(*dashboard.paths(name))
+    rows = dashboard.spark.read.parquet(*dashboard.paths(name))
+    if not dashboard.paths(_UPDATED_CLUBS):
+        return rows
+    updates = dashboard.table(_UPDATED_CLUBS, "club_id BIGINT").withColumn("number", written_in())
+    last = updates.groupBy(*CLUB).agg(F.max("number").alias("last_update"))
+    # The club is every report's first column, whatever its label.
+    plain = [*CLUB, *(f"column{place}" for place in range(1, len(rows.columns)))]
+    written = rows.select("*", written_in()).toDF(*plain, "number")
+    current = spread_join(written, last, CLUB, "left").where("number >= nvl(last_update, 0)")
+    return current.select(*plain).toDF(*rows.columns)
+
+
+def shown_alike(before: Version, after: Version) -> bool:
+    """Whether two versions of a dashboard were published from one folder, with one display."""
+    return before.progress.get(_SETTINGS) == after.progress.get(_SETTINGS)
+
+
+def changes_for_readers(before: Version, after: Version, display: Display = Display()) -> DataFrame:
+    """Per club and report, how many published rows were added, removed, changed, moved and kept.
+
+    A row has only *moved* if nothing but its place ``seq`` differs.
+    """
+
+    def outcomes(report: str, table: str, own_key: list[str]) -> DataFrame:
+        key = [*CLUB, *own_key]
+        old, new = (_comparable(read_report(v, table), key, display) for v in (before, after))
+        outcome = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+            WHEN old.content != new.content THEN 'changed' WHEN old.seq != new.seq THEN 'moved'
+            ELSE 'kept' END AS outcome"""
+        return side_by_side(old, new, key).selectExpr(*CLUB, f"'{report}' AS report", outcome)
 
+    rows = stack(outcomes(report, *compared) for report, compared in COMPARED_REPORTS.items())
+    kinds = ("added", "removed", "changed", "moved", "kept")
+    counts = (F.count_if(F.col("outcome") == kind).alias(kind) for kind in kinds)
+    return rows.groupBy(*CLUB, "report").agg(*counts)
 
-def report_bases(warehouse: Version) -> list[DataFrame]:
+
+def named_matches(tables: Star, season: str | None = None) -> DataFrame:
+    """The matches with date, season and team names. One season is read without the others."""
+    fact, dates = tables[star.FACT_MATCH], matches.in_season(tables[star.DIM_DATE], season)
+    if season not in (None, ALL_SEASONS):
+        fact = near_dates(fact, dates)
+    return matches.with_team_names(matches.with_calendar(fact, dates), tables[star.DIM_TEAM])
+
+
+def report_bases(tables: Star, season: str | None = None) -> list[DataFrame]:
     """Named matches, outfield totals and keeper totals: the joins that all reports are cut from."""
-    tables = read_star(warehouse)
-    dated = matches.with_calendar(tables[star.FACT_MATCH], tables[star.DIM_DATE])
     bases = [
-        matches.with_team_names(dated, tables[star.DIM_TEAM]),
+        named_matches(tables, season),
         players.outfield_totals(tables[star.FACT_PLAYER_STAT], tables[star.DIM_PLAYER]),
         players.keeper_totals(tables[star.FACT_GK_STAT], tables[star.DIM_PLAYER]),
     ]
-    return concurrently(warehouse.spark, spool, bases)
+    return concurrently(bases[0].sparkSession, spool, bases)
 
 
-def _reports(
-    warehouse: Version, season: str | None, result_labels: Mapping[str, str]
-) -> dict[str, DataFrame]:
-    named, outfield, keepers = report_bases(warehouse)
-    keeping = players.club_keeping(STORED[star.FACT_GK_STAT].read(warehouse))
-    chosen = matches.in_season(named, season)
+def _source(stored: Version, display: Display) -> dict[str, int]:
+    return {_SHOWN_VERSION: stored.number, _SETTINGS: crc32(f"{stored.root} {display}".encode())}
+
+
+def _of_clubs(tables: Star, clubs: DataFrame) -> Star:
+    near_clubs = covering_filter(clubs, CLUB)
     return {
-        "headline": _headline(chosen, keeping),
-        "seasons": matches.seasons(named),
-        "record": matches.in_season(matches.records(chosen), season),
-        "result_distribution": matches.outcome_counts(chosen, result_labels),
-        "match_history": matches.numbered_history(chosen),
-        "goal_trend": matches.goal_series(chosen),
-        "player_totals": players.ranked_outfield(outfield),
-        "top_scorers": players.leaders(outfield, "goals", "assists"),
-        "top_assists": players.leaders(outfield, "assists", "goals"),
-        "keeper_totals": players.ranked_keepers(keepers),
-        "keeper_series": players.keeper_comparison(keepers),
+        table: spread_join(rows.where(near_clubs), clubs, CLUB, "left_semi")
+        for table, rows in tables.items()
+    }
+
+
+def _write_reports(change: Change, tables: Star, display: Display) -> None:
+    chosen, outfield, keepers = report_bases(tables, display.season)
+    of_all_seasons = chosen if display.season in (None, ALL_SEASONS) else named_matches(tables)
+    # Numbering rows starts jobs, so even the reports' plans are made side by side.
+    reports = {
+        "headline": lambda: _headline(chosen, players.club_keeping(tables[star.FACT_GK_STAT])),
+        "seasons": lambda: matches.seasons(of_all_seasons),
+        "record": lambda: matches.in_season(matches.records(chosen), display.season),
+        "result_distribution": lambda: matches.outcome_counts(chosen, display.result_labels),
+        "match_list": lambda: matches.newest_first(chosen),
+        "match_history": lambda: matches.numbered_history(chosen),
+        "goal_trend": lambda: matches.goal_series(chosen, display.series_labels),
+        "player_totals": lambda: players.ranked_outfield(outfield),
+        "top_scorers": lambda: players.leaders(outfield, "goals", "assists"),
+        "top_assists": lambda: players.leaders(outfield, "assists", "goals"),
+        "keeper_totals": lambda: players.ranked_keepers(keepers),
+        "keeper_series": lambda: players.keeper_comparison(keepers),
     }
 
+    def write(name: str) -> None:
+        rows = reports[name]()
+        rows.toDF(*map(display.label, rows.columns)).write.parquet(change.extend(name))
+
+    concurrently(change.before.spark, write, reports)
+
 
 def _headline(chosen: DataFrame, keeping: DataFrame) -> DataFrame:
     overall = chosen.withColumns(club_goals()).groupBy("club_id")
     figures = overall.agg(F.count("*").alias("matches"), *record())
     return figures.join(keeping, "club_id", "left").fillna(0)
+
+
+def _comparable(published: DataFrame, key: list[str], display: Display) -> DataFrame:
+    """The key and ``seq`` under their own names, and all other columns in ``content``."""
+    known = {display.label(column): column for column in (*key, "seq")}
+    names = [known.get(label, f"column{place}") for place, label in enumerate(published.columns)]
+    content = F.struct(*(name for name in names if name not in known.values())).alias("content")
+    place = F.col("seq") if "seq" in names else F.lit(0)
+    return published.toDF(*names).select(*key, content, place.alias("seq"))

@@ -9,13 +9,21 @@ from matchmart.sources.versions import VersionedFolder
 
 @dataclass(frozen=True)
 class Layers:
-    """The folders that data passes through."""
+    """The folders that data passes through.
+
+    ``warehouse`` is loaded run by run. Jobs that build the star schema straight from the feeds never
+    touch it: they keep versions of it in ``built``, or lay it out for reading in ``mart``.
+    """
 
     raw: VersionedFolder
     staged: VersionedFolder
     warehouse: VersionedFolder
     dashboard: VersionedFolder
     sheets: VersionedFolder
+    built: VersionedFolder
+    mart: VersionedFolder
+    changes: VersionedFolder
+    consolidated: VersionedFolder
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "Layers":

@@ -14,6 +14,7 @@ from matchmart.feeds.fixtures import RECENT_MATCHES
 from matchmart.operators.joining import spread_join
 from matchmart.plans import (
     club,
+    consolidate,
     dashboard,
     export,
     extract,
@@ -26,6 +27,7 @@ from matchmart.plans import (
 )
 from matchmart.plans.layers import Layers
 from matchmart.reports.labels import HEADINGS, RESULT_LABELS
+from matchmart.reports.player_log import match_log
 from matchmart.runtime import checkpoint, new_folder
 from matchmart.schemas import star
 from matchmart.schemas.feeds import API_RESPONSES, FEEDS, FIXTURES, STAGED_CSV, STAGED_DELIVERIES
@@ -34,8 +36,11 @@ from matchmart.sources.csv_files import parse_headed_lines, parse_lines
 from matchmart.sources.database import Database, embedded_database
 from matchmart.sources.tables import Feeds, read_feeds, read_if_present, read_table
 from matchmart.sources.versions import Version, VersionedFolder
+from matchmart.star import changes, mart
+from matchmart.star.build import star_per_club
 from matchmart.star.warehouse import (
     STORED,
+    mirror,
     read_star,
     stored_matches,
     stored_records,
@@ -43,6 +48,7 @@ from matchmart.star.warehouse import (
 )
 
 SECOND_EXPORT_FROM = datetime(2024, 1, 1, tzinfo=timezone.utc)
+CUT_OFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
 def _layers(spark: SparkSession, folder: str | None) -> Layers:
@@ -129,15 +135,85 @@ def publish_dashboard(
     season: str | None = None,
     column_labels: Mapping[str, str] | None = None,
     result_labels: Mapping[str, str] = RESULT_LABELS,
+    series_labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Build the warehouse and publish all reports; each club's headline figures."""
+    """Build the mart from the feeds and publish all reports; each club's headline figures."""
     layers = _layers(spark, folder)
-    dashboard.build_warehouse(read_feeds(spark, data_dir), layers.warehouse)
-    state = layers.warehouse.current()
-    dashboard.publish(state, layers.dashboard, season, column_labels, result_labels)
+    stored = mart.store(star_per_club(read_feeds(spark, data_dir)), layers.mart)
+    display = dashboard.Display(season, column_labels or {}, result_labels, series_labels or {})
+    dashboard.publish(stored, layers.dashboard, display)
     return dashboard.read_report(layers.dashboard.current(), "headline")
 
 
+def update_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    cut_off: datetime = CUT_OFF,
+    display: dashboard.Display = dashboard.Display(),
+) -> DataFrame:
+    """Publish what was fetched before ``cut_off``, then update the clubs that have changed since.
+
+    Returns per club and report how many rows readers find added, removed, changed, moved and kept.
+    """
+    layers, feeds = _layers(spark, folder), read_feeds(spark, data_dir)
+    published = []
+    for state in (feeds.fetched_before(cut_off), feeds):
+        mirror(star_per_club(state), layers.built)
+        dashboard.update(layers.built, layers.dashboard, display)
+        published.append(layers.dashboard.current())
+    return dashboard.changes_for_readers(*published, display)
+
+
+def warehouse_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    cut_off: datetime = CUT_OFF,
+    versions: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Store the star schema as of ``cut_off`` and as of now; every row that differs between them.
+
+    Given the numbers of two ``versions`` that ``folder`` already holds, it only compares those.
+    """
+    layers = _layers(spark, folder)
+    if versions is None:
+        feeds = read_feeds(spark, data_dir)
+        states = (feeds.fetched_before(cut_off), feeds)
+        versions = [mirror(star_per_club(state), layers.built).number for state in states]
+    changes.write_feed(*map(layers.built.at, versions), layers.changes)
+    return changes.read_feed(layers.changes.current())
+
+
+def consolidate_warehouses(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Build one neutral star schema from all clubs' feeds; every stored row, as text."""
+    consolidated = _layers(spark, folder).consolidated
+    consolidate.consolidate(read_feeds(spark, data_dir), consolidated)
+    return consolidate.stored_rows(consolidated.current())
+
+
+def player_match_log(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    club_id: int | None = None,
+    season: str | None = None,
+    match_id: int | None = None,
+    player_id: int | None = None,
+) -> DataFrame:
+    """Build the mart from the feeds; every player's figures match by match, with their context.
+
+    A request for one club, season, match or player is answered from the mart that ``folder`` already
+    holds, if it holds one.
+    """
+    stored, request = _layers(spark, folder).mart, (club_id, season, match_id, player_id)
+    if request == (None,) * 4 or not mart.is_mart(stored.current()):
+        mart.store(star_per_club(read_feeds(spark, data_dir)), stored)
+    return match_log(mart.open_star(stored.current()), *request)
+
+
 def export_display_sheets(
     spark: SparkSession,
     data_dir: str,
@@ -145,10 +221,10 @@ def export_display_sheets(
     choice: str | None = None,
     headings: sheets.Headings = HEADINGS,
 ) -> DataFrame:
-    """Build the warehouse and export its tables as readers see them; every displayed row."""
+    """Build the mart and export its tables as readers see them; every displayed row."""
     layers = _layers(spark, folder)
-    dashboard.build_warehouse(read_feeds(spark, data_dir), layers.warehouse)
-    sheets.export_sheets(layers.warehouse.current(), layers.sheets, choice, headings)
+    stored = mart.store(star_per_club(read_feeds(spark, data_dir)), layers.mart)
+    sheets.export_sheets(stored, layers.sheets, choice, headings)
     return sheets.displayed_rows(layers.sheets.current())
 
 

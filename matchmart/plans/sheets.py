@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
-from matchmart.plans.dashboard import read_report, report_bases
+from matchmart.plans.dashboard import named_matches, read_report, report_bases
 from matchmart.reports import matches, players
 from matchmart.reports.labels import ALL_SEASONS, HEADINGS
 from matchmart.runtime import concurrently
 from matchmart.sources.versions import Version, VersionedFolder
+from matchmart.star.mart import open_star
 
 Headings = Mapping[str, Mapping[str, str]]
 
@@ -19,25 +20,27 @@ _PLACE = ("club_id", "choice", "seq")
 
 
 def export_sheets(
-    warehouse: Version,
+    stored: Version,
     folder: VersionedFolder,
     choice: str | None = None,
     headings: Headings = HEADINGS,
 ) -> None:
-    """Replace the sheets in ``folder`` by those of one version of the warehouse.
+    """Replace the sheets in ``folder`` by those of one version of a warehouse or a mart.
 
     ``headings`` says for each sheet which columns it shows under which names. The history is listed
     under its seasons and under ``ALL_SEASONS``, or only under ``choice``. A club without matches
     gets no sheets.
     """
-    named, outfield, keepers = report_bases(warehouse)
+    tables = open_star(stored)
+    named, outfield, keepers = report_bases(tables, choice)
+    playing = named if choice in (None, ALL_SEASONS) else named_matches(tables)
     choices = F.array_distinct(F.array_compact(F.array(F.lit(ALL_SEASONS), "season")))
     listed = named.withColumn("choice", F.explode(choices))
     if choice is not None:
         listed = listed.where(F.col("choice") == choice)
 
     def of_playing_clubs(ranked: DataFrame) -> DataFrame:
-        rows = spread_join(ranked, named.select("club_id").distinct(), ["club_id"], "left_semi")
+        rows = spread_join(ranked, playing.select("club_id").distinct(), ["club_id"], "left_semi")
         return rows.withColumn("choice", F.lit(ALL_SEASONS))
 
     sheets = {

@@ -4,6 +4,7 @@ import pytest
 
 from matchmart.plans import dashboard, queries
 from matchmart.plans.layers import Layers
+from matchmart.reports.queries import match_list
 from tests.support.compare import rows_of
 from tests.support.rows import block, fetched, fixture, listing, statistics, write_tables
 
@@ -57,3 +58,19 @@ def test_sheets_show_every_choice_and_a_rerun_replaces_them(spark, data, tmp_pat
     headings = {"history": {"score": "Score (f.t.)"}}
     found = queries.export_display_sheets(spark, data, str(tmp_path), "2023", headings)
     assert rows_of(found) == [(1, "history", "2023", 1, ("Score (f.t.)",), ("1 - 0",))]
+
+
+def test_reruns_after_a_late_older_run_equal_fresh_runs(spark, tmp_path):
+    first = fetched([fixture(1, season=2022)], run=5)
+    late = fetched([fixture(2, season=1999)], run=1)
+    layers = Layers.under(spark, str(tmp_path))
+    queries.export_display_sheets(spark, write_tables(tmp_path / "a", fixtures=first), str(tmp_path))
+
+    both = write_tables(tmp_path / "b", fixtures=first + late)
+    found = queries.export_display_sheets(spark, both, str(tmp_path))
+    queries.publish_dashboard(spark, both, str(tmp_path))
+
+    assert rows_of(found, "choice") == [("1999",)] * 2 + [("Semua",)] * 2
+    listed = dashboard.read_report(layers.dashboard.current(), "match_list")
+    assert rows_of(listed) == rows_of(match_list(spark, both))
+    assert layers.warehouse.current().number == 0
