@@ -113,7 +113,8 @@ def _neighbours(rotations: DataFrame) -> DataFrame:
         .orderBy("rank")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    scanned = rotations.repartitionByRange("prefix").withColumns(
+    in_order = rotations.repartition("prefix").sortWithinPartitions("prefix", "rank")
+    scanned = in_order.withColumns(
         {
             "size": F.count("*").over(in_range),
             "n_whole": F.count_if("whole").over(in_range),
