@@ -21,7 +21,6 @@ from matchmart.llm.corpus import document_id, document_text
 from matchmart.llm.shared_cuts import leaf_groups, overlaps
 from matchmart.llm.tasks import Columns, map_batches, store
 from matchmart.llm.token_bytes import ByteTokenizer
-from matchmart.llm.vocabulary import Memo
 from matchmart.operators.joining import spread_join
 
 _ALIGNED = """doc_id BIGINT, a_ids ARRAY<INT>, b_ids ARRAY<INT>,
@@ -29,8 +28,8 @@ _ALIGNED = """doc_id BIGINT, a_ids ARRAY<INT>, b_ids ARRAY<INT>,
 _SCORES = ("n_links", "n_best", "count_sum")
 # A pair of ids is one number, with room above it for a document's place in its batch.
 _ID_BITS = 20
-_BYTES_AT_ONCE = 2**19
-_REMEMBERED_WORDS = 200_000
+_BYTES_AT_ONCE = 2**20
+_PLAIN = r"^[\x00-\x{7FF}]{1,60}[!-~\x{C0}-\x{7FF}]$"
 
 
 class Tokens(NamedTuple):
@@ -51,7 +50,7 @@ class TokenizerPair:
 
     def __init__(self, a: ByteTokenizer, b: ByteTokenizer) -> None:
         self.sides = a, b
-        self.widths = [np.array([len(token) for token in side.token_bytes]) for side in self.sides]
+        self.widths = [a.widths, b.widths]
         if max(map(len, self.widths)) > 2**_ID_BITS:
             raise ValueError(f"A vocabulary may have at most {2**_ID_BITS} ids.")
 
@@ -59,14 +58,25 @@ class TokenizerPair:
         return {"sides": self.sides, "widths": self.widths}
 
     def encode(self, texts: pa.StringArray) -> list[Tokens]:
-        """A's and B's tokens. A text that is empty, or that either cannot spell, has none."""
+        """A's and B's tokens. A text that is empty, or that either cannot spell, has none.
+
+        Each distinct word of the texts is encoded once.
+        """
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
-        words, firsts = _words(spaced, all(side.stays_within_words for side in self.sides))
+        words, firsts = _words(spaced, self._binding)
         words = words.dictionary_encode()
-        spelled = [self._spelled[word] for word in words.dictionary.to_pylist()]
-        sides = [_int_lists([ids[side] for ids in spelled]) for side in (0, 1)]
+        is_plain = pc.match_substring_regex(words.dictionary, _PLAIN)
+        last_bytes = pc.binary_slice(words.dictionary.view(pa.binary()), -1, 2**31 - 1)
+        binds = pc.is_in(last_bytes, pa.array([bytes([b]) for b in self._binding], pa.binary()))
+        is_plain = np.asarray(pc.and_not(is_plain, binds))
+        plain, others = words.dictionary.filter(is_plain), words.dictionary.filter(~is_plain)
+        sides = [
+            pa.concat_arrays([side.spell_plain(plain), side.spell_each(others)])
+            for side in self.sides
+        ]
 
-        used = words.indices.to_numpy()
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        used = places[words.indices.to_numpy()]
         failed = np.minimum(*(side.value_lengths().to_numpy() for side in sides))[used] == 0
         sound = np.diff(_sums_before(failed)[firsts]) == 0
         used = used[np.repeat(sound, np.diff(firsts))]
@@ -74,12 +84,9 @@ class TokenizerPair:
         by_word = [Tokens.of(side.take(used)) for side in sides]
         return [Tokens(ids, borders[firsts]) for ids, borders in by_word]
 
-    @cached_property
-    def _spelled(self) -> Memo:
-        def spell(word: bytes) -> tuple[bytes, ...]:
-            return tuple(np.array(side.spell(word), np.int32).tobytes() for side in self.sides)
-
-        return Memo(spell, _REMEMBERED_WORDS)
+    @property
+    def _binding(self) -> list[int]:
+        return sorted(self.sides[0].before_spaces | self.sides[1].before_spaces)
 
     @cached_property
     def numerals(self) -> pa.BinaryArray:
@@ -202,21 +209,22 @@ def _distinct_links(batch: pa.RecordBatch, widths: list[np.ndarray]) -> tuple[np
     return placed >> 2 * _ID_BITS, placed & (4**_ID_BITS - 1), times
 
 
-def _words(texts: pa.StringArray, split: bool) -> tuple[pa.BinaryArray, np.ndarray]:
+def _words(texts: pa.StringArray, binding: list[int]) -> tuple[pa.StringArray, np.ndarray]:
     """The texts cut before each space that ends a word, and how many parts lie before each text.
 
-    A word surely ends in a visible ASCII character or in one of U+00C0 to U+07FF.
+    A word surely ends in a visible ASCII character or in one of U+00C0 to U+07FF, unless its last
+    byte is ``binding``.
     """
     borders = _sums_before(pc.binary_length(texts).to_numpy())
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8, borders[-1])
     starts = np.zeros(len(data) + 1, bool)
-    if split:
-        visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-        two_bytes = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-        starts[2:-1] = (data[2:] == 0x20) & (visible | two_bytes)
+    spaces = 2 + np.flatnonzero(data[2:] == 0x20)
+    lead, last = data[spaces - 2], data[spaces - 1]
+    after_word = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    starts[spaces] = after_word & ~np.isin(last, binding)
     starts[borders] = True
     offsets = np.flatnonzero(starts)
-    return _cut_bytes(data, offsets, pa.binary()), np.searchsorted(offsets, borders)
+    return _strings(data, offsets), np.searchsorted(offsets, borders)
 
 
 def _written(
@@ -231,7 +239,7 @@ def _written(
     entries[a_cuts + b_cuts - 1] += 2
     entries[np.unique(borders)[1:] - 1] += 1
     _, offsets, data = numerals.take(entries).buffers()
-    return _cut_bytes(data or b"", np.frombuffer(offsets, np.int32)[borders], pa.string())
+    return _strings(data or b"", np.frombuffer(offsets, np.int32)[borders])
 
 
 def _ends(sides: list[Tokens], widths: list[np.ndarray]) -> list[np.ndarray]:
@@ -246,11 +254,6 @@ def _lists(items: np.ndarray, borders: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(borders.astype(np.int32), items.astype(np.int32, copy=False))
 
 
-def _int_lists(packed: list[bytes]) -> pa.ListArray:
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    return _lists(np.frombuffer(b"".join(packed), np.int32), _sums_before(sizes))
-
-
-def _cut_bytes(data: np.ndarray | pa.Buffer, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+def _strings(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.StringArray:
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)

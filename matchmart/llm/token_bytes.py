@@ -1,49 +1,84 @@
 """Tokenizers seen as tables of byte strings, so that their tokens can be laid side by side."""
 
+import json
 import re
 from abc import ABC, abstractmethod
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-_ACROSS_WORDS = re.compile(rb"[^ ] ")
+_BEFORE_SPACE = re.compile(rb".(?= )", re.S)
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+_WORDS_AT_ONCE = 64
+# How byte-level tokenizers split a text before they merge bytes.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class ByteTokenizer(ABC):
-    """A tokenizer file. Its content travels with the object, so workers need no copy of it."""
+    """A tokenizer file. Its content travels with the object, so workers need no copy of it.
+
+    ``token_bytes`` holds what each id stands for, and ``widths`` how long that is. A space starts
+    a token unless it follows one of the bytes ``before_spaces``.
+    """
 
     def __init__(self, path: str) -> None:
         self.content = Path(path).read_bytes()
+        tokens = self._list_tokens()
+        self.token_bytes = pa.array(tokens, pa.binary())
+        self.widths = np.array([len(token) for token in tokens])
+        self.before_spaces = {byte[0] for token in tokens for byte in _BEFORE_SPACE.findall(token)}
 
     def __getstate__(self) -> dict:
-        return {"content": self.content}
+        return {name: value for name, value in vars(self).items() if not name.startswith("_")}
+
+    def spell_each(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of texts that begin with a space; none where their bytes do not give it back."""
+
+        def spell(text: str) -> list[int]:
+            ids = self._encode(text)
+            return ids if self._joined(np.array(ids, np.int32)) == text.encode() else []
+
+        return pa.array([spell(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+    def spell_plain(self, words: pa.StringArray) -> pa.ListArray:
+        """``spell_each`` for short words below U+0800 that no token would join to each other."""
+        data, offsets = _bytes_of(words)
+        parts = pairwise([*offsets[:-1:_WORDS_AT_ONCE].tolist(), len(data)])
+        encoded = (self._encode_plain(data[start:end].decode()) for start, end in parts)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        if self._joined(ids) != data:
+            return self.spell_each(words)
+        borders = np.searchsorted(self.widths.take(ids).cumsum(), offsets, side="right")
+        return pa.ListArray.from_arrays(borders.astype(np.int32), ids)
+
+    def _joined(self, ids: np.ndarray) -> bytes:
+        return _bytes_of(self.token_bytes.take(ids))[0]
+
+    def _encode_plain(self, text: str) -> list[int]:
+        return self._encode(text)
 
     @abstractmethod
-    def encode(self, text: str) -> list[int]:
+    def _encode(self, text: str) -> list[int]:
         """The ids of a text that begins with a space. Special tokens are plain text."""
 
-    @property
     @abstractmethod
-    def token_bytes(self) -> list[bytes]:
-        """What each id stands for."""
-
-    @cached_property
-    def stays_within_words(self) -> bool:
-        """Whether no token runs from a word into the space after it."""
-        return not any(map(_ACROSS_WORDS.search, self.token_bytes))
-
-    def spell(self, text: bytes) -> list[int]:
-        """The ids of a UTF-8 text, or none if their bytes do not give the text back."""
-        ids = self.encode(text.decode())
-        return ids if b"".join(map(self.token_bytes.__getitem__, ids)) == text else []
+    def _list_tokens(self) -> list[bytes]:
+        """The bytes of each id."""
 
 
 class ByteLevelTokenizer(ByteTokenizer):
     """A byte-level file of the ``tokenizers`` library."""
 
+    def __init__(self, path: str) -> None:
+        super().__init__(path)
+        self.merges_by_id = _merges_by_id(json.loads(self.content))
+
     @cached_property
     def _model(self) -> Tokenizer:
         model = Tokenizer.from_buffer(self.content)
@@ -52,11 +87,19 @@ class ByteLevelTokenizer(ByteTokenizer):
         model.no_padding()
         return model
 
-    def encode(self, text: str) -> list[int]:
+    @cached_property
+    def _by_rank(self) -> Encoding:
+        ranks = {token: n for n, token in enumerate(self.token_bytes.to_pylist())}
+        return Encoding("own", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode(self, text: str) -> list[int]:
         return self._model.encode(text, add_special_tokens=False).ids
 
-    @cached_property
-    def token_bytes(self) -> list[bytes]:
+    def _encode_plain(self, text: str) -> list[int]:
+        """Merging by rank is several times as fast, and the libraries agree on old alphabets."""
+        return self._by_rank.encode_ordinary(text) if self.merges_by_id else self._encode(text)
+
+    def _list_tokens(self) -> list[bytes]:
         """Entries write visible bytes as themselves, and the others in order from U+0100 on."""
         hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
         restored = dict(enumerate(hidden, 0x100))
@@ -71,12 +114,11 @@ class PieceTokenizer(ByteTokenizer):
     def _model(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.content)
 
-    def encode(self, text: str) -> list[int]:
+    def _encode(self, text: str) -> list[int]:
         """The model adds the first space itself, except to an empty text."""
         return self._model.encode(text[1:]) or [self._model.piece_to_id(_SPACE_MARK)]
 
-    @cached_property
-    def token_bytes(self) -> list[bytes]:
+    def _list_tokens(self) -> list[bytes]:
         """Pieces write a space as U+2581 and a single byte as ``<0xHH>``."""
 
         def spelled(token: int) -> bytes:
@@ -86,3 +128,23 @@ class PieceTokenizer(ByteTokenizer):
             return piece.replace(_SPACE_MARK, " ").encode()
 
         return [spelled(token) for token in range(self._model.get_piece_size())]
+
+
+def _merges_by_id(file: dict) -> bool:
+    """Whether a file does nothing but the usual split, and then merges in the order of its ids."""
+    model, split = file["model"], file["pre_tokenizer"] or {}
+    merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", ())]
+    return (
+        file["normalizer"] is None
+        and (split.get("type"), split.get("use_regex", True)) == ("ByteLevel", True)
+        and all(token["special"] for token in file["added_tokens"])
+        and bool(merged)
+        and all(model["vocab"].get(token) == n for n, token in enumerate(merged, 256))
+    )
+
+
+def _bytes_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The values of an unsliced array end to end, and the offsets before and after each."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    return (data[: offsets[-1]].to_pybytes() if offsets[-1] else b""), offsets
