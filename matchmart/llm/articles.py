@@ -5,8 +5,8 @@ mostly links, and where the text that varies is concentrated.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 from hashlib import blake2b
 
 from matchmart.llm.markup import FURNITURE, TEXT, Node
@@ -19,6 +19,9 @@ TITLE_WEIGHT = 3
 # And how much more if it is an article element, or lies in the main element.
 TAG_WEIGHT = 3
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Within an article these are its structure, even if their text is a link or never changes.
+_HEADINGS = _PROSE - {"p"}
+_LISTS = {"ul", "ol", "dl", "table"}
 
 
 @dataclass(slots=True, eq=False)
@@ -27,53 +30,63 @@ class _Part:
 
     node: Node
     rule: Node
-    parts: list["_Part"]
+    parent: "_Part | None" = None
+    parts: list["_Part"] = field(default_factory=list)
 
-    def all(self) -> list["_Part"]:
-        """This part and those within it, in page order."""
-        return [self, *(inner for part in self.parts for inner in part.all())]
+    def all(self, enter: Callable[["_Part"], bool] = bool) -> list["_Part"]:
+        """This part and those within it, in page order, without the insides of any not entered."""
+        found, waiting = [], [self]
+        while waiting:
+            found.append(part := waiting.pop())
+            waiting += part.parts[::-1] if enter(part) else []
+        return found
 
 
-def placed_texts(node: Node, path: str = "") -> Iterator[tuple[Node, str, str]]:
+def placed_texts(page: Node) -> Iterator[tuple[Node, str, str]]:
     """Each block of text, a digest of its path of labels, and one of the text at that path."""
-    path = _digest(f"{path}/{node.label}")
-    if node.label == TEXT:
-        yield node, path, _digest(path + node.text)
-    for child in node.children:
-        yield from placed_texts(child, path)
+    outer_paths = {page: ""}
+    for node in page.all():
+        path = _digest(f"{outer_paths.pop(node)}/{node.label}")
+        outer_paths.update(dict.fromkeys(node.children, path))
+        if node.label == TEXT:
+            yield node, path, _digest(path + node.text)
 
 
 def read_article(wrapper: Node, page: Node, fixed: Mapping[str, int] | None = None) -> str:
-    """The article's blocks, joined by blanks.
+    """The article's blocks, joined by blanks. Of equally likely bodies the first is taken.
 
     ``fixed`` completes a wrapper that lacked room. It has the number of pages for each of the
     site's ``placed_texts`` that never changes.
     """
-    parts = _bound(wrapper, page, page.chars).all()
+    parts = _bound(wrapper, page).all()
     if fixed:
         counts = {node: fixed[text] for node, _, text in placed_texts(page) if text in fixed}
         _complete(parts, counts, wrapper.seen)
-    main = [inner for part in parts if part.node.tag == "main" for inner in part.all()]
+    outer = parts[0].all(lambda part: part.node.tag != "main")
+    main = [inner for part in outer if part.node.tag == "main" for inner in part.all()]
     in_main = set(main)
-    body = max(_candidates(parts[0]), key=lambda part: _score(part, part in in_main))
-    if body.node.tag == "article":
-        chosen = _instalments(body, parts[0])
-    else:
-        parts = main if body in in_main else parts
-        bodies = _continued(body, parts)
-        chosen = _with_title(bodies[0], parts) + bodies[1:]
-    return " ".join(text for part in chosen for text in _texts(part, body.rule))
-
-
-def _bound(rule: Node, node: Node, page_chars: int) -> _Part:
-    """The node's parts without furniture. What the wrapper does not describe describes itself."""
-    parts = [
-        _bound(known or child, child, page_chars)
-        for known, child in (match(rule, node) if rule is not node else zip(*[node.children] * 2))
-        # Some sites wrap everything in a form, or in a layout that is named after its sidebar.
-        if child.label[0] != FURNITURE or (2 * child.chars > page_chars and _has_title(child))
-    ]
-    return _Part(node, rule, parts)
+    # An article element competes as a whole.
+    candidates, known = parts[0].all(lambda part: part.node.tag != "article"), {}
+    body = max(candidates, key=lambda part: _score(part, part in in_main, known))
+    bodies = _instalments(body) if body.node.tag == "article" else _continued(body)
+    chosen = _with_title(bodies[0], main if bodies[0] in in_main else parts) + bodies[1:]
+    return " ".join(text for part in chosen for text in _texts(part, body))
+
+
+def _bound(wrapper: Node, page: Node) -> _Part:
+    """The page's parts without furniture. What the wrapper does not describe describes itself."""
+    waiting = [whole := _Part(page, wrapper)]
+    while waiting:
+        part = waiting.pop()
+        rule, node = part.rule, part.node
+        part.parts = [
+            _Part(child, known or child, part)
+            for known, child in (zip(*[node.children] * 2) if rule is node else match(rule, node))
+            # Some sites wrap everything in a form, or in a layout that is named after its sidebar.
+            if child.label[0] != FURNITURE or (2 * child.chars > page.chars and child.titled)
+        ]
+        waiting += part.parts
+    return whole
 
 
 def _digest(text: str) -> str:
@@ -103,19 +116,18 @@ def _as_terms(part: _Part) -> list[Node]:
     return [Node(REPEAT, [rule]) if labels[rule.label] > 1 else rule for rule in rules]
 
 
-def _has_title(node: Node) -> bool:
-    return node.tag in ("h1", "main") or any(map(_has_title, node.children))
-
-
-def _varying(rule: Node) -> float:
+def _varying(rule: Node, known: dict[Node, float]) -> float:
     """The characters outside links and furniture. Those that never change count next to nothing."""
-    if rule.label == TEXT:
-        fixed = rule.digest is not None and rule.seen > 1
-        return (rule.chars - rule.link_chars) * (0.001 if fixed else 1)
-    return sum(_varying(child) for child in rule.children if child.label[0] != FURNITURE)
+    for node in [] if rule in known else reversed(list(rule.all())):
+        if node.label == TEXT:
+            fixed = node.digest is not None and node.seen > 1
+            known[node] = (node.chars - node.link_chars) * (0.001 if fixed else 1)
+        else:
+            known[node] = sum(known[part] for part in node.children if part.label[0] != FURNITURE)
+    return known[rule]
 
 
-def _running_text(rule: Node) -> float:
+def _running_text(rule: Node, known: dict[Node, float]) -> float:
     """The varying characters in an element's own paragraphs, per occurrence."""
     paragraphs = (
         node
@@ -127,36 +139,30 @@ def _running_text(rule: Node) -> float:
             or (term.label == REPEAT and (node.tag == "section" or len(node.children) == 1))
         )
     )
-    return sum(map(_varying, paragraphs)) / rule.seen
-
-
-def _candidates(part: _Part) -> Iterator[_Part]:
-    """The parts that may be the body. An article element competes as a whole."""
-    yield part
-    if part.node.tag != "article":
-        for inner in part.parts:
-            yield from _candidates(inner)
+    return sum(_varying(node, known) for node in paragraphs) / rule.seen
 
 
-def _score(part: _Part, in_main: bool) -> tuple[float, int]:
+def _score(part: _Part, in_main: bool, known: dict[Node, float]) -> tuple[float, int]:
     """The weighted text in the part's slots, and the weight alone to break ties."""
     is_article = part.node.tag == "article"
-    text = _varying(part.rule) / part.rule.seen if is_article else _running_text(part.rule)
-    titled = _has_title(part.node)
+    rule, titled = part.rule, part.node.titled
+    text = _varying(rule, known) / rule.seen if is_article else _running_text(rule, known)
     # An article element that holds the headline is marked as the story twice over.
     weight = TITLE_WEIGHT**titled * TAG_WEIGHT ** (in_main + is_article * (1 + titled))
     return text * weight, weight
 
 
-def _instalments(body: _Part, root: _Part) -> list[_Part]:
+def _instalments(body: _Part) -> list[_Part]:
     """The article elements at the body's path, from the start of its story to that of the next."""
-    level, ancestor = [root], root
-    while ancestor is not body:
-        ancestor = next(part for part in ancestor.parts if body in part.all())
+    ancestors = [body]
+    while ancestors[-1].parent:
+        ancestors.append(ancestors[-1].parent)
+    level = [ancestors.pop()]
+    for ancestor in reversed(ancestors):
         level = [p for part in level for p in part.parts if p.node.label == ancestor.node.label]
     stories = [[]]
     for part in level:
-        if _has_title(part.node):
+        if part.node.titled:
             stories.append([])
         if part is body or not _is_teaser(part):
             stories[-1].append(part)
@@ -166,22 +172,21 @@ def _instalments(body: _Part, root: _Part) -> list[_Part]:
 def _is_teaser(part: _Part) -> bool:
     """Whether the part opens with a link that is not the page's headline."""
     first = next((inner.node for inner in part.all() if inner.node.label == TEXT), part.node)
-    return first.link_chars > MAX_LINK_SHARE * first.chars and not _has_title(part.node)
+    return first.link_chars > MAX_LINK_SHARE * first.chars and not part.node.titled
 
 
-def _continued(body: _Part, parts: list[_Part]) -> list[_Part]:
+def _continued(body: _Part) -> list[_Part]:
     """The body with its siblings of the same name, as where adverts interrupt an article."""
-    parent = next((part for part in parts if body in part.parts), None)
-    if parent is None or "." not in body.node.label:
+    if body.parent is None or "." not in body.node.label:
         return [body]
-    return [part for part in parent.parts if part.node.label == body.node.label]
+    return [part for part in body.parent.parts if part.node.label == body.node.label]
 
 
 def _with_title(body: _Part, parts: list[_Part]) -> list[_Part]:
     """The body after the last headline before it and, if they are siblings, what lies between."""
     before = parts[: parts.index(body)]
     titles = [p for p in before if p.node.tag == "h1" and not _is_template(p.rule, body.rule)]
-    if not titles or _has_title(body.node) or body in titles[-1].all():
+    if not titles or body.node.titled or body in titles[-1].all():
         return [body]
     for parent in before:
         places = [n for n, part in enumerate(parent.parts) if part in (titles[-1], body)]
@@ -201,12 +206,15 @@ def _is_template(rule: Node, body: Node) -> bool:
     )
 
 
-def _texts(part: _Part, body: Node) -> Iterator[str]:
-    for inner in part.parts or [part]:
-        if inner.node.label == TEXT:
-            menu = inner.rule.link_chars > MAX_LINK_SHARE * inner.rule.chars
-            dropped = _is_template(inner.rule, body) or (menu and part.node.tag not in _PROSE)
-            if not dropped or part.node.tag == "h1":
-                yield inner.node.text
-        elif inner.parts:
-            yield from _texts(inner, body)
+def _texts(chosen: _Part, body: _Part) -> Iterator[str]:
+    """The blocks that are neither template nor menu, or that give the article its structure."""
+    listed = set()
+    for part in chosen.all():
+        rule, holder = part.rule, part.parent and part.parent.node.tag
+        is_list = part.node.tag in _LISTS and body.parent and not _is_template(rule, body.rule)
+        if is_list or part.parent in listed:
+            listed.add(part)
+        if part.node.label == TEXT:
+            menu = rule.link_chars > MAX_LINK_SHARE * rule.chars and holder not in _PROSE
+            if part in listed or holder in _HEADINGS or not (menu or _is_template(rule, body.rule)):
+                yield part.node.text

@@ -1,14 +1,14 @@
 """The main text of web pages, by wrappers that are inferred for each host from all its pages.
 
-Every task generalises the pages that it reads, and only these partial wrappers are shuffled. They
-are merged in two steps, so that even a host with most of the pages is spread over all tasks. Where
+Only the pages' outlines are shuffled, not their texts. They are merged a few hundred at a time, and
+so are the results, so that even a host with most of the pages is spread over all tasks. Hashes of
+the content decide which meet and in what order, so a wrapper does not depend on partitioning. Where
 a wrapper has no room for all parts of a site, the site's unchanging texts are found by counting.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,20 +17,14 @@ from pyspark.sql import functions as F
 from matchmart.llm import wrappers
 from matchmart.llm.articles import MIN_TEMPLATE_PAGES, placed_texts, read_article
 from matchmart.llm.markup import parse
-from matchmart.llm.tasks import (
-    Columns,
-    map_batches,
-    map_groups,
-    map_rows,
-    shuffle_partitions,
-    store,
-    values,
-)
+from matchmart.llm.tasks import Columns, map_batches, map_groups, map_rows, store, values
 from matchmart.operators.joining import spread_join
+from matchmart.operators.picking import stack
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _WRAPPERS = "host STRING, wrapper BINARY"
-_MERGED = f"{_WRAPPERS}, n_pages BIGINT, complete BOOLEAN"
+_MERGED = f"{_WRAPPERS}, n_pages BIGINT, complete BOOLEAN, lanes BIGINT"
+_MERGED_AT_ONCE = 256
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -39,29 +33,29 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Pages without a URL share the host with an empty name.
     """
 
-    def learn(batch: pa.RecordBatch) -> Columns:
-        learned = defaultdict(wrappers.empty_wrapper)
-        for host, html in values(batch):
-            wrappers.absorb(learned[host], parse(html))
-        return list(learned), [wrappers.to_bytes(wrapper) for wrapper in learned.values()]
+    def outlined(host: str, html: str) -> Iterator[tuple]:
+        yield host, wrappers.to_bytes(parse(html))
 
-    def merge(key: str, _: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def merge(_: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         merged = wrappers.empty_wrapper()
         for batch in batches:
             for stored in batch["wrapper"].to_pylist():
                 wrappers.absorb(merged, wrappers.from_bytes(stored))
-        if key == "host":
+        if batch["lanes"][0].as_py() == 1:
             wrappers.prune(merged)
-        complete = wrappers.is_complete(merged)
-        yield batch["host"][:1], [wrappers.to_bytes(merged)], [merged.seen], [complete]
+        figures = [wrappers.to_bytes(merged)], [merged.seen], [wrappers.is_complete(merged)]
+        yield batch["host"][:1], *figures, batch["lanes"][:1]
 
     pages = _with_host(pages).select("host", "html")
-    partials = map_batches(pages, learn, _WRAPPERS)
-    lane = F.pmod(F.xxhash64("wrapper"), F.lit(shuffle_partitions(pages.sparkSession)))
-    partials = partials.withColumn("lane", F.concat_ws("/", "host", lane))
-    for key in ("lane", "host"):
-        partials = map_groups(partials, key, ["wrapper"], partial(merge, key), _MERGED)
-    hosts = store(partials)
+    sizes = pages.groupBy("host").agg(F.count("*").alias("lanes"))
+    partials, finished = spread_join(map_rows(pages, outlined, _WRAPPERS), sizes, ["host"]), []
+    while not finished or not partials.isEmpty():
+        fewer = partials.withColumn("lanes", F.ceil(F.col("lanes") / _MERGED_AT_ONCE))
+        dealt = fewer.selectExpr("*", "host || '/' || pmod(xxhash64(wrapper), lanes) AS lane")
+        merged = store(map_groups(dealt, "lane", ["wrapper"], merge, _MERGED))
+        finished.append(merged.where("lanes = 1"))
+        partials = merged.where("lanes > 1")
+    hosts = stack(finished)
     learned, crowded = hosts.select("host", "wrapper"), hosts.where("NOT complete")
     if crowded.isEmpty():
         return learned.withColumn("fixed", F.lit(None).cast("string"))
@@ -73,7 +67,8 @@ def main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
     """For each row: ``page_id``, ``url``, the article's ``text`` and its length ``n_chars``.
 
     The text is empty if the HTML is null, empty or all furniture. A page whose host has no wrapper
-    is its own. Repeated rows and rows with a null id or URL each get a result.
+    is its own. Repeated rows and rows with a null id or URL each get a result. A page is read
+    whole, however long or deeply nested.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:

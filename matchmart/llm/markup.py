@@ -1,6 +1,8 @@
 """HTML as a balanced stream of block tags and texts, however broken the page is."""
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -9,8 +11,6 @@ from zlib import crc32
 TEXT, PAGE = "#text", "#page"
 # A label that begins with this belongs to an element whose markup says that it is not the article.
 FURNITURE = "!"
-# Tags nested more deeply still end a block of text, but open no element.
-MAX_DEPTH = 80
 
 # HTML's kinds of elements.
 _INLINE = set(
@@ -47,6 +47,14 @@ _FURNITURE_WORDS = set(
 # Next to these a word describes the element, as in "has-sidebar", and does not name it.
 _QUALIFIERS = {"category", "has", "no", "tag", "with"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# Words that say only where or what shape something is. Beside others, as in "market-share", a
+# furniture word may well be about the subject.
+_LAYOUT_WORDS = set(
+    """area bar block body bottom box button buttons container content inline item items left link
+    links list main posts right section slot text top unit wrapper""".split()
+)
+_CONTAINERS = {"div", "ul", "ol"}
+_ALWAYS_CONTENT = {"article", "main", "h1", "h2", "h3", "h4", "h5", "h6", *_INLINE}
 
 _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?
@@ -54,6 +62,7 @@ _TAG = re.compile(
     re.S | re.X,
 )
 _SERIAL_NUMBER = re.compile(r"([-_]\d+|\d{4,})\b")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -62,7 +71,8 @@ class Node:
     """An element or a block of text, on one page or generalised over ``seen`` occurrences.
 
     ``chars`` and ``link_chars`` are summed over the occurrences and all that they contain.
-    ``digest`` stands for the text within, and is None once occurrences have differed.
+    ``digest`` stands for the text within, and is None once occurrences have differed. A node of
+    a page is ``titled`` if it is or holds a headline or the main element.
     """
 
     label: str
@@ -72,6 +82,14 @@ class Node:
     link_chars: int = 0
     digest: int | None = 0
     text: str = ""
+    titled: bool = False
+
+    def all(self) -> Iterator["Node"]:
+        """This node and those within it, in page order."""
+        waiting = [self]
+        while waiting:
+            yield (node := waiting.pop())
+            waiting += node.children[::-1]
 
     @property
     def tag(self) -> str:
@@ -104,6 +122,7 @@ def parse(html: str) -> Node:
 class _PageBuilder:
     def __init__(self) -> None:
         self._open, self._tags = [Node(PAGE)], [PAGE]
+        self._within = Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
@@ -112,20 +131,28 @@ class _PageBuilder:
 
     def open(self, tag: str, attributes: str) -> None:
         self._in_link |= tag == "a"
-        label = _label(tag, attributes, "article" in self._tags or "main" in self._tags)
-        if tag in _INLINE and label[0] != FURNITURE:
+        self._within["code"] += tag == "code"
+        in_article = bool(self._within["article"] or self._within["main"])
+        after_title = any(node.titled and node.label != PAGE for node in self._open[-2:])
+        label = _label(tag, attributes, in_article, after_title)
+        in_code = self._within["pre"] or self._within["code"]
+        if tag in _INLINE and (in_code or label[0] != FURNITURE):
             return
         self._end_text()
         if tag not in _INLINE:
             while self._tags[-1] == "p" or self._tags[-1] in _ENDED_BY.get(tag, ()):
                 self._end_element()
-        if len(self._open) < MAX_DEPTH and not attributes.endswith("/"):
-            self._open.append(Node(label))
+            self._within["code"] = 0
+        if not (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
+            self._open.append(Node(label, titled=tag in ("h1", "main")))
             self._tags.append(tag)
+            self._within[tag] += 1
 
     def close(self, tag: str) -> None:
         self._in_link &= tag != "a"
-        if tag in self._tags:
+        if tag == "code":
+            self._within[tag] = 0
+        elif self._within[tag]:
             self._end_text()
             while self._end_element() != tag:
                 pass
@@ -147,29 +174,41 @@ class _PageBuilder:
 
     def _end_element(self) -> str:
         self._attach(self._open.pop())
+        self._within[self._tags[-1]] -= 1
         return self._tags.pop()
 
     def _attach(self, node: Node) -> None:
         if node.chars:
             parent = self._open[-1]
             parent.children.append(node)
+            parent.titled |= node.titled
             parent.chars += node.chars
             parent.link_chars += node.link_chars
             parent.digest = (parent.digest * 31 + node.digest) % 2**32
 
 
-def _label(tag: str, attributes: str, in_article: bool) -> str:
+def _label(tag: str, attributes: str, in_article: bool, after_title: bool) -> str:
     """The tag and its first class or id without a serial number, marked if it is furniture."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
     names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}"
-    return _named(tag, names, hidden, in_article)
+    return _named(tag, names, hidden, in_article, after_title)
 
 
 @lru_cache(maxsize=4096)
-def _named(tag: str, names: str, hidden: bool, in_article: bool) -> str:
+def _named(tag: str, names: str, hidden: bool, in_article: bool, after_title: bool) -> str:
     worded = [re.findall("[a-z]+", re.sub("(?=[A-Z][a-z])", "-", n).lower()) for n in names.split()]
-    words = {word for name in worded if _QUALIFIERS.isdisjoint(name) for word in name}
+    worded = [set(name) for name in worded if _QUALIFIERS.isdisjoint(name)]
+    words = set().union(*worded)
     site_header = "header" in {tag, *words} and not (in_article or words & _ARTICLE_WORDS)
-    furniture = hidden or site_header or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
+
+    hints = [name - _FURNITURE_WORDS for name in worded if name & _FURNITURE_WORDS]
+    plain_hint = any(rest <= _LAYOUT_WORDS | _ARTICLE_WORDS for rest in hints)
+    looks_like_content = (
+        tag in _ALWAYS_CONTENT
+        or any(name and name <= _ARTICLE_WORDS for name in worded)
+        or ((in_article or after_title) and tag not in _CONTAINERS)
+    )
+    hinted = plain_hint or (bool(hints) and not looks_like_content)
+    furniture = hidden or site_header or tag in _FURNITURE_TAGS or hinted
     return FURNITURE * furniture + ".".join([tag, *_SERIAL_NUMBER.sub("", names).split()[:1]])

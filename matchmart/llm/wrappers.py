@@ -10,7 +10,7 @@ import heapq
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 from matchmart.llm.markup import PAGE, TEXT, Node
 
@@ -24,6 +24,10 @@ MAX_PERIOD = 6
 MAX_SIBLINGS = 64
 MAX_NODES = 2000
 
+# Pages can be nested more deeply than Python's calls. A step therefore yields the steps that it
+# would call, and is sent their results.
+_Step = Generator["_Step", object, object]
+
 
 def empty_wrapper() -> Node:
     """The wrapper of no pages."""
@@ -32,6 +36,17 @@ def empty_wrapper() -> Node:
 
 def absorb(wrapper: Node, sample: Node) -> None:
     """Generalise the wrapper so that it describes the sample too, be that a page or a wrapper."""
+    steps, result = [_absorb(wrapper, sample)], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            steps.pop()
+            result = finished.value
+
+
+def _absorb(wrapper: Node, sample: Node) -> _Step:
     is_first = not wrapper.seen
     wrapper.digest = sample.digest if is_first or wrapper.digest == sample.digest else None
     wrapper.seen += sample.seen
@@ -45,15 +60,15 @@ def absorb(wrapper: Node, sample: Node) -> None:
     inserted_after = defaultdict(list)
     for child, place in zip(sample.children, _align(terms, sample.children)):
         if place is None:
-            inserted_after[last].append(copy := _copy(child))
+            inserted_after[last].append(copy := (yield _copy(child)))
             unmatched.add(copy)
             continue
         last = place
         unmatched.discard(terms[place])
         if REPEAT in (child.label, terms[place].label):
-            terms[place] = _repeated([terms[place], child])
+            terms[place] = yield _repeated([terms[place], child])
         else:
-            absorb(terms[place], child)
+            yield _absorb(terms[place], child)
     if not unmatched:
         return
 
@@ -62,7 +77,7 @@ def absorb(wrapper: Node, sample: Node) -> None:
         merged += [term, *inserted_after[place]]
     if is_first and len(merged) <= MAX_SIBLINGS:
         unmatched = {term for term in merged if term.tag in FLOW}
-    wrapper.children = _folded(merged, unmatched)
+    wrapper.children = yield _folded(merged, unmatched)
 
 
 def match(wrapper: Node, page: Node) -> Iterator[tuple[Node | None, Node]]:
@@ -97,61 +112,53 @@ def prune(wrapper: Node) -> None:
         kept.add(node := heapq.heappop(waiting)[-1])
         for place, child in enumerate(m for term in node.children for m in members(term)):
             heapq.heappush(waiting, (-child.seen, len(kept), place, child))
-    for node in reversed(list(_nodes(wrapper))):
+    for node in reversed(list(wrapper.all())):
         node.children = [term for term in node.children if not kept.isdisjoint(members(term))]
 
 
 def is_complete(wrapper: Node) -> bool:
     """Whether the wrapper has had room for every text of its pages."""
-    return sum(node.chars for node in _nodes(wrapper) if node.label == TEXT) == wrapper.chars
+    return sum(node.chars for node in wrapper.all() if node.label == TEXT) == wrapper.chars
 
 
 def to_bytes(wrapper: Node) -> bytes:
-    """The wrapper in the form in which it is stored."""
-
-    def plain(node: Node) -> list:
-        inner = [plain(child) for child in node.children]
-        return [node.label, inner, node.seen, node.chars, node.link_chars, node.digest]
-
-    return zlib.compress(json.dumps(plain(wrapper)).encode())
+    """The wrapper, or a page without its texts, in the form in which it is stored."""
+    nodes = [
+        (node.label, len(node.children), node.seen, node.chars, node.link_chars, node.digest)
+        for node in wrapper.all()
+    ]
+    return zlib.compress(json.dumps(nodes).encode())
 
 
 def from_bytes(data: bytes) -> Node:
     """The inverse of ``to_bytes``."""
-
-    def node(label: str, children: list, *figures: int | None) -> Node:
-        return Node(label, [node(*child) for child in children], *figures)
-
-    return node(*json.loads(zlib.decompress(data)))
-
-
-def _nodes(node: Node) -> Iterator[Node]:
-    yield node
-    for child in node.children:
-        yield from _nodes(child)
+    finished = []
+    for label, n_children, *figures in reversed(json.loads(zlib.decompress(data))):
+        finished.append(Node(label, [finished.pop() for _ in range(n_children)], *figures))
+    return finished[0]
 
 
-def _copy(sample: Node) -> Node:
+def _copy(sample: Node) -> _Step:
     copy = Node(sample.label, seen=0)
     if sample.label == REPEAT:
-        return _repeated([copy, sample])
-    absorb(copy, sample)
+        return (yield _repeated([copy, sample]))
+    yield _absorb(copy, sample)
     return copy
 
 
-def _repeated(terms: list[Node]) -> Node:
+def _repeated(terms: list[Node]) -> _Step:
     """The repeated group that describes all the terms. It takes over the first one's nodes."""
     group = Node(REPEAT, members(terms[0]))
     for node in (node for term in terms[1:] for node in members(term)):
         known = _closest(group.children, node)
         if known:
-            absorb(known, node)
+            yield _absorb(known, node)
         elif len(group.children) < MAX_SIBLINGS:
-            group.children.append(_copy(node))
+            group.children.append((yield _copy(node)))
     return group
 
 
-def _folded(terms: list[Node], unmatched: set[Node]) -> list[Node]:
+def _folded(terms: list[Node], unmatched: set[Node]) -> _Step:
     """Turn stretches that come twice running into repeated groups, unless both always matched.
 
     Running text has no fixed order, so there it is enough that a stretch begins alike.
@@ -163,7 +170,7 @@ def _folded(terms: list[Node], unmatched: set[Node]) -> list[Node]:
             compared = 1 if any(node.tag in FLOW for node in members(term)) else back
             pairs = zip(folded[-back:], terms[place : place + compared])
             if irregular and sum(_likeness(*pair) > 0 for pair in pairs) == compared:
-                folded[-back:] = [_repeated([*folded[-back:], term])]
+                folded[-back:] = [(yield _repeated([*folded[-back:], term]))]
                 break
         else:
             folded.append(term)

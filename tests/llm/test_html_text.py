@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchmart.llm import queries, wrappers
+from matchmart.llm import html_text, queries, wrappers
 from matchmart.llm.articles import read_article
 from matchmart.llm.html_text import infer_wrappers, main_text
 from matchmart.llm.markup import parse
@@ -121,6 +121,41 @@ def test_broken_markup_on_a_site_of_identical_pages(html, text):
     assert read_article(wrapper_of([html] * 5), parse(html)) == text
 
 
+@pytest.mark.parametrize(
+    ("layout", "article"),
+    [
+        ('<article><h1>{0}</h1><h2 id="market-share">{1}</h2><p>{2}</article>', "{0} {1} {2}"),
+        ('<div><h1>{0}</h1><p>{1}<section id="social-history"><p>{2}</div>', "{0} {1} {2}"),
+        ('<article><p>{0}<pre>{1} <span class="token comment">{2}</span></pre>', "{0} {1} {2}"),
+        ('<h1>{0}</h1><article class="post comments-open"><p>{1}<p>{2}</article>', "{0} {1} {2}"),
+        ("<article><h2>Abstract</h2><p>{0}<table><tr><th>Price<td>{1}", "Abstract {0} Price {1}"),
+        ("<article><p>{0}<ul><li><a href=/x>{1}</a></ul><ul id=x><li><a>Home</a>", "{0} {1}"),
+        ('<article><p>{0}<form action=/s/>{1}</form><p class="share-buttons">{2}', "{0}"),
+        ("<div>" * 3000 + "<nav>{1}</nav><article><p>{0}</article><aside>{2}</aside>", "{0}"),
+    ],
+    ids=["heading", "section", "code", "state", "fixed", "links", "form", "deep"],
+)
+def test_the_article_keeps_its_own_parts_and_no_others(layout, article):
+    texts = [[" ".join(prose(10 * n + k, 20).split()) for k in range(3)] for n in range(10)]
+    pages = [layout.format(*parts) for parts in texts]
+    wrapper = wrapper_of(pages, parts=2)
+    assert [read_article(wrapper, parse(p)) for p in pages] == [article.format(*t) for t in texts]
+
+
+def test_wrappers_do_not_depend_on_partitioning(spark, settings, monkeypatch):
+    monkeypatch.setattr(html_text, "_MERGED_AT_ONCE", 4)
+    chance = random.Random(0)
+    made = ("".join(f"<{tag}> {n}" for tag in chance.choices(TAGS, k=20)) for n in range(200))
+    rows = [(n, f"site{min(n % 20, 10)}", html) for n, html in enumerate(made)]
+    pages, learned = frame(spark, rows, "page_id BIGINT, url STRING, html STRING"), []
+    for partitions in (1, 4, 23):
+        settings({"spark.sql.shuffle.partitions": str(partitions)})
+        learned.append(rows_of(infer_wrappers(pages.repartition(partitions))))
+
+    assert learned[0] == learned[1] == learned[2]
+    assert sum(wrappers.from_bytes(wrapper).seen for _, wrapper, _ in learned[0]) == 200
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.lists(st.sampled_from(TAGS)), max_size=6))
 def test_any_markup_gives_some_of_its_words_in_order(sites):
