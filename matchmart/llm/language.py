@@ -5,6 +5,7 @@ softmax turns that into probabilities. The model is trained by stochastic gradie
 bounded sample, part of which is held back to calibrate the probabilities and the rejection rule.
 """
 
+import math
 import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -26,7 +27,6 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 BUCKET_BITS = 18
 DIMENSIONS = 15
-SUBWORDS_PER_EXAMPLE = 400
 
 _BLANK = ord(" ")
 _STEP, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
@@ -59,7 +59,8 @@ class LanguageModel:
 
         A text is rejected if that probability is low or too few of its subwords are familiar. A
         null text or one without letters is ``und`` and rejected. A model that had nothing to learn
-        from calls every text ``und``, and rejects no others.
+        from calls every text ``und``, and rejects no others. Of tied languages the first by name
+        wins.
         """
         if not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
@@ -93,16 +94,17 @@ def train(
     """Learn ``lang`` from ``text`` on at most ``sample_rows`` rows, shared equally by languages.
 
     Rows without a language or a letter teach nothing, and copies count once. A row gives two
-    examples of bounded size: subwords drawn from all of its text, and those of a short stretch.
-    Every fifth row is held back for calibration. The model depends on the rows alone, not on their
-    ids or how they are stored.
+    examples: the subword counts of all its text, however long, and those of a short stretch. Every
+    fifth row is held back for calibration, and the others are visited in whole shuffled epochs
+    until ``steps`` are done. The model depends on the rows alone, not on their ids or how they are
+    stored.
     """
     sample = _examples(_sample(docs, sample_rows)).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ("lang", "place", "buckets")])
-    languages = tuple(sample["lang"].unique().to_pylist())
+    languages = tuple(sorted(sample["lang"].unique().to_pylist()))
+    labels = zip(*sample.drop_columns("counts").to_pydict().values())
     fitting, held_back = [], []
-    for language, place, drawn in zip(*sample.to_pydict().values()):
-        buckets, counts = np.unique(np.frombuffer(drawn, np.uint32), return_counts=True)
+    for (language, place, _), packed in sorted(zip(labels, sample["counts"])):
+        buckets, counts = np.frombuffer(packed.as_buffer(), np.uint32).reshape(2, -1)
         example = _Example(languages.index(language), buckets, np.float32(counts / counts.sum()))
         (fitting if place % 5 else held_back).append(example)
 
@@ -165,11 +167,11 @@ def _examples(sample: DataFrame) -> DataFrame:
     def draw_from(lang: str, text: str, draw: int, place: int) -> Iterator[tuple]:
         chance = np.random.default_rng(draw)
         start, length = chance.integers(len(text)), chance.integers(10, 100)
-        for buckets in map(subwords, (text, text[start : start + length])):
+        for part, buckets in enumerate(map(subwords, (text, text[start : start + length]))):
             if len(buckets):
-                yield lang, place, chance.permutation(buckets)[:SUBWORDS_PER_EXAMPLE].tobytes()
+                yield lang, place, part, np.uint32(np.unique(buckets, return_counts=True)).tobytes()
 
-    return map_rows(sample, draw_from, "lang STRING, place INT, buckets BINARY")
+    return map_rows(sample, draw_from, "lang STRING, place INT, part INT, counts BINARY")
 
 
 def _descend(
@@ -179,9 +181,11 @@ def _descend(
     chance = np.random.default_rng(0)
     table = np.zeros((2**BUCKET_BITS, DIMENSIONS + 1), np.float32)
     weights = np.float32(chance.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, n_languages)))
-    for step in range(steps if examples else 0):
-        language, buckets, shares = examples[chance.integers(len(examples))]
-        rate = 0.1 * (1 - step / steps)
+    epochs = math.ceil(steps / len(examples)) if examples else 0
+    turns = [turn for _ in range(epochs) for turn in chance.permutation(len(examples))]
+    for step, turn in enumerate(turns):
+        language, buckets, shares = examples[turn]
+        rate = 0.1 * (1 - step / len(turns))
         rows = table[buckets]
         hidden = shares @ rows[:, :-1]
         error = _softmax(hidden @ weights)

@@ -38,6 +38,18 @@ def test_doubtful_and_unfamiliar_texts_are_rejected(spark):
     assert {model.classify(text) for text in (None, "", "12 ?!")} == {("und", 0.0, True)}
 
 
+def test_training_meets_every_subword_of_every_fitted_text(spark):
+    rows = [(n, prose(n, 3000), "en", None) for n in range(4)]
+    model = language.train(documents(spark, rows), steps=1)
+    assert all(model.table[language.subwords(text), -1].all() for _, text, *_ in rows)
+
+
+def test_of_tied_languages_the_first_wins():
+    table = np.ones((2**language.BUCKET_BITS, 2), np.float32)
+    model = language.LanguageModel(("a", "b"), table, np.ones((1, 2)), 0.6, 0)
+    assert model.classify("word") == ("a", 0.5, True)
+
+
 def test_the_model_depends_on_neither_ids_nor_row_order(spark):
     rows = labelled_rows()
     renumbered = [(None, text, lang, "elsewhere") for _, text, lang, _ in reversed(rows)]
