@@ -35,7 +35,8 @@ class RobustFit:
     """How to fit tables of a ``bigint`` ``group`` and a ``point``, an array of doubles.
 
     Where at least half of a group's points are tied in a coordinate, its fitted spread collapses,
-    and that coordinate's ``resolution`` is added to it. In the others the points set the spread.
+    and that coordinate's ``resolution`` is added to it. In the others the points set the spread, as
+    far as there are more of them than coordinates.
     """
 
     resolution: Sequence[float]
@@ -82,7 +83,8 @@ class RobustFit:
     def _from_moments(self, moments: np.ndarray, tied: int) -> tuple[float, np.ndarray]:
         mean = moments[0, 1:] / moments[0, 0]
         scatter = moments[1:, 1:] / moments[0, 0] - np.outer(mean, mean)
-        floors = [r if tied >> n & 1 else r * RIDGE for n, r in enumerate(self.resolution)]
+        doubt = max(RIDGE, 1 / (1 + (moments[0, 0] / len(mean)) ** 4))
+        floors = [r if tied >> n & 1 else r * doubt for n, r in enumerate(self.resolution)]
         root = np.linalg.cholesky(self._consistency * scatter + np.diag(floors) ** 2)
         inverse = np.linalg.inv(root)
         return 2 * np.log(root.diagonal()).sum(), np.column_stack([-inverse @ mean, inverse])

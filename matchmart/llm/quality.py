@@ -37,31 +37,39 @@ COORDINATES = {
     "ln(n_words)": 1.0,
     "ln(word_chars / n_words)": 0.05,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_digits / word_chars))": 0.1,
+    "asin(sqrt(n_digits / word_chars))": 0.07,
     "asin(sqrt(n_capitals / word_chars))": 0.06,
     "asin(sqrt(n_dup_lines / n_lines))": 0.15,
     "asin(sqrt(n_repeat_words / n_words))": 0.12,
 }
+_EVER_CLOSER_PEERS = ("'corpus'", "to_json(array(origin.lang))", "to_json(origin)")
 
 
-def judge_quality(docs: DataFrame, tail: float = 1e-7, min_peers: int = 35) -> DataFrame:
+def judge_quality(docs: DataFrame, tail: float = 1e-7, half_trust: int = 20) -> DataFrame:
     """For each row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and ``distance``.
 
     A row is an outlier if a normal distribution has only the share ``tail`` beyond its Mahalanobis
     ``distance``. Peers are the rows of one ``lang`` and ``source`` that pass the fixed rules; null
-    is a language or source like any other. Sources with fewer than ``min_peers`` such rows are
-    pooled by language, and if the pool is still too small its rows are kept, with a null distance.
-    A null text has no words. Repeated rows and rows with a null id each get a result.
+    is a language or source like any other. Few peers say little, so a distance is shrunk towards
+    that from the whole language, and this towards that from the corpus; a group of ``half_trust``
+    distinct rows counts half. Every row that passes the fixed rules gets a distance. A null text
+    has no words, and a very long one is counted whole. Repeated rows and null ids each get a
+    result.
     """
     fit = RobustFit(tuple(COORDINATES.values()))
-    rows = store(text_statistics(docs))
-    rows = spread_join(rows, _peer_groups(rows, min_peers), ["origin"], "left")
     point = F.when(~F.col("base_failed"), F.array(*map(F.expr, COORDINATES)))
-    rows = rows.withColumn("point", point)
-
-    estimates = fit.estimate(rows.dropna(subset=["group", "point"]))
-    rows = spread_join(rows, estimates, ["group"], "left")
-    rows = rows.withColumn("distance", F.sqrt(fit.squared_distance()))
+    rows = store(text_statistics(docs)).withColumns({"point": point, "blend": F.lit(None)})
+    groups = [F.xxhash64(F.expr(name)) for name in _EVER_CLOSER_PEERS]
+    points = rows.select(F.explode(F.array(*groups)).alias("group"), "point").dropna().distinct()
+    estimates = store(fit.estimate(points).join(points.groupBy("group").count(), "group"))
+
+    own, trust = F.log1p(fit.squared_distance()), 1 / (1 + (half_trust / F.col("count")) ** 4)
+    for group in groups:
+        judged = spread_join(rows.withColumn("group", group), estimates, ["group"], "left")
+        judged = judged.withColumns({"own": own, "trust": trust})
+        blend = F.expr("trust * own + (1 - trust) * nvl(blend, own)")
+        rows = judged.withColumn("blend", blend).select(*rows.columns)
+    rows = rows.withColumn("distance", F.sqrt(F.expm1("blend")))
     usual = F.zeroifnull("distance") <= chi_square_quantile(1 - tail, len(COORDINATES)) ** 0.5
     kept = (usual & ~F.col("base_failed")).alias("kept")
     return rows.select("doc_id", *COUNTS[:5], "base_failed", kept, "distance", *COUNTS[5:])
@@ -101,12 +109,3 @@ def _words_in_repeated_triples(words: list[bytes]) -> int:
     triples = pairs * len(ids) + ids[2:]
     _, triples, seen = np.unique(triples, return_inverse=True, return_counts=True)
     return int(np.count_nonzero(np.convolve(seen[triples] > 1, [True] * 3)))
-
-
-def _peer_groups(rows: DataFrame, min_peers: int) -> DataFrame:
-    """The ``group`` of each ``origin`` that has enough peers."""
-    origins = rows.where("NOT base_failed").groupBy("origin").count()
-    name = f"if(count >= {min_peers:d}, to_json(origin), to_json(array(origin.lang)))"
-    origins = origins.withColumn("group", F.xxhash64(F.expr(name)))
-    large = origins.groupBy("group").agg(F.sum("count").alias("n")).where(F.col("n") >= min_peers)
-    return store(spread_join(origins, large, ["group"]).select("origin", "group"))

@@ -1,5 +1,7 @@
 """Text statistics against SQL, and robust estimates against a known distribution."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -42,6 +44,18 @@ def test_outliers_and_copies_do_not_move_the_estimate(spark, as_if_large):
         assert np.linalg.inv(scale.T @ scale) == pytest.approx(covariance, rel=0.3)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_the_estimate_is_centred_on_the_subset_with_the_least_determinant(spark, seed):
+    chance = np.random.default_rng(seed)
+    points = np.vstack([chance.normal(0, 1, (9, 2)), chance.normal([7, -5], 4, (3, 2))])
+    best = min(map(np.array, combinations(points, 9)), key=lambda p: np.linalg.det(np.cov(p.T)))
+
+    rows = frame(spark, [(0, p) for p in points.tolist()], "group BIGINT, point ARRAY<DOUBLE>")
+    whitening = np.reshape(RobustFit([1e-6, 1e-6]).estimate(rows).first().whitening, (2, 3))
+
+    assert -np.linalg.solve(whitening[:, 1:], whitening[:, 0]) == pytest.approx(best.mean(axis=0))
+
+
 def test_what_is_usual_depends_on_language_and_source(spark):
     def starred(seed):
         return prose(seed, 100).replace(" ", " * ")
@@ -55,7 +69,21 @@ def test_what_is_usual_depends_on_language_and_source(spark):
     found = judge_quality(documents(spark, rows))
 
     assert rows_of(found.where("NOT kept"), "doc_id") == [(200,), (201,), (202,)]
-    assert rows_of(found.where("distance IS NULL"), "doc_id", "kept") == [(203, True)]
+    assert found.where("distance IS NULL").isEmpty()
+
+
+def test_junk_is_rejected_in_a_group_of_any_size_even_where_all_peers_are_tied(spark):
+    rows, junk = [], []
+    for size in (1, 3, 12, 34, 35, 200):
+        ids = range(size * 1000 + 1, size * 1001)
+        rows += [(n, prose(n, 100 + n % 1000), "en", size) for n in ids]
+        junk.append((size * 1000, prose(size, 100, "#*$%&|<>"), "en", size))
+    junk.append((300_000, f"{prose(0, 140)} {prose(0, 60, '0123456789')}", "en", 200))
+    junk.append((400_000, prose(0, 100, "#*$%&|<>"), "rare", 1))
+
+    found = judge_quality(documents(spark, [(*row[:3], str(row[3])) for row in rows + junk]))
+
+    assert rows_of(found.where("NOT kept"), "doc_id") == [row[:1] for row in junk]
 
 
 def test_the_spread_of_the_peers_decides_on_moderate_outliers(spark):
