@@ -1,13 +1,15 @@
 """Classes of near-duplicate documents, by Order MinHash and banded alignment.
 
-Two texts are linked if their sequences of shingles are similar enough by edit distance, and a class
-is a connected component of the links. Texts that share a sketch form a bucket. No link within a
-bucket is lost, but few of its pairs are aligned:
+Two texts are linked if their sequences of words are similar enough by edit distance, and a class is
+a connected component of the links. Texts that share a sketch of five-word shingles form a bucket.
+Few of a bucket's pairs are aligned, yet no link in it is lost between texts whose shingles, too,
+reach the similarity. Texts with more widely scattered edits meet through the centres of their
+buckets.
 
 1. Texts with equal shingles are one node.
 2. A bucket's nodes are aligned with its most central node, which settles most buckets.
-3. The nodes of the other buckets are regrouped by their rarest shingles, of which similar texts
-   must share one. That breaks up buckets which only a common passage or original has filled.
+3. The nodes of the other buckets are regrouped by their rarest shingles. That breaks up buckets
+   which only a common passage or original has filled.
 4. In buckets that still span classes, growing random shares of the nodes are aligned with those
    outside the bucket's main class, until it has one class or every node has had its turn.
 """
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.alignment import similar
 from matchmart.llm.corpus import KEY_TYPE, document_key, document_text, keep_only
-from matchmart.llm.order_minhash import OrderMinHash
+from matchmart.llm.order_minhash import OrderMinHash, words_of
 from matchmart.llm.tasks import map_rows, store
 from matchmart.operators.components import connected_components
 from matchmart.operators.joining import spread_join
@@ -37,7 +39,8 @@ def near_copies(
     """For each row: its ``key``, the key of its class's ``keeper``, and the ``class_size`` in rows.
 
     The keeper has the least id; a null id comes last. Null, empty and blank texts form one class.
-    A repeated row is a copy, and each repetition gets the same result.
+    A repeated row is a copy, and each repetition gets the same result. A very long text is
+    sketched and aligned whole.
     """
 
     def sketched(key: dict, text: str) -> Iterator[tuple]:
@@ -83,7 +86,7 @@ def _classes(
     centres = members.groupBy("bucket").agg(F.expr("max((centrality, node)).node AS other"))
     pairs = spread_join(members, centres, ["bucket"]).where("node != other")
     labels = texts.selectExpr("node", "node AS label")
-    labels = _joined(labels, _links(pairs, texts, similarity, hasher))
+    labels = _joined(labels, _links(pairs, texts, similarity))
 
     left = _unsettled(members, labels).select("node", "centrality", "label").distinct()
     members, done = _by_rarest_shingles(texts.join(left, "node"), similarity, hasher), 0
@@ -94,7 +97,7 @@ def _classes(
         drawn = drawn.selectExpr("bucket", "node AS other", "label AS other_label")
         pairs = spread_join(members.where("label != main_label"), drawn, ["bucket"])
         pairs = pairs.where("label != other_label")
-        labels = _joined(labels, _links(pairs, texts, similarity, hasher))
+        labels = _joined(labels, _links(pairs, texts, similarity))
         members, done = members.where(F.col("size") > until), until
     return labels
 
@@ -111,7 +114,7 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _by_rarest_shingles(nodes: DataFrame, similarity: float, hasher: OrderMinHash) -> DataFrame:
-    """New buckets, one of which holds any two similar nodes of different classes.
+    """New buckets, one of which holds any two nodes of different classes with similar shingles.
 
     A partner has the share ``similarity`` of a node's shingles. So of those that other classes have
     at all, the node may ignore one less than that many, and it ignores the most frequent.
@@ -139,13 +142,11 @@ def _spans_classes() -> Column:
     return F.expr("min(label) != max(label) AS mixed")
 
 
-def _links(
-    pairs: DataFrame, texts: DataFrame, similarity: float, hasher: OrderMinHash
-) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs of ``node`` and ``other`` that alignment confirms."""
 
     def aligned(node: int, other: int, text: str, other_text: str) -> Iterator[tuple]:
-        if similar(*(hasher.shingles(side).tolist() for side in (text, other_text)), similarity):
+        if similar(words_of(text), words_of(other_text), similarity):
             yield node, other
 
     pairs = pairs.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")

@@ -12,27 +12,41 @@ from matchmart.llm.arrays import mix, runs
 _PUNCTUATION = string.punctuation.encode()
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _RANKED_AT_ONCE = 2**14
+_LONGEST_WORD_BYTES = 64
+
+
+def words_of(text: str) -> list[bytes]:
+    """The words without case and ASCII punctuation, unless the text has nothing but punctuation.
+
+    In a run that is too long to be a word, as in scripts without spaces, each character is one.
+    """
+    lowered = text.lower().encode()
+    spaced = lowered.translate(None, _PUNCTUATION).split() or lowered.split()
+    if max(map(len, spaced), default=0) <= _LONGEST_WORD_BYTES:
+        return spaced
+    return [
+        word
+        for run in spaced
+        for word in ([run] if len(run) <= _LONGEST_WORD_BYTES else map(str.encode, run.decode()))
+    ]
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """Each of ``sketches`` random orders picks its first ``picks`` shingles of ``words`` words.
 
-    A sketch is the picked shingles in the order in which the text has them. With the defaults, two
-    texts that differ in a fifth of their shingles share a sketch with a probability above 0.999.
+    A sketch is the picked shingles in the order in which the text has them. With the defaults, a
+    text shares a sketch with 99.8% of the copies in which a tenth of its words were changed at
+    random, and with 70% of those in which a fifth were.
     """
 
     words: int = 5
-    picks: int = 3
+    picks: int = 2
     sketches: int = 32
 
     def shingles(self, text: str) -> np.ndarray:
-        """The hashes of the text's shingles, in order. A text of fewer words is one shingle.
-
-        Case and ASCII punctuation are ignored, unless the text has nothing but punctuation.
-        """
-        lowered = text.lower().encode()
-        words = lowered.translate(None, _PUNCTUATION).split() or lowered.split()
+        """The hashes of the text's shingles, in order. A text of fewer words is one shingle."""
+        words = words_of(text)
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         width = min(self.words, len(words))
         shingles = np.zeros(len(words) - width + 1, np.uint64)

@@ -1,8 +1,11 @@
 """Classes of near copies against aligning all pairs."""
 
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,17 +16,17 @@ from matchmart.llm.order_minhash import OrderMinHash
 from tests.llm.support import documents, numbered, odd_rows, prose, sample_rows
 from tests.support.compare import rows_of
 
-HASHER = OrderMinHash()
+HASHER = OrderMinHash(picks=3)
 VERDICT = ("key.doc_id", "keeper.doc_id", "class_size")
 
 
 def edit_distance(first, second):
-    row = list(range(len(second) + 1))
-    for n, a in enumerate(first, 1):
-        above, row = row, [n]
-        for m, b in enumerate(second):
-            row.append(min(above[m] + (a != b), above[m + 1] + 1, row[m] + 1))
-    return row[-1]
+    second = np.array([hash(symbol) for symbol in second], np.int64)
+    row = steps = np.arange(len(second) + 1)
+    for n, symbol in enumerate(first, 1):
+        row = np.append(n, np.minimum(row[:-1] + (second != hash(symbol)), row[1:] + 1))
+        row = np.minimum.accumulate(row - steps) + steps
+    return int(row[-1])
 
 
 def edited(text, edits, seed):
@@ -35,11 +38,19 @@ def edited(text, edits, seed):
 
 
 def classes_of_all_pairs(rows):
-    shingles = {doc_id: HASHER.shingles(text).tolist() for doc_id, text, *_ in rows}
-    sets = {doc_id: set(sequence) for doc_id, sequence in shingles.items()}
-    classes = {doc_id: {doc_id} for doc_id in shingles}
-    for a, b in combinations(shingles, 2):
-        if b not in classes[a] and sets[a] & sets[b] and similar(shingles[a], shingles[b], 0.8):
+    words = {row[0]: re.sub(r"[^\w\s]|_", "", row[1].lower()).split() for row in rows}
+    bags = {doc_id: Counter(sequence) for doc_id, sequence in words.items()}
+    classes = {doc_id: {doc_id} for doc_id in words}
+
+    def near(a, b):
+        shorter, longer = sorted((len(words[a]), len(words[b])))
+        if 5 * shorter < 4 * longer:
+            return False
+        shared = sum(min(bags[a][word], bags[b][word]) for word in bags[a].keys() & bags[b].keys())
+        return 5 * shared >= 4 * longer and 5 * edit_distance(words[a], words[b]) <= longer
+
+    for a, b in combinations(words, 2):
+        if b not in classes[a] and (words[a] == words[b] or near(a, b)):
             joined = classes[a] | classes[b]
             classes.update(dict.fromkeys(joined, joined))
     return sorted((doc_id, min(members), len(members)) for doc_id, members in classes.items())
@@ -75,9 +86,31 @@ def test_sketches_see_order_and_repetition():
     assert shared(parts[0] * 2, parts[0] * 12) < 0.1
 
 
-def test_the_query_equals_aligning_all_pairs(spark, sample_dir):
-    found = rows_of(queries.near_duplicates(spark, sample_dir), "doc_id", "class_id", "class_size")
-    assert found == classes_of_all_pairs(sample_rows(sample_dir))
+def test_the_query_finds_the_classes_of_aligning_all_pairs(spark, sample_dir):
+    def pairs_of(classes):
+        return {(a[0], b[0]) for a, b in combinations(classes, 2) if a[1] == b[1]}
+
+    rows = sample_rows(sample_dir)
+    found = pairs_of(rows_of(queries.near_duplicates(spark, sample_dir), "doc_id", "class_id"))
+    expected, copies = pairs_of(classes_of_all_pairs(rows)), pairs_of(sorted(rows))
+    shingles = {doc_id: HASHER.shingles(text).tolist() for doc_id, text, *_ in rows}
+
+    assert copies <= found <= expected
+    assert len(found - copies) >= 0.95 * len(expected - copies)
+    assert not any(similar(shingles[a], shingles[b], 0.8) for a, b in expected - found)
+
+
+def test_scattered_edits_and_unspaced_texts(spark):
+    def every(seed, step):
+        return " ".join(w if n % step else "new" for n, w in enumerate(prose(seed, 400).split()))
+
+    unspaced = "".join(random.Random(0).choices([chr(0x4E00 + n) for n in range(500)], k=2000))
+    texts = [text for step in (20, 10, 4) for text in (prose(step, 400), every(step, step))]
+    texts += [unspaced, f"{unspaced[:900]}語{unspaced[901:]}"]
+
+    found = rows_of(near_copies(documents(spark, numbered(texts))), *VERDICT)
+
+    assert [keeper for _, keeper, _ in found] == [0, 0, 2, 2, 4, 5, 6, 6]
 
 
 def test_chains_crowds_and_shared_passages_lose_no_link(spark, as_if_large):
