@@ -5,8 +5,6 @@ from bisect import insort
 from collections.abc import Iterable, Sequence
 from heapq import heapify, heappop, heappush
 
-PARTNERS_TRIED = 128
-
 # A window's load, and the indexes of the items in it.
 Window = tuple[int, list[int]]
 
@@ -35,12 +33,13 @@ def balance(sizes: Sequence[int], items: Iterable[int], count: int) -> list[Wind
     return sorted(partitions[0][3]) if partitions else []
 
 
-def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
+def fill_windows(sizes: Sequence[int], capacity: int, partners: int = 128) -> list[list[int]]:
     """The items' indexes, in windows of at most ``capacity`` with little room to spare.
 
     The items are balanced over as few windows as their total allows. A window that exceeds the
-    capacity is balanced again together with one of the lightest. If none of them can relieve it,
-    the count of windows rises by one.
+    capacity is balanced again together with one of the ``partners`` lightest. If none of them can
+    relieve it, the count of windows rises by one, so fewer partners cost padding but lose no item.
+    Ties between equal sizes or loads go to the lower index.
     """
     if max(sizes, default=0) > capacity:
         raise ValueError(f"An item of size {max(sizes)} exceeds the capacity of {capacity}.")
@@ -52,7 +51,7 @@ def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
         if load <= capacity:
             insort(fitting, window)
             continue
-        for partner in (w for w in fitting[:PARTNERS_TRIED] if load + w[0] <= 2 * capacity):
+        for partner in (w for w in fitting[:partners] if load + w[0] <= 2 * capacity):
             pair = balance(sizes, items + partner[1], 2)
             if pair[-1][0] <= capacity:
                 fitting.remove(partner)

@@ -72,7 +72,7 @@ class SmallWorld:
         return max(_CELLS_AT_ONCE // max(len(self.vectors), gathered, 8 * beam), 1)
 
     def _descend(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Walk greedily down the upper layers and search the lowest. Nodes and cosines, best first."""
+        """Nodes and cosines, best first, by a greedy walk down to the lowest layer and a search."""
         entries = np.zeros(len(queries), np.int32)
         for layer in self.layers[:0:-1]:
             entries = self._search_layer(layer, queries, entries, 1)[0][:, 0]
@@ -113,7 +113,7 @@ class SmallWorld:
         return (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
 
     def _insert(self, nodes: np.ndarray, degree: int, beam: int) -> None:
-        """Link new nodes both ways. They cannot find each other, so each is told its closest peer."""
+        """Link new nodes both ways. No search finds them, so each is told its closest peer."""
         vectors = self.vectors[nodes]
         candidates = self._descend(vectors, beam)[0]
         if len(nodes) > 1:
@@ -126,7 +126,7 @@ class SmallWorld:
         self._link_back(chosen[rows, places], nodes[rows], degree)
 
     def _link_back(self, nodes: np.ndarray, newcomers: np.ndarray, degree: int) -> None:
-        """Add up to ``degree`` edges to each node. A list that overflows is thinned by a quarter."""
+        """Add up to ``degree`` edges to each node. An overfull list is thinned by a quarter."""
         layer = self.layers[0]
         order = np.flatnonzero((layer[nodes] != newcomers[:, None]).all(axis=1))
         order = order[np.argsort(nodes[order], kind="stable")]

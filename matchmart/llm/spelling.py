@@ -44,10 +44,10 @@ def group_variants(
     """One row per ``word`` that has ``min_length`` code points and occurs ``min_count`` times.
 
     ``n`` counts its occurrences and ``n_near`` those words that differ from it by one inserted,
-    deleted or replaced code point. The most frequent of them, on ties the first in code-point order,
-    is its ``form`` if its count ``form_n`` is at least ``ratio`` times ``n``; else both are null.
-    Following forms leads to the ``root``. Null words are ignored and no words give no rows. A very
-    long word is treated like any other, in space that is linear in its length.
+    deleted or replaced code point. The most frequent of them, on ties the first in code-point
+    order, is its ``form`` if its count ``form_n`` is at least ``ratio`` times ``n``; else both are
+    null. Following forms leads to the ``root``. Null words are ignored and no words give no rows. A
+    very long word is treated like any other, in space that is linear in its length.
     """
     if ratio <= 1:
         raise ValueError("The ratio must exceed 1, or two words could be each other's form.")
@@ -106,7 +106,8 @@ def _neighbours(rotations: DataFrame) -> DataFrame:
     """For each ``rank`` that has near words, their number and the best one's ``form_rank``.
 
     Scanning a range takes its size and its two best words, not its pairs. Deleting any letter of a
-    run of equal ones gives the same word, so such a neighbour counts at the run's first letter only.
+    run of equal ones gives the same word, so such a neighbour counts at the run's first letter
+    only.
     """
     in_range = (
         Window.partitionBy("prefix")

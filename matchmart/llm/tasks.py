@@ -28,7 +28,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def prepare_workers(spark: SparkSession) -> None:
     """Keep the batches sent to Python small, unless the session has chosen their size.
 
-    The setting stays, because the results are lazy and run with the session's settings of that time.
+    The setting stays, because the results are lazy and run with the session's settings of that
+    time.
     """
     if spark.conf.get(_BYTES_SENT, None) is None:
         spark.conf.set(_BYTES_SENT, BATCH_BYTES)

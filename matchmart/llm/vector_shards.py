@@ -1,4 +1,4 @@
-"""What one task does with a shard of vectors: tune its graph's beam, or link it to another shard."""
+"""What one task does with a shard of vectors: tune its graph's beam, or link it to another."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ _COSINES_AT_ONCE = 2**20
 
 @dataclass(frozen=True)
 class Target:
-    """Links need a cosine of ``threshold``. Audits of ``audit_size`` queries must reach ``recall``."""
+    """Links need the cosine ``threshold``, and audits of ``audit_size`` queries this ``recall``."""
 
     threshold: float = 0.9
     recall: float = 0.95
