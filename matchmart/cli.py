@@ -125,7 +125,7 @@ def _display(args: Namespace) -> dashboard.Display:
 
 
 def _mart(spark: SparkSession, args: Namespace) -> None:
-    """Copy the warehouse into tables that are laid out for reading; with --from-tables, the feeds."""
+    """Copy the warehouse, or with --from-tables the feeds, into tables laid out for reading."""
     layers = Layers.under(spark, args.root)
     if args.from_tables:
         tables = star_per_club(read_feeds(spark, args.from_tables), args.league_name)

@@ -50,7 +50,7 @@ def covering_filter(keys: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def _cells(values: DataFrame) -> list[tuple]:
-    """Each ``place`` with the least and greatest value in every cell of the finest grid that fits."""
+    """The ``place``, least and greatest value of every cell of the finest grid that fits."""
     for shift in range(0, 64, 8):
         grid = values.groupBy("place", F.shiftright("value", shift).alias("cell"))
         cells = grid.agg(F.min("value"), F.max("value")).drop("cell").take(_CELLS + 1)

@@ -11,8 +11,8 @@ from matchmart.sources.versions import VersionedFolder
 class Layers:
     """The folders that data passes through.
 
-    ``warehouse`` is loaded run by run. Jobs that build the star schema straight from the feeds never
-    touch it: they keep versions of it in ``built``, or lay it out for reading in ``mart``.
+    ``warehouse`` is loaded run by run. Jobs that build the star schema straight from the feeds
+    never touch it: they keep versions of it in ``built``, or lay it out for reading in ``mart``.
     """
 
     raw: VersionedFolder

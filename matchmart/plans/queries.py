@@ -205,8 +205,8 @@ def player_match_log(
 ) -> DataFrame:
     """Build the mart from the feeds; every player's figures match by match, with their context.
 
-    A request for one club, season, match or player is answered from the mart that ``folder`` already
-    holds, if it holds one.
+    A request for one club, season, match or player is answered from the mart that ``folder``
+    already holds, if it holds one.
     """
     stored, request = _layers(spark, folder).mart, (club_id, season, match_id, player_id)
     if request == (None,) * 4 or not mart.is_mart(stored.current()):

@@ -14,7 +14,7 @@ from matchmart.star.mart import near_dates, with_player
 
 _MATCH = ("club_id", "match_id")
 _ABOUT_MATCH = ("full_date", "season", "competition", "side", "opponent", "venue_name", "result")
-_FIGURES = ("minutes_played", "goals", "assists", "rating", "saves", "goals_conceded", "clean_sheet")
+_FIGURES = "minutes_played goals assists rating saves goals_conceded clean_sheet".split()
 _ROLES = {star.FACT_PLAYER_STAT: "outfield", star.FACT_GK_STAT: "keeper"}
 
 

@@ -61,7 +61,7 @@ def _read(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
 
 
 def _parsed(records: DataFrame, schema: str) -> DataFrame:
-    """Record texts as the file reader gives them: without header, empty lines and CRLF line ends."""
+    """Record texts as the file reader gives them: no header, empty lines or CRLF line ends."""
     text = r"IF(endswith(text, '\r'), replace(left(text, length(text) - 1), '\r\n', '\n'), text)"
     filled = records.withColumn("text", F.expr(text)).where("text != ''")
     headers = filled.groupBy("source_file").agg(F.min("record_index").alias("record_index"))

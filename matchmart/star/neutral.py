@@ -1,14 +1,13 @@
 """One star schema for all clubs, which holds each team, venue, player and match once.
 
 A club's own warehouse sees matches from its side and keeps only its own players' figures. This one
-takes no side, so it has no results, and it keeps the statistics of both teams. Whichever club it was
-fetched for, the last mention of a member wins whole; profiles and rosters come before mentions in
-matches.
+takes no side, so it has no results, and it keeps the statistics of both teams. Whichever club it
+was fetched for, the last mention of a member wins whole; profiles and rosters come before mentions
+in matches.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.feeds.fixtures import identified_rows, with_date
@@ -42,7 +41,7 @@ TABLES = (DIM_TEAM, DIM_VENUE, DIM_DATE, DIM_PLAYER, FACT_MATCH, FACT_PLAYER_STA
 
 
 def neutral_star(feeds: Feeds) -> Star:
-    """The seven ``TABLES``. A player is in one fact of a match only, by the last listed position."""
+    """The seven ``TABLES``. A player is in one fact per match, by the last listed position."""
     team_info, squads, fixtures, statistics = feeds
     listed = listings(statistics).where("player_id IS NOT NULL")
     teams = dimensions.profiled_teams(team_info), dimensions.met_teams(fixtures)

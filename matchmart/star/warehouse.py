@@ -139,7 +139,8 @@ def merge_summary(change: Change, tables: Star) -> None:
 def mirror(tables: Star, folder: VersionedFolder) -> Version:
     """Make a folder hold exactly these built tables, and write only what differs.
 
-    Its rows have no ``stat_id`` and do not say where they came from, so runs cannot be loaded into it.
+    Its rows have no ``stat_id`` and do not say where they came from, so runs cannot be loaded into
+    it.
     """
     with folder.change() as change:
 

@@ -59,8 +59,8 @@ def as_texts(row, names):
 
 def published(version):
     names = [name for name in version.datasets if name != "updated_clubs"]
-    tables = concurrently(version.spark, lambda n: rows_of(dashboard.read_report(version, n)), names)
-    return dict(zip(names, tables))
+    tables = (dashboard.read_report(version, name) for name in names)
+    return dict(zip(names, concurrently(version.spark, rows_of, tables)))
 
 
 def contents(spark, tables):
@@ -79,7 +79,8 @@ def test_the_feed_lists_what_differs_between_the_definitions(spark, data_dir, st
             names = tuple(name for name in names if kind != "update" or before[name] != after[name])
             place = key[0], table.name, "/".join(map(str, key[1:]))
             if names:
-                expected.append((*place, kind, names, as_texts(before, names), as_texts(after, names)))
+                values = as_texts(before, names), as_texts(after, names)
+                expected.append((*place, kind, names, *values))
 
     found = queries.warehouse_change_feed(spark, data_dir, str(tmp_path), cut_off)
 

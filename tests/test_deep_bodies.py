@@ -50,7 +50,8 @@ def test_deep_bodies_give_their_items_errors_and_paths(spark, tmp_path):
     answers = [exchange("teams", body=body), exchange("players/squads"), exchange("fixtures")]
     data = write_tables(tmp_path / "data", api_responses=fetched(answers))
 
-    unwrapped = rows_of(queries.unwrap_responses(spark, data), "item_index", "item_id", "players", "item")
+    shown = "item_index", "item_id", "players", "item"
+    unwrapped = rows_of(queries.unwrap_responses(spark, data), *shown)
     assert [row[:3] for row in unwrapped] == [(0, 7, 2), (1, None, None)]
     assert [json.loads(row[3]) for row in unwrapped] == [json.loads(item) for item in items]
     assert rows_of(queries.response_errors(spark, data), "problem") == [("api_error",)]
@@ -60,7 +61,8 @@ def test_deep_bodies_give_their_items_errors_and_paths(spark, tmp_path):
     assert rows_of(landed, "team.id") == [(None,), (7,)]
 
     stream_land_responses(spark, data, f"{tmp_path}/stream")
-    streamed = spark.read.parquet(f"{tmp_path}/stream/rows").where("kind = 'item'").sort("item_index")
+    streamed = spark.read.parquet(f"{tmp_path}/stream/rows").where("kind = 'item'")
+    streamed = streamed.sort("item_index")
     assert streamed.select("item", "errors").collect() == [(i, f'{{"why":{deep}}}') for i in items]
 
     paths = rows_of(queries.response_schema_drift(spark, data), "path", "kind")

@@ -64,7 +64,8 @@ def test_reruns_after_a_late_older_run_equal_fresh_runs(spark, tmp_path):
     first = fetched([fixture(1, season=2022)], run=5)
     late = fetched([fixture(2, season=1999)], run=1)
     layers = Layers.under(spark, str(tmp_path))
-    queries.export_display_sheets(spark, write_tables(tmp_path / "a", fixtures=first), str(tmp_path))
+    alone = write_tables(tmp_path / "a", fixtures=first)
+    queries.export_display_sheets(spark, alone, str(tmp_path))
 
     both = write_tables(tmp_path / "b", fixtures=first + late)
     found = queries.export_display_sheets(spark, both, str(tmp_path))

@@ -41,7 +41,8 @@ def lake(spark, tmp_path_factory):
         return warehouse.as_built(table, rows).distinct()
 
     root = str(tmp_path_factory.mktemp("it's a lake"))
-    mart.store({table: of(table) for table in star.TABLES}, Layers.under(spark, root).mart, "football")
+    built = {table: of(table) for table in star.TABLES}
+    mart.store(built, Layers.under(spark, root).mart, "football")
     return root
 
 
@@ -66,7 +67,8 @@ def test_a_fact_joins_its_players_with_no_exchange_or_broadcast(tables, fact):
 
 
 def test_totals_are_shuffled_only_after_they_have_been_joined(tables):
-    plan = final_plan(players.scoring_totals(tables[star.FACT_PLAYER_STAT], tables[star.DIM_PLAYER]))
+    totals = players.scoring_totals(tables[star.FACT_PLAYER_STAT], tables[star.DIM_PLAYER])
+    plan = final_plan(totals)
     assert re.findall("Exchange|SortMergeJoin", plan)[:2] == ["Exchange", "SortMergeJoin"]
 
 
@@ -94,7 +96,7 @@ def test_a_warehouse_skips_the_pages_of_other_seasons(tables, folder, as_if_larg
     ],
     ids=str,
 )
-def test_a_request_gives_its_rows_of_the_log_and_reads_few(spark, lake, tables, request_for, most_read):
+def test_a_request_gives_its_rows_and_reads_few(spark, lake, tables, request_for, most_read):
     # The feeds are not there, so the answer can only come from the stored tables.
     found = queries.player_match_log(spark, f"{lake}/no feeds", lake, **request_for)
 
@@ -106,7 +108,8 @@ def test_a_request_gives_its_rows_of_the_log_and_reads_few(spark, lake, tables,
 def test_busy_players_and_warehouses_give_the_same_log(spark, messy_dir, tmp_path):
     layers = Layers.under(spark, str(tmp_path))
     built = star_per_club(read_feeds(spark, messy_dir))
-    split = mart.open_star(mart.store(built, layers.mart, busy_rows=2))
+    fewest = rows_of(built[star.FACT_PLAYER_STAT].groupBy("club_id", "player_id").count(), "count")
+    split = mart.open_star(mart.store(built, layers.mart, busy_rows=fewest[0][0]))
     assert rows_of(split[star.FACT_PLAYER_STAT].select(mart.BUSY).distinct()) == [(False,), (True,)]
 
     warehouse.mirror(built, layers.warehouse)
