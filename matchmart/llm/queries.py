@@ -128,16 +128,9 @@ def token_alignment(
         ByteLevelTokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir)),
         PieceTokenizer(tokenizer_file("piece_bpe_32k.model", tokenizer_dir)),
     )
-    aligned = align(read_documents(spark, data_dir), pair, written=True).selectExpr(
-        "doc_id",
-        "a_ids",
-        "b_ids",
-        "bigint(size(a_ids)) AS n_a",
-        "bigint(size(b_ids)) AS n_b",
-        "bigint(size(a_sizes)) AS n_groups",
-        "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256",
-    )
-    aligned = store(aligned)
+    aligned = align(read_documents(spark, data_dir), pair, written=True)
+    digest = "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+    aligned = store(aligned.selectExpr("* EXCEPT (groups)", digest))
     scored = score_links(aligned, count_pairs(aligned, pair), pair)
     return scored.selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
 

@@ -23,8 +23,7 @@ from matchmart.llm.tasks import Columns, map_batches, store
 from matchmart.llm.token_bytes import ByteTokenizer
 from matchmart.operators.joining import spread_join
 
-_ALIGNED = """doc_id BIGINT, a_ids ARRAY<INT>, b_ids ARRAY<INT>,
-    a_sizes ARRAY<INT>, b_sizes ARRAY<INT>"""
+_ALIGNED = "doc_id BIGINT, n_a BIGINT, n_b BIGINT, n_groups BIGINT, a_ids BINARY, b_ids BINARY"
 _SCORES = ("n_links", "n_best", "count_sum")
 # A pair of ids is one number, with room above it for a document's place in its batch.
 _ID_BITS = 20
@@ -32,6 +31,11 @@ _BYTES_AT_ONCE = 2**20
 _PLAIN = r"^[\x00-\x{7FF}]{1,60}[!-~\x{C0}-\x{7FF}]$"
 
 
+def id_type(vocabulary_size: int) -> np.dtype:
+    """The type in which a vocabulary's ids are packed."""
+    return np.dtype("<u2" if vocabulary_size <= 2**16 else "<u4")
+
+
 class Tokens(NamedTuple):
     """The ids of several texts end to end, and how many lie before each text and after the last."""
 
@@ -44,6 +48,17 @@ class Tokens(NamedTuple):
         offsets = lists.offsets.to_numpy()
         return cls(lists.flatten().to_numpy(), offsets - offsets[0])
 
+    @classmethod
+    def unpacked(cls, packed: pa.BinaryArray, vocabulary_size: int) -> "Tokens":
+        """The inverse of ``packed``."""
+        ids = np.frombuffer(b"".join(packed.to_pylist()), id_type(vocabulary_size))
+        return cls(ids, _sums_before(pc.binary_length(packed).to_numpy()) // ids.itemsize)
+
+    def packed(self, vocabulary_size: int) -> list[bytes]:
+        """Each text's ids as bytes, which Spark stores and hands on much faster than arrays."""
+        ids = self.ids.astype(id_type(vocabulary_size))
+        return [part.tobytes() for part in np.split(ids, self.borders[1:-1])]
+
 
 class TokenizerPair:
     """Two tokenizers, which both read every text with a space before it."""
@@ -96,12 +111,14 @@ class TokenizerPair:
 
 
 def align(docs: DataFrame, pair: TokenizerPair, written: bool = False) -> DataFrame:
-    """For each row its ``doc_id``, ``a_ids`` and ``b_ids``, and the groups that they fall into.
-
-    ``a_sizes`` and ``b_sizes`` say how many tokens each group takes. With ``written``, the column
-    ``groups`` spells them out as in ``a1,a2|b1;a3|b2,b3``. Null and empty texts have no tokens, nor
-    have texts that either tokenizer does not give back byte for byte. Repeated rows and rows with a
-    null id each get a result. A very long text is aligned whole, in about 80 times its size.
+    """For each row its ``doc_id``, its ``n_a`` and ``n_b`` tokens and their ``n_groups`` groups.
+
+    ``a_ids`` and ``b_ids`` are packed as ``id_type``. ``a_sizes`` and ``b_sizes`` say how many
+    tokens each group takes; if ``written``, ``groups`` says it instead, as in
+    ``a1,a2|b1;a3|b2,b3``. Null and empty texts have no tokens, nor have texts that either tokenizer
+    does not give back byte for byte. Repeated rows and rows with a null id each get a result, and
+    an empty table none. A very long text is aligned whole, in memory of some tens of times its
+    size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pair)
 
@@ -109,15 +126,16 @@ def align(docs: DataFrame, pair: TokenizerPair, written: bool = False) -> DataFr
         a, b = sides = shared.value.encode(batch["text"])
         cuts = leaf_groups(*_ends(sides, shared.value.widths), a.borders)
         firsts = np.searchsorted(cuts[0], a.borders, side="right")
-        return [
-            batch["doc_id"],
-            *(_lists(*tokens) for tokens in sides),
-            *(_lists(np.diff(before, prepend=0), firsts) for before in cuts),
-            *([_written(a, b, *cuts, shared.value.numerals)] if written else []),
-        ]
+        counts = map(np.diff, (a.borders, b.borders, firsts))
+        ids = map(Tokens.packed, sides, map(len, shared.value.widths))
+        if written:
+            return batch["doc_id"], *counts, *ids, _written(a, b, *cuts, shared.value.numerals)
+        sizes = (_lists(np.diff(before, prepend=0), firsts) for before in cuts)
+        return batch["doc_id"], *counts, *ids, *sizes
 
-    schema = f"{_ALIGNED}, groups STRING" if written else _ALIGNED
-    return map_batches(docs.select(document_id(), document_text()), aligned, schema, _BYTES_AT_ONCE)
+    groups = "groups STRING" if written else "a_sizes ARRAY<INT>, b_sizes ARRAY<INT>"
+    texts = docs.select(document_id(), document_text())
+    return map_batches(texts, aligned, f"{_ALIGNED}, {groups}", _BYTES_AT_ONCE)
 
 
 def count_pairs(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -131,7 +149,8 @@ def count_pairs(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
         pairs, n_docs = np.unique(_distinct_links(batch, widths)[1], return_counts=True)
         return *np.divmod(pairs, 2**_ID_BITS), n_docs
 
-    partial = map_batches(aligned.select("a_ids", "b_ids"), counted, "a_id INT, b_id INT, n BIGINT")
+    schema = "a_id INT, b_id INT, n BIGINT"
+    partial = map_batches(aligned.select("a_ids", "b_ids"), counted, schema, _BYTES_AT_ONCE)
     counts = partial.groupBy("a_id", "b_id").agg(F.sum("n").alias("n_docs"))
     # An A id has at most one row per id of B.
     highest = F.max("n_docs").over(Window.partitionBy("a_id"))
@@ -143,12 +162,12 @@ def score_links(
 ) -> DataFrame:
     """The aligned rows with ``n_links``, ``n_best`` and ``count_sum`` in place of their ids.
 
-    ``n_best`` counts the links whose pair is ``best``, and ``count_sum`` adds up ``n_docs`` over all
-    links. A pair that ``counts`` lacks has the count 0. Up to ``broadcast_pairs`` counts, of 17
+    ``n_best`` counts the links whose pair is ``best``, and ``count_sum`` adds up ``n_docs`` over
+    all links. A pair that ``counts`` lacks has the count 0. Up to ``broadcast_pairs`` counts, of 17
     bytes each, are sent to every task. More are joined, with the same result.
     """
-    counts = counts.selectExpr(f"shiftleft(bigint(a_id), {_ID_BITS}) + b_id AS pair", "n_docs", "best")
-    counts = store(counts)
+    both_ids = f"shiftleft(bigint(a_id), {_ID_BITS}) + b_id AS pair"
+    counts = store(counts.selectExpr(both_ids, "n_docs", "best"))
     others = aligned.drop("a_ids", "b_ids", *_SCORES).columns
     rows = aligned.select(F.struct(*others).alias("row"), "a_ids", "b_ids")
     score = _score_in_place if counts.count() <= broadcast_pairs else _score_by_join
@@ -169,7 +188,8 @@ def _score_in_place(rows: DataFrame, counts: DataFrame, widths: list[np.ndarray]
         return batch["row"], np.diff(borders), *sums
 
     scores = ", ".join(f"{name} BIGINT" for name in _SCORES)
-    return map_batches(rows, scored, f"{rows.select('row').schema.toDDL()}, {scores}")
+    schema = f"{rows.select('row').schema.toDDL()}, {scores}"
+    return map_batches(rows, scored, schema, _BYTES_AT_ONCE)
 
 
 def _score_by_join(rows: DataFrame, counts: DataFrame, widths: list[np.ndarray]) -> DataFrame:
@@ -193,7 +213,7 @@ def _score_by_join(rows: DataFrame, counts: DataFrame, widths: list[np.ndarray])
 
 def _links(batch: pa.RecordBatch, widths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The pair of ids of every link, and how many links lie before each row and after the last."""
-    a, b = sides = [Tokens.of(batch[name]) for name in ("a_ids", "b_ids")]
+    a, b = sides = [Tokens.unpacked(batch[f"{s}_ids"], len(w)) for s, w in zip("ab", widths)]
     a_places, b_places = overlaps(*_ends(sides, widths))
     pairs = a.ids[a_places].astype(np.int64) << _ID_BITS | b.ids[b_places]
     return pairs, np.searchsorted(a_places, a.borders)

@@ -1,10 +1,8 @@
 """Aligned tokens against encoding whole texts and comparing all byte ranges."""
 
 import hashlib
-import json
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +23,7 @@ A_FILE, B_FILE = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"
 PAIR = TokenizerPair(ByteLevelTokenizer(A_FILE), PieceTokenizer(B_FILE))
 A, B = Tokenizer.from_file(A_FILE), SentencePieceProcessor(model_file=B_FILE)
 A.encode_special_tokens = True
-A_ENTRIES = {n: entry for entry, n in json.loads(Path(A_FILE).read_bytes())["model"]["vocab"].items()}
+A_ENTRIES = {n: entry for entry, n in A.get_vocab().items()}
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_OF = {chr(byte): byte for byte in VISIBLE}
 BYTE_OF |= {chr(256 + n): byte for n, byte in enumerate(sorted(set(range(256)) - set(VISIBLE)))}
@@ -49,6 +47,10 @@ def owners(ends):
     return [place for place, span in enumerate(pairwise([0, *ends])) for _ in range(*span)]
 
 
+def in_writing(groups):
+    return ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
+
+
 def by_brute_force(rows):
     found = []
     for doc_id, text, *_ in rows:
@@ -63,10 +65,9 @@ def by_brute_force(rows):
     for (a_id, _), count in counts.items():
         highest[a_id] = max(highest[a_id], count)
     for doc_id, a, b, groups, links in found:
-        written = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
         n_best = sum(counts[pair] == highest[pair[0]] for pair in links)
         scores = len(links), n_best, sum(counts[pair] for pair in links)
-        yield doc_id, len(a), len(b), len(groups), *scores, written
+        yield doc_id, len(a), len(b), len(groups), *scores, in_writing(groups)
 
 
 @settings(deadline=None, max_examples=300, database=None)
@@ -104,17 +105,26 @@ def test_odd_rows_score_alike_by_broadcast_and_by_join(spark, as_if_large, broad
     texts = ["a▁b", "<s> <|endoftext|> </s>", "x" * 5000, "語" * 300, " ", "tied tie", "tie  "]
     rows = odd_rows() + numbered(texts)
     aligned = align(documents(spark, rows), PAIR, written=True)
-    aligned = aligned.selectExpr("*", "size(a_ids) AS n_a", "'clash' AS n_best", "1 AS number")
+    aligned = aligned.selectExpr("*", "'clash' AS n_best", "1 AS number")
 
     scored = score_links(aligned, count_pairs(aligned, PAIR), PAIR, broadcast_pairs)
 
-    sizes = "aggregate(b_sizes, 0, (sum, n) -> sum + n)", "size(a_sizes)"
-    found = scored.selectExpr("doc_id", "n_a", *sizes, "n_links", "n_best", "count_sum", "groups")
+    found = scored.selectExpr("* EXCEPT (groups, number)", "groups")
     found = Counter(map(tuple, found.collect()))
     assert found == Counter(by_brute_force(rows))
     assert (0, 0, 0, 0, 0, 0, 0, "") in found
 
 
+def test_group_sizes_divide_the_packed_ids(spark):
+    rows = numbered(["Tokenizers disagree, naïvely: 12345 語"])
+    found = align(documents(spark, rows), PAIR).first()
+    sides = [
+        np.split(np.frombuffer(ids, "<u2"), np.cumsum(sizes)[:-1])
+        for ids, sizes in ((found.a_ids, found.a_sizes), (found.b_ids, found.b_sizes))
+    ]
+    assert in_writing(zip(*sides)) == next(by_brute_force(rows))[-1]
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_tokens(spark, texts):
     aligned = align(documents(spark, numbered(texts)), PAIR, written=True)
