@@ -54,7 +54,7 @@ def near_copies(
 
     members = _shared_buckets(nodes)
     candidates = nodes.select("key", "node").join(members, "node", "left_semi")
-    candidates = store(first_per(texts, ["key"], ["key"]).join(candidates, "key").drop("key"))
+    candidates = store(first_per(texts.join(candidates, "key").drop("key"), ["node"], ["node"]))
     labels = _classes(members, candidates, similarity, hasher)
 
     classes = nodes.join(labels, "node", "left").selectExpr("digest", "nvl(label, node) AS label")
