@@ -23,7 +23,10 @@ from matchmart.sources.versions import Version, VersionedFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled languages rejects, null and empty texts included."""
+    """Drop what a model of the labelled languages rejects, null and empty texts included.
+
+    Repeated rows are judged alike, and all stay or all go.
+    """
     return language.without_rejected(docs, language.train(docs))
 
 
