@@ -267,8 +267,7 @@ def _backfill(
     """Load the tables' logged records: the older half of the runs, and then the newer into it."""
     warehouse = _layers(spark, folder).warehouse
     records = parse_lines(read_table(spark, data_dir, STAGED_CSV), tables)
-    for half in _halves(records, "run_id"):
-        load.load_tables(half, warehouse, tables)
+    load.load_tables(records, warehouse, tables, parts=2)
     return warehouse.current()
 
 
