@@ -5,6 +5,18 @@ is not enough if another word, such as a name, is hardly ever used without them.
 asked how much each such term tells about the entity: their pointwise mutual information, as a share
 of the entity's information content. A term that discloses too much is generalised to its first
 letters, or removed if even those would. Everything here is built from Spark's own functions.
+
+Any text has words that no other has, so counts alone would call them all disclosing. The chance of
+the entity given the term is therefore smoothed towards the entity's chance in any document:
+
+    P(entity | term) = (n_both + c * P(entity)) / (n_term + c)
+    c = novelty * P(entity) ** (n_texts - 1)
+
+Here ``c`` is how many ordinary terms would meet the entity in ``n_texts`` different texts by
+coincidence. The novelty is learned from the terms that never meet any entity: how many of the same
+shape, and in just so many documents, a document without entities has on average. The shapes are
+numbers, codes of letters and digits, names (never written in lower case) and other words, which
+include all those of scripts without case.
 """
 
 import operator
@@ -25,6 +37,9 @@ GENERALISED, REMOVED = "generalised", "removed"
 _GAP = "[REMOVED]"
 _LETTERS = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_LETTERS}]++"
+_SHAPE = r"""CASE WHEN endswith(term, '*') THEN NULL WHEN term NOT RLIKE r'\P{N}' THEN 'number'
+    WHEN term RLIKE r'\p{N}' THEN 'code' WHEN n_capital = n_term THEN 'name' ELSE 'word' END"""
+_FEATURES = "array<struct<term: string, capital: string>>"
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, replacement: string>>"
 
 
@@ -78,8 +93,8 @@ class Sanitiser:
 
     A term and an entity co-occur in every document that holds both, however far apart. Every such
     pair is judged, unless ``min_texts`` asks for several different texts. The term is risky if it
-    discloses the share ``threshold`` of the entity's information; 1 would mean that it never occurs
-    otherwise. Its generalisation keeps ``kept_letters`` letters.
+    discloses at least the share ``threshold`` of the entity's information. Its generalisation keeps
+    ``kept_letters`` letters, and is judged without smoothing, to be on the safe side.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -94,6 +109,8 @@ class Sanitiser:
         as null and empty texts, stay as they are. Ids play no part, and repeated rows each come
         back. ``spans_column``, replacing any of that name, lists the ``kind``, ``start`` and
         exclusive ``end`` of all that was found, by start and then in the order of the detectors.
+        A text is read whole, however long, so it must fit in a task's memory together with its
+        terms. An empty table gives no rows.
         """
         holds_entity = self._holds_entity(document_text())
         holders = docs.where(holds_entity).select(F.struct("*").alias("row"))
@@ -152,29 +169,48 @@ class Sanitiser:
         return F.concat(F.substring(term, 1, self.kept_letters), F.lit("*"))
 
     def _features(self, text: Column) -> Column:
-        """The distinct terms of a text, and their generalisations."""
-        terms = F.array_distinct(matches(F.lower(text), _TERM))
-        return let(terms, lambda t: F.concat(t, F.array_distinct(F.transform(t, self._broader))))
+        """Each distinct ``term`` or generalisation, with ``capital`` set if never lower case."""
+
+        def listed(written: Column, terms: Column) -> Column:
+            every = F.concat(terms, F.transform(terms, self._broader))
+            capitals = F.array_except(terms, written)
+            return let(capitals, lambda first: F.arrays_zip(F.array_union(first, every), first))
+
+        def lowered(written: Column) -> Column:
+            return let(F.transform(written, lambda w: F.lower(w)), lambda t: listed(written, t))
+
+        return let(F.array_distinct(matches(text, _TERM)), lowered).cast(_FEATURES)
+
+    def _vocabulary(self, docs: DataFrame) -> DataFrame:
+        """Each ``term`` of the corpus, with its number of documents and its ``shape``."""
+        counts = F.count("*").alias("n_term"), F.count("capital").alias("n_capital")
+        terms = docs.select(F.inline(self._features(document_text()))).groupBy("term").agg(*counts)
+        return store(terms.selectExpr("term", "n_term", f"{_SHAPE} AS shape"))
 
     def _risky_terms(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
         """By ``digest``, each ``term`` that discloses an entity, and whether it is ``removed``."""
-        information = F.log(F.lit(float(docs.count())) / F.col("n_entity"))
+        n_docs = docs.count()
+        prior = F.col("n_entity") / max(n_docs, 1)
+        information = -F.log(prior)
 
-        def discloses(n_both: Column) -> Column:
-            mutual = information + F.log(n_both / F.col("n_term"))
-            return (information > 0) & (mutual >= self.threshold * information)
+        def discloses(n_both: Column, coincidences: Column | float = 0.0) -> Column:
+            chance = (n_both + coincidences * prior) / (F.col("n_term") + coincidences)
+            return (information > 0) & (information + F.log(chance) >= self.threshold * information)
 
-        holdings = store(_holdings(texts))
-        terms = docs.select(F.explode(self._features(document_text())).alias("term"))
-        terms = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-        used = texts.select("digest", F.explode(self._features(F.col("text"))).alias("term"))
+        holdings, terms = store(_holdings(texts)), self._vocabulary(docs)
+        used = texts.select("digest", F.inline(self._features(F.col("text")))).drop("capital")
         # A pair that would be harmless even if it always occurred together need not be counted.
         pairs = spread_join(spread_join(used, terms, ["term"]), holdings, ["digest"])
         pairs = store(pairs.where(discloses(F.least("n_entity", "n_term"))))
-        disclosing = (
-            pairs.groupBy("entity", "term", "n_entity", "n_term")
-            .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-            .where((F.col("n_texts") >= self.min_texts) & discloses(F.col("n_both")))
+        n_clean = n_docs - texts.agg(F.zeroifnull(F.sum("copies"))).first()[0]
+        unrelated = terms.join(used.select("term").distinct(), "term", "left_anti")
+        together = pairs.groupBy("entity", "term", "n_entity", "n_term", "shape").agg(
+            F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")
+        )
+        together = spread_join(together, _novelty(unrelated, n_clean), ["shape", "n_texts"], "left")
+        coincidences = F.zeroifnull("novelty") * prior ** (F.col("n_texts") - 1)
+        disclosing = together.where(
+            (F.col("n_texts") >= self.min_texts) & discloses(F.col("n_both"), coincidences)
         )
         risky = spread_join(pairs, disclosing.select("entity", "term"), ["entity", "term"])
         risky = store(risky.select("digest", "term").distinct())
@@ -202,6 +238,12 @@ def _entity(mention: Column) -> Column:
     return F.xxhash64(mention.rank, F.regexp_replace(F.lower(mention.value), "[ ()-]", ""))
 
 
+def _novelty(unrelated: DataFrame, n_clean: int) -> DataFrame:
+    """By ``shape`` and ``n_texts``, the terms' ``novelty``: their uses per entity-free document."""
+    classes = unrelated.groupBy("shape", F.col("n_term").alias("n_texts"))
+    return classes.agg((F.sum("n_term") / max(n_clean, 1)).alias("novelty"))
+
+
 def _holdings(texts: DataFrame) -> DataFrame:
     """Each text's ``digest`` and ``copies``, with each ``entity`` and its number of documents.
 
