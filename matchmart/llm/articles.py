@@ -7,7 +7,8 @@ mostly links, and where the text that varies is concentrated.
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from hashlib import blake2b
+
+from xxhash import xxh64_intdigest
 
 from matchmart.llm.markup import FURNITURE, TEXT, Node
 from matchmart.llm.wrappers import FLOW, REPEAT, match, members
@@ -42,26 +43,32 @@ class _Part:
         return found
 
 
-def placed_texts(page: Node) -> Iterator[tuple[Node, str, str]]:
-    """Each block of text, a digest of its path of labels, and one of the text at that path."""
-    outer_paths = {page: ""}
-    for node in page.all():
-        path = _digest(f"{outer_paths.pop(node)}/{node.label}")
-        outer_paths.update(dict.fromkeys(node.children, path))
-        if node.label == TEXT:
-            yield node, path, _digest(path + node.text)
-
-
-def read_article(wrapper: Node, page: Node, fixed: Mapping[str, int] | None = None) -> str:
+def placed_texts(page: Node) -> Iterator[tuple[Node, int]]:
+    """Each block of text, with a 63-bit digest of its path of labels."""
+    waiting = [(page, 0)]
+    while waiting:
+        node, path = waiting.pop()
+        for child in node.children:
+            if child.label == TEXT:
+                yield child, path
+            else:
+                waiting.append((child, xxh64_intdigest(child.label.encode(), path) >> 1))
+
+
+def read_article(
+    wrapper: Node,
+    page: Node,
+    fixed: Mapping[int, int] | None = None,
+    min_pages: int = MIN_TEMPLATE_PAGES,
+) -> str:
     """The article's blocks, joined by blanks. Of equally likely bodies the first is taken.
 
-    ``fixed`` completes a wrapper that lacked room. It has the number of pages for each of the
-    site's ``placed_texts`` that never changes.
+    ``fixed`` has the number of blocks at each path of the site whose text never changes. Such a
+    text is left out of an article only if it has been seen ``min_pages`` times.
     """
-    parts = _bound(wrapper, page).all()
-    if fixed:
-        counts = {node: fixed[text] for node, _, text in placed_texts(page) if text in fixed}
-        _complete(parts, counts, wrapper.seen)
+    parts, fixed = _bound(wrapper, page).all(), fixed or {}
+    counts = {node: fixed[path] for node, path in placed_texts(page) if path in fixed}
+    _complete(parts, counts, wrapper.seen)
     outer = parts[0].all(lambda part: part.node.tag != "main")
     main = [inner for part in outer if part.node.tag == "main" for inner in part.all()]
     in_main = set(main)
@@ -69,8 +76,8 @@ def read_article(wrapper: Node, page: Node, fixed: Mapping[str, int] | None = No
     candidates, known = parts[0].all(lambda part: part.node.tag != "article"), {}
     body = max(candidates, key=lambda part: _score(part, part in in_main, known))
     bodies = _instalments(body) if body.node.tag == "article" else _continued(body)
-    chosen = _with_title(bodies[0], main if bodies[0] in in_main else parts) + bodies[1:]
-    return " ".join(text for part in chosen for text in _texts(part, body))
+    chosen = _with_title(bodies[0], main if bodies[0] in in_main else parts, min_pages) + bodies[1:]
+    return " ".join(text for part in chosen for text in _texts(part, body, min_pages))
 
 
 def _bound(wrapper: Node, page: Node) -> _Part:
@@ -89,19 +96,16 @@ def _bound(wrapper: Node, page: Node) -> _Part:
     return whole
 
 
-def _digest(text: str) -> str:
-    return blake2b(text.encode(), digest_size=12).hexdigest()
-
-
 def _complete(parts: list[_Part], counts: Mapping[Node, int], pages: int) -> None:
     """Make rules from the counts, for fixed texts and for what the wrapper lacks in any part."""
     remade = set()
     for part in reversed(parts):
-        node, inner = part.node, [p.rule for p in part.parts]
-        known = part.rule.seen >= MIN_TEMPLATE_PAGES and remade.isdisjoint(part.parts)
-        if known and (node not in counts or part.rule.digest is not None):
+        node = part.node
+        described = part.rule is not node and part.rule.seen >= counts.get(node, 0)
+        if described and remade.isdisjoint(part.parts):
             continue
         remade.add(part)
+        inner = [p.rule for p in part.parts]
         seen = pages if inner else counts.get(node, pages)
         same = all(rule.digest is not None for rule in inner) if inner else node in counts
         sizes = seen, seen * node.chars, seen * node.link_chars
@@ -182,10 +186,11 @@ def _continued(body: _Part) -> list[_Part]:
     return [part for part in body.parent.parts if part.node.label == body.node.label]
 
 
-def _with_title(body: _Part, parts: list[_Part]) -> list[_Part]:
+def _with_title(body: _Part, parts: list[_Part], min_pages: int) -> list[_Part]:
     """The body after the last headline before it and, if they are siblings, what lies between."""
     before = parts[: parts.index(body)]
-    titles = [p for p in before if p.node.tag == "h1" and not _is_template(p.rule, body.rule)]
+    headlines = (part for part in before if part.node.tag == "h1")
+    titles = [part for part in headlines if not _is_template(part.rule, body.rule, min_pages)]
     if not titles or body.node.titled or body in titles[-1].all():
         return [body]
     for parent in before:
@@ -195,26 +200,27 @@ def _with_title(body: _Part, parts: list[_Part]) -> list[_Part]:
     return [titles[-1], body]
 
 
-def _is_template(rule: Node, body: Node) -> bool:
+def _is_template(rule: Node, body: Node, min_pages: int) -> bool:
     """Whether this is a minor text that stays the same on most pages while their bodies change."""
     return (
         rule.digest is not None
         and body.digest is None
-        and min(rule.seen, body.seen) >= MIN_TEMPLATE_PAGES
+        and min(rule.seen, body.seen) >= min_pages
         and 4 * rule.seen >= body.seen
         and 2 * rule.chars < body.chars
     )
 
 
-def _texts(chosen: _Part, body: _Part) -> Iterator[str]:
+def _texts(chosen: _Part, body: _Part, min_pages: int) -> Iterator[str]:
     """The blocks that are neither template nor menu, or that give the article its structure."""
     listed = set()
     for part in chosen.all():
         rule, holder = part.rule, part.parent and part.parent.node.tag
-        is_list = part.node.tag in _LISTS and body.parent and not _is_template(rule, body.rule)
+        template = _is_template(rule, body.rule, min_pages)
+        is_list = part.node.tag in _LISTS and body.parent and not template
         if is_list or part.parent in listed:
             listed.add(part)
         if part.node.label == TEXT:
             menu = rule.link_chars > MAX_LINK_SHARE * rule.chars and holder not in _PROSE
-            if part in listed or holder in _HEADINGS or not (menu or _is_template(rule, body.rule)):
+            if part in listed or holder in _HEADINGS or not (menu or template):
                 yield part.node.text

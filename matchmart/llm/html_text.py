@@ -2,13 +2,14 @@
 
 Only the pages' outlines are shuffled, not their texts. They are merged a few hundred at a time, and
 so are the results, so that even a host with most of the pages is spread over all tasks. Hashes of
-the content decide which meet and in what order, so a wrapper does not depend on partitioning. Where
-a wrapper has no room for all parts of a site, the site's unchanging texts are found by counting.
+the rows decide which meet and in what order, so a wrapper does not depend on partitioning. A wrapper
+has limited room. So the same pass also counts every text by its path, on sites of every size, and
+by the wrapper's own rule: a place is fixed if its text never differs, and a slot otherwise.
 """
 
 import json
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,83 +23,91 @@ from matchmart.operators.joining import spread_join
 from matchmart.operators.picking import stack
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_WRAPPERS = "host STRING, wrapper BINARY"
-_MERGED = f"{_WRAPPERS}, n_pages BIGINT, complete BOOLEAN, lanes BIGINT"
+_WRAPPERS = "host STRING, salt BIGINT, wrapper BINARY"
+_PATHS = "ARRAY<STRUCT<path: BIGINT, n: BIGINT, digest: BIGINT>>"
+_MERGED = f"{_WRAPPERS}, n_pages BIGINT, lanes BIGINT, paths {_PATHS}"
 _MERGED_AT_ONCE = 256
+_VARYING = -1
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Each ``host`` with its ``wrapper`` and, if that lacked room, the counts of ``fixed`` texts.
+    """Each ``host`` with its ``wrapper`` and the counts of its ``fixed`` texts.
 
     Pages without a URL share the host with an empty name.
     """
 
-    def outlined(host: str, html: str) -> Iterator[tuple]:
-        yield host, wrappers.to_bytes(parse(html))
+    def outlined(host: str, salt: int, html: str) -> Iterator[tuple]:
+        yield host, salt, wrappers.to_bytes(parse(html))
 
-    def merge(_: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        merged = wrappers.empty_wrapper()
-        for batch in batches:
-            for stored in batch["wrapper"].to_pylist():
-                wrappers.absorb(merged, wrappers.from_bytes(stored))
-        if batch["lanes"][0].as_py() == 1:
-            wrappers.prune(merged)
-        figures = [wrappers.to_bytes(merged)], [merged.seen], [wrappers.is_complete(merged)]
-        yield batch["host"][:1], *figures, batch["lanes"][:1]
-
-    pages = _with_host(pages).select("host", "html")
+    pages = _with_host(pages).selectExpr("host", "xxhash64(page_id, url) AS salt", "html")
     sizes = pages.groupBy("host").agg(F.count("*").alias("lanes"))
-    partials, finished = spread_join(map_rows(pages, outlined, _WRAPPERS), sizes, ["host"]), []
-    while not finished or not partials.isEmpty():
+    partials, levels = spread_join(map_rows(pages, outlined, _WRAPPERS), sizes, ["host"]), []
+    while not levels or not partials.isEmpty():
         fewer = partials.withColumn("lanes", F.ceil(F.col("lanes") / _MERGED_AT_ONCE))
-        dealt = fewer.selectExpr("*", "host || '/' || pmod(xxhash64(wrapper), lanes) AS lane")
-        merged = store(map_groups(dealt, "lane", ["wrapper"], merge, _MERGED))
-        finished.append(merged.where("lanes = 1"))
-        partials = merged.where("lanes > 1")
-    hosts = stack(finished)
-    learned, crowded = hosts.select("host", "wrapper"), hosts.where("NOT complete")
-    if crowded.isEmpty():
-        return learned.withColumn("fixed", F.lit(None).cast("string"))
-    fixed = _fixed_texts(spread_join(pages, crowded.select("host", "n_pages"), ["host"]))
-    return store(learned.join(fixed, "host", "left"))
-
-
-def main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
+        dealt = fewer.selectExpr("*", "host || '/' || pmod(xxhash64(salt, wrapper), lanes) AS lane")
+        merge = partial(_merged, count_paths=not levels)
+        levels.append(store(map_groups(dealt, "lane", ["wrapper"], merge, _MERGED)))
+        partials = levels[-1].where("lanes > 1").drop("paths")
+    hosts = stack(levels).where("lanes = 1")
+    fixed = _fixed_texts(levels[0].selectExpr("host", "inline(paths)"), hosts)
+    return store(hosts.select("host", "wrapper").join(fixed, "host", "left"))
+
+
+def main_text(
+    pages: DataFrame, host_wrappers: DataFrame, min_template_pages: int = MIN_TEMPLATE_PAGES
+) -> DataFrame:
     """For each row: ``page_id``, ``url``, the article's ``text`` and its length ``n_chars``.
 
+    A minor block that never changes is left out of articles once ``min_template_pages`` show it;
+    a lower number finds the template of smaller sites but may take a coincidence for it.
+
     The text is empty if the HTML is null, empty or all furniture. A page whose host has no wrapper
     is its own. Repeated rows and rows with a null id or URL each get a result. A page is read
-    whole, however long or deeply nested.
+    whole, however long or deeply nested. Of equally likely articles the first is taken.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:
-        load, counts, texts = cache(wrappers.from_bytes), cache(json.loads), []
+        load, texts = cache(wrappers.from_bytes), []
+        counts = cache(lambda fixed: dict(json.loads(fixed or "[]")))
         for html, stored, fixed in values(batch.select(["html", "wrapper", "fixed"])):
             page = parse(html)
             wrapper = load(stored) if stored else page
-            texts.append(read_article(wrapper, page, counts(fixed or "{}")))
+            texts.append(read_article(wrapper, page, counts(fixed), min_template_pages))
         return batch["page_id"], batch["url"], texts, [len(text) for text in texts]
 
     rows = spread_join(_with_host(pages), host_wrappers, ["host"], "left").drop("host")
     return map_batches(rows, extract, "page_id BIGINT, url STRING, text STRING, n_chars BIGINT")
 
 
-def _fixed_texts(pages: DataFrame) -> DataFrame:
-    """By ``host``, as JSON, the page counts of common texts that every page with their path has."""
-
-    def blocks(host: str, n_pages: int, html: str) -> Iterator[tuple]:
-        found = {(path, text) for _, path, text in placed_texts(parse(html))}
-        for path, text in found | {(path, None) for path, _ in found}:
-            yield host, n_pages, path, text
-
-    schema = "host STRING, n_pages BIGINT, path STRING, text STRING"
-    found = map_rows(pages.select("host", "n_pages", "html"), blocks, schema)
-    counts = found.groupBy(*found.columns).agg(F.count("*").alias("n"))
-    common = store(counts.where(f"n >= {MIN_TEMPLATE_PAGES} AND 4 * n >= n_pages"))
-    paths = common.where("text IS NULL").select("host", "path", "n")
-    fixed = common.where("text IS NOT NULL").join(paths, ["host", "path", "n"], "left_semi")
-    listed = F.map_from_entries(F.collect_list(F.struct("text", "n")))
-    return fixed.groupBy("host").agg(F.to_json(listed).alias("fixed"))
+def _merged(lane: str, batches: Iterator[pa.RecordBatch], count_paths: bool) -> Iterator[Columns]:
+    """One wrapper for a lane and, if it holds pages, the number and digest of texts by path."""
+    merged, paths = wrappers.empty_wrapper(), {}
+    for batch in batches:
+        for sample in map(wrappers.from_bytes, batch["wrapper"].to_pylist()):
+            for node, path in placed_texts(sample) if count_paths else ():
+                _, count, digest = paths.get(path, (path, 0, node.digest))
+                paths[path] = path, count + 1, digest if digest == node.digest else _VARYING
+            wrappers.absorb(merged, sample)
+    lanes = batch["lanes"][0].as_py()
+    if lanes == 1:
+        wrappers.prune(merged)
+    host, _, number = lane.rpartition("/")
+    row = host, int(number), wrappers.to_bytes(merged), merged.seen, lanes, list(paths.values())
+    yield [[value] for value in row]
+
+
+def _fixed_texts(paths: DataFrame, hosts: DataFrame) -> DataFrame:
+    """By ``host``, as JSON, the common paths whose text never changes, and their counts.
+
+    A path is common if it has a text for every fourth page. So a host lists at most four times as
+    many as its average page has blocks, however many pages it has.
+    """
+    unchanging = F.expr(f"min(digest) = max(digest) AND min(digest) != {_VARYING} AS unchanging")
+    counts = paths.groupBy("host", "path").agg(F.sum("n").alias("n"), unchanging)
+    counts = counts.where("unchanging AND n > 1")
+    counts = spread_join(counts, hosts.select("host", "n_pages"), ["host"])
+    listed = F.sort_array(F.collect_list(F.array("path", "n")))
+    return counts.where("4 * n >= n_pages").groupBy("host").agg(F.to_json(listed).alias("fixed"))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:

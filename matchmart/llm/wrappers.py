@@ -20,7 +20,7 @@ FLOW = {TEXT, *"p h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure".split(
 
 # A repeated group is sought among this many neighbours.
 MAX_PERIOD = 6
-# A wrapper describes what is regular. Texts for which it has no room are counted by their paths.
+# A wrapper describes what is regular. All texts are also counted by their paths, without any limit.
 MAX_SIBLINGS = 64
 MAX_NODES = 2000
 
@@ -116,11 +116,6 @@ def prune(wrapper: Node) -> None:
         node.children = [term for term in node.children if not kept.isdisjoint(members(term))]
 
 
-def is_complete(wrapper: Node) -> bool:
-    """Whether the wrapper has had room for every text of its pages."""
-    return sum(node.chars for node in wrapper.all() if node.label == TEXT) == wrapper.chars
-
-
 def to_bytes(wrapper: Node) -> bytes:
     """The wrapper, or a page without its texts, in the form in which it is stored."""
     nodes = [

@@ -1,8 +1,11 @@
 """Wrappers and the articles read through them. All sites and pages are made up for the tests."""
 
+import json
 import random
 import re
+from collections import defaultdict
 from html import unescape
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -10,9 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from matchmart.llm import html_text, queries, wrappers
-from matchmart.llm.articles import read_article
+from matchmart.llm.articles import placed_texts, read_article
 from matchmart.llm.html_text import infer_wrappers, main_text
-from matchmart.llm.markup import parse
+from matchmart.llm.markup import TEXT, parse
 from tests.llm.support import prose
 from tests.support.compare import rows_of
 from tests.support.rows import frame, read_rows
@@ -156,6 +159,70 @@ def test_wrappers_do_not_depend_on_partitioning(spark, settings, monkeypatch):
     assert sum(wrappers.from_bytes(wrapper).seen for _, wrapper, _ in learned[0]) == 200
 
 
+def fixed_paths(pages):
+    texts = defaultdict(list)
+    for node, path in (placed for html in pages for placed in placed_texts(parse(html))):
+        texts[path].append(node.text)
+    fixed = {path: len(own) for path, own in texts.items() if len(set(own)) == 1}
+    return {path: n for path, n in fixed.items() if n > 1 and 4 * n >= len(pages)}
+
+
+def test_fixed_texts_are_counted_exactly_on_sites_of_every_size(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "_MERGED_AT_ONCE", 8)
+    sites = {f"s{n}": [page_of(LAYOUTS["opaque"], k)[0] for k in range(n)] for n in (1, 2, 5, 40)}
+    sites["copies"] = sites["s1"] * 40
+    rows = [(n, site, html) for site, pages in sites.items() for n, html in enumerate(pages)]
+
+    learned = infer_wrappers(frame(spark, rows, "page_id BIGINT, url STRING, html STRING"))
+
+    found = {row.host: dict(json.loads(row.fixed or "[]")) for row in learned.collect()}
+    assert found == {site: fixed_paths(pages) for site, pages in sites.items()}
+    assert sorted(found["s40"].values()) == [20, 40, 40]
+
+
+@pytest.mark.parametrize("room", [1, 4, 10, 2000])
+@pytest.mark.parametrize("layout", ["semantic", "named", "opaque", "numbered", "split"])
+def test_the_room_in_a_wrapper_does_not_change_the_articles(layout, room, monkeypatch):
+    monkeypatch.setattr(wrappers, "MAX_NODES", room)
+    pages, articles = zip(*(page_of(LAYOUTS[layout], number) for number in range(20)))
+    wrapper, fixed = wrapper_of(pages), fixed_paths(pages)
+    wrappers.prune(wrapper)
+    assert tuple(read_article(wrapper, parse(html), fixed) for html in pages) == articles
+
+
+def test_the_caller_says_how_many_pages_make_a_template():
+    stories = [" ".join(prose(n, 30).split()) for n in range(3)]
+    pages = [f"<article><p>{story}</p><div class=xa>Tell a friend.</div>" for story in stories]
+    found = [read_article(wrapper_of(pages), parse(pages[0]), min_pages=n) for n in (3, 4)]
+    assert found == [stories[0], f"{stories[0]} Tell a friend."]
+
+
+def test_of_equally_likely_articles_the_first_is_taken():
+    html = "<div class=xa><p>one two</div><div class=xb><p>six ten</div>"
+    assert read_article(wrapper_of([html]), parse(html)) == "one two"
+
+
+def test_the_alignment_is_the_best_of_all_that_keep_the_order():
+    chance = random.Random(0)
+
+    def page():
+        tags = chance.choices(["p", "h1", "address", "center", "div"], k=chance.randint(1, 4))
+        return "".join(f"<{tag}>{'x' * chance.randint(1, 5)}</{tag}>" for tag in tags)
+
+    def total(terms, samples, places):
+        pairs = [(place, sample) for place, sample in zip(places, samples) if place is not None]
+        steps = pairwise(place for place, _ in pairs)
+        if all(a < b or (a == b and terms[a].label == wrappers.REPEAT) for a, b in steps):
+            return sum(wrappers._likeness(terms[place], sample) for place, sample in pairs)
+        return -1
+
+    for _ in range(150):
+        terms, samples = wrapper_of([page(), page()]).children, parse(page()).children
+        ways = product([None, *range(len(terms))], repeat=len(samples))
+        best = max(total(terms, samples, places) for places in ways)
+        assert total(terms, samples, wrappers._align(terms, samples)) == pytest.approx(best)
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.lists(st.sampled_from(TAGS)), max_size=6))
 def test_any_markup_gives_some_of_its_words_in_order(sites):
@@ -185,13 +252,17 @@ def crowded_page(number, boxes, cells):
     return html, story
 
 
+def is_complete(wrapper):
+    return sum(node.chars for node in wrapper.all() if node.label == TEXT) == wrapper.chars
+
+
 def test_pruning_keeps_as_many_equally_frequent_nodes_as_fit():
     wrapper = wrapper_of([crowded_page(number, 40, 30)[0] for number in range(2)], parts=2)
-    assert wrappers.is_complete(wrapper)
+    assert is_complete(wrapper)
 
     wrappers.prune(wrapper)
 
-    assert not wrappers.is_complete(wrapper)
+    assert not is_complete(wrapper)
     assert len(re.findall("</|#", wrappers.expression(wrapper))) == wrappers.MAX_NODES - 1
 
 
