@@ -1,8 +1,12 @@
 """Held-out accuracy, and what is rejected."""
 
+import math
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
+import pytest
+import regex
 
 from matchmart.llm import language, queries
 from tests.llm.support import documents, odd_rows, prose, sample_rows
@@ -68,3 +72,50 @@ def test_odd_rows_with_and_without_labels(spark):
         found = language.identify(docs, language.train(training, steps=50)).collect()
         verdicts = sorted((row.rejected, row.lang_pred) for row in found)
         assert verdicts == [(False, name)] * 6 + [(True, "und")] * 4
+
+
+def test_subwords_equal_hashing_each_piece_of_each_word():
+    def bucket(piece):
+        value = reduce(lambda total, char: total * 0x01000193 + ord(char), piece, 0)
+        return value * 0x9E3779B1 % 2**32 >> (32 - language.BUCKET_BITS)
+
+    for text in ("A naïve ДОМ, 12 it's \U0001f600 語", prose(0, 200), "", "a"):
+        words = [f" {word} " for word in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
+        pieces = [w[at : at + n] for w in words for n in (2, 3, 4) for at in range(len(w) - n + 1)]
+        assert sorted(language.subwords(text)) == sorted(map(bucket, pieces))
+
+
+def test_descent_follows_the_numerical_gradient_of_the_cross_entropy():
+    example = language._Example(1, np.array([3, 70]), np.float32([0.25, 0.75]))
+    weights = language._descend([], 3, 0)[1].astype(float)
+    rows = np.zeros((2, language.DIMENSIONS))
+
+    def loss_with(values, place, change):
+        values[place] += change
+        logits = example.shares @ rows @ weights
+        values[place] -= change
+        return math.log(sum(map(math.exp, logits))) - logits[example.language]
+
+    def slope(values):
+        places = np.ndindex(values.shape)
+        rises = [loss_with(values, at, 1e-5) - loss_with(values, at, -1e-5) for at in places]
+        return np.reshape(rises, values.shape) / 2e-5
+
+    for rate in (0.1, 0.075, 0.05, 0.025):
+        rows, weights = rows - 100 * rate * slope(rows), weights - rate * slope(weights)
+
+    table, learned = language._descend([example], 3, steps=4)
+    assert table[example.buckets, :-1] == pytest.approx(rows, abs=1e-5)
+    assert learned == pytest.approx(weights, abs=1e-6)
+    assert np.flatnonzero(table.any(axis=1)).tolist() == [3, 70]
+
+
+def test_calibration_makes_the_confidence_equal_the_accuracy():
+    # The model is almost sure of the first language, but right in only four of five cases.
+    table, weights = np.array([[1.0, 1.0]]), np.array([[6.0, 0.0]])
+    examples = [language._Example(int(n % 5 == 0), np.array([0]), np.ones(1)) for n in range(1000)]
+
+    temperature, min_familiar = language._calibrate(table, weights, examples)
+
+    assert 1 / (1 + math.exp(-6 / temperature)) == pytest.approx(0.8, abs=0.01)
+    assert min_familiar == 0.5

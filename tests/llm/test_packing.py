@@ -1,5 +1,6 @@
 """Every token lies in exactly one piece, and sequences are nearly full."""
 
+import random
 from collections import defaultdict
 from itertools import accumulate
 from zlib import crc32
@@ -34,6 +35,34 @@ def test_differencing_gives_the_textbook_partitions():
         fill_windows([11], 10)
 
 
+def test_differencing_equals_merging_whole_tuples():
+    chance = random.Random(0)
+    for _ in range(200):
+        sizes, count = chance.sample(range(1, 10**9), chance.randint(1, 30)), chance.randint(2, 6)
+        tuples = [[0] * (count - 1) + [size] for size in sizes]
+        while len(tuples) > 1:
+            *tuples, second, first = sorted(tuples, key=lambda loads: loads[-1] - loads[0])
+            tuples.append(sorted(a + b for a, b in zip(first, reversed(second))))
+        found = [load for load, _ in balance(sizes, range(len(sizes)), count)]
+        assert found == [load for load in tuples[0] if load]
+
+
+def fewest_windows(sizes, capacity, loads=()):
+    """Try every window for every item."""
+    if not sizes:
+        return len(loads)
+    size, *rest = sizes
+    ways = [(*loads[:n], load + size, *loads[n + 1 :]) for n, load in enumerate((*loads, 0))]
+    return min(fewest_windows(rest, capacity, way) for way in ways if max(way) <= capacity)
+
+
+def test_the_number_of_windows_is_near_the_least_possible():
+    chance = random.Random(0)
+    cases = [[chance.randint(1, 50) for _ in range(8)] for _ in range(100)]
+    excess = [len(fill_windows(sizes, 50)) - fewest_windows(sizes, 50) for sizes in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 10
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 50), max_size=80))
 def test_windows_hold_every_item_once_and_never_overflow(sizes):
