@@ -1,7 +1,6 @@
 """The stages act on each other's results, and every query copes with empty tables."""
 
 import inspect
-import re
 from collections import Counter
 
 import pytest
@@ -34,8 +33,8 @@ def test_empty_tables_give_empty_results(spark, no_documents, query):
 
 def test_each_stage_drops_or_changes_only_what_it_should(spark):
     texts = [prose(n, 120) for n in range(30)]
-    # The address is made up for the test.
-    texts += [f"{texts[0]} ", f"{texts[1]} more", f"{prose(50, 60)} a@b.example"]
+    # The name and address are made up for the test.
+    texts += [f"{texts[0]} ", f"{texts[1]} more", f"{prose(50, 60)} Quentin a@b.example"]
     foreign = [(33, prose(0, 80, "αβγ"), None, None)]
     docs = documents(spark, numbered(texts) + foreign + odd_rows()[:3] + odd_rows()[4:])
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
@@ -55,17 +54,8 @@ def test_each_stage_drops_or_changes_only_what_it_should(spark):
         assert docs.dtypes == before.dtypes
         assert ids(docs) + Counter(dropped[name]) == ids(before)
 
-    # In so small a corpus, just the words and beginnings that no other text has are disclosing.
-    others = {word for row in before.collect() if row.doc_id != 32 for word in row.text.split()}
-    beginnings = {word[:3] for word in others}
-
-    def hidden(match):
-        word = match[0]
-        if word in others:
-            return word
-        return f"{word[:3]}*" if len(word) > 3 and word[:3] in beginnings else "[REMOVED]"
-
-    masked = f"{re.sub('[a-z]+', hidden, prose(50, 60))} [EMAIL]"
+    # Every text has lower-case words of its own, so only the name discloses the address.
+    masked = f"{prose(50, 60)} [REMOVED] [EMAIL]"
     assert docs.exceptAll(before).select("text", "n_chars").collect() == [(masked, len(masked))]
     assert ids(pack(spark, docs, "").where("start = 0")) == ids(docs)
 
