@@ -39,7 +39,8 @@ class _Part:
         found, waiting = [], [self]
         while waiting:
             found.append(part := waiting.pop())
-            waiting += part.parts[::-1] if enter(part) else []
+            if part.parts and enter(part):
+                waiting += part.parts[::-1]
         return found
 
 
@@ -66,8 +67,8 @@ def read_article(
     ``fixed`` has the number of blocks at each path of the site whose text never changes. Such a
     text is left out of an article only if it has been seen ``min_pages`` times.
     """
-    parts, fixed = _bound(wrapper, page).all(), fixed or {}
-    counts = {node: fixed[path] for node, path in placed_texts(page) if path in fixed}
+    parts, placed = _bound(wrapper, page).all(), placed_texts(page) if fixed else ()
+    counts = {node: fixed[path] for node, path in placed if path in fixed}
     _complete(parts, counts, wrapper.seen)
     outer = parts[0].all(lambda part: part.node.tag != "main")
     main = [inner for part in outer if part.node.tag == "main" for inner in part.all()]
@@ -92,7 +93,7 @@ def _bound(wrapper: Node, page: Node) -> _Part:
             # Some sites wrap everything in a form, or in a layout that is named after its sidebar.
             if child.label[0] != FURNITURE or (2 * child.chars > page.chars and child.titled)
         ]
-        waiting += part.parts
+        waiting += [inner for inner in part.parts if inner.node.children]
     return whole
 
 

@@ -1,7 +1,7 @@
 """HTML as a balanced stream of block tags and texts, however broken the page is."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -63,6 +63,8 @@ _TAG = re.compile(
 )
 _SERIAL_NUMBER = re.compile(r"([-_]\d+|\d{4,})\b")
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+# Attributes without any of these words cannot name or hide an element.
+_TELLING = re.compile("class|id|role|hidden|style", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -101,9 +103,10 @@ def parse(html: str) -> Node:
     """The page's blocks. Inline markup melts into the text, and scripts and styles are skipped."""
     page, place = _PageBuilder(), 0
     while tag := _TAG.search(html, place):
-        if tag.start() > place:
-            page.add_text(html[place : tag.start()])
-        place = tag.end()
+        start, end = tag.span()
+        if start > place:
+            page.add_text(html[place:start])
+        place = end
         closing, name, attributes = tag.groups()
         if not name or (name := name.lower()) in _INVISIBLE:
             continue
@@ -122,29 +125,37 @@ def parse(html: str) -> Node:
 class _PageBuilder:
     def __init__(self) -> None:
         self._open, self._tags = [Node(PAGE)], [PAGE]
-        self._within = Counter()
+        self._within = defaultdict(int)
         self._pieces, self._link_chars, self._in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(unescape(text))
-        self._link_chars += self._in_link * len(self._pieces[-1])
+        self._pieces.append(text := unescape(text))
+        if self._in_link:
+            self._link_chars += len(text)
 
     def open(self, tag: str, attributes: str) -> None:
-        self._in_link |= tag == "a"
-        self._within["code"] += tag == "code"
+        if tag == "a":
+            self._in_link = True
+        elif tag == "code":
+            self._within["code"] += 1
+        inline, telling = tag in _INLINE, attributes and _TELLING.search(attributes)
+        if inline and (not telling or self._within["pre"] or self._within["code"]):
+            return
         in_article = bool(self._within["article"] or self._within["main"])
-        after_title = any(node.titled and node.label != PAGE for node in self._open[-2:])
-        label = _label(tag, attributes, in_article, after_title)
-        in_code = self._within["pre"] or self._within["code"]
-        if tag in _INLINE and (in_code or label[0] != FURNITURE):
+        if telling:
+            after_title = any(node.titled and node.label != PAGE for node in self._open[-2:])
+            label = _label(tag, attributes, in_article, after_title)
+        else:
+            label = _named(tag, "", False, in_article, False)
+        if inline and label[0] != FURNITURE:
             return
         self._end_text()
-        if tag not in _INLINE:
+        if not inline:
             while self._tags[-1] == "p" or self._tags[-1] in _ENDED_BY.get(tag, ()):
                 self._end_element()
             self._within["code"] = 0
         if not (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
-            self._open.append(Node(label, titled=tag in ("h1", "main")))
+            self._open.append(Node(label, [], titled=tag in ("h1", "main")))
             self._tags.append(tag)
             self._within[tag] += 1
 
@@ -167,9 +178,9 @@ class _PageBuilder:
 
     def _end_text(self) -> None:
         if self._pieces:
-            text = " ".join("".join(self._pieces).split())
-            links = min(self._link_chars, len(text))
-            self._attach(Node(TEXT, [], 1, len(text), links, crc32(text.encode()), text))
+            if text := _single_spaced("".join(self._pieces)):
+                links = min(self._link_chars, len(text))
+                self._attach(Node(TEXT, [], 1, len(text), links, crc32(text.encode()), text))
             self._pieces, self._link_chars = [], 0
 
     def _end_element(self) -> str:
@@ -187,6 +198,11 @@ class _PageBuilder:
             parent.digest = (parent.digest * 31 + node.digest) % 2**32
 
 
+def _single_spaced(text: str) -> str:
+    # The blank is the only white space that is printable.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _label(tag: str, attributes: str, in_article: bool, after_title: bool) -> str:
     """The tag and its first class or id without a serial number, marked if it is furniture."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

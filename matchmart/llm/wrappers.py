@@ -27,6 +27,7 @@ MAX_NODES = 2000
 # Pages can be nested more deeply than Python's calls. A step therefore yields the steps that it
 # would call, and is sent their results.
 _Step = Generator["_Step", object, object]
+_AS_JSON = json.JSONEncoder(check_circular=False, separators=(",", ":")).encode
 
 
 def empty_wrapper() -> Node:
@@ -122,7 +123,7 @@ def to_bytes(wrapper: Node) -> bytes:
         (node.label, len(node.children), node.seen, node.chars, node.link_chars, node.digest)
         for node in wrapper.all()
     ]
-    return zlib.compress(json.dumps(nodes).encode())
+    return zlib.compress(_AS_JSON(nodes).encode(), level=1)
 
 
 def from_bytes(data: bytes) -> Node:
@@ -201,6 +202,8 @@ def _align(terms: list[Node], samples: list[Node]) -> list[int | None]:
     """For each sample the place of its term, or None. Only repeated groups match several."""
     if not terms:
         return [None] * len(samples)
+    if len(terms) == len(samples) == 1 and terms[0].label == samples[0].label == TEXT:
+        return [0]
     labelled = [(node.label, place) for place, term in enumerate(terms) for node in members(term)]
     place_of = dict(labelled)
     places = [place_of.get(sample.label) for sample in samples]
