@@ -5,15 +5,17 @@ held against each row group's statistics, dictionary and Bloom filter and agains
 bounds, so that whatever cannot match is never read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A column's condition has at most so many ranges, made from at most so many collected ones.
+# A column's condition usually has so many ranges, made from at most so many collected ones.
 RANGES = 32
 _CELLS = 4096
+# Further ranges are spent only on gaps at least this wide, as narrower ones seldom spare a page.
+_WIDE_GAP = 32
 
 # For each type that has ranges: a value as a number, and a number as a value.
 _AS_NUMBER_AND_BACK = {
@@ -24,11 +26,14 @@ _AS_NUMBER_AND_BACK = {
 }
 
 
-def covering_filter(keys: DataFrame, columns: Sequence[str]) -> Column:
+def covering_filter(
+    keys: DataFrame, columns: Sequence[str], most_ranges: Mapping[str, int] | None = None
+) -> Column:
     """A condition on ``columns`` that all rows of ``keys`` meet, and few other values do.
 
     It narrows a scan before the exact join. A few values are listed one by one, which Bloom filters
     need; more are covered by ranges that leave out the widest gaps. Text columns are not limited.
+    ``most_ranges`` allows some columns more ranges, for values that come in many separate clusters.
     """
     types = dict(keys.dtypes)
     forms = {c: _AS_NUMBER_AND_BACK[types[c]] for c in columns if types[c] in _AS_NUMBER_AND_BACK}
@@ -40,15 +45,27 @@ def covering_filter(keys: DataFrame, columns: Sequence[str]) -> Column:
     conditions = []
     for place, (column, (_, as_value)) in enumerate(forms.items()):
         own = [(low, high) for at, low, high in cells if at == place]
-        options = [f"{column} IS NULL" if (None, None) in own else "false"]
-        for bounds in _merged(sorted(cell for cell in own if cell != (None, None))):
-            low, high = (as_value.format(f"{number}L") for number in bounds)
-            between = f"{column} >= {low} AND {column} <= {high}"
-            options.append(f"{column} = {low}" if low == high else between)
-        conditions.append(f"({' OR '.join(options)})")
+        known = sorted(cell for cell in own if cell != (None, None))
+        merged = _merged(known, (most_ranges or {}).get(column, RANGES))
+        ranges = [tuple(as_value.format(f"{number}L") for number in bounds) for bounds in merged]
+        unknown = f"{column} IS NULL" if len(known) < len(own) else "false"
+        conditions.append(f"({unknown} OR {_within(column, ranges)})")
     return F.expr(" AND ".join(conditions))
 
 
+def _within(column: str, ranges: list[tuple[str, str]]) -> str:
+    """SQL for lying in one of the sorted ranges. Long lists are bisected, not tried in turn."""
+    if len(ranges) > RANGES:
+        lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+        below = f"{column} <= {lower[-1][1]} AND ({_within(column, lower)})"
+        return f"{below} OR {column} >= {upper[0][0]} AND ({_within(column, upper)})"
+    options = (
+        f"{column} = {low}" if low == high else f"{column} >= {low} AND {column} <= {high}"
+        for low, high in ranges
+    )
+    return " OR ".join(options) or "false"
+
+
 def _cells(values: DataFrame) -> list[tuple]:
     """The ``place``, least and greatest value of every cell of the finest grid that fits."""
     for shift in range(0, 64, 8):
@@ -59,7 +76,9 @@ def _cells(values: DataFrame) -> list[tuple]:
     raise ValueError("A covering filter takes at most 15 columns.")
 
 
-def _merged(cells: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    widest_gap_first = sorted(range(1, len(cells)), key=lambda n: cells[n - 1][1] - cells[n][0])
-    borders = sorted({0, *widest_gap_first[: RANGES - 1], len(cells)})
+def _merged(cells: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    gaps = {n: cells[n][0] - cells[n - 1][1] for n in range(1, len(cells))}
+    widest = sorted(gaps, key=gaps.get, reverse=True)[: most - 1]
+    left_out = (n for rank, n in enumerate(widest, 1) if rank < RANGES or gaps[n] >= _WIDE_GAP)
+    borders = sorted({0, *left_out, len(cells)})
     return [(cells[start][0], cells[end - 1][1]) for start, end in pairwise(borders)]

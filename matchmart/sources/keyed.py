@@ -2,8 +2,8 @@
 
 An upsert writes only the rows that it changes, and readers prefer those to older rows of the same
 key. Files and their pages hold ranges of an id, and a lookup hands the ranges of its keys to the
-scan. Ids rise with time, so a week's batch meets the latest pages however many clubs it is for: the
-cost of a merge follows the size of the batch, not that of the table.
+scan. Ids rise with time, overall or within each league's block, so a week's batch meets only the
+latest pages: the cost of a merge follows the size of the batch, not that of the table.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchmart.operators.comparing import differences
 from matchmart.operators.picking import first_per
-from matchmart.operators.pruning import covering_filter
+from matchmart.operators.pruning import RANGES, covering_filter
 from matchmart.runtime import concurrently, measured_checkpoint
 from matchmart.sources.layout import in_key_ranges, searchable_by
 from matchmart.sources.tables import empty_table
@@ -25,13 +25,16 @@ from matchmart.sources.versions import Change, Version, VersionedFolder, written
 class KeyedTable:
     """A table's name, schema and key. Null is a key value like any other.
 
-    Rows are stored in the order of the key column ``ranged_by``, and then of the others.
+    Rows are stored in the order of the key column ``ranged_by``, and then of the others. A lookup
+    can skip to so many separate ``stretches`` of that order; beyond them it also reads the
+    narrowest gaps.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
     ranged_by: str | None = None
+    stretches: int = RANGES
 
     def exists(self, version: Version) -> bool:
         """Whether the table has been written."""
@@ -101,7 +104,7 @@ class KeyedTable:
 
     def _lookups(self, versions: Sequence[Version], keys: DataFrame) -> list[DataFrame]:
         keys = keys.to(self._empty(keys.sparkSession).select(*self.key).schema)
-        near_keys = covering_filter(keys, self.key)
+        near_keys = covering_filter(keys, self.key, {self.ranged_by or self.key[0]: self.stretches})
 
         def found(version: Version) -> DataFrame:
             rows = self._filter(self._candidates(version, near_keys), keys, "left_semi")

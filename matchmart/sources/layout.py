@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 # A page is the least that a reader can skip.
 PAGE_ROWS = 1024
+# A feed may give each league a block of match ids. A week's matches are then a stretch in each.
+BY_MATCH = {"ranged_by": "match_id", "stretches": 256}
 
 
 def in_key_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:

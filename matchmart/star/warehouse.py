@@ -32,6 +32,7 @@ from matchmart.schemas.star import (
     Table,
 )
 from matchmart.sources.keyed import KeyedTable
+from matchmart.sources.layout import BY_MATCH
 from matchmart.sources.tables import empty_table
 from matchmart.sources.versions import Change, Version, VersionedFolder
 from matchmart.star.build import Star
@@ -52,7 +53,8 @@ def _declare(table: Table) -> KeyedTable:
     if table in _ASSIGNED_IDS:
         columns.insert(1 + len(table.key), f"{_ASSIGNED_IDS[table]} BIGINT")
     columns += [*(f"{name} BIGINT" for name in _LINEAGE), "created_at TIMESTAMP"]
-    return KeyedTable(table.name, ", ".join(columns), (*CLUB, *table.key), ranged_by=table.key[0])
+    layout = BY_MATCH if table.key[0] == "match_id" else {"ranged_by": table.key[0]}
+    return KeyedTable(table.name, ", ".join(columns), (*CLUB, *table.key), **layout)
 
 
 STORED = {table: _declare(table) for table in TABLES}

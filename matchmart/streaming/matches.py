@@ -13,6 +13,7 @@ from matchmart.functions import results
 from matchmart.operators.picking import without_copies
 from matchmart.schemas.feeds import RUN
 from matchmart.sources.keyed import KeyedTable
+from matchmart.sources.layout import BY_MATCH
 from matchmart.sources.versions import Version, VersionedFolder
 from matchmart.star.facts import outfield_rows
 from matchmart.streaming.sinks import append_rows, apply_batches
@@ -35,14 +36,14 @@ MATCHES = KeyedTable(
     """club_id BIGINT, match_id BIGINT, kickoff STRING, status STRING, home_goals INT,
     away_goals INT, result STRING, first_fetched_at TIMESTAMP""",
     key=("club_id", "match_id"),
-    ranged_by="match_id",
+    **BY_MATCH,
 )
 SEASON_RECORDS = CorrectedTotals(
     current=KeyedTable(
         "match_shares",
         f"{_bigints('club_id', 'match_id', 'ord', *_RECORD)}, season INT",
         key=("club_id", "match_id"),
-        ranged_by="match_id",
+        **BY_MATCH,
     ),
     totals=KeyedTable(
         "records",
@@ -58,7 +59,7 @@ PLAYER_TOTALS = CorrectedTotals(
         "listing_shares",
         _bigints("club_id", "match_id", "player_id", *LIST_ORDER, *_PLAYER_SUMS),
         key=("club_id", "match_id", "player_id"),
-        ranged_by="match_id",
+        **BY_MATCH,
     ),
     totals=KeyedTable(
         "player_totals",

@@ -1,5 +1,6 @@
 """A merge reads what its batch touches, however long the history and however many the clubs."""
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 import pytest
@@ -77,6 +78,38 @@ def test_a_weeks_batch_of_a_stream_reads_only_recent_pages(spark, folder, monkey
     assert total.first()[0] == 201 * CLUBS
 
 
+def test_a_week_reads_one_page_per_league_where_leagues_have_blocks_of_ids(spark, folder):
+    leagues, stored = 100, STORED[star.FACT_MATCH]
+
+    def matches(first, end):
+        numbers = spark.range(first * leagues, end * leagues)
+        match_id = f"id % {leagues} * 100000 + id div {leagues} AS match_id"
+        return numbers.selectExpr(f"id % {leagues} AS club_id", match_id)
+
+    for history in (2 * PAGE_ROWS, 6 * PAGE_ROWS):
+        with folder.change(from_scratch=True) as change:
+            stored.upsert(change, matches(0, history))
+        with pytest.MonkeyPatch.context() as patch:
+            scans = lookups_measured(patch)
+            week = matches(history - 10, history)
+            found = stored.lookup(folder.current(), week)
+            replace(stored, stretches=pruning.RANGES).lookup(folder.current(), week)
+
+        (_, read), (_, read_with_few_ranges) = scans
+        assert rows_of(found, *stored.key) == rows_of(week)
+        assert read <= 1.1 * leagues * PAGE_ROWS
+        assert read_with_few_ranges > 0.6 * leagues * history
+
+
+def test_a_bisected_filter_accepts_exactly_its_clusters(spark):
+    wanted = "id % 100 < 1 + id div 100 % 3"
+    numbers = spark.range(256 * 100)
+
+    condition = pruning.covering_filter(numbers.where(wanted), ["id"], {"id": 256})
+
+    assert rows_of(numbers.where(condition)) == rows_of(numbers.where(wanted))
+
+
 def test_bloom_filters_rule_out_keys_that_lie_between_stored_ones(spark, folder, as_if_large):
     with folder.change() as change:
         POINTS.upsert(change, spark.range(0, 100_000, 2).selectExpr("id", "1 AS points"))
