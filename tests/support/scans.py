@@ -46,3 +46,16 @@ def lookups_measured(monkeypatch):
 
     monkeypatch.setattr(KeyedTable, "_candidates", measured)
     return scans
+
+
+def bytes_shuffled(spark, job):
+    """Run a job, and return how many bytes its tasks wrote to shuffle files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
