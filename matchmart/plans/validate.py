@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.operators.picking import stack, without_copies
+from matchmart.operators.picking import each_once, stack
 from matchmart.quality.raw import broken_rules, violations
-from matchmart.runtime import concurrently
+from matchmart.runtime import concurrently, unsorted_writes
 from matchmart.schemas.feeds import FEEDS, Feed
 from matchmart.sources.tables import Feeds
 from matchmart.sources.versions import Version, VersionedFolder
 
 
 def screen(feeds: Feeds, screened: VersionedFolder) -> None:
-    """Write each feed, in one pass, to the folders ``verdict=sound`` and ``verdict=quarantine``."""
+    """Write each feed to the folders ``verdict=sound`` and ``verdict=quarantine``."""
     rows_of = dict(zip(FEEDS, feeds))
-    with screened.change() as change:
+    with unsorted_writes(screened.spark, folders=2), screened.change() as change:
 
         def write(feed: Feed) -> None:
-            rows = without_copies(rows_of[feed]).withColumn("rules", broken_rules(feed))
+            rows = each_once(rows_of[feed]).withColumn("rules", broken_rules(feed))
             rows = rows.withColumn("verdict", F.expr("IF(size(rules) > 0, 'quarantine', 'sound')"))
             rows.write.partitionBy("verdict").parquet(change.replace(feed.name))
 
