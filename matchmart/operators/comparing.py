@@ -11,10 +11,13 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     others = [column for column in new.columns if column not in key]
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*key).alias("_key"), F.struct(*others).alias(name))
+        own_key = (F.col(column).alias(f"_{name}_{column}") for column in key)
+        return rows.select(*own_key, F.struct(*others).alias(name))
 
-    both = packed(old, "old").join(packed(new, "new"), "_key", "full")
-    return both.select("_key.*", "old", "new")
+    # Plain columns are smaller to shuffle and faster to sort than a struct of them.
+    same = " AND ".join(f"_old_{column} <=> _new_{column}" for column in key)
+    both = packed(old, "old").join(packed(new, "new"), F.expr(same), "full")
+    return both.selectExpr(*(f"coalesce(_old_{c}, _new_{c}) AS {c}" for c in key), "old", "new")
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.operators.comparing import differences
+from matchmart.operators.joining import key_list, matching
 from matchmart.operators.picking import first_per
 from matchmart.operators.pruning import RANGES, covering_filter
 from matchmart.runtime import concurrently, measured_checkpoint
@@ -40,10 +41,15 @@ class KeyedTable:
         """Whether the table has been written."""
         return bool(version.paths(self.name))
 
-    def read(self, version: Version) -> DataFrame:
-        """The table as of ``version``; typed and empty if it was never written."""
+    def read(self, version: Version, within: DataFrame | None = None) -> DataFrame:
+        """The table as of ``version``; typed and empty if it was never written.
+
+        ``within`` lists values of some key columns, and limits the result to the rows with those.
+        """
         paths = version.paths(self.name)
         base, later = (self._scan(version.spark, part) for part in (paths[:1], paths[1:]))
+        if within is not None:
+            base, later = matching(base, within), matching(later, within)
         if len(paths) <= 1:
             return base
         changed = later if len(paths) == 2 else self._newest(_with_version(later))
@@ -64,7 +70,11 @@ class KeyedTable:
         if before[:1] != after[:1]:
             return [self.read(earlier), self.read(later)]
         written = self._scan(later.spark, sorted(set(before) ^ set(after)))
-        return self._lookups([earlier, later], written)
+        within = key_list(written.select(self.key[0]).distinct())
+        if after[: len(before)] != before:
+            return self._lookups([earlier, later], written, within)
+        latest = written if len(after) == len(before) + 1 else self._newest(_with_version(written))
+        return [*self._lookups([earlier], written, within), latest]
 
     def last_batch(self, version: Version) -> DataFrame:
         """The rows that were written most recently."""
@@ -74,13 +84,17 @@ class KeyedTable:
         """Store ``rows``, one per key, in place of any stored rows with the same keys."""
         self._write(rows, change.extend(self.name))
 
-    def mirror(self, change: Change, rows: DataFrame) -> None:
-        """Make the table equal ``rows``. It is rewritten only if keys have gone."""
+    def mirror(self, change: Change, rows: DataFrame, within: DataFrame | None = None) -> None:
+        """Make the table, or its part ``within`` as for ``read``, equal ``rows``.
+
+        It is rewritten only if keys have gone. A new table keeps the partitions that ``rows`` come
+        in, as drawing ranges would compute them twice: pages hold ranges, but files overlap.
+        """
         if not self.exists(change.before):
-            return self.upsert(change, rows)
+            return self._write(rows, change.extend(self.name), across_files=False)
         stored = self.read(change.before)
         found, counts = measured_checkpoint(
-            differences(stored, rows.to(stored.schema), self.key),
+            differences(self.read(change.before, within), rows.to(stored.schema), self.key),
             all=F.count("*"),
             present=F.count("new"),
         )
@@ -102,12 +116,17 @@ class KeyedTable:
     def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*paths) if paths else self._empty(spark)
 
-    def _lookups(self, versions: Sequence[Version], keys: DataFrame) -> list[DataFrame]:
+    def _lookups(
+        self, versions: Sequence[Version], keys: DataFrame, within: DataFrame | None = None
+    ) -> list[DataFrame]:
         keys = keys.to(self._empty(keys.sparkSession).select(*self.key).schema)
         near_keys = covering_filter(keys, self.key, {self.ranged_by or self.key[0]: self.stretches})
 
         def found(version: Version) -> DataFrame:
-            rows = self._filter(self._candidates(version, near_keys), keys, "left_semi")
+            rows = self._candidates(version, near_keys)
+            if within is not None:
+                rows = matching(rows, within)
+            rows = self._filter(rows, keys, "left_semi")
             return self._newest(rows) if version.paths(self.name)[1:] else rows.drop("_version")
 
         return [found(version) for version in versions]
@@ -115,18 +134,20 @@ class KeyedTable:
     def _candidates(self, version: Version, near_keys: Column) -> DataFrame:
         return _with_version(self._scan(version.spark, version.paths(self.name))).where(near_keys)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, path: str, across_files: bool = True) -> None:
         order = sorted(self.key, key=lambda column: column != self.ranged_by)
         declared = rows.to(self._empty(rows.sparkSession).schema)
-        in_key_ranges(declared, order).write.options(**searchable_by(self.key)).parquet(path)
+        if across_files:
+            ordered = in_key_ranges(declared, order)
+        else:
+            ordered = declared.sortWithinPartitions(*order)
+        ordered.write.options(**searchable_by(self.key)).parquet(path)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per(rows, self.key, [F.desc("_version")]).drop("_version")
 
     def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.selectExpr(*(f"{column} AS _{column}" for column in self.key))
-        same = " AND ".join(f"{column} <=> _{column}" for column in self.key)
-        return rows.join(wanted, F.expr(same), how)
+        return matching(rows, keys.select(*self.key), how)
 
 
 def compact(folder: VersionedFolder, tables: Iterable[KeyedTable]) -> None:

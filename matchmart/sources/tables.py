@@ -23,6 +23,11 @@ class Feeds(NamedTuple):
         """The feeds as they were at an earlier time."""
         return Feeds._make(rows.where(F.col("fetched_at") < F.lit(cut_off)) for rows in self)
 
+    def fetched_since(self, cut_off: datetime) -> "Feeds":
+        """The rows that ``fetched_before`` leaves out."""
+        earlier = (F.col("fetched_at") < F.lit(cut_off)).eqNullSafe(True)
+        return Feeds._make(rows.where(~earlier) for rows in self)
+
 
 def _path(data_dir: str, feed: Feed) -> str:
     return f"{data_dir}/{feed.name}.parquet"

@@ -9,7 +9,8 @@ Every stored row records where it came from:
 * ``created_run_id`` and ``created_at``: the run that inserted it. These never change.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.text import date_key, keyed_date
 from matchmart.operators.counting import rows_per
-from matchmart.operators.joining import spread_join
+from matchmart.operators.joining import key_list, matching, spread_join
 from matchmart.operators.merging import upserted
 from matchmart.operators.picking import stack
 from matchmart.operators.sequences import running_totals
@@ -33,9 +34,9 @@ from matchmart.schemas.star import (
 )
 from matchmart.sources.keyed import KeyedTable
 from matchmart.sources.layout import BY_MATCH
-from matchmart.sources.tables import empty_table
+from matchmart.sources.tables import Feeds, empty_table
 from matchmart.sources.versions import Change, Version, VersionedFolder
-from matchmart.star.build import Star
+from matchmart.star.build import Star, star_per_club
 
 _LINEAGE = ("run_id", "delivery_id", "first_delivery_id", "first_run_id", "created_run_id")
 _IS_NEWER = "(new.run_id, new.delivery_id) >= (old.run_id, old.delivery_id)"
@@ -64,9 +65,9 @@ LAST_STAT_IDS = {
 }
 
 
-def read_star(version: Version) -> Star:
-    """All seven tables as of one version of a warehouse."""
-    return {table: stored.read(version) for table, stored in STORED.items()}
+def read_star(version: Version, clubs: DataFrame | None = None) -> Star:
+    """All seven tables as of one version of a warehouse, for all clubs or the given ones."""
+    return {table: stored.read(version, clubs) for table, stored in STORED.items()}
 
 
 def without_lineage(rows: DataFrame) -> DataFrame:
@@ -138,11 +139,11 @@ def merge_summary(change: Change, tables: Star) -> None:
     _merge(change, stamped)
 
 
-def mirror(tables: Star, folder: VersionedFolder) -> Version:
+def mirror(tables: Star, folder: VersionedFolder, clubs: DataFrame | None = None) -> Version:
     """Make a folder hold exactly these built tables, and write only what differs.
 
     Its rows have no ``stat_id`` and do not say where they came from, so runs cannot be loaded into
-    it.
+    it. Given ``clubs``, the tables are those clubs' alone, and all others keep their stored rows.
     """
     with folder.change() as change:
 
@@ -151,12 +152,23 @@ def mirror(tables: Star, folder: VersionedFolder) -> Version:
             if table in (DIM_DATE, FACT_MATCH):
                 rows = rows.withColumn("date_id", date_key(F.col("full_date")))
             declared = empty_table(folder.spark, STORED[table].schema)
-            STORED[table].mirror(change, stack([declared, rows]))
+            STORED[table].mirror(change, stack([declared, rows]), clubs)
 
         concurrently(folder.spark, store, TABLES)
     return folder.current()
 
 
+def mirror_states(feeds: Feeds, cut_off: datetime, folder: VersionedFolder) -> Iterator[Version]:
+    """``mirror`` the clubs' tables as of ``cut_off`` and then as of now, and yield each version.
+
+    A club's tables depend on its own feed rows alone. So only the clubs that were fetched since are
+    built a second time, each from all its rows.
+    """
+    yield mirror(star_per_club(feeds.fetched_before(cut_off)), folder)
+    clubs = key_list(stack(rows.select(*CLUB) for rows in feeds.fetched_since(cut_off)).distinct())
+    yield mirror(star_per_club(Feeds._make(matching(rows, clubs) for rows in feeds)), folder, clubs)
+
+
 def inserted_per_run(change: Change) -> DataFrame:
     """How many rows each delivery that was merged in ``change`` has inserted, counted from files.
 
