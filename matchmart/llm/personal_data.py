@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from matchmart.llm.corpus import document_text
 from matchmart.llm.spans import let, located, matches, replaced, with_covered
 from matchmart.llm.tasks import store
-from matchmart.operators.joining import spread_join
+from matchmart.operators.joining import key_list, spread_join
 
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -41,6 +41,10 @@ _SHAPE = r"""CASE WHEN endswith(term, '*') THEN NULL WHEN term NOT RLIKE r'\P{N}
     WHEN term RLIKE r'\p{N}' THEN 'code' WHEN n_capital = n_term THEN 'name' ELSE 'word' END"""
 _FEATURES = "array<struct<term: string, capital: string>>"
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, replacement: string>>"
+# A term is common if it is in this share of the documents, and in at least so many.
+_COMMON_SHARE, _COMMON_DOCS = 1 / 2000, 20
+# A text's words are looked up in its list of risky terms if that is no longer than this.
+_SHORT_LIST = 64
 
 
 @dataclass(frozen=True)
@@ -187,6 +191,18 @@ class Sanitiser:
         terms = docs.select(F.inline(self._features(document_text()))).groupBy("term").agg(*counts)
         return store(terms.selectExpr("term", "n_term", f"{_SHAPE} AS shape"))
 
+    def _rare_terms(self, texts: DataFrame, terms: DataFrame, n_docs: int) -> DataFrame:
+        """By ``digest``, a text's ``terms`` that are in no more documents than its ``reach``.
+
+        The few common terms make up most of any text, so they are ruled out before the shuffle.
+        """
+        common = terms.where(F.col("n_term") >= max(_COMMON_DOCS, n_docs * _COMMON_SHARE))
+        common = key_list(common.selectExpr("term", "n_term AS n_common"))
+        used = texts.select("digest", "reach", F.inline(self._features(F.col("text"))))
+        used = spread_join(used, common, ["term"], "left").where("nvl(n_common, 0) <= reach")
+        counted = spread_join(used.select("digest", "reach", "term"), terms, ["term"])
+        return counted.where("n_term <= reach").drop("reach")
+
     def _risky_terms(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
         """By ``digest``, each ``term`` that discloses an entity, and whether it is ``removed``."""
         n_docs = docs.count()
@@ -200,7 +216,10 @@ class Sanitiser:
         holdings, terms = store(_holdings(texts)), self._vocabulary(docs)
         used = texts.select("digest", F.inline(self._features(F.col("text")))).drop("capital")
         # A pair that would be harmless even if it always occurred together need not be counted.
-        pairs = spread_join(spread_join(used, terms, ["term"]), holdings, ["digest"])
+        reach = F.max(F.col("n_entity") * F.exp((1 - self.threshold) * information)) + 1
+        reaches = holdings.groupBy("digest").agg(reach.alias("reach"))
+        rare = self._rare_terms(texts.join(reaches, "digest"), terms, n_docs)
+        pairs = spread_join(rare, holdings, ["digest"])
         pairs = store(pairs.where(discloses(F.least("n_entity", "n_term"))))
         n_clean = n_docs - texts.agg(F.zeroifnull(F.sum("copies"))).first()[0]
         unrelated = terms.join(used.select("term").distinct(), "term", "left_anti")
@@ -224,8 +243,14 @@ class Sanitiser:
 
     def _term_spans(self, texts: DataFrame, risky: DataFrame) -> DataFrame:
         """By ``digest``, the spans of all ``terms`` that are risky for an entity of that text."""
-        words = texts.join(risky.select("digest").distinct(), "digest")
-        words = words.select("digest", F.inline(located(F.col("text"), _TERM)))
+
+        def may_be_risky(word: Column) -> Column:
+            is_listed = F.array_contains("listed", F.lower(word.value))
+            return (F.size("listed") > _SHORT_LIST) | is_listed
+
+        lists = risky.groupBy("digest").agg(F.collect_list("term").alias("listed"))
+        suspects = F.filter(located(F.col("text"), _TERM), may_be_risky)
+        words = texts.join(lists, "digest").select("digest", F.inline(suspects))
         hits = spread_join(words.withColumn("term", F.lower("value")), risky, ["digest", "term"])
         kind = F.when(F.col("removed"), REMOVED).otherwise(GENERALISED)
         mask = F.when(F.col("removed"), _GAP).otherwise(self._broader(F.col("value")))
