@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.results import club_goals, record
 from matchmart.operators.comparing import side_by_side
-from matchmart.operators.joining import spread_join
+from matchmart.operators.joining import key_list, matching, spread_join
 from matchmart.operators.picking import stack
 from matchmart.operators.pruning import covering_filter
 from matchmart.reports import matches, players
@@ -26,6 +26,7 @@ from matchmart.sources.versions import Change, Version, VersionedFolder, written
 from matchmart.star.build import Star
 from matchmart.star.changes import changed_clubs
 from matchmart.star.mart import is_mart, near_dates, open_star
+from matchmart.star.warehouse import read_star
 
 # The reports whose changes are told to readers: their published table, and their key within a club.
 COMPARED_REPORTS = {
@@ -83,7 +84,7 @@ def update(
         change.after.progress.update(source)
         if not clubs.isEmpty():
             clubs.write.parquet(change.extend(_UPDATED_CLUBS))
-            _write_reports(change, _of_clubs(open_star(current), clubs), display)
+            _write_reports(change, _of_clubs(current, clubs), display)
 
 
 def read_report(dashboard: Version, name: str) -> DataFrame:
@@ -92,7 +93,7 @@ def read_report(dashboard: Version, name: str) -> DataFrame:
     if not dashboard.paths(_UPDATED_CLUBS):
         return rows
     updates = dashboard.table(_UPDATED_CLUBS, "club_id BIGINT").withColumn("number", written_in())
-    last = updates.groupBy(*CLUB).agg(F.max("number").alias("last_update"))
+    last = key_list(updates.groupBy(*CLUB).agg(F.max("number").alias("last_update")))
     # The club is every report's first column, whatever its label.
     plain = [*CLUB, *(f"column{place}" for place in range(1, len(rows.columns)))]
     written = rows.select("*", written_in()).toDF(*plain, "number")
@@ -108,8 +109,11 @@ def shown_alike(before: Version, after: Version) -> bool:
 def changes_for_readers(before: Version, after: Version, display: Display = Display()) -> DataFrame:
     """Per club and report, how many published rows were added, removed, changed, moved and kept.
 
-    A row has only *moved* if nothing but its place ``seq`` differs.
+    A row has only *moved* if nothing but its place ``seq`` differs. A club that no update in
+    between has listed is read from the same files by both versions, so its rows need no pairing.
     """
+    updated = after.since(before).table(_UPDATED_CLUBS, "club_id BIGINT")
+    updated = key_list(updated.distinct())
 
     def outcomes(report: str, table: str, own_key: list[str]) -> DataFrame:
         key = [*CLUB, *own_key]
@@ -117,7 +121,12 @@ def changes_for_readers(before: Version, after: Version, display: Display = Disp
         outcome = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
             WHEN old.content != new.content THEN 'changed' WHEN old.seq != new.seq THEN 'moved'
             ELSE 'kept' END AS outcome"""
-        return side_by_side(old, new, key).selectExpr(*CLUB, f"'{report}' AS report", outcome)
+        named, parts = [*CLUB, f"'{report}' AS report"], []
+        if set(before.paths(table)) <= set(after.paths(table)):
+            untouched = matching(new, updated, "left_anti")
+            parts.append(untouched.selectExpr(*named, "'kept' AS outcome"))
+            old, new = matching(old, updated), matching(new, updated)
+        return stack([side_by_side(old, new, key).selectExpr(*named, outcome), *parts])
 
     rows = stack(outcomes(report, *compared) for report, compared in COMPARED_REPORTS.items())
     kinds = ("added", "removed", "changed", "moved", "kept")
@@ -147,12 +156,9 @@ def _source(stored: Version, display: Display) -> dict[str, int]:
     return {_SHOWN_VERSION: stored.number, _SETTINGS: crc32(f"{stored.root} {display}".encode())}
 
 
-def _of_clubs(tables: Star, clubs: DataFrame) -> Star:
-    near_clubs = covering_filter(clubs, CLUB)
-    return {
-        table: spread_join(rows.where(near_clubs), clubs, CLUB, "left_semi")
-        for table, rows in tables.items()
-    }
+def _of_clubs(stored: Version, clubs: DataFrame) -> Star:
+    near_clubs, tables = covering_filter(clubs, CLUB), read_star(stored, key_list(clubs))
+    return {table: rows.where(near_clubs) for table, rows in tables.items()}
 
 
 def _write_reports(change: Change, tables: Star, display: Display) -> None:
