@@ -8,6 +8,7 @@ bounded sample, part of which is held back to calibrate the probabilities and th
 import math
 import sys
 import unicodedata
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -40,6 +41,21 @@ class _Example(NamedTuple):
     shares: np.ndarray
 
 
+@dataclass(frozen=True)
+class _PackedExamples(Sequence):
+    """Each example's language and ``_packed`` counts. Only the one in use is ever unpacked."""
+
+    items: list[tuple[int, bytes]]
+
+    def __len__(self) -> int:
+        return len(self.items)
+
+    def __getitem__(self, place: int) -> _Example:
+        language, packed = self.items[place]
+        gaps, counts = np.frombuffer(zlib.decompress(packed), np.uint32).reshape(2, -1)
+        return _Example(language, gaps.cumsum(dtype=np.intp), np.float32(counts / counts.sum()))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained classifier. It takes 16 MB whatever the corpus.
@@ -99,14 +115,11 @@ def train(
     until ``steps`` are done. The model depends on the rows alone, not on their ids or how they are
     stored.
     """
-    sample = _examples(_sample(docs, sample_rows)).toArrow()
-    languages = tuple(sorted(sample["lang"].unique().to_pylist()))
-    labels = zip(*sample.drop_columns("counts").to_pydict().values())
-    fitting, held_back = [], []
-    for (language, place, _), packed in sorted(zip(labels, sample["counts"])):
-        buckets, counts = np.frombuffer(packed.as_buffer(), np.uint32).reshape(2, -1)
-        example = _Example(languages.index(language), buckets, np.float32(counts / counts.sum()))
-        (fitting if place % 5 else held_back).append(example)
+    sample = sorted(_examples(_sample(docs, sample_rows)).collect())
+    languages = tuple(sorted({example.lang for example in sample}))
+    fitting, held_back = _PackedExamples([]), _PackedExamples([])
+    for language, place, _, packed in sample:
+        (fitting if place % 5 else held_back).items.append((languages.index(language), packed))
 
     table, weights = _descend(fitting, len(languages), steps)
     temperature, min_familiar = _calibrate(table, weights, held_back)
@@ -169,11 +182,17 @@ def _examples(sample: DataFrame) -> DataFrame:
         start, length = chance.integers(len(text)), chance.integers(10, 100)
         for part, buckets in enumerate(map(subwords, (text, text[start : start + length]))):
             if len(buckets):
-                yield lang, place, part, np.uint32(np.unique(buckets, return_counts=True)).tobytes()
+                yield lang, place, part, _packed(buckets)
 
     return map_rows(sample, draw_from, "lang STRING, place INT, part INT, counts BINARY")
 
 
+def _packed(buckets: np.ndarray) -> bytes:
+    """The gaps between the distinct buckets, and their counts: small numbers that compress well."""
+    distinct, counts = np.unique(buckets, return_counts=True)
+    return zlib.compress(np.uint32([np.diff(distinct, prepend=0), counts]).tobytes())
+
+
 def _descend(
     examples: Sequence[_Example], n_languages: int, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -119,3 +119,15 @@ def test_calibration_makes_the_confidence_equal_the_accuracy():
 
     assert 1 / (1 + math.exp(-6 / temperature)) == pytest.approx(0.8, abs=0.01)
     assert min_familiar == 0.5
+
+
+def test_examples_are_collected_packed_and_lose_nothing(spark):
+    text = prose("long", 3000)
+    sample = language._sample(documents(spark, [(1, text, "en", None)]), sample_rows=10)
+    packed = language._examples(sample).where("part = 0").first().counts
+    buckets, counts = np.unique(language.subwords(text), return_counts=True)
+
+    assert len(packed) < 3 * len(buckets)
+    (example,) = language._PackedExamples([(0, packed)])
+    assert example.buckets.tolist() == buckets.tolist()
+    assert example.shares.tolist() == np.float32(counts / counts.sum()).tolist()
