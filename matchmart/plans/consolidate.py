@@ -7,9 +7,9 @@ tables, in the dataset ``orphans``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.operators.joining import spread_join
+from matchmart.operators.joining import key_list, spread_join
 from matchmart.operators.picking import stack
-from matchmart.runtime import concurrently, spool
+from matchmart.runtime import concurrently
 from matchmart.schemas.star import Table
 from matchmart.sources.keyed import KeyedTable
 from matchmart.sources.tables import Feeds
@@ -67,4 +67,4 @@ def _missing_parents(tables: Star) -> DataFrame:
         if table.name in referred_to
     )
     missing = links.select(*parents.columns).distinct().join(parents, parents.columns, "left_anti")
-    return spread_join(links, spool(missing), parents.columns, "left_semi")
+    return spread_join(links, key_list(missing), parents.columns, "left_semi")

@@ -6,14 +6,17 @@ was fetched for, the last mention of a member wins whole; profiles and rosters c
 in matches.
 """
 
+import math
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.feeds.fixtures import identified_rows, with_date
 from matchmart.feeds.listings import LIST_ORDER, listings
 from matchmart.feeds.rosters import roster_entries
 from matchmart.functions.figures import is_keeper
+from matchmart.operators.joining import key_list, spread_join
 from matchmart.operators.picking import first_per, last_offer, latest_per
 from matchmart.runtime import spool
 from matchmart.schemas import star
@@ -24,6 +27,8 @@ from matchmart.star.build import Star
 
 # The fields that depend on whose warehouse a row is in, and one that no warehouse keeps.
 _LEFT_OUT = ("league", "result", "season", "matchweek", "status")
+# A task sorts the listings of about so many rows of the statistics feed, each some thirty.
+FEED_ROWS_PER_TASK = 20_000
 
 
 def _neutral(table: Table, *added: Field) -> Table:
@@ -43,15 +48,13 @@ TABLES = (DIM_TEAM, DIM_VENUE, DIM_DATE, DIM_PLAYER, FACT_MATCH, FACT_PLAYER_STA
 def neutral_star(feeds: Feeds) -> Star:
     """The seven ``TABLES``. A player is in one fact per match, by the last listed position."""
     team_info, squads, fixtures, statistics = feeds
-    listed = listings(statistics).where("player_id IS NOT NULL")
+    listed = spool(last_listings(statistics))
     teams = dimensions.profiled_teams(team_info), dimensions.met_teams(fixtures)
     venues = dimensions.home_grounds(team_info), dimensions.visited_venues(fixtures)
-    players = roster_entries(squads), dimensions.listed_players(listed)
+    players = roster_entries(squads), dimensions.listed_players(_unrostered(listed, squads))
     matches = with_date(latest_per(identified_rows(fixtures), ["match_id"]))
 
-    last_first = [F.desc(column) for column in LIST_ORDER]
     figures = listed.where("has_figures").drop("player_name")
-    figures = spool(first_per(figures, ["match_id", "player_id"], last_first))
     keeps_goal = is_keeper(F.col("position"))
     tables = {
         DIM_TEAM: last_offer(teams, ["team_id"], ["ord", "away"]).where("team_id IS NOT NULL"),
@@ -63,3 +66,23 @@ def neutral_star(feeds: Feeds) -> Star:
         FACT_GK_STAT: facts.as_keepers(figures.where(keeps_goal)),
     }
     return {table: rows.select(*table.field_names) for table, rows in tables.items()}
+
+
+def last_listings(statistics: DataFrame, rows_per_task: int = FEED_ROWS_PER_TASK) -> DataFrame:
+    """Per match and identified player, the last listing with figures and the last one without.
+
+    Unnested, an input split is many times its stored size. So nothing is sorted before the shuffle,
+    and the number of tasks after it grows with the feed.
+    """
+    least = statistics.sparkSession.sparkContext.defaultParallelism
+    tasks = max(least, math.ceil(statistics.count() / rows_per_task))
+    key = ["match_id", "player_id", "has_figures"]
+    listed = listings(statistics).where("player_id IS NOT NULL").repartition(tasks, *key)
+    return first_per(listed, key, [F.desc(column) for column in LIST_ORDER])
+
+
+def _unrostered(listed: DataFrame, squads: DataFrame) -> DataFrame:
+    """The listings of players who are in no roster. No others can win, so they are not sorted."""
+    seen, known = (rows.select("player_id").distinct() for rows in (listed, roster_entries(squads)))
+    unknown = key_list(seen.join(known, "player_id", "left_anti"))
+    return spread_join(listed, unknown, ["player_id"], "left_semi")
